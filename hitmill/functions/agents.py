@@ -64,3 +64,27 @@ class AgentRules:
         """Ranks of all rules that match the agent, the winner first."""
         tried = [F.when(agent.rlike(rule.agent_regex), rule.rule_rank) for rule in self.rules]
         return F.array_compact(F.array(*tried).cast("array<bigint>"))
+
+
+# The most common clients, for use without a rule table. Browsers that are built on Chrome or Safari
+# name those too, so they have to come first.
+_COMMON_CLIENTS = (
+    ("Googlebot/", "Googlebot"),
+    ("bingbot/", "bingbot"),
+    ("^curl/", "curl"),
+    ("^Wget/", "Wget"),
+    ("^python-requests/", "Python Requests"),
+    ("^PostmanRuntime/", "PostmanRuntime"),
+    ("Edge?/", "Edge"),
+    ("OPR/", "Opera"),
+    ("SamsungBrowser/", "Samsung Internet"),
+    ("CriOS/", "Chrome Mobile iOS"),
+    ("Mobile.*Firefox/", "Firefox Mobile"),
+    ("Firefox/", "Firefox"),
+    ("Chrome/.* Mobile", "Chrome Mobile"),
+    ("Chrome/", "Chrome"),
+    ("Mobile/.*Safari/", "Mobile Safari"),
+    ("Version/.*Safari/", "Safari"),
+    ("MSIE |Trident/", "IE"),
+)
+COMMON_RULES = AgentRules((rank, *client) for rank, client in enumerate(_COMMON_CLIENTS, 1))

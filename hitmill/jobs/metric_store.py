@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,10 +51,11 @@ class MetricStore:
         self._table.replace(self._totals(requests, 0).hint("rebalance", "period"))
 
     def merge(self, requests: DataFrame, name: str) -> bool:
-        """Add the cleaned requests of the increment ``name``. False if it was added before."""
-        if self._table.has_part(name):
+        """Add the cleaned requests of the increment ``name``. False if the store has it already."""
+        commits = self._table.current_commits()
+        if any(commit.name.split(".", 1)[-1] == name for commit in commits):
             return False
-        increment = materialize(self._totals(requests, len(self._table.current_commits())))
+        increment = materialize(self._totals(requests, len(commits)))
         periods = [row.period for row in increment.select("period").distinct().collect()]
         merged = (
             self._table.read()
@@ -65,7 +68,8 @@ class MetricStore:
                 F.max("last_merge").alias("last_merge"),
             )
         )
-        return self._table.replace_partitions(merged.hint("rebalance", "period"), name)
+        # The prefix keeps the name apart from the same increment's merge before a rebuild.
+        return self._table.replace_partitions(merged.hint("rebalance", "period"), f"{uuid.uuid4().hex}.{name}")
 
     def read(self) -> DataFrame:
         """Every series with its requests, and whether the last merge kept, updated or inserted it."""

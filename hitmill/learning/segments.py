@@ -42,5 +42,6 @@ def segment_addresses(requests: DataFrame, segments: int = 5, seed: int = 1) ->
         return behaviour.withColumn("cluster_id", F.lit(0))
     scaled = [(value - mean) / (spread or 1.0) for value, mean, spread in zip(coordinates, means, spreads)]
     points = behaviour.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")
+    # Only the row solver copes with fewer distinct points than clusters.
+    learner = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, solver="row", predictionCol="cluster_id")
+    return learner.fit(points).transform(points).drop("features")

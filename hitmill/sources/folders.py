@@ -113,9 +113,10 @@ class CommitFolder(Folder):
         self._finish(path, Commit(self._reserve_number(), name))
 
     def drop_own_before(self, number: int) -> None:
-        """Remove commits below ``number`` that this very object added. All others stay."""
+        """Empty the commits below ``number`` that this very object added. Their names stay taken."""
         for commit in [own for own in self._made_here if own.number < number]:
             self._files.delete(self._at(commit.folder_name), True)
+            self.make(commit.folder_name)
             self._made_here.remove(commit)
 
     def _finish(self, path: str, commit: Commit) -> None:

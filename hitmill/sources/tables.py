@@ -54,10 +54,6 @@ class Table:
         """Make ``rows`` the table's whole content."""
         return self._write(rows, _WHOLE, name)
 
-    def has_part(self, name: str) -> bool:
-        """Whether an addition of this name was written, so that there is no need to compute it."""
-        return self.folder.has(_PART + name)
-
     def read(self) -> DataFrame:
         """The table's content now. Later writes do not change the returned DataFrame."""
         return self.read_commits(self.current_commits())

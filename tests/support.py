@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta, timezone
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,11 +47,20 @@ def request_log(spark: SparkSession, requests: Iterable[dict]) -> DataFrame:
     return frame(spark, [tuple(map(request.get, columns)) for request in filled], REQUEST_LOG_SCHEMA)
 
 
+def arrow_table(tuples: Sequence[tuple], schema: str) -> pa.Table:
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(columns.names, values)) for values in tuples], columns)
+
+
 def frame(spark: SparkSession, tuples: Sequence[tuple], schema: str) -> DataFrame:
     """A DataFrame made through Arrow, which needs no Python workers."""
-    spark_schema = StructType.fromDDL(schema)
-    records = [dict(zip(spark_schema.names, values)) for values in tuples]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(spark_schema)), spark_schema)
+    return spark.createDataFrame(arrow_table(tuples, schema), schema)
+
+
+def values_of(spark: SparkSession, expression: Callable[[Column], Column], inputs: Iterable, sql_type: str) -> list:
+    """What a column expression gives for each of the inputs."""
+    column = frame(spark, [(value,) for value in inputs], f"value {sql_type}").select(expression(F.col("value")))
+    return list(map(_in_utc, column.toArrow()[0].to_pylist()))
 
 
 def _in_utc(value: object) -> object:
