@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hitmill.model import LENGTH_FIELD, TEXT_FIELDS
+from hitmill.functions.clock import utc_day
+from hitmill.model import REQUEST_FIELDS
 from hitmill.operators.records import capture, encode_requests
 from hitmill.sources.tables import Table
 from hitmill.sources.topics import Topic
 
-_COLUMNS = {**TEXT_FIELDS, LENGTH_FIELD: "content_length"}
 _LOG_SCHEMA = (
     "request_id string, received_at timestamp, httpVersion string, userAgent string, "
-    "sourceIp string, contentType string, contentLength bigint"
+    "sourceIp string, contentType string, contentLength bigint, request_day date"
 )
 _JSON_OPTIONS = {
     "ignoreNullFields": "true",
@@ -22,25 +23,29 @@ _JSON_OPTIONS = {
 
 
 class RequestLog:
-    """JSON Lines files with one record per request id. Missing attributes are left out."""
+    """JSON Lines files by day, with one record per request id. Missing attributes are left out."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, _LOG_SCHEMA, file_format="json", options=_JSON_OPTIONS)
+        self._table = Table(spark, path, _LOG_SCHEMA, "request_day", "json", _JSON_OPTIONS)
 
     def record(self, raw_requests: DataFrame) -> None:
         """Add the requests that are not in the log yet. Rows with the same id are one request."""
-        new = capture(raw_requests).distinct().join(self._table.read(), "request_id", "left_anti")
-        self._table.append(new.withColumnsRenamed({column: field for field, column in _COLUMNS.items()}))
+        # A copy has the time of its original, so earlier days of the log need not be searched.
+        first_day = raw_requests.agg(F.min(utc_day("received_at"))).scalar()
+        logged = self._table.read().where(F.col("request_day") >= first_day)
+        new = capture(raw_requests).distinct().join(logged, "request_id", "left_anti")
+        records = new.withColumnsRenamed({column: field for field, column in REQUEST_FIELDS.items()})
+        self._table.append(records.withColumn("request_day", utc_day("received_at")))
 
     def read(self) -> DataFrame:
         """All recorded requests."""
-        return self._table.read().withColumnsRenamed(_COLUMNS)
+        return self._table.read().withColumnsRenamed(REQUEST_FIELDS).drop("request_day")
 
     def forward(self, topic: Topic, checkpoint: str) -> None:
         """Publish, timed by their arrival, the records that ``checkpoint`` does not list as sent."""
 
         def send(records: DataFrame, name: str) -> None:
-            requests = records.withColumnsRenamed({**_COLUMNS, "received_at": "record_time"})
+            requests = records.withColumnsRenamed({**REQUEST_FIELDS, "received_at": "record_time"})
             topic.publish(encode_requests(requests), name)
 
         self._table.consume(checkpoint, send)

@@ -27,7 +27,8 @@ TEXT_FIELDS = {
     "contentType": "content_type",
 }
 LENGTH_FIELD = "contentLength"
-REQUEST_COLUMNS = (*TEXT_FIELDS.values(), "content_length")
+REQUEST_FIELDS = {**TEXT_FIELDS, LENGTH_FIELD: "content_length"}
+REQUEST_COLUMNS = tuple(REQUEST_FIELDS.values())
 
 MESSAGE_SCHEMA = "msg_offset bigint, record_time timestamp, payload binary"
 

@@ -64,7 +64,8 @@ def resends(messages: DataFrame, within: int = 3 * SECOND) -> DataFrame:
     Payloads are shuffled as their SHA-256. Copies of one payload are split by time, and copies with
     the very same time by offset, so neither a common payload nor a storm of retries fills a task.
     """
-    sent = with_block(messages, "msg_offset").where(F.col("payload").isNotNull())
+    # Spark infers the filter on the time for only some steps below, which then could not share a scan.
+    sent = with_block(messages, "msg_offset").where(F.isnotnull("payload") & F.isnotnull("record_time"))
     digests = sent.withColumn("digest", F.unhex(F.sha2("payload", 256)))
     order = ["record_time", "msg_offset"]
     blocks = [["record_time", "block"], [window_start("record_time", TIME_BLOCK)]]

@@ -1,7 +1,7 @@
 """The graph that links addresses to the agent strings they send.
 
-Each step is a join followed by a partial aggregation. A hub, such as a common agent, is split by
-Spark's skew join, and lineage is cut in the shared checkpoint folder as the iterations go on.
+No step lists the neighbours of a node in one place: each is a join followed by a partial
+aggregation. Lineage is cut in the shared checkpoint folder after every iteration.
 """
 
 from __future__ import annotations
@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmill.operators.groups import small_groups
-from hitmill.session import materialize
+from hitmill.session import materialize, materialize_by
 
 _UNKNOWN_SCORE = 0.5
-_ITERATIONS_PER_CHECKPOINT = 2
 
 
 def address_agent_pairs(requests: DataFrame) -> DataFrame:
@@ -66,28 +65,48 @@ def linked_groups(requests: DataFrame, most_agents: int = 20, most_sharers: int
     return members.join(groups, "root").select(F.col("node").alias("source_ip"), "group_id", "group_size")
 
 
-def spread_verdicts(requests: DataFrame, labels: DataFrame, iterations: int = 10) -> DataFrame:
+def _with_shards(pairs: DataFrame, node: str, shard_size: int) -> DataFrame:
+    """Add ``<node>_shards``, the number of shards into which that node's pairs are cut."""
+    shards = f"{node}_shards"
+    hubs = pairs.groupBy(node).agg(F.ceil(F.count("*") / shard_size).alias(shards)).where(F.col(shards) > 1)
+    return pairs.join(hubs, node, "left").fillna({shards: 1})
+
+
+def _stored_by(pairs: DataFrame, node: str) -> DataFrame:
+    shard = F.pmod(F.xxhash64("source_ip", "agent"), f"{node}_shards")
+    return materialize_by(pairs.withColumn("shard", shard), node, "shard")
+
+
+def _pass_scores(scores: DataFrame, pairs: DataFrame, node: str) -> DataFrame:
+    """The pairs stored by ``node``, each with that node's ``score``. Only the scores are shuffled."""
+    copies = scores.select(node, "score", F.explode(F.sequence(F.lit(0), F.col(f"{node}_shards") - 1)).alias("shard"))
+    return pairs.join(copies, [node, "shard"])
+
+
+def spread_verdicts(
+    requests: DataFrame, labels: DataFrame, iterations: int = 10, shard_size: int = 10_000
+) -> DataFrame:
     """Score every address by spreading known verdicts through shared agents.
 
     Addresses with a verdict that is not held out stay at 1 (automated) or 0; the others start at
     0.5. In each iteration an agent gets the mean of its addresses, then an address that of its agents.
+    A hub, such as a common agent or a proxy, is salted into shards of about ``shard_size`` pairs.
     """
     verdicts = labels.where(~F.col("held_out")).select(
         "source_ip", F.col("is_automated").cast("double").alias("verdict")
     )
     pairs = materialize(address_agent_pairs(requests).join(verdicts, "source_ip", "left"))
-    links = pairs.drop("verdict")
-    scores = pairs.select("source_ip", "verdict", F.coalesce("verdict", F.lit(_UNKNOWN_SCORE)).alias("score"))
-    scores = scores.distinct()
-    for done in range(iterations):
-        if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-        agents = links.join(scores, "source_ip").groupBy("agent").agg(F.avg("score").alias("score"))
-        scores = (
-            pairs.join(agents, "agent")
-            .groupBy("source_ip", "verdict")
-            .agg(F.coalesce("verdict", F.avg("score")).alias("score"))
-        )
+    pairs = _with_shards(_with_shards(pairs, "source_ip", shard_size), "agent", shard_size)
+    by_address = _stored_by(pairs, "source_ip")
+    by_agent = _stored_by(by_address, "agent")
+
+    address = ["source_ip", "source_ip_shards", "verdict"]
+    scores = by_address.select(*address).distinct().withColumn("score", F.coalesce("verdict", F.lit(_UNKNOWN_SCORE)))
+    for _ in range(iterations):
+        from_addresses = _pass_scores(materialize(scores), by_address, "source_ip")
+        agents = from_addresses.groupBy("agent", "agent_shards").agg(F.avg("score").alias("score"))
+        from_agents = _pass_scores(agents, by_agent, "agent")
+        scores = from_agents.groupBy(*address).agg(F.coalesce("verdict", F.avg("score")).alias("score"))
     return scores.select(
         "source_ip", F.col("verdict").isNotNull().alias("reviewed"), F.col("score").alias("automation_score")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hitmill.functions.agents import Classifier
 from hitmill.functions.headers import first_header, leading_integer
 from hitmill.functions.text import or_not_defined, utf8_text
-from hitmill.model import LENGTH_FIELD, REQUEST_COLUMNS, TEXT_FIELDS
+from hitmill.model import LENGTH_FIELD, REQUEST_COLUMNS, REQUEST_FIELDS, TEXT_FIELDS
 from hitmill.operators import strict_json
 
 ACCEPTED = "ok"
@@ -74,10 +74,9 @@ def decode_requests(messages: DataFrame) -> DataFrame:
     Every message stays a request. A payload that is not one whole JSON object gives five nulls,
     and a length that is not a 32-bit integer literal gives a null length.
     """
-    columns = {**TEXT_FIELDS, LENGTH_FIELD: "content_length"}
     return (
         strict_json.with_object(messages, "record", {**_TEXT_MEMBERS, LENGTH_FIELD: strict_json.INT})
-        .withColumns({column: F.col("record")[field] for field, column in columns.items()})
+        .withColumns({column: F.col("record")[field] for field, column in REQUEST_FIELDS.items()})
         .drop("record", "payload")
     )
 

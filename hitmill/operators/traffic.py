@@ -26,11 +26,9 @@ def _half_hour() -> Column:
 
 def family_half_hours(requests: DataFrame, classify: Classifier) -> DataFrame:
     """``request_count`` and ``total_length`` per browser family and non-empty half hour."""
-    return (
-        with_family(requests, classify)
-        .groupBy("browser_family", _half_hour())
-        .agg(request_count(), total_length())
-    )
+    agents = requests.groupBy("user_agent", _half_hour()).agg(request_count(), total_length())
+    families = with_family(agents, classify).groupBy("browser_family", "window_start")
+    return families.agg(*sums("request_count", "total_length"))
 
 
 def filled_series(requests: DataFrame, classify: Classifier) -> DataFrame:
@@ -167,21 +165,31 @@ def cube(requests: DataFrame, classify: Classifier) -> DataFrame:
     """Requests, exact addresses and average length by day, family, version and media type.
 
     All 16 subsets of the four attributes are there; null stands for all values of an attribute.
+
+    ``DataFrame.cube`` would shuffle every address once per subset. Here an address's finest cells
+    are brought together first, so that it is counted into the coarser ones without a shuffle.
     """
-    attributes = ["request_day", "browser_family", "http_version", "media_type"]
-    finest = (
-        requests.groupBy(
-            utc_day("record_time").alias("request_day"), "user_agent", "http_version", "content_type", "source_ip"
-        )
-        .agg(request_count(), total_length())
-        .withColumns({"http_version": or_not_defined("http_version"), "media_type": media_type(F.col("content_type"))})
-    )
+    attributes = {
+        "request_day": utc_day("record_time"),
+        "browser_family": F.col("browser_family"),
+        "http_version": or_not_defined("http_version"),
+        "media_type": media_type(F.col("content_type")),
+    }
+    in_subset = {name: F.when(F.bit_get("subset", F.lit(at)) == 1, F.col(name)) for at, name in enumerate(attributes)}
     return (
-        with_family(finest, classify)
-        .cube(*attributes)
+        with_family(requests, classify)
+        .withColumns(attributes)
+        .groupBy(*attributes, "source_ip")
+        .agg(request_count(), total_length())
+        .repartition("source_ip")
+        .withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(attributes) - 1))))
+        .withColumns(in_subset)
+        .groupBy(*attributes, "source_ip")
+        .agg(*sums("request_count", "total_length"))
+        .groupBy(*attributes)
         .agg(
             *sums("request_count"),
-            F.count_distinct("source_ip").alias("source_count"),
+            F.count("source_ip").alias("source_count"),
             (F.sum(F.col("total_length").cast("double")) / F.sum("request_count")).alias("average"),
         )
     )

@@ -99,9 +99,10 @@ def _presence_changes(requests: DataFrame, presence: int) -> DataFrame:
     """
     time, unknown = F.col("record_time"), F.lit(None).cast("timestamp")
     cell, arrives, leaves = F.col("cell"), F.col("arrives"), F.col("leaves")
+    arrival_and_leaving = F.stack(F.lit(2), time, unknown, unknown, shift(time, presence))
     cells = (
         with_address(requests)
-        .select("source_ip", F.stack(F.lit(2), time, unknown, unknown, shift(time, presence)).alias("arrives", "leaves"))
+        .select("source_ip", arrival_and_leaving.alias("arrives", "leaves"))
         .groupBy("source_ip", window_start(F.coalesce(arrives, leaves), presence).alias("cell"))
         .agg(F.min(arrives).alias("arrives"), F.max(leaves).alias("leaves"))
     )

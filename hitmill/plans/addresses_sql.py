@@ -3,7 +3,8 @@
 from hitmill.plans import common_sql as sql
 
 _ACTIVE_DAYS = f"(SELECT DISTINCT source_ip, record_time::DATE AS day FROM {sql.ADDRESSED_LOG})"
-_PAIRS = "(SELECT DISTINCT source_ip, user_agent FROM request_log WHERE source_ip IS NOT NULL AND user_agent IS NOT NULL)"
+_PAIRS = """(
+    SELECT DISTINCT source_ip, user_agent FROM request_log WHERE source_ip IS NOT NULL AND user_agent IS NOT NULL)"""
 _OCTET = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _DOTTED = rf"{_OCTET}(\.{_OCTET}){{3}}"
 

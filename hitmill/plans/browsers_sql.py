@@ -38,7 +38,8 @@ WITH tokens(browser_family, token) AS (VALUES
     ('Chrome', 'Chrome/'), ('Chrome Mobile', 'Chrome/'), ('Firefox', 'Firefox/'), ('Firefox Mobile', 'Firefox/'),
     ('Safari', 'Version/'), ('Mobile Safari', 'Version/')
 ), versions AS (
-    SELECT *, if(contains(user_agent, token), substring(user_agent, instr(user_agent, token) + length(token)), '') AS rest
+    SELECT *, if(contains(user_agent, token),
+                 substring(user_agent, instr(user_agent, token) + length(token)), '') AS rest
     FROM {sql.CLASSIFIED_LOG} JOIN tokens USING (browser_family)
 ), counts AS (
     SELECT record_time::DATE AS request_day, browser_family,

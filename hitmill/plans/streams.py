@@ -6,8 +6,6 @@ that each make one batch, so that state, lateness and restarts come into play as
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +47,7 @@ def stream_watermark_state(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = work.settings(_REQUESTS)
     windowed = STANDARD_METRICS.only(horizons=STANDARD_METRICS.windowed_horizons)
     requests = work.clean_messages(work.read_stream(_REQUESTS))
-    publish_metrics(requests, work.topic("changelog"), replace(settings, evict_when_idle=True), windowed).wait()
+    publish_metrics(requests, work.topic("changelog"), settings, windowed).wait()
     return open_windows(spark, settings.checkpoint)
 
 

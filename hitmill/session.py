@@ -76,3 +76,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Materialize ``rows`` so that joins on ``keys`` neither shuffle nor sort them again."""
+    # A checkpoint of an adaptive plan does not remember how it is partitioned.
+    with scoped_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        return materialize(rows.repartition(*keys).sortWithinPartitions(*keys))

@@ -64,8 +64,9 @@ class SpoolRelay:
                 self._send(files, self._outbox.read_commits(self._outbox.folder.commits(f"*-{_SWEEP}-*")), name)
             return True
 
-        job = StreamJob(self._settings, self._spool.small_file_settings())
-        return job.start("watch", self._spool.read_stream(), "append", send)
+        new_files = self._spool.read_stream()
+        job = StreamJob(self._settings).hold_settings(self._spool.spark, self._spool.small_file_settings())
+        return job.start("watch", new_files, "append", send)
 
     def _send(self, files: DataFrame, sent: DataFrame, name: str) -> None:
         self._outbox.append(files.join(sent, "file_name", "left_anti"), name)

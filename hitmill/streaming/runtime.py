@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import threading
 import uuid
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,7 @@ from hitmill.sources.folders import Folder
 # it found that name stored and therefore did not compute the batch.
 BatchWriter = Callable[[DataFrame, str], bool]
 
+_STARTING = threading.Lock()
 _POLL_SECONDS = 1
 _BYTES_PER_STATE_PARTITION = 512 * 1024
 
@@ -37,7 +40,6 @@ class StreamSettings:
         follow: keep waiting for new input, instead of stopping after what is there at the start.
         interval: least time between two batches of a following job.
         lateness: how long after its end a window still accepts requests.
-        evict_when_idle: run a batch without input to forget closed windows now, not with the next input.
         state_partitions: partitions of the state, fixed by the first run; default as for shuffles.
         state_on_disk: keep state in RocksDB, so that it may outgrow the executors' memory.
     """
@@ -46,7 +48,6 @@ class StreamSettings:
     follow: bool = False
     interval: str = "0 seconds"
     lateness: str = "5 seconds"
-    evict_when_idle: bool = False
     state_partitions: int | None = None
     state_on_disk: bool = True
 
@@ -64,6 +65,12 @@ class StreamJob:
         self.settings = settings
         self.queries: list[StreamingQuery] = []
         self._own_session_settings = dict(session_settings or {})
+        self._until_stopped = ExitStack()
+
+    def hold_settings(self, spark: SparkSession, settings: Mapping[str, object]) -> StreamJob:
+        """Keep session settings until the job stops. File sources look theirs up for every batch."""
+        self._until_stopped.enter_context(scoped_settings(spark, settings))
+        return self
 
     def start(self, name: str, stream: DataFrame, output_mode: str, write: BatchWriter) -> StreamJob:
         """Start one more query, which hands each micro-batch of ``stream`` to ``write``."""
@@ -96,6 +103,7 @@ class StreamJob:
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
+        self._until_stopped.close()
 
     def __enter__(self) -> StreamJob:
         return self
@@ -111,7 +119,7 @@ class StreamJob:
         checkpoint = f"{self.settings.checkpoint}/{name}"
         try:
             # A query copies the session's settings when it starts.
-            with scoped_settings(spark, self._session_settings(output_mode)):
+            with _STARTING, scoped_settings(spark, self._session_settings(output_mode)):
                 self.queries.append(writer.start(outputMode=output_mode, checkpointLocation=checkpoint))
         except BaseException:
             self.stop()
@@ -132,8 +140,9 @@ class StreamJob:
             # With a single stateful operator per query, a batch's cut-off for late rows comes from
             # all earlier batches. Otherwise it lags by one batch and depends on timing.
             "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-            # Only append mode has something to publish when the watermark moves without input.
-            "spark.sql.streaming.noDataMicroBatches.enabled": output_mode == "append" or self.settings.evict_when_idle,
+            # Closed windows leave the state with the next batch. An extra batch without input is only
+            # needed if closing is what publishes them, or if the job is about to stop.
+            "spark.sql.streaming.noDataMicroBatches.enabled": output_mode == "append" or not self.settings.follow,
             **self._own_session_settings,
         }
         if self.settings.state_partitions:

@@ -40,11 +40,13 @@ _TYPES = [
 _VERSIONS = ["1.1", "1.1", "1.1", "2.0", "1.0", "", None]
 _LENGTHS = [None, None, 0, -5, 1, 2, 7, 1023, 1024, 65535, 65536, 2**29, 2**31 - 1, -(2**31)]
 _STATED_LENGTHS = ["12", " +7x", "-1.9", "0x1A", "0x", "abc", "", None, "4294967296", "9" * 25]
+_VALUES = {"count": [0, 1, 2, 2, 9, 1.5, "3"], "average": [0.0, -1.5, 3, 2.5, 1.9e27, None]}
 _BROKEN = [None, b"", b" \n", b"nope", b"[]", b"7", b"null", b"{}", b'{"sourceIp":"10.0', b'{"contentLength":"5"}']
 
 _RULES = [(30, "Chrome/.* Mobile", "Chrome Mobile"), (5, "^curl/", "curl"), (40, "Chrome/", "Chrome")]
 _RULES += [(20, "Edge?/", "Edge"), (50, "Firefox/", "Firefox"), (60, "Version/.*Safari/", "Safari")]
-_TRIAL_RULES = [*_RULES, (1, "Defined", "Never"), (2, "^$", "Blank"), (70, "Chrome/1", "Shadowed"), (80, "tool", "curl")]
+_TRIAL_RULES = [*_RULES, (1, "Defined", "Never"), (2, "^$", "Blank")]
+_TRIAL_RULES += [(70, "Chrome/1", "Shadowed"), (80, "tool", "curl")]
 _BLOCKS = ["10.0.0.0/8", "10.7.9.9/16", "10.7.0.0/16", "10.7.3.0/24", "10.8.1.1/32", "128.0.0.0/1", None, ""]
 _BLOCKS += ["10.8.0.0/33", "10.8.0.0/016", "010.8.0.0/16", "10.8.0.0/16\n", "2001:db8::/32"]
 
@@ -102,8 +104,8 @@ def _metric_payload(rng: random.Random, time: datetime) -> bytes | None:
     if width := horizon_width(horizon):
         span = timedelta(microseconds=width)
         start = _FIRST_DAY + (min(time, _FIRST_DAY + timedelta(days=6)) - _FIRST_DAY) // span * span
-        members["window"] = {"start": f"{start:%Y-%m-%dT%H:%M:%S}.000Z", "end": f"{start + span:%Y-%m-%dT%H:%M:%S}.000Z"}
-    members[measure] = rng.choice([0, 1, 2, 2, 9, 1.5, "3"] if measure == "count" else [0.0, -1.5, 3, 2.5, 1.9e27, None])
+        members["window"] = {"start": f"{start:%FT%T}.000Z", "end": f"{start + span:%FT%T}.000Z"}
+    members[measure] = rng.choice(_VALUES[measure])
     return payload(**members, data_type=data_type)
 
 
@@ -118,17 +120,15 @@ def make(seed: int) -> dict[str, list[tuple]]:
         (f"{rng.getrandbits(128):032x}", time, rng.choice(_VERSIONS), _request(rng)[2], _headers(rng))
         for time in _times(rng, 300)
     ]
+    requests = [(offset, time, _request_payload(rng)) for offset, time in zip(_offsets(rng, 3000), _times(rng, 3000))]
+    metrics = [(offset, time, _metric_payload(rng, time)) for offset, time, _ in requests]
+    spool = [(f"{rng.getrandbits(128):032x}", time, _request_payload(rng) or b"") for time in _times(rng, 80)]
     return {
         "request_log": rng.sample(log, len(log)) + rng.sample(log, 50) + log[:1] * 30,
         "raw_requests": raw + rng.sample(raw, 30),
-        "ingress_messages": rng.sample(
-            [(*head, _request_payload(rng)) for head in zip(_offsets(rng, 3000), _times(rng, 3000))], 3000
-        ),
-        "metric_messages": rng.sample(
-            [(offset, time, _metric_payload(rng, time)) for offset, time in zip(_offsets(rng, 3000), _times(rng, 3000))],
-            3000,
-        ),
-        "spool_files": [(f"{rng.getrandbits(128):032x}", time, _request_payload(rng) or b"") for time in _times(rng, 80)],
+        "ingress_messages": rng.sample(requests, len(requests)),
+        "metric_messages": rng.sample(metrics, len(metrics)),
+        "spool_files": [*spool, ("0" * 32, _FIRST_DAY, b"")],
         "source_labels": [(ip, rng.random() < 0.4, rng.random() < 0.3) for ip in [*_ADDRESSES[1::2], "192.0.2.99"]],
         "agent_rules": _RULES,
         "trial_agent_rules": _TRIAL_RULES,

@@ -121,3 +121,8 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
 
     assert columns(actual) == columns(expected)
     assert_rows(_arrow_rows(actual), _arrow_rows(expected))
+
+
+def plan_text(result: DataFrame) -> str:
+    """A result's physical plan: the final one if the result has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]

@@ -32,7 +32,8 @@ def test_relay_metrics_and_dashboards(spark, tmp_path, capsys):
 
 def test_capture(spark, awkward_dir, tmp_path, topic):
     data = Dataset(spark, awkward_dir)
-    main(["capture", data.path("raw_requests"), str(tmp_path / "log"), topic.folder.path, "--checkpoint", str(tmp_path)])
+    log, checkpoint = str(tmp_path / "log"), str(tmp_path / "checkpoint")
+    main(["capture", data.path("raw_requests"), log, topic.folder.path, "--checkpoint", checkpoint])
     assert topic.read().count() == data.read("raw_requests").distinct().count()
 
 

@@ -67,7 +67,8 @@ def test_sketches_stay_small_and_close_far_beyond_their_size(spark):
 
 
 def test_sample_is_even_weighted_and_covers_every_stratum(spark, folder):
-    statement = f"SELECT record_time::DATE, browser_family, list(DISTINCT log_seq) FROM {sql.CLASSIFIED_LOG} GROUP BY ALL"
+    statement = f"""SELECT record_time::DATE, browser_family, list(DISTINCT log_seq)
+                    FROM {sql.CLASSIFIED_LOG} GROUP BY ALL"""
     drawn = defaultdict(list)
     for day, family, *row in rows(estimates.request_sample(spark, folder)):
         drawn[day, family].append(row)

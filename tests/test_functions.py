@@ -43,7 +43,8 @@ def test_first_header_ignores_only_ascii_case(spark):
         None,
     ]
     sql_type = "array<struct<header_name string, header_value string>>"
-    assert values_of(spark, lambda headers: first_header(headers, "Link"), lists, sql_type) == ["a", "", None, None, None]
+    found = values_of(spark, lambda headers: first_header(headers, "Link"), lists, sql_type)
+    assert found == ["a", "", None, None, None]
 
 
 def test_media_type(spark):

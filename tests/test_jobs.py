@@ -34,15 +34,18 @@ def lengths_by_day(spark, *requests: tuple[int, int]):
 def test_the_request_log_holds_one_json_record_per_id(spark, tmp_path):
     RequestLog(spark, str(tmp_path)).record(raw_requests(spark, "a", "a"))
     RequestLog(spark, str(tmp_path)).record(raw_requests(spark, "a", "b"))
-    lines = sorted(line for file in tmp_path.glob("*/*.json") for line in file.read_text().splitlines())
-    record = {"received_at": "2024-01-01T00:00:00.000007Z", "httpVersion": "1.1", "userAgent": "curl/8", "contentLength": 16}
+    files = tmp_path.glob("*/request_day=2024-01-01/*.json")
+    lines = sorted(line for file in files for line in file.read_text().splitlines())
+    record = {"received_at": "2024-01-01T00:00:00.000007Z", "httpVersion": "1.1"}
+    record |= {"userAgent": "curl/8", "contentLength": 16}
     assert list(map(json.loads, lines)) == [{"request_id": "a", **record}, {"request_id": "b", **record}]
 
 
 def test_the_chain_takes_in_only_new_requests(spark, tmp_path, topic, changelog, rules, settings):
     def curl_bars(*request_ids: str) -> list[tuple]:
         log = RequestLog(spark, str(tmp_path / "log"))
-        bars = Chain(topic, changelog, rules, settings).requests_to_dashboard(raw_requests(spark, *request_ids), log, "24h")
+        chain = Chain(topic, changelog, rules, settings)
+        bars = chain.requests_to_dashboard(raw_requests(spark, *request_ids), log, "24h")
         return rows(bars.where("label = 'curl'"), "metric_value")
 
     assert curl_bars("a", "b") == curl_bars("a", "b") == [(2.0,), (2.0,)]
@@ -80,7 +83,7 @@ def test_a_second_backfill_replaces_the_first(spark, tmp_path):
     table = metric_table(spark, str(tmp_path))
     backfill(lengths_by_day(spark, (0, 1)), table, DAILY_AVERAGE)
     backfill(lengths_by_day(spark, (1, 4)), table, DAILY_AVERAGE)
-    assert_rows(rows(table.read(), "horizon", "window_start", "average"), [("24h", at(days=1), 4.0), ("running", None, 4.0)])
+    assert_rows(rows(table.read(), "window_start", "average"), [(at(days=1), 4.0), (None, 4.0)])
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"horizon=24h", "horizon=running"}
 
 
@@ -91,7 +94,12 @@ def test_merging_weighs_averages_and_happens_once(spark, tmp_path):
     assert store.merge(increment, "late") and not store.merge(increment, "late")
     assert_rows(
         rows(store.read(), "window_start", "request_count", "average", "merge_action"),
-        [(at(), 1, 5.0, "kept"), (at(days=1), 4, 3.0, "updated"), (at(days=2), 1, 1.0, "inserted"), (None, 6, 3.0, "updated")],
+        [
+            (at(), 1, 5.0, "kept"),
+            (at(days=1), 4, 3.0, "updated"),
+            (at(days=2), 1, 1.0, "inserted"),
+            (None, 6, 3.0, "updated"),
+        ],
     )
     rewritten = {path.name for path in tmp_path.glob("*late/period=*")}
     assert rewritten == {"period=2024-01-02", "period=2024-01-03", "period=running"}

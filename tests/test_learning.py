@@ -27,7 +27,8 @@ from tests.support import assert_rows, at, frame, request_log, rows, sql_rows
 
 def test_every_address_gets_an_automation_score(spark, folder):
     found = rows(models.automated_source_model(spark, folder))
-    statement = f"""SELECT source_ip, count(*), CASE held_out WHEN true THEN 'test' WHEN false THEN 'train' ELSE 'none' END
+    statement = f"""SELECT source_ip, count(*),
+                           CASE held_out WHEN true THEN 'test' WHEN false THEN 'train' ELSE 'none' END
                     FROM {sql.ADDRESSED_LOG} LEFT JOIN source_labels USING (source_ip) GROUP BY ALL"""
     assert_rows([row[:3] for row in found], sql_rows(statement, folder))
     assert all(0 <= row[3] <= 1 for row in found)
@@ -48,7 +49,8 @@ def test_automation_scores_separate_held_out_verdicts_without_seeing_them(spark,
 @pytest.mark.parametrize("verdicts", [[], [("a", True, False)], [("a", True, True), ("b", False, True)]])
 def test_automation_scores_without_both_verdicts(spark, rules, verdicts):
     log = request_log(spark, [{"source_ip": "a"}, {"source_ip": "b"}])
-    scores = rows(automation_scores(log, frame(spark, verdicts, TABLE_SCHEMAS["source_labels"]), rules), "automation_score")
+    labels = frame(spark, verdicts, TABLE_SCHEMAS["source_labels"])
+    scores = rows(automation_scores(log, labels, rules), "automation_score")
     assert scores[0] == scores[1] and 0 < scores[0][0] < 1
 
 
@@ -83,7 +85,8 @@ def test_forecast_is_no_worse_than_the_daily_mean(spark, folder):
         if start < first_day:
             past[family, start.time()] += count
     days = len({start.date() for _, start in counts if start < first_day})
-    week = [(family, first_day + timedelta(minutes=30 * step)) for family in {f for f, _ in past} for step in range(336)]
+    families = {family for family, _ in past}
+    week = [(family, first_day + timedelta(minutes=30 * step)) for family in families for step in range(336)]
 
     found = rows(models.traffic_forecast(spark, folder))
     assert_rows([row[:3] for row in found], [(*window, counts.get(window, 0)) for window in week])
@@ -153,8 +156,8 @@ def test_all_address_days_are_ranked_by_score(spark, folder):
 
 
 def test_agents_that_differ_in_numbers_and_ids_share_a_template_and_rule(spark, rules):
-    agents = ["zub-sdk/1.2 (build 8)", "zub-sdk/10.0.1 (build 9)", "zub-sdk/1.2 (build 8)", "poke 0a1b2c3d4e", "poke 1234567890"]
-    agents += ["Mozilla/5.0 (compatible; Zubbot/2.1)", "?!", "curl/8", None]
+    agents = ["zub-sdk/1.2 (build 8)", "zub-sdk/10.0.1 (build 9)", "zub-sdk/1.2 (build 8)"]
+    agents += ["poke 0a1b2c3d4e", "poke 1234567890", "Mozilla/5.0 (compatible; Zubbot/2.1)", "?!", "curl/8", None]
     found = propose_rules(request_log(spark, [{"user_agent": agent} for agent in agents]), rules)
     assert_rows(
         rows(found.drop("example_agent")),
@@ -168,11 +171,12 @@ def test_agents_that_differ_in_numbers_and_ids_share_a_template_and_rule(spark,
 
 
 def test_proposed_rules_name_most_unknown_traffic_and_disturb_none(spark, sample_dir, rules):
-    proposals = rows(models.agent_rule_mining(spark, sample_dir).dropna(), "agent_regex", "browser_family", "example_agent")
+    templates = models.agent_rule_mining(spark, sample_dir)
+    proposals = rows(templates.dropna(), "agent_regex", "browser_family", "example_agent")
     assert all(re.search(regex, example) for regex, _, example in proposals)
     added = [(1000 + at, *rule) for at, rule in enumerate(sorted({proposal[:2] for proposal in proposals}))]
     log = Dataset(spark, sample_dir).read("request_log")
-    moves = rows(family_moves(log, rules, AgentRules([*rules.rules, *added])), "current_family", "trial_family", "request_count")
+    moves = [row[:3] for row in rows(family_moves(log, rules, AgentRules([*rules.rules, *added])))]
     assert all(before in (after, "Other") for before, after, _ in moves)
     unknown_before = sum(count for before, _, count in moves if before == "Other")
     assert sum(count for _, after, count in moves if after == "Other") < 0.2 * unknown_before

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import timedelta
 
 import pytest
 
@@ -73,24 +74,27 @@ def test_published_archive_messages_say_what_the_metrics_are(spark, folder):
     assert_rows([row[:4] for row in published], expected)
     for data_type, key, start, value, message in published:
         field, measure, *_ = data_type.split("-")
-        window = start and {"start": f"{start:%F}T00:00:00.000Z", "end": f"{start + (at(days=1) - at()):%F}T00:00:00.000Z"}
+        window = start and {"start": f"{start:%F}T00:00:00.000Z", "end": f"{start + timedelta(1):%F}T00:00:00.000Z"}
         members = [(field, key), ("window", window), (measure, value), ("data_type", data_type)]
         assert list(json.loads(message).items()) == [member for member in members if member[1] is not None]
 
 
 def test_invalid_messages_are_skipped(spark):
     sound = {"httpVersion": "1.1", "window": FIRST, "count": 1, "data_type": VERSIONS_30M}
-    bad_starts = ["2024-02-30T00:00:00.000Z", "2024-01-01T24:00:00.000Z", "2024-01-01T00:00:00.000+00:00", "2024", 0, None]
+    bad_starts = ["2024-02-30T00:00:00.000Z", "2024-01-01T24:00:00.000Z", "2024-01-01T00:00:00.000+00:00"]
+    bad_starts += ["2024", 0, None]
     changes = [
         *({"count": count} for count in ("1", 1.0, 2**63, None, True)),
         *({"httpVersion": key} for key in (1.1, None, ["1.1"])),
         *({"window": window} for window in (None, json.dumps(FIRST), {"start": FIRST["start"]})),
         *({"window": {**FIRST, "start": start}} for start in bad_starts),
-        *({"data_type": tag} for tag in (None, "httpVersion-count-window-1h", "sourceIp-count-window-30m", AVERAGE_30M)),
+        *({"data_type": tag} for tag in (None, "httpVersion-count-window-1h", "sourceIp-count-window-30m")),
+        {"data_type": AVERAGE_30M},
         {"data_type": RUNNING_AVERAGE, "average": "1.5"},
     ]
     # The damaged messages are made up for the test.
-    invalid = [payload(**{**sound, **change}) for change in changes] + [None, payload(**sound)[:-1], payload(**sound) * 2]
+    invalid = [payload(**{**sound, **change}) for change in changes]
+    invalid += [None, payload(**sound)[:-1], payload(**sound) * 2]
     assert rows(decoded(spark, [payload(**sound), *invalid]), "msg_offset") == [(0,)]
 
 

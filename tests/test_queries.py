@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
 from hitmill.plans.catalog import QUERIES
-from tests.support import assert_matches_sql, assert_rows, rows
+from tests.support import assert_matches_sql, assert_rows, plan_text, rows
 
 
 def _statement(name: str) -> str | None:
@@ -32,7 +33,9 @@ _ROWS_WITHOUT_INPUT = {
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if _statement(name)])
 def test_query_matches_its_sql(spark, folder, name):
-    assert_matches_sql(QUERIES[name](spark, folder), _statement(name), folder)
+    result = QUERIES[name](spark, folder)
+    assert_matches_sql(result, _statement(name), folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_text(result))
 
 
 @pytest.mark.parametrize("name", QUERIES)

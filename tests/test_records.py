@@ -23,7 +23,7 @@ ODD_PAYLOADS = [
     b'{"via":{"sourceIp":"a","contentLength":9},"httpVersion":"2.0"}',
     *(
         b'{"httpVersion":"1.1","sourceIp":"a","contentLength":%s}' % length
-        for length in (b"0", b"-0", b"-5", b"01", b"1.0", b"1e2", b'"12"', b"null", b"true", b"[1]", b"9" * 19, b"9" * 50)
+        for length in (*b'0 -0 -5 01 1.0 1e2 "12" null true [1]'.split(), b"9" * 19, b"9" * 50)
     ),
     *(payload(httpVersion="", sourceIp="", contentLength=n) for n in (2**31 - 1, 2**31, -(2**31), -(2**31) - 1)),
 ]

@@ -120,7 +120,8 @@ def test_kafka_is_replayed_from_the_start_and_streamed_from_where_asked(spark):
     session = MagicMock()
     kafka = KafkaTopic(session, "one:9092", "requests", {"startingOffsets": "latest"})
     kafka.read(), kafka.read_stream()
-    common = {"format": "kafka", "kafka.bootstrap.servers": "one:9092", "subscribe": "requests", "includeHeaders": "true"}
+    common = {"format": "kafka", "kafka.bootstrap.servers": "one:9092"}
+    common |= {"subscribe": "requests", "includeHeaders": "true"}
     session.read.load.assert_called_once_with(**common, startingOffsets="earliest")
     session.readStream.load.assert_called_once_with(**common, startingOffsets="latest")
 
@@ -136,7 +137,8 @@ def test_kafka_records_keep_payload_and_time_and_have_no_key(spark):
 
 def test_scoped_settings_are_put_back(spark):
     before = spark.conf.getAll
-    with pytest.raises(KeyError), scoped_settings(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.ansi.enabled": False}):
+    changes = {"spark.sql.shuffle.partitions": 3, "spark.sql.ansi.enabled": False}
+    with pytest.raises(KeyError), scoped_settings(spark, changes):
         raise KeyError
     assert spark.conf.getAll == before
 

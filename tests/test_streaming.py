@@ -104,7 +104,8 @@ def test_one_failing_metric_ends_the_whole_job(spark, send, requests, tmp_path,
             return super().publish(batch, name)
 
     send((at(), "a"))
-    job = publish_metrics(requests, NoRunningTotals(spark, str(tmp_path / "out")), replace(settings, follow=True), ADDRESS_COUNTS)
+    changelog = NoRunningTotals(spark, str(tmp_path / "out"))
+    job = publish_metrics(requests, changelog, replace(settings, follow=True), ADDRESS_COUNTS)
     with pytest.raises(StreamingQueryException, match="the topic is down"):
         job.wait()
     assert len(job.queries) == 2 and not any(query.isActive for query in job.queries)
@@ -130,7 +131,9 @@ def test_a_session_grows_over_batches_until_it_is_idle(spark, send, requests, tm
 
     assert landed((at(), "a"), (at(days=1), None)) == []
     assert landed((at(minutes=30), "a"), (at(hours=1, seconds=4), "b")) == []
-    assert landed((at(hours=1, seconds=5), "b")) == landed((at(hours=1, minutes=1), "a")) == [("a", at(), at(minutes=30), 2, 0)]
+    finished = [("a", at(), at(minutes=30), 2, 0)]
+    assert landed((at(hours=1, seconds=5), "b")) == finished
+    assert landed((at(hours=1, minutes=1), "a")) == finished
 
 
 def test_an_alert_is_updated_while_it_lasts(spark, send, requests, tmp_path, settings):
@@ -141,7 +144,9 @@ def test_an_alert_is_updated_while_it_lasts(spark, send, requests, tmp_path, set
         assert rows(table.read(), "request_count") == expected
 
 
-def test_the_registry_takes_the_archive_and_each_batch_once(spark, send, requests, rules, tmp_path, settings, monkeypatch):
+def test_the_registry_takes_the_archive_and_each_batch_once(
+    spark, send, requests, rules, tmp_path, settings, monkeypatch
+):
     archive = request_log(spark, [{"source_ip": "a", "user_agent": "curl/8", "content_length": 3}])
     registry = addresses.registry_table(spark, str(tmp_path / "out"))
 
@@ -155,11 +160,14 @@ def test_the_registry_takes_the_archive_and_each_batch_once(spark, send, request
     assert rows(registry.read()) == [("a", at(days=-1), at(), 2, 3, "curl")]
 
 
-def test_an_address_is_announced_by_the_batch_that_first_holds_it(spark, send, requests, rules, tmp_path, settings, monkeypatch):
+def test_an_address_is_announced_by_the_batch_that_first_holds_it(
+    spark, send, requests, rules, tmp_path, settings, monkeypatch
+):
+    archive = request_log(spark, [{"source_ip": "old"}, {}])
     table = addresses.announcement_table(spark, str(tmp_path / "out"))
 
     def start():
-        return addresses.announce_new_sources(requests, request_log(spark, [{"source_ip": "old"}, {}]), rules, table, settings)
+        return addresses.announce_new_sources(requests, archive, rules, table, settings)
 
     send((at(hours=2), "a"), (at(hours=1), "a"), (at(), "old"))
     crash_after(monkeypatch, table, "append", start)
@@ -173,7 +181,8 @@ def test_an_address_is_announced_by_the_batch_that_first_holds_it(spark, send, r
 def test_the_dashboard_is_refreshed_after_each_batch(spark, topic, tmp_path, settings):
     table = serving.dashboard_table(spark, str(tmp_path / "out"))
     for key, expected in [("a", [("a",)]), ("b", [("a",), ("b",)])]:
-        topic.publish(messages(spark, [(at(), payload(sourceIp=key, count=1, data_type="sourceIp-count-window-running"))]))
+        total = payload(sourceIp=key, count=1, data_type="sourceIp-count-window-running")
+        topic.publish(messages(spark, [(at(), total)]))
         serving.follow_dashboard(topic.read_stream(), table, settings).wait()
         assert rows(table.read(), "label") == expected
 
@@ -188,7 +197,10 @@ def limit_one_by_one(requests: list[tuple], burst: int = 10) -> list[tuple]:
         is_allowed = tokens >= 1
         rejected += [] if is_allowed else [offset]
         buckets[address] = (max(clock, time), tokens - is_allowed, allowed + is_allowed, rejected)
-    return [(ip, allowed, len(rejected), min(rejected, default=None)) for ip, (_, _, allowed, rejected) in buckets.items()]
+    return [
+        (address, allowed, len(rejected), min(rejected, default=None))
+        for address, (_, _, allowed, rejected) in buckets.items()
+    ]
 
 
 def test_rate_limit_on_the_tables(spark, folder):
