@@ -8,10 +8,16 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import math
+import signal
+import sys
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.functions.agents import COMMON_RULES, AgentRules
@@ -30,11 +36,25 @@ from hitmill.streaming.relay import SpoolRelay
 from hitmill.streaming.runtime import StreamSettings
 from hitmill.streaming.serving import dashboard_table, follow_dashboard
 
+_CHART_WIDTH = 40
+
 
 def _settings(args: argparse.Namespace) -> StreamSettings:
     return StreamSettings(args.checkpoint, follow=args.follow, interval=args.interval)
 
 
+@contextmanager
+def _until_signalled() -> Iterator[Callable[[], bool]]:
+    """A check that turns False on Ctrl-C or SIGTERM, so that a job stops in good order."""
+    signalled = threading.Event()
+    before = {number: signal.signal(number, lambda *_: signalled.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield lambda: not signalled.is_set()
+    finally:
+        for number, handler in before.items():
+            signal.signal(number, handler)
+
+
 def _capture(spark: SparkSession, args: argparse.Namespace) -> None:
     """Record raw requests in a JSON log and publish the new ones to the request topic."""
     log = RequestLog(spark, args.log)
@@ -45,9 +65,11 @@ def _capture(spark: SparkSession, args: argparse.Namespace) -> None:
 def _relay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish each file of a spool folder to the request topic."""
     relay = SpoolRelay(Spool(spark, args.spool), open_topic(spark, args.requests), _settings(args))
-    relay.send_backlog(include_empty=not args.follow)
     if args.follow:
-        relay.watch().wait()
+        with _until_signalled() as keep_going:
+            relay.run(keep_going)
+    else:
+        relay.send_backlog()
 
 
 def _metrics(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -55,20 +77,25 @@ def _metrics(spark: SparkSession, args: argparse.Namespace) -> None:
     rules = AgentRules.from_table(spark.read.parquet(args.rules)) if args.rules else COMMON_RULES
     requests = clean_requests(decode_requests(open_topic(spark, args.requests).read_stream()), rules)
     settings = replace(_settings(args), lateness=args.lateness, state_partitions=args.state_partitions)
-    publish_metrics(requests, open_topic(spark, args.changelog), settings, resend_running=not args.changes_only).wait()
+    changelog = open_topic(spark, args.changelog)
+    with _until_signalled() as keep_going:
+        publish_metrics(requests, changelog, settings, resend_running=not args.changes_only).wait(keep_going)
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replay the changelog and print the largest bars of each panel."""
-    bars = dashboard(decode_metrics(open_topic(spark, args.changelog).read()), args.horizon, args.per_window)
+    changelog = open_topic(spark, args.changelog, must_exist=True)
+    bars = dashboard(decode_metrics(changelog.read()), args.horizon, args.per_window)
     largest = top_rows(bars, ["title"], [F.desc("metric_value"), "metric_key", "label"], args.bars)
-    _show(largest.orderBy("title", "rank").select("title", "label", "metric_value"), 10 * args.bars)
+    for title, panel in groupby(largest.orderBy("title", "rank").collect(), lambda bar: bar.title):
+        print(_chart(title, [(bar.label, bar.metric_value) for bar in panel]))
 
 
 def _follow_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a stored dashboard table current from the changelog."""
     messages = open_topic(spark, args.changelog).read_stream()
-    follow_dashboard(messages, dashboard_table(spark, args.table), _settings(args), args.horizon).wait()
+    with _until_signalled() as keep_going:
+        follow_dashboard(messages, dashboard_table(spark, args.table), _settings(args), args.horizon).wait(keep_going)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,11 +104,17 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        _show(result, args.rows)
+        result.show(args.rows, truncate=False)
 
 
-def _show(result: DataFrame, most_rows: int) -> None:
-    result.show(most_rows, truncate=False)
+def _chart(title: str, bars: Sequence[tuple[str, float]]) -> str:
+    scale = _CHART_WIDTH / (max(value for _, value in bars) or 1)
+    lines = [title]
+    for label, value in bars:
+        # Keys come from clients, who must not get to send control codes to a terminal.
+        printable = "".join(character if character.isprintable() else "?" for character in label)
+        lines.append(f"  {printable:22}{'#' * math.ceil(value * scale)} {value:,.2f}".removesuffix(".00"))
+    return "\n".join(lines)
 
 
 def _list_queries() -> None:
@@ -135,5 +168,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
         _list_queries()
-    else:
+        return
+    try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
+    except FileNotFoundError as missing:
+        sys.exit(f"hitmill: {missing}")

@@ -30,7 +30,7 @@ class Chain:
 
     def spool_to_metrics(self, spool: Spool, on_stored: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Relay the spool's new files, publish their metrics, and return all current metrics."""
-        SpoolRelay(spool, self.request_topic, self._stage("relay"), on_stored).watch().wait()
+        SpoolRelay(spool, self.request_topic, self._stage("relay"), on_stored).run()
         self._publish_metrics()
         return current_metrics(self.changelog.read())
 

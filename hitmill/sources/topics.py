@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hitmill.model import MESSAGE_SCHEMA
-from hitmill.sources.folders import CommitFolder
+from hitmill.sources.folders import CommitFolder, Folder
 from hitmill.sources.tables import no_rows
 
 # An offset in a folder topic is the commit number, the writing task and the row within that task.
@@ -140,9 +140,14 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name[?option=value]``, or else in a folder."""
+def open_topic(spark: SparkSession, address: str, must_exist: bool = False) -> Topic:
+    """The topic at ``kafka://host:port[,host:port]/name[?option=value]``, or else in a folder.
+
+    A folder that is not there yet is an empty topic, unless it ``must_exist``.
+    """
     if not address.startswith("kafka://"):
+        if must_exist and not Folder(spark, address).exists():
+            raise FileNotFoundError(f"no topic at {address!r}")
         return FolderTopic(spark, address)
     parts = urlsplit(address)
     return KafkaTopic(spark, parts.netloc, parts.path.lstrip("/"), dict(parse_qsl(parts.query)))

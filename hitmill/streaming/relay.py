@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import time
 import uuid
 from collections.abc import Callable
 
@@ -49,27 +50,44 @@ class SpoolRelay:
             files = self._spool.read()
             if include_empty:
                 files = files.unionByName(self._spool.read_empty())
-            self._send(files, self._outbox.read(), f"{_SWEEP}-{uuid.uuid4().hex}")
+            unsent = files.join(self._outbox.read(), "file_name", "left_anti")
+            if not unsent.isEmpty():
+                self._outbox.append(unsent, f"{_SWEEP}-{uuid.uuid4().hex}")
+            self._send_outbox()
 
     def watch(self) -> StreamJob:
         """Send files as they appear, starting with those that came while the relay was stopped.
 
-        An empty file counts as not yet written. ``send_backlog(include_empty=False)``, which may be
-        called while watching, sends those that have been filled since.
+        An empty file counts as not yet written, and the stream does not come back to it; ``run`` does.
         """
 
         def send(files: DataFrame, name: str) -> bool:
             with self._sending:
                 # The stream knows which files it has seen itself, but not those of the sweeps.
-                self._send(files, self._outbox.read_commits(self._outbox.folder.commits(f"*-{_SWEEP}-*")), name)
+                swept = self._outbox.read_commits(self._outbox.folder.commits(f"*-{_SWEEP}-*"))
+                self._outbox.append(files.join(swept, "file_name", "left_anti"), name)
+                self._send_outbox()
             return True
 
         new_files = self._spool.read_stream()
         job = StreamJob(self._settings).hold_settings(self._spool.spark, self._spool.small_file_settings())
         return job.start("watch", new_files, "append", send)
 
-    def _send(self, files: DataFrame, sent: DataFrame, name: str) -> None:
-        self._outbox.append(files.join(sent, "file_name", "left_anti"), name)
+    def run(self, keep_going: Callable[[], bool] = lambda: True, sweep_seconds: float = 60) -> None:
+        """Watch until the job ends, sweeping now and then, and last, for files that were filled late."""
+        last_sweep = time.monotonic()
+
+        def sweep_if_due() -> bool:
+            nonlocal last_sweep
+            if time.monotonic() - last_sweep >= sweep_seconds:
+                self.send_backlog(include_empty=False)
+                last_sweep = time.monotonic()
+            return keep_going()
+
+        self.watch().wait(sweep_if_due)
+        self.send_backlog(include_empty=False)
+
+    def _send_outbox(self) -> None:
         self._outbox.consume(f"{self._settings.checkpoint}/sent", self._publish)
 
     def _publish(self, records: DataFrame, name: str) -> None:

@@ -93,11 +93,14 @@ class StreamJob:
         for query in self.queries:
             query.processAllAvailable()
 
-    def wait(self) -> None:
-        """Return when all queries have ended. If one fails, stop the others and raise its error."""
+    def wait(self, keep_going: Callable[[], bool] = lambda: True) -> None:
+        """Return when all queries have ended. If one fails, stop the others and raise its error.
+
+        ``keep_going`` is asked every few seconds, and stops the job by returning False.
+        """
         with self:
             running = self.queries
-            while running:
+            while running and keep_going():
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
 
     def stop(self) -> None:

@@ -23,8 +23,8 @@ def test_relay_metrics_and_dashboards(spark, tmp_path, capsys):
     main(["metrics", requests, changelog, "--checkpoint", str(tmp_path / "metrics"), "--state-partitions", "1"])
     main(["dashboard", changelog, "--horizon", "8h"])
     printed = capsys.readouterr().out
-    assert re.search(r"userAgent count running *\|curl *\|2\.0", printed)
-    assert re.search(r"Averages *\|contentLength 8h *\|5\.0", printed)
+    assert re.search(r"userAgent count running\n  curl +#{40} 2\n", printed)
+    assert re.search(r"Averages\n  contentLength 8h +#{40} 5\n", printed)
 
     main(["follow-dashboard", changelog, table, "--checkpoint", str(tmp_path / "dashboard")])
     assert ("userAgent count running", "curl") in rows(dashboard_table(spark, table).read(), "title", "label")
@@ -48,3 +48,8 @@ def test_queries_are_listed_and_written(spark, awkward_dir, tmp_path, capsys):
 def test_bad_arguments_are_refused(arguments):
     with pytest.raises(SystemExit):
         main(arguments)
+
+
+def test_a_missing_changelog_is_an_error_and_not_an_empty_dashboard(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no topic at"):
+        main(["dashboard", str(tmp_path / "typo")])

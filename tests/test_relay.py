@@ -109,6 +109,21 @@ def test_sweeps_and_the_watcher_share_the_work(spool, put, topic, settings):
     assert rows(topic.read(), "payload") == [(b"before",), (b"slow",), (b"while",)]
 
 
+def test_a_running_relay_comes_back_to_a_file_that_was_empty(spool, put, topic, settings):
+    put("quick", b"quick")
+    put("slow", b"")
+    sent = []
+
+    def fill_late_and_wait() -> bool:
+        sent.append(topic.read().count())
+        if sent[-1] == 1 and len(sent) > 2:
+            put("slow", b"slow")
+        return sent[-1] < 2 and len(sent) < 30
+
+    SpoolRelay(spool, topic, replace(settings, follow=True)).run(fill_late_and_wait, sweep_seconds=0)
+    assert sent[-1] == 2 and rows(topic.read(), "payload") == [(b"quick",), (b"slow",)]
+
+
 def test_spool_to_metrics_counts_each_file_once_over_reruns(spool, put, topic, changelog, rules, settings):
     def running_total() -> list[tuple]:
         metrics = Chain(topic, changelog, rules, settings).spool_to_metrics(spool)
