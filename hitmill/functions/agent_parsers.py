@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -13,12 +14,14 @@ from hitmill.model import NOT_DEFINED, OTHER
 
 Parser = Callable[[str], str | None]
 
+_CACHED_AGENTS = 50_000
+
 # Products that browsers name only for compatibility, the least telling first.
 _BORROWED_PRODUCTS = ("Mozilla", "AppleWebKit", "Gecko", "Version", "Mobile", "Safari", "Chrome")
 
 
 def parser_classifier(parse: Parser) -> Classifier:
-    """A classifier that calls ``parse`` once per distinct agent of each Arrow batch.
+    """A classifier that calls ``parse`` once per distinct agent and task, as far as a cache holds.
 
     A missing agent is not parsed. It gives ``Not Defined``, and so does an agent for which the
     parser raises or returns no text.
@@ -34,9 +37,10 @@ def parser_classifier(parse: Parser) -> Classifier:
         return family if isinstance(family, str) else NOT_DEFINED
 
     @F.pandas_udf("string")
-    def browser_family(agents: pd.Series) -> pd.Series:
-        agents = agents.fillna(NOT_DEFINED)
-        return agents.map({agent: family_of(agent) for agent in agents.unique()})
+    def browser_family(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        cached = lru_cache(_CACHED_AGENTS)(family_of)
+        for agents in batches:
+            yield agents.fillna(NOT_DEFINED).map(cached)
 
     return browser_family
 

@@ -6,6 +6,7 @@ one: ordered regular expressions, evaluated in the JVM without a join or a shuff
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
@@ -65,6 +66,15 @@ class AgentRules:
         tried = [F.when(agent.rlike(rule.agent_regex), rule.rule_rank) for rule in self.rules]
         return F.array_compact(F.array(*tried).cast("array<bigint>"))
 
+    def as_parser(self) -> Callable[[str], str]:
+        """The rules as a Python function, for ``parser_classifier``.
+
+        As an expression they are tried on every request. With hundreds of rules it is far cheaper to
+        try them once per distinct agent, which a parser does. Python has to understand the patterns.
+        """
+        patterns = [(re.compile(rule.agent_regex, re.ASCII), rule.browser_family) for rule in self.rules]
+        return lambda agent: next((family for pattern, family in patterns if pattern.search(agent)), OTHER)
+
 
 # The most common clients, for use without a rule table. Browsers that are built on Chrome or Safari
 # name those too, so they have to come first.

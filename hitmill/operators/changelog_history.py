@@ -86,7 +86,7 @@ def rollup_disagreements(messages: DataFrame) -> DataFrame:
 
 
 def health(messages: DataFrame) -> DataFrame:
-    """Per metric: its messages and series, updates to outdated windows, last and longest silence."""
+    """Per metric: its messages and series, updates to outdated windows, last time and longest silence."""
     decoded = decode_metrics(with_block(messages, "msg_offset"))
     decoded = materialize(decoded.select(*SERIES_COLUMNS, "block", "msg_offset", "record_time"))
     volume = (
@@ -104,9 +104,13 @@ def health(messages: DataFrame) -> DataFrame:
     timing = (
         with_time_gaps(decoded, ["data_type"], "record_time")
         .groupBy("data_type")
-        .agg(
-            F.max("record_time").alias("last_published"),
-            (F.max("gap") / SECOND).alias("longest_silence_seconds"),
-        )
+        .agg(F.max("record_time").alias("last_published"), F.max("gap").alias("gap"))
+    )
+    # Several messages with one and the same time have no gap between distinct times, but one of 0.
+    silence = F.when(F.col("message_count") > 1, F.zeroifnull("gap") / SECOND)
+    return (
+        volume.join(stale, "data_type", "left")
+        .join(timing, "data_type")
+        .withColumns({"stale_count": F.zeroifnull("stale_count"), "longest_silence_seconds": silence})
+        .drop("gap")
     )
-    return volume.join(stale, "data_type", "left").join(timing, "data_type").fillna({"stale_count": 0})

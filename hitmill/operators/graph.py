@@ -72,9 +72,9 @@ def _with_shards(pairs: DataFrame, node: str, shard_size: int) -> DataFrame:
     return pairs.join(hubs, node, "left").fillna({shards: 1})
 
 
-def _stored_by(pairs: DataFrame, node: str) -> DataFrame:
+def _stored_by(pairs: DataFrame, node: str, partitions: int) -> DataFrame:
     shard = F.pmod(F.xxhash64("source_ip", "agent"), f"{node}_shards")
-    return materialize_by(pairs.withColumn("shard", shard), node, "shard")
+    return materialize_by(pairs.withColumn("shard", shard), partitions, node, "shard")
 
 
 def _pass_scores(scores: DataFrame, pairs: DataFrame, node: str) -> DataFrame:
@@ -96,9 +96,10 @@ def spread_verdicts(
         "source_ip", F.col("is_automated").cast("double").alias("verdict")
     )
     pairs = materialize(address_agent_pairs(requests).join(verdicts, "source_ip", "left"))
+    partitions = max(1, pairs.rdd.getNumPartitions())
     pairs = _with_shards(_with_shards(pairs, "source_ip", shard_size), "agent", shard_size)
-    by_address = _stored_by(pairs, "source_ip")
-    by_agent = _stored_by(by_address, "agent")
+    by_address = _stored_by(pairs, "source_ip", partitions)
+    by_agent = _stored_by(by_address, "agent", partitions)
 
     address = ["source_ip", "source_ip_shards", "verdict"]
     scores = by_address.select(*address).distinct().withColumn("score", F.coalesce("verdict", F.lit(_UNKNOWN_SCORE)))

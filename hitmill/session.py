@@ -78,8 +78,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_by(rows: DataFrame, *keys: str) -> DataFrame:
+def materialize_by(rows: DataFrame, partitions: int, *keys: str) -> DataFrame:
     """Materialize ``rows`` so that joins on ``keys`` neither shuffle nor sort them again."""
     # A checkpoint of an adaptive plan does not remember how it is partitioned.
     with scoped_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
-        return materialize(rows.repartition(*keys).sortWithinPartitions(*keys))
+        return materialize(rows.repartition(partitions, *keys).sortWithinPartitions(*keys))

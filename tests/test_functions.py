@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hitmill.functions import addresses, clock, text
 from hitmill.functions.agent_parsers import parser_classifier, product_parser
-from hitmill.functions.agents import MAX_RULES, AgentRules
+from hitmill.functions.agents import COMMON_RULES, MAX_RULES, AgentRules
 from hitmill.functions.headers import first_header, leading_integer
 from hitmill.model import DAY, HALF_HOUR
 from tests.support import at, values_of
@@ -113,6 +113,8 @@ def test_rules_name_common_agents(spark, rules):
         **dict.fromkeys([None, "Not Defined"], "Not Defined"),
     }
     check(spark, rules, cases)
+    check(spark, COMMON_RULES, cases)
+    check(spark, parser_classifier(rules.as_parser()), cases)
 
 
 def test_lowest_rank_wins_and_no_rule_meets_a_missing_agent(spark):
@@ -122,6 +124,13 @@ def test_lowest_rank_wins_and_no_rule_meets_a_missing_agent(spark):
     check(spark, rules.matching_ranks, {"ab": [2, 9], "": []})
 
 
+def test_without_rules_every_agent_is_other(spark):
+    rules = AgentRules([])
+    check(spark, rules, {"a": "Other", None: "Not Defined"})
+    check(spark, rules.winning_rank, {"a": None})
+    check(spark, rules.matching_ranks, {"a": []})
+
+
 def test_a_rule_table_too_large_for_a_plan_is_refused(spark):
     table = spark.range(MAX_RULES + 1).select(
         F.col("id").alias("rule_rank"), F.lit("a").alias("agent_regex"), F.lit("A").alias("browser_family")

@@ -9,6 +9,7 @@ import pytest
 
 from hitmill.model import METRIC_COLUMNS, STANDARD_METRICS, MetricSpec
 from hitmill.operators.changelog import decode_metrics, encode_metrics
+from hitmill.operators.changelog_history import health
 from hitmill.operators.dashboard import current_window, dashboard, top_keys
 from hitmill.operators.metrics import metric_suite
 from hitmill.plans import metrics, metrics_sql
@@ -165,3 +166,9 @@ def test_top_keys_with_totals_of_zero_and_beyond_64_bits(spark):
         rows(top_keys(decoded(spark, [*huge, nothing]), limit=2).drop("data_type")),
         [(1, "a", 2**62, 1, 1 / 3), (2, "b", 2**62, 1, 1 / 3), (3, None, 2**62, 1, 1 / 3), (1, "x", 0, 1, None)],
     )
+
+
+def test_messages_at_one_time_have_a_silence_of_zero_and_a_single_one_has_none(spark):
+    count = payload(httpVersion="1.1", count=1, data_type=RUNNING_VERSIONS)
+    changelog = messages(spark, [(at(), count), (at(), count), (at(), payload(average=1, data_type=RUNNING_AVERAGE))])
+    assert rows(health(changelog)) == [(RUNNING_AVERAGE, 1, 1, 0, at(), None), (RUNNING_VERSIONS, 2, 1, 0, at(), 0.0)]

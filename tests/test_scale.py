@@ -156,5 +156,5 @@ def test_sharding_hubs_changes_no_score(spark, awkward_dir):
 
 
 def test_rows_materialized_by_a_key_are_not_shuffled_again(spark):
-    stored = materialize_by(spark.range(100).selectExpr("id % 7 AS key"), "key")
+    stored = materialize_by(spark.range(100).selectExpr("id % 7 AS key"), 3, "key")
     assert "Exchange" not in plan_text(stored.groupBy("key").count())
