@@ -35,7 +35,7 @@ class RequestLog:
         logged = self._table.read().where(F.col("request_day") >= first_day)
         new = capture(raw_requests).distinct().join(logged, "request_id", "left_anti")
         records = new.withColumnsRenamed({column: field for field, column in REQUEST_FIELDS.items()})
-        self._table.append(records.withColumn("request_day", utc_day("received_at")))
+        self._table.append(records.withColumn("request_day", utc_day("received_at")).hint("rebalance", "request_day"))
 
     def read(self) -> DataFrame:
         """All recorded requests."""

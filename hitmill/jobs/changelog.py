@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hitmill.model import METRIC_COLUMNS, STANDARD_METRICS, MetricSpec
-from hitmill.operators.changelog import decode_metrics, encode_metrics, last_messages
+from hitmill.model import METRIC_COLUMNS, SERIES_COLUMNS, STANDARD_METRICS, MetricSpec
+from hitmill.operators.changelog import current_metrics, decode_metrics, encode_metrics, last_messages, metric_value
 from hitmill.operators.metrics import metric_suite
 from hitmill.session import materialize
 from hitmill.sources.topics import Topic
@@ -18,6 +19,26 @@ def publish_backfill(
     return changelog.publish(encode_metrics(metric_suite(requests, spec), spec), name)
 
 
+def repair_windows(requests: DataFrame, changelog: Topic, spec: MetricSpec = STANDARD_METRICS) -> DataFrame:
+    """Publish the true totals of the windows that are wrong in the changelog, and list them.
+
+    The stream drops requests that come after their window has closed. This recounts the windows from
+    all the cleaned ``requests`` and sends only what differs, so a second run sends nothing.
+    """
+    windowed = spec.only(horizons=spec.windowed_horizons)
+    published = current_metrics(changelog.read(), windowed).select(
+        F.struct(*SERIES_COLUMNS).alias("series"), metric_value().alias("published_value")
+    )
+    corrections = materialize(
+        metric_suite(requests, windowed)
+        .withColumns({"series": F.struct(*SERIES_COLUMNS), "true_value": metric_value()})
+        .join(published, "series", "left")
+        .where(~F.col("true_value").eqNullSafe(F.col("published_value")))
+    )
+    changelog.publish(encode_metrics(corrections, windowed))
+    return corrections.select(*SERIES_COLUMNS, "published_value", "true_value")
+
+
 def compact_changelog(messages: DataFrame, compacted: Topic, spec: MetricSpec = STANDARD_METRICS) -> DataFrame:
     """Copy the last valid message of every series, untouched, to ``compacted``.
 

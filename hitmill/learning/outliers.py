@@ -23,8 +23,10 @@ _LEAST_SPREAD = {
     "body_share": 0.2,
     "unknown_agent_share": 0.2,
 }
-# An address's history starts as if it had spent this many days as an average address.
-_PRIOR_DAYS = 1
+# A new address is compared with its peers in place of a past, which counts only this much.
+_FIRST_DAY_WEIGHT = 0.25
+# Shares are taken as if there had been this many more ordinary requests, so a handful proves little.
+_PRIOR_REQUESTS = 5
 
 
 def address_days(requests: DataFrame, classify: Classifier) -> DataFrame:
@@ -46,14 +48,17 @@ def address_days(requests: DataFrame, classify: Classifier) -> DataFrame:
             F.log1p(F.max(count)).alias("burst"),
             F.log1p(F.count("*")).alias("active_time"),
             F.log1p(F.sum("bytes")).alias("upload_bytes"),
-            (F.sum("bodies") / F.sum(count)).alias("body_share"),
-            (F.sum("unknown") / F.sum(count)).alias("unknown_agent_share"),
+            (F.sum("bodies") / (F.sum(count) + _PRIOR_REQUESTS)).alias("body_share"),
+            (F.sum("unknown") / (F.sum(count) + _PRIOR_REQUESTS)).alias("unknown_agent_share"),
         )
     )
 
 
 def _deviations(trait: str) -> Column:
-    """How many standard deviations a day's trait lies from the address's past and from its peers."""
+    """How many standard deviations a day's trait lies from the address's past and from its peers.
+
+    A short past proves little, so it borrows the peers' variance and counts for less.
+    """
     value, peer_mean, peer_variance = F.col(trait), F.col(f"{trait}_mean"), F.col(f"{trait}_variance")
     past = Window.partitionBy("source_ip").orderBy("request_day").rowsBetween(Window.unboundedPreceding, -1)
     days = F.count("*").over(past)
@@ -61,10 +66,9 @@ def _deviations(trait: str) -> Column:
     def distance(mean: Column, variance: Column) -> Column:
         return F.abs(value - mean) / F.greatest(F.sqrt(variance), F.lit(_LEAST_SPREAD[trait]))
 
-    def blended(own: Column, peers: Column) -> Column:
-        return (days * F.zeroifnull(own.over(past)) + _PRIOR_DAYS * peers) / (days + _PRIOR_DAYS)
-
-    own = distance(blended(F.avg(value), peer_mean), blended(F.var_pop(value), peer_variance))
+    own_mean = F.coalesce(F.avg(value).over(past), peer_mean)
+    own_variance = (days * F.zeroifnull(F.var_pop(value).over(past)) + peer_variance) / (days + 1)
+    own = distance(own_mean, own_variance) * (days + _FIRST_DAY_WEIGHT) / (days + 1)
     return F.struct(
         F.lit(trait).alias("reason"), own.alias("own"), distance(peer_mean, peer_variance).alias("peer")
     )

@@ -2,7 +2,7 @@
 
 Decoding is the largest cost of every job that reads a topic. Nearly all messages are written by a
 program, hence compact, in the usual order and free of escapes. One regular expression takes those
-apart several times faster than ``from_json``, which then only sees the rest.
+apart over twice as fast as a strict use of ``from_json``, which then only sees the rest.
 """
 
 from __future__ import annotations

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitmill.jobs.changelog import repair_windows
 from hitmill.model import RUNNING, SERIES_COLUMNS, STANDARD_METRICS, MetricSpec
 from hitmill.operators.changelog import current_metrics, decode_metrics
 from hitmill.operators.delivery import window_losses
 from hitmill.operators.records import decode_requests
 from hitmill.plans.workspace import Workspace
+from hitmill.sources.topics import Topic
 from hitmill.streaming import addresses, alerts, heavy_keys, landing, rate_limit
 from hitmill.streaming.metrics import open_windows, publish_metrics
 from hitmill.streaming.runtime import StreamJob, StreamSettings
@@ -29,16 +31,25 @@ def publish_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_metrics(changelog.read())
 
 
-def publish_metrics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job stopped halfway and resumed: totals carry on and closed windows stay closed."""
-    work = Workspace(spark, data_dir)
+def _publish_in_two_runs(work: Workspace) -> Topic:
     changelog = work.topic("changelog")
 
     def start(messages: DataFrame, settings: StreamSettings) -> StreamJob:
         return publish_metrics(work.clean_messages(messages), changelog, settings)
 
     work.play(_REQUESTS, start, 1, 1)
-    return current_metrics(changelog.read())
+    return changelog
+
+
+def publish_metrics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job stopped halfway and resumed: totals carry on and closed windows stay closed."""
+    return current_metrics(_publish_in_two_runs(Workspace(spark, data_dir)).read())
+
+
+def late_request_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recount the windows that lost late requests in the stream, publish corrections, and list them."""
+    work = Workspace(spark, data_dir)
+    return repair_windows(work.clean_messages(work.read(_REQUESTS)), _publish_in_two_runs(work))
 
 
 def stream_watermark_state(spark: SparkSession, data_dir: str) -> DataFrame:

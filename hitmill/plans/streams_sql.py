@@ -22,6 +22,14 @@ PUBLISH_METRICS_STREAM = sql.metrics(_CLEAN)
 
 PUBLISH_METRICS_RESTART = sql.metrics(_delivered(_CLEAN, 2), where=_IS_COUNTED)
 
+LATE_REQUEST_REPAIR = f"""
+SELECT t.data_type, t.metric_key, t.window_start, coalesce(p.request_count::DOUBLE, p.average) AS published_value,
+       coalesce(t.request_count::DOUBLE, t.average) AS true_value
+FROM ({PUBLISH_METRICS_STREAM}) t LEFT JOIN ({PUBLISH_METRICS_RESTART}) p
+  ON t.data_type = p.data_type AND t.metric_key IS NOT DISTINCT FROM p.metric_key AND t.window_start = p.window_start
+WHERE t.window_start IS NOT NULL AND true_value IS DISTINCT FROM published_value
+"""
+
 STREAM_WATERMARK_STATE = sql.metrics(_CLEAN, where=f"window_end > {_FINAL_CUTOFF}")
 
 SOURCE_IP_COUNT_RUNNING = f"SELECT source_ip, count(*) AS request_count FROM {_CLEAN} GROUP BY 1"

@@ -3,7 +3,8 @@
 A bucket must see its messages in order, yet a flooding address must not end up in one task. Both
 hold because a flood carries little information: within the time that refills one token, all that
 matters is the first ``burst + 1`` messages, how many follow, and when the last one came. Floods are
-cut down to that in parallel, so the ordered pass grows with a batch's duration, not its traffic.
+cut down to that in parallel, so the ordered pass grows with a batch's duration, not its traffic:
+under the default limit, an hour of any flood comes to about 22,000 runs.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ from datetime import date
 from hitmill.jobs.archive import archive_table, compact_archive, replay_archive
 from hitmill.jobs.capture import RequestLog
 from hitmill.jobs.chain import Chain
-from hitmill.jobs.changelog import compact_changelog
+from hitmill.jobs.changelog import compact_changelog, publish_backfill, repair_windows
 from hitmill.jobs.metric_store import MetricStore, backfill, metric_table
 from hitmill.jobs.quarantine import Screening
 from hitmill.model import STANDARD_METRICS
@@ -113,6 +113,15 @@ def test_a_rebuilt_store_takes_an_earlier_increment_again(spark, tmp_path):
     assert rows(store.read(), "request_count", "average") == [(2, 2.0), (2, 2.0)]
 
 
+def test_repair_makes_the_changelog_right_and_then_has_nothing_to_send(spark, awkward_dir, rules, changelog):
+    requests = clean_requests(Dataset(spark, awkward_dir).read("request_log"), rules)
+    windowed = STANDARD_METRICS.only(horizons=STANDARD_METRICS.windowed_horizons)
+    publish_backfill(requests.where("log_seq > 300"), changelog, windowed)
+    assert 0 < repair_windows(requests, changelog).count() < metric_suite(requests, windowed).count() / 2
+    assert_rows(rows(current_metrics(changelog.read())), rows(metric_suite(requests, windowed)))
+    assert rows(repair_windows(requests, changelog)) == []
+
+
 def test_a_compacted_changelog_holds_original_messages_and_stays(spark, awkward_dir, topic, changelog):
     original = Dataset(spark, awkward_dir).read("metric_messages")
     series = compact_changelog(original, topic)

@@ -143,8 +143,7 @@ def test_a_sudden_flood_outranks_a_proxy_that_is_always_busy(spark, rules):
         log += [request for home in range(30) for request in visits(f"home-{home}", day, 1 + (home + day) % 3)]
     ranked = sorted(rows(unusual_days(request_log(spark, log), rules)))
     assert ranked[0][:3] == (1, "home-7", date(2024, 1, 9)) and ranked[0][4] in ("volume", "burst")
-    proxy_scores = [row[-1] for row in sorted(ranked, key=lambda row: row[2]) if row[1] == "proxy"]
-    assert proxy_scores[-1] < ranked[0][-1] / 2
+    assert max(row[-1] for row in ranked if row[1] == "proxy") < ranked[0][-1] / 2
 
 
 def test_all_address_days_are_ranked_by_score(spark, folder):
