@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmill.operators.groups import small_groups
-from hitmill.session import materialize, materialize_by
+from hitmill.session import materialize, materialize_as_table, materialize_by
 
 _UNKNOWN_SCORE = 0.5
 
@@ -30,13 +30,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = F.col("a"), F.col("b")
     merges: list[DataFrame] = []
-    edges = materialize(edges.select(a, b))
+    edges = materialize_as_table(edges.select(a, b))
     while not merges or not edges.isEmpty():
         neighbours = edges.select(F.stack(F.lit(4), a, a, a, b, b, a, b, b).alias("node", "neighbour"))
         luck = F.struct(F.xxhash64("neighbour", F.lit(len(merges))), "neighbour")
-        merge = materialize(neighbours.groupBy("node").agg(F.min(luck)["neighbour"].alias("root")))
+        merge = neighbours.groupBy("node").agg(F.min(luck)["neighbour"].alias("root"))
         merges.append(merge)
-        edges = materialize(
+        edges = materialize_as_table(
             edges.join(merge.toDF("a", "root_a"), "a")
             .join(merge.toDF("b", "root_b"), "b")
             .select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b"))

@@ -19,6 +19,11 @@ _SESSION_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs share their decoding code. These let it be compiled once rather than once per stream.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line behind every column makes building a large plan slow.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -78,6 +83,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows`` as Parquet, which gives Spark their true size.
+
+    A checkpoint keeps the estimate of the plan behind it. In a loop that joins its own result, that
+    estimate multiplies itself in every iteration, until merely computing it takes minutes.
+    """
+    path = work_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_by(rows: DataFrame, partitions: int, *keys: str) -> DataFrame:
     """Materialize ``rows`` so that joins on ``keys`` neither shuffle nor sort them again."""
     # A checkpoint of an adaptive plan does not remember how it is partitioned.

@@ -79,8 +79,8 @@ def test_the_default_route_holds_every_ipv4_address_and_nothing_else(spark):
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
-    chain = [(node, node + 1) for node in range(3000)]
-    star = [(5000, leaf) for leaf in range(5001, 6000)]
-    edges = frame(spark, [*chain, *chain[:9], *star, (-1, -1)], "a int, b int")
+    chain = spark.range(100_000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    star = [(-9, leaf) for leaf in range(-1000, -9)]
+    edges = chain.union(frame(spark, [*star, (1, 0), (0, 1), (-1, -1)], "a bigint, b bigint"))
     components = connected_components(edges).groupBy("root").agg(F.min("node"), F.count("*")).drop("root")
-    assert_rows(rows(components), [(0, 3001), (5000, 1000), (-1, 1)])
+    assert_rows(rows(components), [(0, 100_001), (-1000, 992), (-1, 1)])
