@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import threading
 import uuid
@@ -45,6 +46,17 @@ class Folder:
         """The greatest name that matches a glob pattern, if any does."""
         return next(self.names(pattern), None)
 
+    def empty_files(self) -> dict[str, int]:
+        """The files of zero bytes, with their modification times in milliseconds."""
+        scheme, local_path = self.qualified_path().split(":", 1)
+        if scheme == "file":
+            # Asking the JVM about each entry takes far longer than asking the operating system.
+            with os.scandir(local_path) as entries:
+                found = {entry.name: entry.stat() for entry in entries if entry.is_file() and not entry.stat().st_size}
+            return {name: status.st_mtime_ns // 1_000_000 for name, status in found.items()}
+        empty = (entry for entry in self._files.listStatus(self._at()) if not entry.getLen() and entry.isFile())
+        return {entry.getPath().getName(): entry.getModificationTime() for entry in empty}
+
     def make(self, name: str = "") -> None:
         """Create the folder, or an empty folder in it."""
         self._files.mkdirs(self._at(name))

@@ -1,15 +1,13 @@
 """The spool: a flat folder into which the web server writes one file per request.
 
 Files are read whole and unparsed, as ``(file_name, record_time, payload)``. The record time is the
-file's modification time in whole milliseconds.
+file's modification time in whole milliseconds. Names that start with ``.`` or ``_`` are passed over,
+so a writer can finish a file under such a name and then rename it.
 """
 
 from __future__ import annotations
 
-import re
-
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from hitmill.sources.folders import Folder
 
 SPOOL_SCHEMA = "file_name string, record_time timestamp, payload binary"
 
+_HIDDEN = "^[._]"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_OPTIONS = {
     # Otherwise a subfolder named like a table partition would hide all the files beside it.
@@ -54,18 +53,12 @@ class Spool:
 
     def read_empty(self) -> DataFrame:
         """The files of zero bytes, which Spark's file sources do not list."""
-        scheme, rest = self.path.split(":", 1)
-        location = rest if scheme == "file" else re.sub(r"^s3a:", "s3:", self.path)
-        files, folder = pyarrow.fs.FileSystem.from_uri(location)
-        empty = [info for info in files.get_file_info(pyarrow.fs.FileSelector(folder)) if info.size == 0]
-        listing = pa.table(
-            {
-                "file_name": pa.array([info.base_name for info in empty], pa.string()),
-                "millis": pa.array([info.mtime_ns // 1_000_000 for info in empty], pa.int64()),
-            }
-        )
-        return self.spark.createDataFrame(listing).where(~F.col("file_name").rlike("^[._]")).select(
-            "file_name", F.timestamp_millis("millis").alias("record_time"), F.lit(b"").alias("payload")
+        empty = Folder(self.spark, self.path).empty_files()
+        names, times = pa.array(empty.keys(), pa.string()), pa.array(empty.values(), pa.int64())
+        return (
+            self.spark.createDataFrame(pa.table({"file_name": names, "millis": times}))
+            .where(~F.col("file_name").rlike(_HIDDEN))
+            .select("file_name", F.timestamp_millis("millis").alias("record_time"), F.lit(b"").alias("payload"))
         )
 
     def _records(self, files: DataFrame) -> DataFrame:

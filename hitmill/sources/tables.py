@@ -153,3 +153,7 @@ class UpsertTable(Table):
 
     def read(self) -> DataFrame:
         return self._merge(super().read()).select(*self.schema.names)
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The rows of some keys. If those are few, the rest of the table is neither merged nor shuffled."""
+        return self._merge(super().read().join(keys, keys.columns, "left_semi")).select(*self.schema.names)

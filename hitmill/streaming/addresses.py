@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hitmill.functions.agents import Classifier
 from hitmill.functions.measures import sums
 from hitmill.operators.records import with_address, with_family
+from hitmill.session import cached
 from hitmill.sources.tables import Table, UpsertTable
 from hitmill.streaming.runtime import StreamJob, StreamSettings
 
@@ -66,13 +67,12 @@ def announce_new_sources(
 
     def announce(batch: DataFrame, name: str) -> bool:
         first = F.struct(F.col("msg_offset").alias("first_offset"), "record_time", "user_agent")
-        newcomers = (
-            batch.groupBy("source_ip")
-            .agg(F.min(first).alias("first"))
-            .join(archived.read().union(announced.read().select("source_ip")), "source_ip", "left_anti")
-            .select("source_ip", "first.*")
-        )
-        return announced.append(with_family(newcomers, classify), name)
+        with cached(batch.groupBy("source_ip").agg(F.min(first).alias("first"))) as firsts:
+            # Narrowed down to the batch's addresses first, the many known ones need no shuffle.
+            known = archived.read().union(announced.read().select("source_ip")).join(firsts, "source_ip", "left_semi")
+            newcomers = firsts.join(known, "source_ip", "left_anti").select("source_ip", "first.*")
+            announced.append(with_family(newcomers, classify), name)
+        return True
 
     senders = with_address(requests).select("source_ip", "msg_offset", "record_time", "user_agent")
     return StreamJob(settings).start("announce", senders, "append", announce)

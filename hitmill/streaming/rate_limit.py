@@ -19,6 +19,7 @@ from hitmill.functions.measures import values_at_max
 from hitmill.model import SECOND
 from hitmill.operators.ordered import with_block
 from hitmill.operators.records import decode_requests, with_address
+from hitmill.session import cached
 from hitmill.sources.tables import UpsertTable
 from hitmill.streaming.runtime import StreamJob, StreamSettings
 
@@ -41,12 +42,13 @@ class RateLimit:
             raise ValueError("a rate limit needs a burst of at least 2 and a positive refill time")
 
 
-def _runs(requests: DataFrame, limit: RateLimit) -> DataFrame:
+def message_runs(messages: DataFrame, limit: RateLimit) -> DataFrame:
     """Per address, its messages in order as runs that can each be decided in one step."""
     in_block = Window.partitionBy("source_ip", "block").orderBy("msg_offset")
     in_period = Window.partitionBy("source_ip", "block", "period").orderBy("msg_offset")
     return (
-        requests.withColumn("clock", F.max("record_time").over(in_block))
+        with_address(decode_requests(with_block(messages, "msg_offset")))
+        .withColumn("clock", F.max("record_time").over(in_block))
         .withColumn("period", window_start("clock", limit.refill))
         .withColumn("run", F.least(F.row_number().over(in_period), F.lit(limit.burst + 2)))
         .groupBy("source_ip", "block", "period", "run")
@@ -56,8 +58,8 @@ def _runs(requests: DataFrame, limit: RateLimit) -> DataFrame:
     )
 
 
-def advance_buckets(buckets: DataFrame, messages: DataFrame, limit: RateLimit) -> DataFrame:
-    """The new buckets of the addresses that sent ``messages``. A late message refills nothing."""
+def advance_buckets(buckets: DataFrame, runs: DataFrame, limit: RateLimit) -> DataFrame:
+    """The new buckets of the addresses that have ``message_runs``. A late message refills nothing."""
     full = F.lit(limit.burst * limit.refill).cast("bigint")
 
     def decide(bucket: Column, run: Column) -> Column:
@@ -76,8 +78,7 @@ def advance_buckets(buckets: DataFrame, messages: DataFrame, limit: RateLimit) -
     # A new address has no clock and no credit yet, which ``least`` above turns into a full bucket.
     before = F.struct(*buckets.drop("source_ip").columns)
     return (
-        _runs(with_address(decode_requests(with_block(messages, "msg_offset"))), limit)
-        .join(buckets, "source_ip", "left")
+        runs.join(buckets, "source_ip", "left")
         .fillna(0, ["allowed_count", "rejected_count"])
         .select("source_ip", F.inline(F.array(F.aggregate("runs", before, decide))))
     )
@@ -99,6 +100,8 @@ def apply_rate_limit(
     """Run a stream of request messages past the limit, carrying ``buckets`` from batch to batch."""
 
     def advance(batch: DataFrame, name: str) -> bool:
-        return buckets.upsert(advance_buckets(buckets.read(), batch, limit), name)
+        with cached(message_runs(batch, limit)) as runs:
+            buckets.upsert(advance_buckets(buckets.look_up(runs.select("source_ip")), runs, limit), name)
+        return True
 
     return StreamJob(settings).start("buckets", messages, "append", advance)

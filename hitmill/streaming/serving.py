@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hitmill.functions.measures import values_at_max
 from hitmill.operators.changelog import decode_metrics
 from hitmill.operators.dashboard import DASHBOARD_SCHEMA, DEFAULT_VIEW, bars, fold_by_arrival, for_views
+from hitmill.session import cached
 from hitmill.sources.tables import Table, UpsertTable
 from hitmill.streaming.runtime import StreamJob, StreamSettings
 
@@ -28,13 +29,10 @@ def follow_dashboard(
     """Fold a changelog stream into a snapshot, and store its bars anew after every batch."""
 
     def refresh(snapshot: DataFrame, name: str) -> bool:
-        snapshot.persist()
-        try:
-            written = table.replace(bars(snapshot), name)
-        finally:
-            snapshot.unpersist()
+        with cached(snapshot):
+            table.replace(bars(snapshot), name)
         table.drop_outdated()
-        return written
+        return True
 
     snapshots = fold_by_arrival(for_views(decode_metrics(messages), [horizon]))
     return StreamJob(settings).start("dashboard", snapshots, "complete", refresh)

@@ -56,7 +56,8 @@ def metric_topic(spark) -> DataFrame:
 
 def limit_a_flood(spark) -> DataFrame:
     no_buckets = rate_limit.bucket_table(spark, "unwritten").read()
-    return rate_limit.advance_buckets(no_buckets, request_topic(spark, "id / 2000"), rate_limit.RateLimit())
+    runs = rate_limit.message_runs(request_topic(spark, "id / 2000"), rate_limit.RateLimit())
+    return rate_limit.advance_buckets(no_buckets, runs, rate_limit.RateLimit())
 
 
 SKEWED_JOBS = {
