@@ -25,13 +25,12 @@ from hitmill.jobs.capture import RequestLog
 from hitmill.operators.changelog import decode_metrics
 from hitmill.operators.dashboard import DEFAULT_VIEW, VIEW_HORIZONS, dashboard
 from hitmill.operators.groups import top_rows
-from hitmill.operators.records import clean_requests, decode_requests
 from hitmill.plans.catalog import QUERIES
 from hitmill.session import build_session
 from hitmill.sources.dataset import RAW_REQUEST_SCHEMA
 from hitmill.sources.spool import Spool
 from hitmill.sources.topics import open_topic
-from hitmill.streaming.metrics import publish_metrics
+from hitmill.streaming.metrics import start_metrics_job
 from hitmill.streaming.relay import SpoolRelay
 from hitmill.streaming.runtime import StreamSettings
 from hitmill.streaming.serving import dashboard_table, follow_dashboard
@@ -75,11 +74,10 @@ def _relay(spark: SparkSession, args: argparse.Namespace) -> None:
 def _metrics(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the 20 metrics of the request topic and publish them to the changelog."""
     rules = AgentRules.from_table(spark.read.parquet(args.rules)) if args.rules else COMMON_RULES
-    requests = clean_requests(decode_requests(open_topic(spark, args.requests).read_stream()), rules)
     settings = replace(_settings(args), lateness=args.lateness, state_partitions=args.state_partitions)
-    changelog = open_topic(spark, args.changelog)
+    requests, changelog = open_topic(spark, args.requests), open_topic(spark, args.changelog)
     with _until_signalled() as keep_going:
-        publish_metrics(requests, changelog, settings, resend_running=not args.changes_only).wait(keep_going)
+        start_metrics_job(requests, changelog, settings, rules, resend_running=not args.changes_only).wait(keep_going)
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -11,10 +11,9 @@ from hitmill.functions.agents import Classifier
 from hitmill.jobs.capture import RequestLog
 from hitmill.operators.changelog import current_metrics, decode_metrics
 from hitmill.operators.dashboard import dashboard
-from hitmill.operators.records import clean_requests, decode_requests
 from hitmill.sources.spool import Spool
 from hitmill.sources.topics import Topic
-from hitmill.streaming.metrics import publish_metrics
+from hitmill.streaming.metrics import start_metrics_job
 from hitmill.streaming.relay import SpoolRelay
 from hitmill.streaming.runtime import StreamSettings
 
@@ -43,8 +42,7 @@ class Chain:
         return dashboard(decode_metrics(self.changelog.read()), horizon, per_window=True)
 
     def _publish_metrics(self) -> None:
-        requests = clean_requests(decode_requests(self.request_topic.read_stream()), self.classify)
-        publish_metrics(requests, self.changelog, self._stage("metrics")).wait()
+        start_metrics_job(self.request_topic, self.changelog, self._stage("metrics"), self.classify).wait()
 
     def _stage(self, name: str) -> StreamSettings:
         return replace(self.settings, checkpoint=f"{self.settings.checkpoint}/{name}", follow=False)

@@ -15,9 +15,10 @@ from hitmill.operators.changelog import current_metrics, decode_metrics
 from hitmill.operators.delivery import window_losses
 from hitmill.operators.records import decode_requests
 from hitmill.plans.workspace import Workspace
+from hitmill.sources.dataset import StoredTopic
 from hitmill.sources.topics import Topic
 from hitmill.streaming import addresses, alerts, heavy_keys, landing, rate_limit
-from hitmill.streaming.metrics import open_windows, publish_metrics
+from hitmill.streaming.metrics import open_windows, publish_metrics, start_metrics_job
 from hitmill.streaming.runtime import StreamJob, StreamSettings
 
 _REQUESTS = "ingress_messages"
@@ -27,7 +28,7 @@ def publish_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: publish all 20 metrics of the request stream; their last published values."""
     work = Workspace(spark, data_dir)
     changelog = work.topic("changelog")
-    publish_metrics(work.clean_messages(work.read_stream(_REQUESTS)), changelog, work.settings(_REQUESTS)).wait()
+    start_metrics_job(StoredTopic(work, _REQUESTS), changelog, work.settings(_REQUESTS), work.rules()).wait()
     return current_metrics(changelog.read())
 
 
@@ -57,8 +58,7 @@ def stream_watermark_state(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     settings = work.settings(_REQUESTS)
     windowed = STANDARD_METRICS.only(horizons=STANDARD_METRICS.windowed_horizons)
-    requests = work.clean_messages(work.read_stream(_REQUESTS))
-    publish_metrics(requests, work.topic("changelog"), settings, windowed).wait()
+    start_metrics_job(StoredTopic(work, _REQUESTS), work.topic("changelog"), settings, work.rules(), windowed).wait()
     return open_windows(spark, settings.checkpoint)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hitmill.functions.agents import AgentRules
@@ -63,3 +65,17 @@ class Dataset:
         if table not in self._rules:
             self._rules[table] = AgentRules.from_table(self.read(table))
         return self._rules[table]
+
+
+@dataclass(frozen=True)
+class StoredTopic:
+    """A table of messages, for jobs that read a topic."""
+
+    dataset: Dataset
+    table: str
+
+    def read(self) -> DataFrame:
+        return self.dataset.read(self.table)
+
+    def read_stream(self) -> DataFrame:
+        return self.dataset.read_stream(self.table)

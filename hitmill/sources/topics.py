@@ -27,7 +27,7 @@ _ROW_BITS = 25
 _TIME_HEADER = "record_time_micros"
 
 
-class Topic(Protocol):
+class MessageSource(Protocol):
     """An ordered log of messages."""
 
     def read(self) -> DataFrame:
@@ -36,6 +36,10 @@ class Topic(Protocol):
     def read_stream(self) -> DataFrame:
         """All messages from the earliest on, then new ones as they come."""
 
+
+class Topic(MessageSource, Protocol):
+    """A log of messages that can be added to."""
+
     def publish(self, messages: DataFrame, name: str | None = None) -> bool:
         """Store messages. False if the topic knows that the batch called ``name`` is stored."""
 

@@ -1,15 +1,17 @@
-"""The main job: from request messages to the changelog of all metrics."""
+"""The main job, ``start_metrics_job``: from request messages to the changelog of all metrics."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitmill.functions.agents import COMMON_RULES, Classifier
 from hitmill.functions.clock import horizon_windows
 from hitmill.model import RUNNING, STANDARD_METRICS, MetricSpec
 from hitmill.operators.changelog import encode_metrics
 from hitmill.operators.metrics import field_values, total_measures, totals_to_metrics
-from hitmill.sources.topics import Topic
+from hitmill.operators.records import clean_requests, decode_requests
+from hitmill.sources.topics import MessageSource, Topic
 from hitmill.streaming.runtime import StreamJob, StreamSettings
 
 _CHANGED = "changed"
@@ -69,6 +71,19 @@ def publish_metrics(
     return job
 
 
+def start_metrics_job(
+    source: MessageSource,
+    changelog: Topic,
+    settings: StreamSettings,
+    classify: Classifier = COMMON_RULES,
+    spec: MetricSpec = STANDARD_METRICS,
+    resend_running: bool = True,
+) -> StreamJob:
+    """Decode and clean the request messages of ``source``, and ``publish_metrics`` of them."""
+    requests = clean_requests(decode_requests(source.read_stream()), classify)
+    return publish_metrics(requests, changelog, settings, spec, resend_running)
+
+
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The windowed metrics that a job still holds in its checkpoint, and could still change."""
     state = spark.read.format("statestore").load(f"{checkpoint}/{_CHANGED}")

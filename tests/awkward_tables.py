@@ -121,6 +121,12 @@ def make(seed: int) -> dict[str, list[tuple]]:
         for time in _times(rng, 300)
     ]
     requests = [(offset, time, _request_payload(rng)) for offset, time in zip(_offsets(rng, 3000), _times(rng, 3000))]
+    # Two addresses that the archive lacks: one sends 30 requests in just under five minutes, one in exactly five.
+    pauses = {"new-1": 10.3, "new-2": 300 / 29}
+    bursts = [(address, pause * step) for address, pause in pauses.items() for step in range(30)]
+    for at, (address, seconds) in zip(rng.sample(range(len(requests)), len(bursts)), bursts):
+        time = _FIRST_DAY + timedelta(days=1, seconds=seconds)
+        requests[at] = (requests[at][0], time, payload(userAgent=rng.choice(_AGENTS), sourceIp=address))
     metrics = [(offset, time, _metric_payload(rng, time)) for offset, time, _ in requests]
     spool = [(f"{rng.getrandbits(128):032x}", time, _request_payload(rng) or b"") for time in _times(rng, 80)]
     return {

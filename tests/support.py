@@ -119,6 +119,7 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     def columns(table: pa.Table) -> list[tuple[str, str]]:
         return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 
+    assert expected.num_rows, "the comparison would prove nothing"
     assert columns(actual) == columns(expected)
     assert_rows(_arrow_rows(actual), _arrow_rows(expected))
 

@@ -48,6 +48,10 @@ def crash_after(monkeypatch, owner, method: str, start) -> None:
         start().wait()
 
 
+def addresses_in_state(spark, checkpoint: str) -> list[tuple]:
+    return rows(spark.read.format("statestore").load(checkpoint), "key.source_ip")
+
+
 def test_a_window_counts_until_five_seconds_past_its_end(spark, send, requests, changelog, settings):
     def published(*request) -> list[tuple]:
         since = changelog.next_offset()
@@ -121,6 +125,7 @@ def test_closed_windows_are_written_once(spark, send, requests, tmp_path, settin
     closed = [("Not Defined", at(), at(minutes=30), 2)]
     assert landed((at(), None), (at(minutes=30, seconds=5), "b")) == closed
     assert landed((at(), None)) == closed
+    assert addresses_in_state(spark, f"{settings.checkpoint}/windows") == [("b",)]
 
 
 def test_a_session_grows_over_batches_until_it_is_idle(spark, send, requests, tmp_path, settings):
@@ -133,6 +138,7 @@ def test_a_session_grows_over_batches_until_it_is_idle(spark, send, requests, tm
     assert landed((at(minutes=30), "a"), (at(hours=1, seconds=4), "b")) == []
     finished = [("a", at(), at(minutes=30), 2, 0)]
     assert landed((at(hours=1, seconds=5), "b")) == finished
+    assert addresses_in_state(spark, f"{settings.checkpoint}/sessions") == [("b",)]
     assert landed((at(hours=1, minutes=1), "a")) == finished
 
 
