@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitmill.functions.agents import Classifier
 from hitmill.model import METRIC_COLUMNS, SERIES_COLUMNS, STANDARD_METRICS, MetricSpec
 from hitmill.operators.changelog import current_metrics, decode_metrics, encode_metrics, last_messages, metric_value
 from hitmill.operators.metrics import metric_suite
@@ -13,24 +14,26 @@ from hitmill.sources.topics import Topic
 
 
 def publish_backfill(
-    requests: DataFrame, changelog: Topic, spec: MetricSpec = STANDARD_METRICS, name: str | None = None
-) -> bool:
-    """Publish the metrics of a table of cleaned requests, one message per series."""
-    return changelog.publish(encode_metrics(metric_suite(requests, spec), spec), name)
+    requests: DataFrame, classify: Classifier, changelog: Topic, spec: MetricSpec = STANDARD_METRICS
+) -> None:
+    """Publish the metrics of a table of requests, one message per series."""
+    changelog.publish(encode_metrics(metric_suite(requests, spec, classify), spec))
 
 
-def repair_windows(requests: DataFrame, changelog: Topic, spec: MetricSpec = STANDARD_METRICS) -> DataFrame:
+def repair_windows(
+    requests: DataFrame, classify: Classifier, changelog: Topic, spec: MetricSpec = STANDARD_METRICS
+) -> DataFrame:
     """Publish the true totals of the windows that are wrong in the changelog, and list them.
 
     The stream drops requests that come after their window has closed. This recounts the windows from
-    all the cleaned ``requests`` and sends only what differs, so a second run sends nothing.
+    all the ``requests`` and sends only what differs, so a second run sends nothing.
     """
     windowed = spec.only(horizons=spec.windowed_horizons)
     published = current_metrics(changelog.read(), windowed).select(
         F.struct(*SERIES_COLUMNS).alias("series"), metric_value().alias("published_value")
     )
     corrections = materialize(
-        metric_suite(requests, windowed)
+        metric_suite(requests, windowed, classify)
         .withColumns({"series": F.struct(*SERIES_COLUMNS), "true_value": metric_value()})
         .join(published, "series", "left")
         .where(~F.col("true_value").eqNullSafe(F.col("published_value")))

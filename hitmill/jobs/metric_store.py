@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitmill.functions.agents import Classifier
 from hitmill.functions.clock import utc_day
 from hitmill.functions.measures import sums
 from hitmill.functions.tags import tag_parts
@@ -30,9 +31,9 @@ def metric_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, _METRIC_SCHEMA, "horizon")
 
 
-def backfill(requests: DataFrame, table: Table, spec: MetricSpec = STANDARD_METRICS) -> None:
-    """Replace the content of a ``metric_table`` by all metrics of the cleaned requests."""
-    table.replace(metric_suite(requests, spec).withColumns(tag_parts()))
+def backfill(requests: DataFrame, classify: Classifier, table: Table, spec: MetricSpec = STANDARD_METRICS) -> None:
+    """Replace the content of a ``metric_table`` by all metrics of the requests."""
+    table.replace(metric_suite(requests, spec, classify).withColumns(tag_parts()))
 
 
 class MetricStore:
@@ -42,16 +43,17 @@ class MetricStore:
     that it touches and the running totals.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: MetricSpec = STANDARD_METRICS):
+    def __init__(self, spark: SparkSession, path: str, classify: Classifier, spec: MetricSpec = STANDARD_METRICS):
         self._table = PartitionedTable(spark, path, _STORE_SCHEMA, "period")
+        self._classify = classify
         self._spec = spec
 
     def rebuild(self, requests: DataFrame) -> None:
-        """Start over from cleaned requests."""
+        """Start over from these requests."""
         self._table.replace(self._totals(requests, 0).hint("rebalance", "period"))
 
     def merge(self, requests: DataFrame, name: str) -> bool:
-        """Add the cleaned requests of the increment ``name``. False if the store has it already."""
+        """Add the requests of the increment ``name``. False if the store has it already."""
         commits = self._table.current_commits()
         if any(commit.name.split(".", 1)[-1] == name for commit in commits):
             return False
@@ -85,7 +87,7 @@ class MetricStore:
     def _totals(self, requests: DataFrame, merge: int) -> DataFrame:
         period = F.coalesce(utc_day("window_start").cast("string"), F.lit(RUNNING))
         return (
-            metric_totals(requests, self._spec)
+            metric_totals(requests, self._spec, self._classify)
             .where(F.col("request_count") > 0)
             .withColumns({"first_merge": F.lit(merge), "last_merge": F.lit(merge), "period": period})
         )

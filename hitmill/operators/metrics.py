@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitmill.functions.agents import Classifier
 from hitmill.functions.clock import horizon_windows, window_end, window_start
 from hitmill.functions.measures import request_count, sums
 from hitmill.functions.tags import metric_tag
@@ -68,20 +69,38 @@ def total_measures() -> list[Column]:
     return [request_count(), F.sum("value").alias("value_sum")]
 
 
-def metric_totals(requests: DataFrame, spec: MetricSpec = STANDARD_METRICS) -> DataFrame:
-    """Totals of all metrics from one scan of cleaned requests.
+def slice_totals(requests: DataFrame, spec: MetricSpec, width: int, classify: Classifier | None = None) -> DataFrame:
+    """Partial totals per field, key and ``slice_start``; a width of 0 makes all time one slice.
 
-    Requests are first summed up per slice, the widest span that divides every horizon. Only those
-    sums, not the requests, are then copied to each horizon. A running average always has a total,
-    even if that counts no request.
+    With ``classify``, requests need no ``browser_family``. They are counted by agent, and only those
+    counts are classified, which is much cheaper but leaves several rows per family to add up.
     """
-    slice_width = math.gcd(*map(horizon_width, spec.windowed_horizons))
-    slice_start = window_start("record_time", slice_width) if slice_width else F.lit(None)
-    slices = (
+    key = F.col("metric_key")
+    if classify:
+        requests = requests.withColumn("browser_family", F.col("user_agent"))
+        by_family = [field for field, column in spec.counted.items() if column == "browser_family"]
+        is_agent = F.col("field_name").isin(by_family)
+        # A Python classifier is called for every row, whatever the condition, so it gets only agents.
+        key = F.when(is_agent, classify(F.when(is_agent, key))).otherwise(key)
+    slice_start = window_start("record_time", width) if width else F.lit(None)
+    return (
         field_values(requests, spec)
         .groupBy("field_name", "metric_key", slice_start.alias("slice_start"))
         .agg(*total_measures())
+        .withColumn("metric_key", key)
     )
+
+
+def metric_totals(
+    requests: DataFrame, spec: MetricSpec = STANDARD_METRICS, classify: Classifier | None = None
+) -> DataFrame:
+    """Totals of all metrics from one scan of the requests.
+
+    Requests are first summed up per slice, the widest span that divides every horizon. Only those
+    sums, not the requests, are then copied to each horizon. A running average always has a total,
+    even if that counts no request.
+    """
+    slices = slice_totals(requests, spec, math.gcd(*map(horizon_width, spec.windowed_horizons)), classify)
     parts = slices.select("*", horizon_windows("slice_start", spec.horizons))
     if spec.averaged and RUNNING in spec.horizons:
         zeros = requests.sparkSession.range(1, numPartitions=1).select(
@@ -116,6 +135,8 @@ def totals_to_metrics(totals: DataFrame) -> DataFrame:
     )
 
 
-def metric_suite(requests: DataFrame, spec: MetricSpec = STANDARD_METRICS) -> DataFrame:
-    """All metrics of cleaned requests as one table."""
-    return totals_to_metrics(metric_totals(requests, spec))
+def metric_suite(
+    requests: DataFrame, spec: MetricSpec = STANDARD_METRICS, classify: Classifier | None = None
+) -> DataFrame:
+    """All metrics as one table. Requests that have no ``browser_family`` yet need ``classify``."""
+    return totals_to_metrics(metric_totals(requests, spec, classify))

@@ -15,7 +15,7 @@ from hitmill.functions.measures import request_count, sums, total_length
 from hitmill.functions.text import media_type, or_not_defined
 from hitmill.model import DAY, HALF_HOUR, HOUR, MINUTE, SECOND, STANDARD_METRICS
 from hitmill.operators.groups import leaders_with_totals
-from hitmill.operators.metrics import field_values
+from hitmill.operators.metrics import slice_totals
 from hitmill.operators.records import with_address, with_family
 from hitmill.session import materialize
 
@@ -132,18 +132,10 @@ def daily_movers(requests: DataFrame, classify: Classifier, limit: int = 5) -> D
     New and vanished keys take part. Days without any traffic are not compared with their neighbours.
     """
     dimensions = STANDARD_METRICS.only(STANDARD_METRICS.counted)
-    day, count, nothing = F.col("day"), F.col("count"), F.lit(0).cast("bigint")
-    sides = (
-        field_values(with_family(requests, classify), dimensions)
-        .groupBy("field_name", "metric_key", utc_day("record_time").alias("day"))
-        .count()
-        .select(
-            "field_name",
-            "metric_key",
-            F.stack(F.lit(2), day, count, nothing, F.date_add(day, 1), nothing, count).alias(
-                "request_day", "request_count", "previous_count"
-            ),
-        )
+    day, count, nothing = utc_day("slice_start"), F.col("request_count"), F.lit(0).cast("bigint")
+    today_and_tomorrow = F.stack(F.lit(2), day, count, nothing, F.date_add(day, 1), nothing, count)
+    sides = slice_totals(requests, dimensions, DAY, classify).select(
+        "field_name", "metric_key", today_and_tomorrow.alias("request_day", "request_count", "previous_count")
     )
     measures = ["request_count", "previous_count"]
     change = F.col("request_count") - F.col("previous_count")

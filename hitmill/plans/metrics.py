@@ -17,23 +17,23 @@ from hitmill.plans.workspace import Workspace
 def metric_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 20 metrics of the stored request messages, from one scan."""
     work = Workspace(spark, data_dir)
-    return metrics.metric_suite(work.clean_messages(work.read("ingress_messages")))
+    return metrics.metric_suite(decode_requests(work.read("ingress_messages")), classify=work.rules())
 
 
 def metric_suite_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all 20 metrics of the whole archive as one table, and read it back."""
     work = Workspace(spark, data_dir)
     table = metric_table(spark, work.output("metrics"))
-    backfill(work.clean_archive(), table)
+    backfill(work.read("request_log"), work.rules(), table)
     return table.read().drop("horizon")
 
 
 def metric_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's metrics, merge the request topic into them, and show what that changed."""
     work = Workspace(spark, data_dir)
-    store = MetricStore(spark, work.output("store"))
-    store.rebuild(work.clean_archive())
-    store.merge(work.clean_messages(work.read("ingress_messages")), "ingress")
+    store = MetricStore(spark, work.output("store"), work.rules())
+    store.rebuild(work.read("request_log"))
+    store.merge(decode_requests(work.read("ingress_messages")), "ingress")
     return store.read()
 
 
@@ -52,7 +52,8 @@ def metric_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive's running and daily metrics, and list each message with what it says."""
     work = Workspace(spark, data_dir)
     changelog = work.topic("changelog")
-    publish_backfill(work.clean_archive(), changelog, STANDARD_METRICS.only(horizons=[RUNNING, "24h"]))
+    spec = STANDARD_METRICS.only(horizons=[RUNNING, "24h"])
+    publish_backfill(work.read("request_log"), work.rules(), changelog, spec)
     message = F.col("payload").cast("string").alias("message")
     return decode_metrics(changelog.read()).select(*SERIES_COLUMNS, metric_value(), message)
 

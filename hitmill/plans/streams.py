@@ -50,7 +50,7 @@ def publish_metrics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_request_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recount the windows that lost late requests in the stream, publish corrections, and list them."""
     work = Workspace(spark, data_dir)
-    return repair_windows(work.clean_messages(work.read(_REQUESTS)), _publish_in_two_runs(work))
+    return repair_windows(decode_requests(work.read(_REQUESTS)), work.rules(), _publish_in_two_runs(work))
 
 
 def stream_watermark_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,10 +46,6 @@ class Workspace(Dataset):
                 for _ in islice(replay, deliveries):
                     job.catch_up()
 
-    def clean_archive(self) -> DataFrame:
-        """The archived requests as the metrics count them."""
-        return clean_requests(self.read("request_log"), self.rules())
-
     def clean_messages(self, messages: DataFrame) -> DataFrame:
         """Request messages as the metrics count them."""
         return clean_requests(decode_requests(messages), self.rules())

@@ -79,17 +79,18 @@ def test_a_replayed_archive_gives_the_archives_metrics(spark, awkward_dir, topic
     assert_rows(rows(current_metrics(changelog.read())), rows(metric_suite(clean_requests(log.distinct(), rules))))
 
 
-def test_a_second_backfill_replaces_the_first(spark, tmp_path):
+def test_a_second_backfill_replaces_the_first(spark, tmp_path, rules):
     table = metric_table(spark, str(tmp_path))
-    backfill(lengths_by_day(spark, (0, 1)), table, DAILY_AVERAGE)
-    backfill(lengths_by_day(spark, (1, 4)), table, DAILY_AVERAGE)
+    backfill(lengths_by_day(spark, (0, 1)), rules, table, DAILY_AVERAGE)
+    backfill(lengths_by_day(spark, (1, 4)), rules, table, DAILY_AVERAGE)
     assert_rows(rows(table.read(), "window_start", "average"), [(at(days=1), 4.0), (None, 4.0)])
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"horizon=24h", "horizon=running"}
 
 
-def test_merging_weighs_averages_and_happens_once(spark, tmp_path):
-    MetricStore(spark, str(tmp_path), DAILY_AVERAGE).rebuild(lengths_by_day(spark, (0, 5), (1, 1), (1, 1), (1, 1)))
-    store = MetricStore(spark, str(tmp_path), DAILY_AVERAGE)
+def test_merging_weighs_averages_and_happens_once(spark, tmp_path, rules):
+    archive = lengths_by_day(spark, (0, 5), (1, 1), (1, 1), (1, 1))
+    MetricStore(spark, str(tmp_path), rules, DAILY_AVERAGE).rebuild(archive)
+    store = MetricStore(spark, str(tmp_path), rules, DAILY_AVERAGE)
     increment = lengths_by_day(spark, (1, 9), (2, 1))
     assert store.merge(increment, "late") and not store.merge(increment, "late")
     assert_rows(
@@ -105,8 +106,8 @@ def test_merging_weighs_averages_and_happens_once(spark, tmp_path):
     assert rewritten == {"period=2024-01-02", "period=2024-01-03", "period=running"}
 
 
-def test_a_rebuilt_store_takes_an_earlier_increment_again(spark, tmp_path):
-    store = MetricStore(spark, str(tmp_path), DAILY_AVERAGE)
+def test_a_rebuilt_store_takes_an_earlier_increment_again(spark, tmp_path, rules):
+    store = MetricStore(spark, str(tmp_path), rules, DAILY_AVERAGE)
     for _ in range(2):
         store.rebuild(lengths_by_day(spark, (0, 1)))
         assert store.merge(lengths_by_day(spark, (0, 3)), "late")
@@ -116,10 +117,10 @@ def test_a_rebuilt_store_takes_an_earlier_increment_again(spark, tmp_path):
 def test_repair_makes_the_changelog_right_and_then_has_nothing_to_send(spark, awkward_dir, rules, changelog):
     requests = clean_requests(Dataset(spark, awkward_dir).read("request_log"), rules)
     windowed = STANDARD_METRICS.only(horizons=STANDARD_METRICS.windowed_horizons)
-    publish_backfill(requests.where("log_seq > 300"), changelog, windowed)
-    assert 0 < repair_windows(requests, changelog).count() < metric_suite(requests, windowed).count() / 2
+    publish_backfill(requests.where("log_seq > 300"), rules, changelog, windowed)
+    assert 0 < repair_windows(requests, rules, changelog).count() < metric_suite(requests, windowed).count() / 2
     assert_rows(rows(current_metrics(changelog.read())), rows(metric_suite(requests, windowed)))
-    assert rows(repair_windows(requests, changelog)) == []
+    assert rows(repair_windows(requests, rules, changelog)) == []
 
 
 def test_a_compacted_changelog_holds_original_messages_and_stays(spark, awkward_dir, topic, changelog):

@@ -7,12 +7,15 @@ from datetime import timedelta
 
 import pytest
 
+from hitmill.functions.agent_parsers import parser_classifier
 from hitmill.model import METRIC_COLUMNS, STANDARD_METRICS, MetricSpec
 from hitmill.operators.changelog import decode_metrics, encode_metrics
 from hitmill.operators.changelog_history import health
 from hitmill.operators.dashboard import current_window, dashboard, top_keys
 from hitmill.operators.metrics import metric_suite
+from hitmill.operators.records import clean_requests
 from hitmill.plans import metrics, metrics_sql
+from hitmill.sources.dataset import Dataset
 from tests.support import assert_rows, at, messages, payload, request_log, rows, sql_rows
 
 RUNNING_VERSIONS = "httpVersion-count-window-running"
@@ -46,6 +49,14 @@ def test_bad_specs_are_refused(counted, averaged, horizons):
         MetricSpec(counted, averaged, horizons)
 
 
+@pytest.mark.parametrize("horizons", [["running"], ["30m", "24h"]])
+def test_classifying_after_counting_changes_nothing(spark, awkward_dir, rules, horizons):
+    log, spec = Dataset(spark, awkward_dir).read("request_log"), STANDARD_METRICS.only(horizons=horizons)
+    expected = rows(metric_suite(clean_requests(log, rules), spec))
+    for classify in (rules, parser_classifier(rules.as_parser())):
+        assert rows(metric_suite(log, spec, classify)) == expected
+
+
 def test_messages_have_the_four_shapes(spark):
     spec = STANDARD_METRICS.only(["httpVersion", "contentLength"], ["running", "30m"])
     log = request_log(spark, [{"http_version": "", "content_length": 25}, {"http_version": ""}])
