@@ -17,17 +17,21 @@ from contextlib import contextmanager
 from dataclasses import replace
 from itertools import groupby
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.functions.agents import COMMON_RULES, AgentRules
+from hitmill.jobs.archive import archive_table, compact_archive
 from hitmill.jobs.capture import RequestLog
+from hitmill.jobs.changelog import compact_changelog, repair_windows
+from hitmill.jobs.metric_store import backfill, metric_table
 from hitmill.operators.changelog import decode_metrics
 from hitmill.operators.dashboard import DEFAULT_VIEW, VIEW_HORIZONS, dashboard
 from hitmill.operators.groups import top_rows
+from hitmill.operators.records import decode_requests
 from hitmill.plans.catalog import QUERIES
 from hitmill.session import build_session
-from hitmill.sources.dataset import RAW_REQUEST_SCHEMA
+from hitmill.sources.dataset import RAW_REQUEST_SCHEMA, REQUEST_LOG_SCHEMA
 from hitmill.sources.spool import Spool
 from hitmill.sources.topics import open_topic
 from hitmill.streaming.metrics import start_metrics_job
@@ -42,6 +46,18 @@ def _settings(args: argparse.Namespace) -> StreamSettings:
     return StreamSettings(args.checkpoint, follow=args.follow, interval=args.interval)
 
 
+def _rules(spark: SparkSession, args: argparse.Namespace) -> AgentRules:
+    return AgentRules.from_table(spark.read.parquet(args.rules)) if args.rules else COMMON_RULES
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The archive, from plain Parquet files or from a compacted table, which may hold replaced days."""
+    compacted = archive_table(spark, args.archive)
+    if compacted.current_commits():
+        return compacted.read()
+    return spark.read.schema(REQUEST_LOG_SCHEMA).parquet(args.archive)
+
+
 @contextmanager
 def _until_signalled() -> Iterator[Callable[[], bool]]:
     """A check that turns False on Ctrl-C or SIGTERM, so that a job stops in good order."""
@@ -73,7 +89,7 @@ def _relay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _metrics(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the 20 metrics of the request topic and publish them to the changelog."""
-    rules = AgentRules.from_table(spark.read.parquet(args.rules)) if args.rules else COMMON_RULES
+    rules = _rules(spark, args)
     settings = replace(_settings(args), lateness=args.lateness, state_partitions=args.state_partitions)
     requests, changelog = open_topic(spark, args.requests), open_topic(spark, args.changelog)
     with _until_signalled() as keep_going:
@@ -96,6 +112,31 @@ def _follow_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
         follow_dashboard(messages, dashboard_table(spark, args.table), _settings(args), args.horizon).wait(keep_going)
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace a metric table by the 20 metrics of an archive."""
+    backfill(_archive(spark, args), _rules(spark, args), metric_table(spark, args.table))
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish corrections for the windows that lost late requests."""
+    requests = decode_requests(open_topic(spark, args.requests, must_exist=True).read())
+    corrections = repair_windows(requests, _rules(spark, args), open_topic(spark, args.changelog, must_exist=True))
+    print(f"corrected {corrections.count():,} totals")
+
+
+def _compact_archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the days of an archive to a table, without the rows stored twice."""
+    report = compact_archive(_archive(spark, args), archive_table(spark, args.table))
+    for day in report.orderBy("request_day").collect():
+        print(f"{day.request_day}: kept {day.rows_kept:,} of {day.rows_read:,} rows")
+
+
+def _compact_changelog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the last message of every series to another topic."""
+    messages = open_topic(spark, args.changelog, must_exist=True).read()
+    print(f"kept {compact_changelog(messages, open_topic(spark, args.compacted)).count():,} messages")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     result = QUERIES[args.name](spark, args.data_dir)
@@ -132,6 +173,8 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--interval", default="1 second", help="least time between batches when following")
     viewing = argparse.ArgumentParser(add_help=False)
     viewing.add_argument("--horizon", choices=VIEW_HORIZONS, default=DEFAULT_VIEW, help="window shown beside running")
+    classifying = argparse.ArgumentParser(add_help=False)
+    classifying.add_argument("--rules", help="Parquet table of browser rules, instead of the built-in ones")
 
     def command(name: str, run, positionals: Sequence[str], *parents) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=list(parents))
@@ -143,9 +186,12 @@ def _parser() -> argparse.ArgumentParser:
     command("capture", _capture, ["raw_requests", "log", "requests"], resumable)
     command("relay", _relay, ["spool", "requests"], streaming)
     command("follow-dashboard", _follow_dashboard, ["changelog", "table"], streaming, viewing)
+    command("backfill", _backfill, ["archive", "table"], classifying)
+    command("repair", _repair, ["requests", "changelog"], classifying)
+    command("compact-archive", _compact_archive, ["archive", "table"])
+    command("compact-changelog", _compact_changelog, ["changelog", "compacted"])
 
-    metrics = command("metrics", _metrics, ["requests", "changelog"], streaming)
-    metrics.add_argument("--rules", help="Parquet table of browser rules, instead of the built-in ones")
+    metrics = command("metrics", _metrics, ["requests", "changelog"], streaming, classifying)
     metrics.add_argument("--lateness", default=StreamSettings.lateness, help="how long a finished window stays open")
     metrics.add_argument("--state-partitions", type=int, help="fixed by the first run; default as for shuffles")
     metrics.add_argument("--changes-only", action="store_true", help="do not resend unchanged running totals")

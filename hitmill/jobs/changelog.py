@@ -26,7 +26,8 @@ def repair_windows(
     """Publish the true totals of the windows that are wrong in the changelog, and list them.
 
     The stream drops requests that come after their window has closed. This recounts the windows from
-    all the ``requests`` and sends only what differs, so a second run sends nothing.
+    all the ``requests`` and sends only what differs, so a second run sends nothing. A window that
+    ``requests`` cover only in part would be set too low, so leave out a day that has begun to expire.
     """
     windowed = spec.only(horizons=spec.windowed_horizons)
     published = current_metrics(changelog.read(), windowed).select(

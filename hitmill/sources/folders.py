@@ -109,11 +109,11 @@ class CommitFolder(Folder):
             raise ValueError(f"a commit name consists of letters, digits and _.-, unlike {name!r}")
         return any(self.commits(name))
 
-    def add(self, name: str, write: Callable[[str, int], None]) -> bool:
+    def add(self, name: str, write: Callable[[str, int], None], least_number: int = 0) -> bool:
         """Commit what ``write(path, commit_number)`` stores. False if ``name`` was there already."""
         if self.has(name):
             return False
-        commit = Commit(self._reserve_number(), name)
+        commit = Commit(self._reserve_number(least_number), name)
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
         write(pending, commit.number)
         self._finish(pending, commit)
@@ -135,9 +135,9 @@ class CommitFolder(Folder):
         if not self._files.rename(self._hadoop_path(path), self._at(commit.folder_name)):
             raise OSError(f"could not rename {path} to {self.path_of(commit)}")
 
-    def _reserve_number(self) -> int:
+    def _reserve_number(self, least: int = 0) -> int:
         with self._numbering:
             last = next(self.commits(), None)
-            number = max(self._next_number, last.number + 1 if last else 0)
+            number = max(least, self._next_number, last.number + 1 if last else 0)
             self._next_number = number + 1
             return number

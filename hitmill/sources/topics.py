@@ -79,17 +79,18 @@ class FolderTopic:
         return reader.parquet(f"{self.folder.path}/commit=*")
 
     def publish(self, messages: DataFrame, name: str | None = None) -> bool:
-        """Store messages under new, higher offsets, unless they bring a ``msg_offset`` along."""
+        """Store messages under offsets above all before, unless they bring a ``msg_offset`` along."""
+        has_offsets = "msg_offset" in messages.columns
+        greatest = messages.agg(F.zeroifnull(F.max("msg_offset"))).first()[0] if has_offsets else 0
 
         def write(path: str, number: int) -> None:
-            has_offset = "msg_offset" in messages.columns
             messages.select(
-                (F.col("msg_offset") if has_offset else _new_offset(number)).alias("msg_offset"),
+                (F.col("msg_offset") if has_offsets else _new_offset(number)).alias("msg_offset"),
                 _record_time(messages).alias("record_time"),
                 F.col("payload").cast("binary"),
             ).write.parquet(path)
 
-        return self.folder.add(name or uuid.uuid4().hex, write)
+        return self.folder.add(name or uuid.uuid4().hex, write, least_number=greatest >> (_TASK_BITS + _ROW_BITS))
 
 
 class KafkaTopic:

@@ -7,10 +7,12 @@ import re
 import pytest
 
 from hitmill.cli import main
+from hitmill.jobs.metric_store import metric_table
+from hitmill.operators.metrics import metric_suite
 from hitmill.plans.catalog import QUERIES
 from hitmill.sources.dataset import Dataset
 from hitmill.streaming.serving import dashboard_table
-from tests.support import payload, rows
+from tests.support import at, messages, payload, rows
 
 
 def test_relay_metrics_and_dashboards(spark, tmp_path, capsys):
@@ -37,6 +39,24 @@ def test_capture(spark, awkward_dir, tmp_path, topic):
     assert topic.read().count() == data.read("raw_requests").distinct().count()
 
 
+def test_compacting_twice_and_backfilling_counts_each_request_once(spark, awkward_dir, tmp_path):
+    data, archive, table = Dataset(spark, awkward_dir), str(tmp_path / "archive"), str(tmp_path / "metrics")
+    main(["compact-archive", data.path("request_log"), archive])
+    main(["compact-archive", archive, archive])
+    main(["backfill", archive, table, "--rules", data.path("agent_rules")])
+    expected = metric_suite(data.read("request_log").distinct(), classify=data.rules())
+    assert rows(metric_table(spark, table).read().drop("horizon")) == rows(expected)
+
+
+def test_repairing_and_compacting_a_changelog(spark, topic, changelog, tmp_path, capsys):
+    changelog.folder.make()
+    for _ in range(2):
+        topic.publish(messages(spark, [(at(), None)]))
+        main(["repair", topic.folder.path, changelog.folder.path])
+    main(["compact-changelog", changelog.folder.path, str(tmp_path / "compacted")])
+    assert capsys.readouterr().out.splitlines() == ["corrected 15 totals", "corrected 12 totals", "kept 15 messages"]
+
+
 def test_queries_are_listed_and_written(spark, awkward_dir, tmp_path, capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -93,6 +93,12 @@ def test_topic_offsets_are_unique_and_rise_with_each_batch(spark, topic):
     assert sum(offset < boundary for offset in offsets) == 20
 
 
+def test_new_messages_come_after_those_that_brought_their_offsets(spark, topic):
+    topic.publish(messages(spark, [(at(), b"copied")], first_offset=2**50))
+    topic.publish(messages(spark, [(at(), b"new")]).drop("msg_offset"))
+    assert [payload for *_, payload in sorted(rows(topic.read()))] == [b"copied", b"new"]
+
+
 def test_replay_cuts_any_range_of_offsets_evenly(spark, tmp_path):
     offsets = [-(2**63), -(2**62) - 1, -(2**62), 2**62, 2**63 - 1]
     replay = Replay(frame(spark, [(offset, at(), None) for offset in offsets], MESSAGE_SCHEMA), str(tmp_path), 4)
