@@ -11,11 +11,12 @@ _IS_COUNTED = "coalesce(window_end > cutoff, true)"
 def _delivered(requests: str, deliveries: int) -> str:
     """Requests with their ``delivery`` and the ``cutoff`` that the earlier deliveries have set."""
     return f"""(
-        SELECT *, max(record_time) OVER (ORDER BY delivery RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-                  - INTERVAL 5 SECOND AS cutoff
-        FROM (SELECT *, ({deliveries} * (msg_offset - min(msg_offset) OVER ())
-                         // (max(msg_offset) OVER () - min(msg_offset) OVER () + 1))::INTEGER AS delivery
-              FROM {requests}))"""
+        WITH r AS (FROM {requests}), numbered AS (
+            SELECT r.*, ({deliveries} * (msg_offset - low) // (high - low + 1))::INTEGER AS delivery
+            FROM r, (SELECT min(msg_offset) AS low, max(msg_offset) AS high FROM r)
+        ), marks AS (SELECT delivery, max(record_time) AS mark FROM numbered GROUP BY 1)
+        SELECT *, (SELECT max(mark) FROM marks m WHERE m.delivery < n.delivery) - INTERVAL 5 SECOND AS cutoff
+        FROM numbered n)"""
 
 
 PUBLISH_METRICS_STREAM = sql.metrics(_CLEAN)
