@@ -27,13 +27,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
     neighbour of lowest hash. Each iteration removes a constant share of the nodes, so even a long
     chain takes only logarithmically many, and the total work is a small multiple of the first.
+    The first iteration takes the least neighbour instead, which settles stars around a least node at once.
     """
     a, b = F.col("a"), F.col("b")
     merges: list[DataFrame] = []
     edges = materialize_as_table(edges.select(a, b))
     while not merges or not edges.isEmpty():
         neighbours = edges.select(F.stack(F.lit(4), a, a, a, b, b, a, b, b).alias("node", "neighbour"))
-        luck = F.struct(F.xxhash64("neighbour", F.lit(len(merges))), "neighbour")
+        luck = F.struct(F.xxhash64("neighbour", F.lit(len(merges))) if merges else F.lit(0), "neighbour")
         merge = neighbours.groupBy("node").agg(F.min(luck)["neighbour"].alias("root"))
         merges.append(merge)
         edges = materialize_as_table(
