@@ -23,6 +23,8 @@ _STORED_STEP = {
     # Once a step is stored, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+    # Spark judges a table by its files, which can be a twentieth of its rows. Only counted rows are broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
 
@@ -68,7 +70,12 @@ def stored(rows: DataFrame) -> DataFrame:
 
 def broadcast_if_small(rows: DataFrame, row_bytes: int) -> DataFrame:
     """Mark rows of a known width for broadcast if their count allows it. Otherwise the join shuffles."""
-    return F.broadcast(rows) if rows.count() * row_bytes <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if rows.count() * row_bytes <= BROADCAST_BYTES else never_broadcast(rows)
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark stored rows that grow with the corpus for a shuffled join, which within ``stored`` is the rule."""
+    return rows.hint("merge")
 
 
 def map_chunks(

@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitmill.llm.corpus import boxed, broadcast_if_small, keyed, plain_text, stored
+from hitmill.llm.corpus import boxed, broadcast_if_small, keyed, never_broadcast, plain_text, stored
 
 
 @dataclass(frozen=True)
@@ -132,7 +132,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
         F.min("word").alias("first_word"),
         F.max("word").alias("last_word"),
     )
-    flagged = keyed(docs).join(stored(found), "key", "left")
+    flagged = keyed(docs).join(never_broadcast(stored(found)), "key", "left")
     return flagged.select(
         "key.doc_id",
         F.col("first_word").isNotNull().alias("contaminated"),

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hitmill.llm.corpus import broadcast_if_small, keyed, stored
+from hitmill.llm.corpus import broadcast_if_small, keyed, never_broadcast, stored
 from hitmill.llm.license_notices import LICENSE_PHRASES, STANDARD_NOTICES, Notice
 
 # ASCII letters and digits, and all that is not ASCII.
@@ -170,7 +170,7 @@ def scan_licenses(
     def listed(labels: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
-    return named.join(matched, "key", "left").select(
+    return named.join(never_broadcast(matched), "key", "left").select(
         "key.doc_id",
         "n_words",
         F.size("places").cast("bigint").alias("n_base"),

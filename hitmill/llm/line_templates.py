@@ -17,7 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitmill.llm.corpus import boxed, digest, keyed, stored
+from hitmill.llm.corpus import boxed, digest, keyed, never_broadcast, stored
 
 WILDCARD = "<*>"
 
@@ -109,7 +109,7 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """The boilerplate of a corpus: each recurring ``template`` with its ``n_documents``."""
     lines, templates = _parse(docs, tree)
-    worded = templates.select("template_id", "template").distinct()
+    worded = never_broadcast(templates.select("template_id", "template").distinct())
     return _recurring(lines, "template_id", tree).join(worded, "template_id").select("template", "n_documents")
 
 
@@ -125,7 +125,7 @@ def _rewritten(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFra
     remaining = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
     return (
         boxed(docs)
-        .join(going, "key", "left")
+        .join(never_broadcast(going), "key", "left")
         .withColumn("lines", F.when(F.col("dropped").isNotNull(), F.split("row.text", "\n")))
         .select(
             "row",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmill.llm.arrays import offsets, owners
-from hitmill.llm.corpus import stored
+from hitmill.llm.corpus import never_broadcast, stored
 
 _PARTNERS_TRIED = 8
 _GROUPS_PER_DECK = 64
@@ -143,7 +143,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_size: int = 8192)
     first = _pack_in_groups(numbered.where(F.col("length") < capacity), capacity, group_size)
     loose = 100 * F.col("fill") < 98 * capacity
     places = first.where(~loose).unionByName(_pack_in_groups(first.where(loose), capacity, group_size))
-    return numbered.join(places.drop("length"), "item", "left").select(
+    return numbered.join(never_broadcast(places.drop("length")), "item", "left").select(
         "row.*", F.coalesce("sequence_id", "item").alias("sequence_id"), F.zeroifnull("offset").alias("offset")
     )
 
