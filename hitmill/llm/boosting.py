@@ -42,6 +42,7 @@ class Boosting:
     bins: int = 64
     learning_rate: float = 0.2
     ridge: float = 1.0
+    min_gain: float = 1.5
     feature_share: float = 0.5
 
     def _cuts(self, values: np.ndarray) -> np.ndarray:
@@ -60,7 +61,7 @@ class Boosting:
     def _best_splits(
         self, binned: np.ndarray, node: np.ndarray, nodes: int, gradient: np.ndarray, hessian: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """For each node of a level, the best feature and the last bin to go left: all bins, if no split gains."""
+        """For each node of a level, the best feature and the last bin to go left: all, if no split pays."""
         cells = binned + node * self.bins
         left_gradient, left_hessian = (
             np.stack([np.bincount(row, weights, nodes * self.bins).reshape(nodes, -1) for row in cells], 1).cumsum(2)
@@ -68,7 +69,7 @@ class Boosting:
         )
         right_gradient, right_hessian = left_gradient[..., -1:] - left_gradient, left_hessian[..., -1:] - left_hessian
         fit = left_gradient**2 / (left_hessian + self.ridge) + right_gradient**2 / (right_hessian + self.ridge)
-        fit[..., -1] += 1e-6
+        fit[..., -1] += self.min_gain
         return np.divmod(fit.reshape(nodes, -1).argmax(axis=1), self.bins)
 
     def fit(self, features: np.ndarray, labels: np.ndarray) -> Forest:

@@ -33,7 +33,7 @@ from hitmill.llm.corpus import documents, labelled_sample, map_chunks, plain_tex
 FOLDS = 5
 STEM_LENGTHS = (4, 6)
 # A lexicon density is measured for the terms of at least each of these weights.
-WEIGHT_LEVELS = (4, 6, 9, 14, 25, 50, 100)
+WEIGHT_LEVELS = (3, 4.5, 7, 12, 25, 50, 100)
 NEAR_WORDS = 5
 # Second-person words of English, German, French and Spanish.
 SECOND_PERSON = "you your yours yourself u ur du dich dir dein deine tu toi vous ton votre tú usted ustedes vosotros"
@@ -42,6 +42,7 @@ LOOKALIKES = dict(zip("013457@$!*", "oieastasi*"))
 
 _OTHER, _SMALL, _CAPITAL, _LOOKALIKE, _EXCLAMATION, _QUESTION, _PUNCTUATION = _KINDS = range(7)
 _FEATURES = len(WEIGHT_LEVELS) + 13
+_CLEAN, _TOXIC = ([f"{kind}_{fold}" for fold in range(FOLDS)] for kind in ("clean", "toxic"))
 
 
 def _kind(character: str) -> int:
@@ -172,16 +173,22 @@ def _with_family(chunk: pa.RecordBatch) -> dict:
 
 
 def _term_counts(chunk: pa.RecordBatch) -> dict:
-    """For each term, how many of the texts use it: the clean ones of each fold, then the toxic ones."""
+    """For each term, the texts that use it, in hundredths: the clean ones of each fold, then the toxic ones.
+
+    A long text holds many words by chance, so a text counts in full only if one word in a hundred is the term.
+    """
     words, texts = _Words(chunk["text"]), len(chunk)
     number, terms = words.terms()
     distinct, term = np.unique(terms, return_inverse=True)
-    uses = np.sort((term[number] * texts + words.text[:, None]).ravel())
-    term, text = np.divmod(uses[run_bounds(uses)[:-1]], texts)
+    is_own = (terms != terms[:, :1]) | (np.arange(terms.shape[1]) == 0)
+    uses = np.sort((term[number] * texts + words.text[:, None])[is_own[number]])
+    runs = run_bounds(uses)
+    term, text = np.divmod(uses[runs[:-1]], texts)
+    hundredths = np.minimum(100, 100 * 100 * np.diff(runs) // np.diff(words.bounds)[text])
     cell = chunk["label"].to_numpy() * FOLDS + chunk["fold"].to_numpy()
-    counts = np.bincount(cell[text] * len(distinct) + term, minlength=2 * FOLDS * len(distinct))
-    names = [f"{kind}_{fold}" for kind in ("clean", "toxic") for fold in range(FOLDS)]
-    return {"term": distinct, **dict(zip(names, counts.reshape(len(names), -1).astype(np.int32)))}
+    counts = np.zeros((len(_CLEAN + _TOXIC), len(distinct)), np.int32)
+    np.add.at(counts.reshape(-1), cell[text] * len(distinct) + term, hundredths.astype(np.int32))
+    return {"term": distinct, **dict(zip(_CLEAN + _TOXIC, counts))}
 
 
 def _weight(toxic: Column, clean: Column, toxic_share: float) -> Column:
@@ -193,16 +200,15 @@ def _weight(toxic: Column, clean: Column, toxic_share: float) -> Column:
 
 def _learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
     toxic_share = sample.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
-    clean, toxic = ([f"{kind}_{fold}" for fold in range(FOLDS)] for kind in ("clean", "toxic"))
-    schema = ", ".join(["term bigint", *(f"{name} int" for name in clean + toxic)])
+    schema = ", ".join(["term bigint", *(f"{name} int" for name in _CLEAN + _TOXIC)])
     counts = map_chunks(sample, _term_counts, schema, size=1 << 21)
-    totals = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in clean + toxic))
+    totals = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in _CLEAN + _TOXIC))
 
     def without(fold: int, names: list[str]) -> Column:
-        return sum(F.col(name) for name in names[:fold] + names[fold + 1 :])
+        return sum(F.col(name) for name in names[:fold] + names[fold + 1 :]) / 100
 
-    weights = F.array(*(_weight(without(fold, toxic), without(fold, clean), toxic_share) for fold in range(FOLDS + 1)))
-    weighed = totals.select("term", weights.alias("weights")).where(F.array_max("weights") > 0)
+    weights = [_weight(without(fold, _TOXIC), without(fold, _CLEAN), toxic_share) for fold in range(FOLDS + 1)]
+    weighed = totals.select("term", F.array(*weights).alias("weights")).where(F.array_max("weights") > 0)
     table = weighed.orderBy(F.array_max("weights").desc(), "term").limit(max_terms).toArrow()
     matrix = table["weights"].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS + 1)
     return Lexicon(table["term"].to_numpy(), matrix)

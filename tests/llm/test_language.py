@@ -32,7 +32,8 @@ def test_a_profile_is_the_sum_of_its_own_grams():
 
 
 def test_odd_rows_ties_and_whole_texts(spark):
-    examples = [(prose(500, 1), "b"), (prose(500, 1), "a"), (cyrillic(500, 1), "c"), ("12", "d"), (None, "e"), ("x", None)]
+    examples = [(prose(500, 1), "b"), (prose(500, 1), "a"), (cyrillic(500, 1), "c")]
+    examples += [("12", "d"), (None, "e"), ("x", None)]
     model = learn_languages(frame(spark, examples, EXAMPLES))
     assert model.languages == ("a", "b", "c")
     result = rows(identify_languages(corpus(spark, [(1, f"{prose(3000, 2)} {cyrillic(30_000, 2)}"), *ODD_ROWS]), model))

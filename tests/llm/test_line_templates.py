@@ -74,7 +74,8 @@ def test_the_first_document_can_keep_its_lines_and_emptied_ones_go(spark):
     docs = corpus(spark, [*((at, "All there is\n") for at in range(5)), (5, "All there is\nand more"), (6, None)])
     kept = drop_boilerplate(docs, keep_first=True)
     assert kept.columns == docs.columns
-    assert rows(kept, "doc_id", "text", "key") == [(0, "All there is\n", "key"), (5, "and more", "key"), (6, None, "key")]
+    assert rows(kept, "doc_id", "text") == [(0, "All there is\n"), (5, "and more"), (6, None)]
+    assert set(rows(kept, "key", "row")) == {("key", "row")}
 
 
 def test_no_documents(spark):

@@ -65,7 +65,8 @@ def test_pieces_of_odd_rows_hold_the_tokenizers_ids(spark, name):
 
 def test_many_groups_with_ties_and_repeated_rows(spark):
     lengths = [*random.Random(1).choices(range(1, 101), k=2000), *[25] * 1000]
-    pieces = frame(spark, [(None, length, "a", "b") for length in lengths], "id int, length int, item string, row string")
+    schema = "id int, length int, item string, row string"
+    pieces = frame(spark, [(None, length, "a", "b") for length in lengths], schema)
     packed = pack_pieces(pieces, capacity=100, group_size=400)
     assert rows(packed, *pieces.columns) == rows(pieces)
     assert len(sequence_fills(rows(packed, "length", "sequence_id", "offset"), 100)) <= 1.01 * sum(lengths) / 100

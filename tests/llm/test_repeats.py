@@ -64,7 +64,8 @@ def test_odd_rows_and_planted_repeats(spark):
 
 def test_a_match_does_not_cross_documents(spark):
     text = prose(120, "whole")[:600]
-    result = remove_repeats(corpus(spark, numbered([text[:300], text[301:], f"{text[:300]}\n{text[301:]}"])).coalesce(1))
+    documents = numbered([text[:300], text[301:], f"{text[:300]}\n{text[301:]}"])
+    result = remove_repeats(corpus(spark, documents).coalesce(1).sortWithinPartitions("doc_id"))
     assert rows(result, "spans") == [([],)] * 3
 
 
