@@ -1,7 +1,7 @@
 """Run the jobs and the ready-made queries from the command line.
 
-A topic is a folder, or ``kafka://host:port/name``. Cluster, memory and the shared folder
-(``spark.checkpoint.dir``) come from the Spark configuration, as with ``spark-submit``.
+A topic is a folder, ``folder?partitions=n``, or ``kafka://host:port/name``. Cluster, memory and the
+shared folder (``spark.checkpoint.dir``) come from the Spark configuration, as with ``spark-submit``.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
+from datetime import datetime, timezone
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +24,21 @@ from pyspark.sql import functions as F
 from hitmill.functions.agents import COMMON_RULES, AgentRules
 from hitmill.jobs.archive import archive_table, compact_archive
 from hitmill.jobs.capture import RequestLog
-from hitmill.jobs.changelog import compact_changelog, repair_windows
+from hitmill.jobs.changelog import compact_changelog, rekey_changelog, repair_windows
 from hitmill.jobs.metric_store import backfill, metric_table
-from hitmill.operators.changelog import decode_metrics
+from hitmill.jobs.partitions import merge_topic, merged_topic
+from hitmill.jobs.retention import RetainedArchive
+from hitmill.operators.changelog import decode_metrics, restored_totals
 from hitmill.operators.dashboard import DEFAULT_VIEW, VIEW_HORIZONS, dashboard
 from hitmill.operators.groups import top_rows
+from hitmill.operators.metrics import empty_averages
+from hitmill.operators.partitions import with_partition
 from hitmill.operators.records import decode_requests
 from hitmill.plans.catalog import QUERIES
 from hitmill.session import build_session
 from hitmill.sources.dataset import RAW_REQUEST_SCHEMA, REQUEST_LOG_SCHEMA
 from hitmill.sources.spool import Spool
+from hitmill.sources.tables import Table
 from hitmill.sources.topics import open_topic
 from hitmill.streaming.metrics import start_metrics_job
 from hitmill.streaming.relay import SpoolRelay
@@ -46,6 +52,11 @@ def _settings(args: argparse.Namespace) -> StreamSettings:
     return StreamSettings(args.checkpoint, follow=args.follow, interval=args.interval)
 
 
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
 def _rules(spark: SparkSession, args: argparse.Namespace) -> AgentRules:
     return AgentRules.from_table(spark.read.parquet(args.rules)) if args.rules else COMMON_RULES
 
@@ -79,7 +90,8 @@ def _capture(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _relay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish each file of a spool folder to the request topic."""
-    relay = SpoolRelay(Spool(spark, args.spool), open_topic(spark, args.requests), _settings(args))
+    release = Table(spark, args.released, "file_name string", file_format="text").append if args.released else None
+    relay = SpoolRelay(Spool(spark, args.spool), open_topic(spark, args.requests), _settings(args), release)
     if args.follow:
         with _until_signalled() as keep_going:
             relay.run(keep_going)
@@ -92,8 +104,12 @@ def _metrics(spark: SparkSession, args: argparse.Namespace) -> None:
     rules = _rules(spark, args)
     settings = replace(_settings(args), lateness=args.lateness, state_partitions=args.state_partitions)
     requests, changelog = open_topic(spark, args.requests), open_topic(spark, args.changelog)
+    opening = empty_averages(spark) if args.start_from == "zero" else None
+    if args.start_from == "changelog":
+        opening = restored_totals(changelog.read())
     with _until_signalled() as keep_going:
-        start_metrics_job(requests, changelog, settings, rules, resend_running=not args.changes_only).wait(keep_going)
+        resend = not args.changes_only
+        start_metrics_job(requests, changelog, settings, rules, resend_running=resend, opening=opening).wait(keep_going)
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,9 +123,9 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follow_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a stored dashboard table current from the changelog."""
-    messages = open_topic(spark, args.changelog).read_stream()
+    messages, table = open_topic(spark, args.changelog).read_stream(), dashboard_table(spark, args.table)
     with _until_signalled() as keep_going:
-        follow_dashboard(messages, dashboard_table(spark, args.table), _settings(args), args.horizon).wait(keep_going)
+        follow_dashboard(messages, table, _settings(args), args.horizon, args.per_window).wait(keep_going)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,7 +136,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish corrections for the windows that lost late requests."""
     requests = decode_requests(open_topic(spark, args.requests, must_exist=True).read())
-    corrections = repair_windows(requests, _rules(spark, args), open_topic(spark, args.changelog, must_exist=True))
+    changelog = open_topic(spark, args.changelog, must_exist=True)
+    corrections = repair_windows(requests, _rules(spark, args), changelog, since=args.since, until=args.until)
     print(f"corrected {corrections.count():,} totals")
 
 
@@ -137,6 +154,25 @@ def _compact_changelog(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"kept {compact_changelog(messages, open_topic(spark, args.compacted)).count():,} messages")
 
 
+def _rekey_changelog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the winning message of every series from a keyless changelog to a keyed one."""
+    messages = with_partition(open_topic(spark, args.changelog, must_exist=True).read())
+    winners = rekey_changelog(messages, open_topic(spark, args.keyed), args.name)
+    print(f"{winners.where('order_dependent').count():,} of {winners.count():,} series depend on the order of reading")
+
+
+def _merge_topic(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the partitions of the request topic into a folder topic in arrival order."""
+    messages = with_partition(open_topic(spark, args.requests, must_exist=True).read())
+    if not merge_topic(messages, merged_topic(spark, args.merged), args.name):
+        print(f"{args.name} was merged before")
+
+
+def _retain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the last days of an archive to a new one, and only totals of the days before."""
+    RetainedArchive(spark, args.retained, _rules(spark, args)).retain(_archive(spark, args), args.days)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     result = QUERIES[args.name](spark, args.data_dir)
@@ -173,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--interval", default="1 second", help="least time between batches when following")
     viewing = argparse.ArgumentParser(add_help=False)
     viewing.add_argument("--horizon", choices=VIEW_HORIZONS, default=DEFAULT_VIEW, help="window shown beside running")
+    viewing.add_argument("--per-window", action="store_true", help="do not let late updates hide the latest window")
     classifying = argparse.ArgumentParser(add_help=False)
     classifying.add_argument("--rules", help="Parquet table of browser rules, instead of the built-in ones")
 
@@ -184,21 +221,35 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("capture", _capture, ["raw_requests", "log", "requests"], resumable)
-    command("relay", _relay, ["spool", "requests"], streaming)
     command("follow-dashboard", _follow_dashboard, ["changelog", "table"], streaming, viewing)
     command("backfill", _backfill, ["archive", "table"], classifying)
-    command("repair", _repair, ["requests", "changelog"], classifying)
     command("compact-archive", _compact_archive, ["archive", "table"])
     command("compact-changelog", _compact_changelog, ["changelog", "compacted"])
+    command("rekey-changelog", _rekey_changelog, ["changelog", "keyed", "name"])
+    command("merge-topic", _merge_topic, ["requests", "merged", "name"])
+
+    relay = command("relay", _relay, ["spool", "requests"], streaming)
+    relay.add_argument("--released", help="folder in which to list, as text, the files that may now be deleted")
+
+    repair = command("repair", _repair, ["requests", "changelog"], classifying)
+    repair.add_argument("--since", type=_instant, help="first instant that the request topic still has whole; UTC")
+    repair.add_argument("--until", type=_instant, help="leave windows that end later, such as those still open; UTC")
+
+    retain = command("retain", _retain, ["archive", "retained"], classifying)
+    retain.add_argument("--days", type=int, default=14, help="calendar days of requests to keep")
 
     metrics = command("metrics", _metrics, ["requests", "changelog"], streaming, classifying)
     metrics.add_argument("--lateness", default=StreamSettings.lateness, help="how long a finished window stays open")
     metrics.add_argument("--state-partitions", type=int, help="fixed by the first run; default as for shuffles")
     metrics.add_argument("--changes-only", action="store_true", help="do not resend unchanged running totals")
+    metrics.add_argument(
+        "--start-from",
+        choices=("zero", "changelog"),
+        help="what a new checkpoint publishes first: an average of 0, or the changelog's running totals",
+    )
 
     view = command("dashboard", _dashboard, ["changelog"], viewing)
     view.add_argument("--bars", type=int, default=10, help="bars to print per panel")
-    view.add_argument("--per-window", action="store_true", help="do not let late updates hide the latest window")
 
     query = command("query", _query, [])
     query.add_argument("name", choices=QUERIES, metavar="name")

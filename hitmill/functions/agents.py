@@ -6,6 +6,7 @@ one: ordered regular expressions, evaluated in the JVM without a join or a shuff
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
@@ -17,8 +18,10 @@ from hitmill.model import NOT_DEFINED, OTHER
 
 Classifier = Callable[[Column], Column]
 
-# Rules become part of the query plan, so their number is checked.
-MAX_RULES = 5_000
+AGENT_RULE_SCHEMA = "rule_rank bigint, agent_regex string, browser_family string"
+
+# So many rules are compiled into the plan. Any further ones are data in it, and are tried more slowly.
+_COMPILED_RULES = 200
 
 
 class AgentRule(NamedTuple):
@@ -43,33 +46,36 @@ class AgentRules:
     @classmethod
     def from_table(cls, table: DataFrame) -> AgentRules:
         """Load a table of ``rule_rank``, ``agent_regex`` and ``browser_family``."""
-        rows = table.select(*AgentRule._fields).take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"more than {MAX_RULES} agent rules; plug in a parser instead")
-        return cls(rows)
+        return cls(table.select(*AgentRule._fields).collect())
 
     def __call__(self, agent: Column) -> Column:
-        family = F.when(~is_stated(agent), NOT_DEFINED)
-        for rule in self.rules:
-            family = family.when(agent.rlike(rule.agent_regex), rule.browser_family)
-        return family.otherwise(OTHER)
+        return F.coalesce(self._of_winner(agent, "browser_family", NOT_DEFINED), F.lit(OTHER))
 
     def winning_rank(self, agent: Column) -> Column:
         """Rank of the rule that decides the agent's family; null if none does."""
-        rank = F.when(~is_stated(agent), None)
-        for rule in self.rules:
-            rank = rank.when(agent.rlike(rule.agent_regex), rule.rule_rank)
-        return rank.cast("bigint")
+        return self._of_winner(agent, "rule_rank", None).cast("bigint")
 
     def matching_ranks(self, agent: Column) -> Column:
         """Ranks of all rules that match the agent, the winner first."""
-        tried = [F.when(agent.rlike(rule.agent_regex), rule.rule_rank) for rule in self.rules]
-        return F.array_compact(F.array(*tried).cast("array<bigint>"))
+        tried = [F.when(agent.rlike(rule.agent_regex), rule.rule_rank) for rule in self.rules[:_COMPILED_RULES]]
+        return F.concat(F.array_compact(F.array(*tried).cast("array<bigint>")), self._further(agent)["rule_rank"])
+
+    def _of_winner(self, agent: Column, field: str, if_not_stated: str | None) -> Column:
+        value = F.when(~is_stated(agent), if_not_stated)
+        for rule in self.rules[:_COMPILED_RULES]:
+            value = value.when(agent.rlike(rule.agent_regex), getattr(rule, field))
+        return value.otherwise(F.get(self._further(agent), 0)[field])
+
+    def _further(self, agent: Column) -> Column:
+        """The matching rules among those that are not compiled."""
+        rules = [rule._asdict() for rule in self.rules[_COMPILED_RULES:]]
+        listed = F.parse_json(F.lit(json.dumps(rules))).cast(f"array<struct<{AGENT_RULE_SCHEMA}>>")
+        return F.filter(listed, lambda rule: F.rlike(agent, rule["agent_regex"])) if rules else listed
 
     def as_parser(self) -> Callable[[str], str]:
         """The rules as a Python function, for ``parser_classifier``.
 
-        As an expression they are tried on every request. With hundreds of rules it is far cheaper to
+        On a stream they are tried on every request. With hundreds of rules it is far cheaper to
         try them once per distinct agent, which a parser does. Python has to understand the patterns.
         """
         patterns = [(re.compile(rule.agent_regex, re.ASCII), rule.browser_family) for rule in self.rules]

@@ -40,7 +40,10 @@ def compact_archive(request_log: DataFrame, archive: PartitionedTable) -> DataFr
     return dated.groupBy("request_day").agg(F.count("*").alias("rows_read")).join(kept, "request_day")
 
 
-def replay_archive(request_log: DataFrame, topic: Topic, name: str = "archive") -> bool:
-    """Publish each archived request once as a message, with its record time and log_seq as offset."""
+def replay_archive(request_log: DataFrame, topic: Topic, name: str) -> bool:
+    """Publish each archived request once as a message, with its record time and log_seq as offset.
+
+    ``name`` stands for these very rows: replaying under a name that the topic has gives False and sends nothing.
+    """
     requests = _without_copies(request_log).withColumnRenamed("log_seq", "msg_offset")
     return topic.publish(encode_requests(requests), name)

@@ -38,7 +38,7 @@ class Chain:
         log.record(raw_requests)
         log.forward(self.request_topic, self._stage("forward").checkpoint)
         self._publish_metrics()
-        # One batch updates several windows of a key in no particular order, so go by the window.
+        # A later run may update only an old window of a key, so go by the window.
         return dashboard(decode_metrics(self.changelog.read()), horizon, per_window=True)
 
     def _publish_metrics(self) -> None:

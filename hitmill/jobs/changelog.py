@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.functions.agents import Classifier
+from hitmill.functions.measures import values_at_max
 from hitmill.model import METRIC_COLUMNS, SERIES_COLUMNS, STANDARD_METRICS, MetricSpec
-from hitmill.operators.changelog import current_metrics, decode_metrics, encode_metrics, last_messages, metric_value
+from hitmill.operators.changelog import (
+    current_metrics,
+    decode_metrics,
+    encode_metrics,
+    in_key_order,
+    last_messages,
+    message_key,
+    metric_value,
+    winning_messages,
+)
 from hitmill.operators.metrics import metric_suite
-from hitmill.session import materialize
+from hitmill.session import materialize, materialize_as_table
 from hitmill.sources.topics import Topic
 
 
@@ -17,29 +29,54 @@ def publish_backfill(
     requests: DataFrame, classify: Classifier, changelog: Topic, spec: MetricSpec = STANDARD_METRICS
 ) -> None:
     """Publish the metrics of a table of requests, one message per series."""
-    changelog.publish(encode_metrics(metric_suite(requests, spec, classify), spec))
+    changelog.publish(encode_metrics(in_key_order(metric_suite(requests, spec, classify)), spec))
+
+
+def _within(start: str, end: str, since: datetime | None, until: datetime | None) -> Column:
+    return F.coalesce(F.col(start) >= since, F.lit(True)) & F.coalesce(F.col(end) <= until, F.lit(True))
+
+
+def _newer_windows(corrections: DataFrame, published: DataFrame) -> DataFrame:
+    """The newest published window of each corrected key, unless a correction is as new."""
+    both = corrections.withColumn("corrected", F.lit(True)).unionByName(published.withColumn("corrected", F.lit(False)))
+    newest = values_at_max(F.struct("window_start", "corrected"), *METRIC_COLUMNS[2:], "corrected")
+    keys = both.groupBy("data_type", "metric_key").agg(*newest, F.bool_or("corrected").alias("touched"))
+    return keys.where(F.col("touched") & ~F.col("corrected")).select(*METRIC_COLUMNS)
 
 
 def repair_windows(
-    requests: DataFrame, classify: Classifier, changelog: Topic, spec: MetricSpec = STANDARD_METRICS
+    requests: DataFrame,
+    classify: Classifier,
+    changelog: Topic,
+    spec: MetricSpec = STANDARD_METRICS,
+    since: datetime | None = None,
+    until: datetime | None = None,
 ) -> DataFrame:
-    """Publish the true totals of the windows that are wrong in the changelog, and list them.
+    """Publish the true totals of the windows that lost requests, and list them.
 
-    The stream drops requests that come after their window has closed. This recounts the windows from
-    all the ``requests`` and sends only what differs, so a second run sends nothing. A window that
-    ``requests`` cover only in part would be set too low, so leave out a day that has begun to expire.
+    The stream drops requests that come after their window has closed. This recounts the windows that lie
+    whole between ``since`` and ``until`` and sends only what differs, so a second run sends nothing. A
+    window with any count below the published one has begun to expire from ``requests`` and is left alone.
+    Each corrected key's newest window is sent last, so that it stays the one that dashboards show.
     """
-    windowed = spec.only(horizons=spec.windowed_horizons)
-    published = current_metrics(changelog.read(), windowed).select(
-        F.struct(*SERIES_COLUMNS).alias("series"), metric_value().alias("published_value")
+    windowed, window = spec.only(horizons=spec.windowed_horizons), ["window_start", "window_end"]
+    series, in_range = F.struct(*SERIES_COLUMNS, "window_end").alias("series"), _within(*window, since, until)
+    published = materialize_as_table(current_metrics(changelog.read(), windowed))
+    before = published.where(in_range).select(
+        series, metric_value().alias("published_value"), F.col("request_count").alias("published_count")
     )
-    corrections = materialize(
-        metric_suite(requests, windowed, classify)
-        .withColumns({"series": F.struct(*SERIES_COLUMNS), "true_value": metric_value()})
-        .join(published, "series", "left")
+    recounted = metric_suite(requests.where(_within("record_time", "record_time", since, until)), windowed, classify)
+    differences = materialize_as_table(
+        recounted.where(in_range)
+        .select(series, "request_count", "average", metric_value().alias("true_value"))
+        .join(before, "series", "full")
         .where(~F.col("true_value").eqNullSafe(F.col("published_value")))
+        .select("series.*", "request_count", "average", "true_value", "published_value", "published_count")
     )
-    changelog.publish(encode_metrics(corrections, windowed))
+    expiring = differences.where(F.zeroifnull("request_count") < F.col("published_count")).select(*window).distinct()
+    corrections = differences.join(materialize_as_table(expiring), window, "left_anti")
+    corrected = corrections.select(*METRIC_COLUMNS)
+    changelog.publish(encode_metrics(in_key_order(corrected.union(_newer_windows(corrected, published))), windowed))
     return corrections.select(*SERIES_COLUMNS, "published_value", "true_value")
 
 
@@ -51,3 +88,10 @@ def compact_changelog(messages: DataFrame, compacted: Topic, spec: MetricSpec =
     winners = materialize(last_messages(decode_metrics(messages, spec)))
     compacted.publish(winners.withColumnRenamed("last_offset", "msg_offset"))
     return winners.select(*METRIC_COLUMNS, "last_offset", "message_count")
+
+
+def rekey_changelog(messages: DataFrame, keyed: Topic, name: str, spec: MetricSpec = STANDARD_METRICS) -> DataFrame:
+    """Copy the ``winning_messages`` of a keyless changelog, untouched, to a keyed one; once per ``name``."""
+    winners = materialize(winning_messages(decode_metrics(messages, spec)))
+    keyed.publish(in_key_order(winners).select(message_key().alias("message_key"), "record_time", "payload"), name)
+    return winners.drop("record_time", "payload")

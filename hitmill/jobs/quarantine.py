@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitmill.model import MESSAGE_SCHEMA
+from hitmill.model import PARTITIONED_MESSAGE_SCHEMA
+from hitmill.operators.partitions import with_partition
 from hitmill.operators.records import ACCEPTED, with_verdict
 from hitmill.sources.tables import Table
 
@@ -14,12 +15,12 @@ class Screening:
     """The accepted messages and the quarantine, as two subfolders filled by one pass and one commit."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, f"{MESSAGE_SCHEMA}, verdict string, outcome string", "outcome")
+        self._table = Table(spark, path, f"{PARTITIONED_MESSAGE_SCHEMA}, verdict string, outcome string", "outcome")
 
     def screen(self, messages: DataFrame, name: str) -> bool:
         """Store each message, untouched and with its verdict, in one of the two; once per ``name``."""
         outcome = F.when(F.col("verdict") == ACCEPTED, "accepted").otherwise("quarantine")
-        return self._table.append(with_verdict(messages).withColumn("outcome", outcome), name)
+        return self._table.append(with_verdict(with_partition(messages)).withColumn("outcome", outcome), name)
 
     def accepted(self) -> DataFrame:
         return self._with_outcome("accepted")

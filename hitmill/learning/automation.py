@@ -14,7 +14,7 @@ from hitmill.functions.agents import AgentRules
 from hitmill.functions.clock import elapsed, window_start
 from hitmill.functions.measures import request_count, sums
 from hitmill.model import DAY, HALF_HOUR, NOT_DEFINED, OTHER, SECOND
-from hitmill.operators.records import with_address, with_family
+from hitmill.operators.records import with_address, with_looked_up_family
 from hitmill.session import materialize
 
 
@@ -51,7 +51,7 @@ def address_features(requests: DataFrame, rules: AgentRules) -> DataFrame:
         **{name: F.sum(name) / F.sum(count) for name in traits},
     }
     addresses = (
-        with_family(with_address(requests), rules)
+        with_looked_up_family(with_address(requests), rules)
         .groupBy("source_ip", window_start("record_time", HALF_HOUR).alias("half_hour"))
         .agg(
             request_count(),

@@ -10,7 +10,7 @@ from hitmill.functions.clock import utc_day, window_start
 from hitmill.functions.measures import request_count, sums
 from hitmill.model import HALF_HOUR, NOT_DEFINED, OTHER
 from hitmill.operators.ordered import with_sum_before
-from hitmill.operators.records import with_address, with_family
+from hitmill.operators.records import with_address, with_looked_up_family
 from hitmill.session import materialize
 
 # What describes a day, each with the least spread assumed for it: a trait that never varied must
@@ -33,7 +33,7 @@ def address_days(requests: DataFrame, classify: Classifier) -> DataFrame:
     """Per address and day, its ``request_count`` and the traits that describe the day."""
     count = F.col("request_count")
     return (
-        with_family(with_address(requests), classify)
+        with_looked_up_family(with_address(requests), classify)
         .groupBy("source_ip", window_start("record_time", HALF_HOUR).alias("half_hour"))
         .agg(
             request_count(),

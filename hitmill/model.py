@@ -31,6 +31,7 @@ REQUEST_FIELDS = {**TEXT_FIELDS, LENGTH_FIELD: "content_length"}
 REQUEST_COLUMNS = tuple(REQUEST_FIELDS.values())
 
 MESSAGE_SCHEMA = "msg_offset bigint, record_time timestamp, payload binary"
+PARTITIONED_MESSAGE_SCHEMA = f"partition_id bigint, {MESSAGE_SCHEMA}"
 
 SERIES_COLUMNS = ("data_type", "metric_key", "window_start")
 METRIC_COLUMNS = (*SERIES_COLUMNS, "window_end", "request_count", "average")

@@ -14,7 +14,7 @@ from hitmill.functions.clock import utc_day
 from hitmill.functions.measures import request_count, sums
 from hitmill.functions.text import or_not_defined
 from hitmill.operators.groups import with_share
-from hitmill.operators.records import with_family
+from hitmill.operators.records import with_family, with_looked_up_family
 
 # The product whose version is the browser's own, by family.
 VERSION_TOKENS = {
@@ -113,7 +113,7 @@ def http_version_share(requests: DataFrame, classify: Classifier) -> DataFrame:
     versions_spoken = F.count("*").over(Window.partitionBy(*day_family, "source_ip"))
     family_total = F.sum("request_count").over(Window.partitionBy(*day_family))
     return (
-        with_family(requests, classify)
+        with_looked_up_family(requests, classify)
         .withColumn("request_day", utc_day("record_time"))
         .groupBy(*day_family, version, "source_ip")
         .agg(request_count())

@@ -16,8 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.functions.measures import values_at_max
+from hitmill.functions.tags import tag_parts
 from hitmill.model import AVERAGE, COUNT, METRIC_COLUMNS, RUNNING, SERIES_COLUMNS, STANDARD_METRICS, MetricSpec
 from hitmill.operators import strict_json
+from hitmill.operators.metrics import as_running
+from hitmill.session import materialize
 
 _WRITE_OPTIONS = {
     "ignoreNullFields": "true",
@@ -32,12 +35,21 @@ def metric_value() -> Column:
     return F.coalesce(F.col("request_count").cast("double"), "average").alias("metric_value")
 
 
-def encode_metrics(metrics: DataFrame, spec: MetricSpec = STANDARD_METRICS) -> DataFrame:
-    """Add to metric rows their message, ``payload``, and its ``message_key``.
+def message_key() -> Column:
+    """What keeps all totals of one metric and key in one partition, and so in order."""
+    return F.concat_ws("/", "data_type", "metric_key")
+
 
-    The key sends all totals of one metric and key to the same Kafka partition, so that they stay
-    in order however many partitions the changelog has.
+def in_key_order(metrics: DataFrame) -> DataFrame:
+    """Metric rows in the order to publish them in: a key's newest window last, since readers keep the last.
+
+    A key has one row per window, so none can crowd a task.
     """
+    return metrics.repartition("data_type", "metric_key").sortWithinPartitions("window_start")
+
+
+def encode_metrics(metrics: DataFrame, spec: MetricSpec = STANDARD_METRICS) -> DataFrame:
+    """Add to metric rows their message, ``payload``, and its ``message_key``."""
     data_type = F.col("data_type")
     keys = [
         F.when(data_type.startswith(f"{field}-"), F.col("metric_key")).alias(field)
@@ -54,7 +66,7 @@ def encode_metrics(metrics: DataFrame, spec: MetricSpec = STANDARD_METRICS) -> D
     return metrics.withColumns(
         {
             "payload": F.to_json(message, _WRITE_OPTIONS),
-            "message_key": F.concat_ws("/", data_type, "metric_key"),
+            "message_key": message_key(),
         }
     )
 
@@ -67,13 +79,13 @@ def _bounds_from_text(text: Column) -> Column:
     return F.when(text != "", _bounds(F.substring_index(text, '"', 1), F.substring_index(text, '"', -1)))
 
 
-def _bounds_from_json(window: Column) -> Column:
-    texts = (F.try_variant_get(window, path, "string") for path in ("$.start", "$.end"))
+def _bounds_from_json(window: strict_json.Value) -> Column:
+    texts = (window.member(name).string() for name in ("start", "end"))
     return _bounds(*(F.regexp_extract(text, rf"\A{_UTC_TIME}\z", 0) for text in texts))
 
 
 _WINDOW = strict_json.Member(
-    rf'\{{"start":"({_UTC_TIME}","end":"{_UTC_TIME})"\}}', _bounds_from_text, "variant", _bounds_from_json
+    rf'\{{"start":"({_UTC_TIME}","end":"{_UTC_TIME})"\}}', _bounds_from_text, _bounds_from_json
 )
 
 
@@ -129,3 +141,44 @@ def last_messages(decoded: DataFrame, keys: Sequence[str] = SERIES_COLUMNS) -> D
 def current_metrics(messages: DataFrame, spec: MetricSpec = STANDARD_METRICS) -> DataFrame:
     """The metric table that a changelog stands for: the last published value of every series."""
     return last_messages(decode_metrics(messages, spec)).select(*METRIC_COLUMNS)
+
+
+def restored_totals(
+    messages: DataFrame, spec: MetricSpec = STANDARD_METRICS, weigh_by: str = "httpVersion"
+) -> DataFrame:
+    """The running totals that a changelog last published, each with its ``restored_offset``.
+
+    An average does not say how many requests it stands for, so the counts of ``weigh_by`` are taken for that.
+    """
+    last = last_messages(decode_metrics(messages, spec.only(horizons=[RUNNING])))
+    last = materialize(last.select("data_type", "metric_key", "request_count", "average", "last_offset"))
+    last = last.withColumn("field_name", tag_parts()["field_name"])
+    count = F.col("request_count").cast("decimal(19, 0)")
+    requests = last.where(F.col("field_name") == weigh_by).agg(F.zeroifnull(F.sum(count))).scalar()
+    totals = last.select(
+        "field_name",
+        "metric_key",
+        F.coalesce(count, requests).alias("request_count"),
+        (F.zeroifnull("average") * requests).alias("value_sum"),
+        F.col("last_offset").alias("restored_offset"),
+    )
+    return as_running(totals)
+
+
+def winning_messages(decoded: DataFrame) -> DataFrame:
+    """The message that stands for each series of a changelog whose series are spread over its partitions.
+
+    Each partition's last message is a candidate. The latest wins; of equally late ones the greatest value,
+    then the least partition. A series is ``order_dependent`` if its candidates' values differ, since a
+    consumer then shows whichever it happened to read last.
+    """
+    candidates = last_messages(decoded, ["partition_id", *SERIES_COLUMNS])
+    candidates = candidates.withColumnRenamed("last_offset", "msg_offset")
+    rank = F.struct("record_time", "request_count", "average", F.bitwise_not("partition_id"))
+    differ = (F.min(value) < F.max(value) for value in ("request_count", "average"))
+    return candidates.groupBy(*SERIES_COLUMNS).agg(
+        *values_at_max(rank, "window_end", "request_count", "average", "partition_id", "msg_offset"),
+        F.count("*").alias("candidate_count"),
+        F.coalesce(*differ).alias("order_dependent"),
+        *values_at_max(rank, "record_time", "payload"),
+    )

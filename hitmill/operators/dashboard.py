@@ -12,14 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.functions.clock import utc_text
 from hitmill.functions.measures import values_at_max
 from hitmill.functions.tags import tag_parts
 from hitmill.functions.text import short_label
-from hitmill.model import RUNNING, STANDARD_METRICS
+from hitmill.model import METRIC_COLUMNS, RUNNING, STANDARD_METRICS
 from hitmill.operators.changelog import metric_value
 from hitmill.operators.groups import top_rows
 from hitmill.session import materialize
@@ -39,24 +39,30 @@ def for_views(decoded: DataFrame, horizons: Sequence[str]) -> DataFrame:
     return decoded.where(F.col("data_type").isin(shown.data_types))
 
 
-def _fold(decoded: DataFrame, order: Column) -> DataFrame:
-    return decoded.groupBy("data_type", "metric_key").agg(
-        *values_at_max(order, "window_start", "window_end", "request_count", "average"),
-        F.max_by("msg_offset", order).alias("last_offset"),
-        F.max("msg_offset").alias("greatest_offset"),
-        F.max("window_start").alias("greatest_start"),
-        F.max("window_end").alias("greatest_end"),
+def as_snapshot(decoded: DataFrame) -> DataFrame:
+    """Each message as a snapshot of its own."""
+    sources = {"last_offset": "msg_offset", "greatest_offset": "msg_offset"}
+    sources |= {"greatest_start": "window_start", "greatest_end": "window_end"}
+    return decoded.select(*METRIC_COLUMNS, *(F.col(source).alias(name) for name, source in sources.items()))
+
+
+def merge_snapshots(snapshots: DataFrame, per_window: bool = False) -> DataFrame:
+    """One snapshot from the rows of several, however the messages were split among them."""
+    order = F.struct("window_start", "last_offset") if per_window else F.col("last_offset")
+    return snapshots.groupBy("data_type", "metric_key").agg(
+        *values_at_max(order, "window_start", "window_end", "request_count", "average", "last_offset"),
+        *(F.max(name).alias(name) for name in ("greatest_offset", "greatest_start", "greatest_end")),
     )
 
 
 def fold_by_arrival(decoded: DataFrame) -> DataFrame:
-    """The snapshot in which the greatest offset wins. Works on a stream too."""
-    return _fold(decoded, F.col("msg_offset"))
+    """The snapshot in which the greatest offset wins."""
+    return merge_snapshots(as_snapshot(decoded))
 
 
 def fold_by_window(decoded: DataFrame) -> DataFrame:
     """The snapshot in which the newest window wins, and within it the greatest offset."""
-    return _fold(decoded, F.struct("window_start", "msg_offset"))
+    return merge_snapshots(as_snapshot(decoded), per_window=True)
 
 
 def latest_windows(snapshot: DataFrame) -> DataFrame:

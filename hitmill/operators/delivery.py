@@ -11,21 +11,20 @@ from hitmill.functions.clock import elapsed, horizon_windows, shift, utc_day, wi
 from hitmill.functions.tags import tag_parts
 from hitmill.model import HALF_HOUR, MINUTE, SECOND, STANDARD_METRICS, horizon_width
 from hitmill.operators.ordered import TIME_BLOCK, with_block, with_max_before, with_previous
-from hitmill.session import materialize
+from hitmill.operators.partitions import with_arrival
+from hitmill.session import materialize_as_table
 
 DELAY_SECONDS = (0, 5, 60, 600, 3600, 86400)
 
-_MOST_BROADCAST_ROWS = 1_000_000
-
 
 def lateness_profile(messages: DataFrame, delays: Sequence[int] = DELAY_SECONDS) -> DataFrame:
     """Per horizon and allowed lateness in seconds, the messages that are late and that would be lost.
 
-    This is the worst case, in which the cut-off moves on after every single message.
+    This is the worst case, in which the cut-off moves on after every single message, in arrival order.
     """
     horizons = STANDARD_METRICS.windowed_horizons
-    times = with_block(messages.select("msg_offset", "record_time"), "msg_offset")
-    marked = with_max_before(times, [], "msg_offset", "record_time", "high_mark")
+    times = with_block(with_arrival(messages.drop("payload")).select("arrival", "record_time"), "arrival")
+    marked = with_max_before(times, [], "arrival", "record_time", "high_mark")
     overdue = {h: elapsed(window_end("record_time", horizon_width(h)), "high_mark") for h in horizons}
     marked = marked.withColumns({"lateness": elapsed("record_time", "high_mark"), **overdue})
 
@@ -63,12 +62,15 @@ def resends(messages: DataFrame, within: int = 3 * SECOND) -> DataFrame:
 
     Payloads are shuffled as their SHA-256. Copies of one payload are split by time, and copies with
     the very same time by offset, so neither a common payload nor a storm of retries fills a task.
+    In a topic of several partitions, ties go by partition first, and both messages' partitions are added.
     """
+    partition = [column for column in messages.columns if column == "partition_id"]
     # Spark infers the filter on the time for only some steps below, which then could not share a scan.
     sent = with_block(messages, "msg_offset").where(F.isnotnull("payload") & F.isnotnull("record_time"))
     digests = sent.withColumn("digest", F.unhex(F.sha2("payload", 256)))
-    order = ["record_time", "msg_offset"]
-    blocks = [["record_time", "block"], [window_start("record_time", TIME_BLOCK)]]
+    digests = digests.drop("payload").distinct() if partition else digests
+    order = ["record_time", *partition, "msg_offset"]
+    blocks = [["record_time", *partition, "block"], [window_start("record_time", TIME_BLOCK)]]
     gap = elapsed("previous.record_time", "record_time")
     return (
         with_previous(digests, ["digest"], order, F.struct(*order), blocks)
@@ -78,6 +80,8 @@ def resends(messages: DataFrame, within: int = 3 * SECOND) -> DataFrame:
             "record_time",
             F.col("previous.msg_offset").alias("previous_offset"),
             (gap / SECOND).alias("gap_seconds"),
+            *partition,
+            *(F.col(f"previous.{column}").alias("previous_partition") for column in partition),
         )
     )
 
@@ -93,22 +97,18 @@ def silences(messages: DataFrame, longer_than: int = 10 * MINUTE, around: int =
     )
     # The stretch on either side of a silence touches two cells of its own width.
     ends = (shift(start, -around), start, end, shift(end, around))
-    cells = materialize(
+    cells = materialize_as_table(
         with_previous(slots, [], ["slot"], F.col("last_time"), [[utc_day("slot")]])
         .select(F.col("previous").alias("silence_start"), end)
         .where(elapsed(start, end) > longer_than)
         .withColumn("cell", F.explode(F.array_distinct(F.array(*(window_start(at, around) for at in ends)))))
     )
-    if cells.count() <= _MOST_BROADCAST_ROWS:
-        instants, cells = messages.select(time, F.lit(1).alias("count")), F.broadcast(cells)
-    else:
-        instants = messages.groupBy(time).count()
 
     def messages_within(distance: Column) -> Column:
-        return F.sum(F.when((distance >= 0) & (distance < around), F.col("count")))
+        return F.count_if((distance >= 0) & (distance < around))
 
     return (
-        instants.withColumn("cell", window_start(time, around))
+        messages.select(time, window_start(time, around).alias("cell"))
         .join(cells, "cell")
         .groupBy(start, end, (elapsed(start, end) / SECOND).alias("silence_seconds"))
         .agg(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.functions.agents import Classifier
@@ -37,13 +37,23 @@ def count_by(requests: DataFrame, column: str, horizon: str) -> DataFrame:
     return requests.groupBy(column, *_window_columns(horizon)).agg(request_count())
 
 
+def count_by_family(requests: DataFrame, classify: Classifier, horizon: str) -> DataFrame:
+    """``count_by`` browser family. Requests are counted per agent, and each agent is classified once."""
+    counts = count_by(requests, "user_agent", horizon)
+    windows = counts.columns[1:-1]
+    # An agent's list has one entry per window, however many requests it sends.
+    agents = counts.groupBy("user_agent").agg(F.collect_list(F.struct(*windows, "request_count")).alias("counts"))
+    families = agents.select(classify(F.col("user_agent")).alias("browser_family"), "counts")
+    return families.select("*", F.inline("counts")).groupBy("browser_family", *windows).agg(*sums("request_count"))
+
+
 def average_of(requests: DataFrame, column: str, horizon: str) -> DataFrame:
     """One average metric per non-empty window. The running average of no requests is 0."""
     average = F.coalesce(F.avg(F.coalesce(column, F.lit(0))), F.lit(0.0))
     return requests.groupBy(*_window_columns(horizon)).agg(average.alias("average"))
 
 
-def field_values(requests: DataFrame, spec: MetricSpec) -> DataFrame:
+def field_values(requests: DataFrame, spec: MetricSpec, *carried: str) -> DataFrame:
     """One row per request and field: the key that it counts for, or the value that it averages."""
 
     def entry(field: str, key: Column, value: Column) -> Column:
@@ -61,7 +71,7 @@ def field_values(requests: DataFrame, spec: MetricSpec) -> DataFrame:
         entry(field, F.lit(None), F.coalesce(column, F.lit(0)))
         for field, column in spec.averaged.items()
     ]
-    return requests.select("record_time", F.inline(F.array(*counted, *averaged)))
+    return requests.select("record_time", *carried, F.inline(F.array(*counted, *averaged)))
 
 
 def total_measures() -> list[Column]:
@@ -91,6 +101,24 @@ def slice_totals(requests: DataFrame, spec: MetricSpec, width: int, classify: Cl
     )
 
 
+def as_running(totals: DataFrame) -> DataFrame:
+    """Totals per field and key as those of the running horizon, which has no window."""
+    unbounded = F.lit(None).cast("timestamp")
+    return totals.withColumns({"horizon": F.lit(RUNNING), "window_start": unbounded, "window_end": unbounded})
+
+
+def empty_averages(spark: SparkSession, spec: MetricSpec = STANDARD_METRICS) -> DataFrame:
+    """The running totals of no requests: an average of 0 for each averaged field, which weighs nothing."""
+    fields = F.lit(list(spec.averaged) if RUNNING in spec.horizons else []).cast("array<string>")
+    zeros = spark.range(1, numPartitions=1).select(
+        F.explode(fields).alias("field_name"),
+        F.lit(None).cast("string").alias("metric_key"),
+        F.lit(0).alias("request_count"),
+        F.lit(0.0).alias("value_sum"),
+    )
+    return as_running(zeros)
+
+
 def metric_totals(
     requests: DataFrame, spec: MetricSpec = STANDARD_METRICS, classify: Classifier | None = None
 ) -> DataFrame:
@@ -102,14 +130,7 @@ def metric_totals(
     """
     slices = slice_totals(requests, spec, math.gcd(*map(horizon_width, spec.windowed_horizons)), classify)
     parts = slices.select("*", horizon_windows("slice_start", spec.horizons))
-    if spec.averaged and RUNNING in spec.horizons:
-        zeros = requests.sparkSession.range(1, numPartitions=1).select(
-            F.explode(F.lit(list(spec.averaged))).alias("field_name"),
-            F.lit(RUNNING).alias("horizon"),
-            F.lit(0).alias("request_count"),
-            F.lit(0.0).alias("value_sum"),
-        )
-        parts = parts.unionByName(zeros, allowMissingColumns=True)
+    parts = parts.unionByName(empty_averages(requests.sparkSession, spec), allowMissingColumns=True)
     return parts.groupBy(*TOTAL_KEYS).agg(*sums("request_count", "value_sum"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hitmill.functions.clock import elapsed, window_start
 from hitmill.model import MINUTE
-from hitmill.session import shuffle_partitions
+from hitmill.session import materialize_as_table, shuffle_partitions
 
 _BLOCKS_PER_PARTITION = 4
 TIME_BLOCK = 10 * MINUTE
@@ -28,13 +28,28 @@ def with_block(rows: DataFrame, column: str) -> DataFrame:
 
     The cuts are quantiles, from one pass over that column, so gaps and bursts do not matter.
     """
-    blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    quantiles = rows.approxQuantile(column, [at / blocks for at in range(1, blocks)], 0.5 / blocks)
+    # More blocks than rows per block would only move the work to the step that sees all blocks.
+    blocks = min(_BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), math.isqrt(rows.count()) + 1)
+    quantiles = rows.approxQuantile(column, [at / blocks for at in range(blocks)], 0.5 / blocks)
     splits = [-math.inf, *sorted(set(quantiles) or {0.0}), math.inf]
     numbered = Bucketizer(splits=splits, inputCol=column, outputCol="block").transform(rows)
     return numbered.withColumn("block", F.col("block").cast("int"))
 
 
+def row_in_task() -> Column:
+    """The number of a row within its task, from 0."""
+    return F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+
+
+def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows in an order, from 0 and without gaps. Each task sorts and numbers one range of them."""
+    ranges = rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), name: row_in_task()})
+    ranges = materialize_as_table(ranges)
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    starts = ranges.groupBy("_range").count().select("_range", before.alias("_start"))
+    return ranges.join(starts, "_range").withColumn(name, F.col("_start") + F.col(name)).drop("_range", "_start")
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,7 +1,7 @@
 """A request on its way: captured from HTTP, encoded as a message, decoded again and cleaned.
 
-All of these are projections, so they work on tables and streams alike. Columns that a step does
-not use pass through it.
+These are projections, so they work on tables and streams alike; only ``with_looked_up_family`` needs
+a table. Columns that a step does not use pass through it.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from hitmill.functions.headers import first_header, leading_integer
 from hitmill.functions.text import or_not_defined, utf8_text
 from hitmill.model import LENGTH_FIELD, REQUEST_COLUMNS, REQUEST_FIELDS, TEXT_FIELDS
 from hitmill.operators import strict_json
+from hitmill.session import materialize_as_table
 
 ACCEPTED = "ok"
 
@@ -81,9 +82,8 @@ def decode_requests(messages: DataFrame) -> DataFrame:
     )
 
 
-def _length_or_negative(value: Column) -> Column:
-    is_stated = value.isNotNull() & ~F.is_variant_null(value)
-    return F.when(is_stated, F.coalesce(strict_json.BIGINT.from_json(value), F.lit(-1)))
+def _length_or_negative(value: strict_json.Value) -> Column:
+    return F.when(value.marked.isNotNull(), F.coalesce(strict_json.BIGINT.from_json(value), F.lit(-1)))
 
 
 def with_verdict(messages: DataFrame) -> DataFrame:
@@ -118,6 +118,18 @@ def with_family(requests: DataFrame, classify: Classifier) -> DataFrame:
     return requests.withColumn("browser_family", F.explode(F.array(classify(F.col("user_agent")))))
 
 
+def with_looked_up_family(requests: DataFrame, classify: Classifier) -> DataFrame:
+    """``with_family`` for a table: each distinct agent is classified once, so the number of rules hardly matters.
+
+    The families are stored before they are joined back. Spark then broadcasts them if they are few, and
+    can otherwise split the requests of a common agent.
+    """
+    agent = or_not_defined("user_agent")
+    families = with_family(requests.select(agent.alias("user_agent")).distinct(), classify)
+    families = materialize_as_table(families).toDF("_agent", "browser_family")
+    return requests.drop("browser_family").join(families, agent == F.col("_agent")).drop("_agent")
+
+
 def clean_requests(requests: DataFrame, classify: Classifier) -> DataFrame:
     """Requests as the metrics count them: defaults filled in and the browser family added."""
     return fill_defaults(with_family(requests, classify))

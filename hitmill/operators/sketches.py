@@ -11,7 +11,7 @@ from hitmill.functions.measures import request_count, sums
 from hitmill.model import HALF_HOUR, STANDARD_METRICS
 from hitmill.operators.content import PERCENTILES, with_body
 from hitmill.operators.groups import top_rows
-from hitmill.operators.records import with_address, with_family
+from hitmill.operators.records import with_address, with_looked_up_family
 from hitmill.session import materialize
 
 SOURCE_SKETCH_SCHEMA = "half_hour timestamp, request_count bigint, sketch binary"
@@ -102,7 +102,7 @@ def stratified_sample(requests: DataFrame, classify: Classifier, per_stratum: in
     """
     stratum = ["request_day", "browser_family"]
     members = (
-        with_family(requests, classify)
+        with_looked_up_family(requests, classify)
         .select(utc_day("record_time").alias("request_day"), "browser_family", "log_seq")
         .distinct()
     )

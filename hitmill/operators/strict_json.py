@@ -26,6 +26,45 @@ _STANDARD_JSON_ONLY = {
 _PLAIN_STRING = r'("[ !#-\[\]-~]*+)"'
 _INTEGER = r"-?(?:0|[1-9]\d{0,17})"
 
+# The next string or number that is a value, after all that lies before it, names included.
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NEXT_SCALAR = (
+    rf'\G((?:[^"\d-]++|"{_STRING_BODY}"(?=\s*+:))*+)'
+    rf'(?:"({_STRING_BODY})"|(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:))'
+)
+
+
+class Value(NamedTuple):
+    """A JSON value as text, in which each string is ``<mark><mark>content`` and each number ``<mark>token<mark>``.
+
+    So the parser never interprets a number, which keeps its spelling and size, and a value of the wrong
+    type spoils no other. Every method gives null for a missing value or a JSON null.
+    """
+
+    marked: Column
+    mark: Column
+
+    def string(self) -> Column:
+        """The content, if this is a string."""
+        return F.when(self.marked.startswith(F.repeat(self.mark, 2)), F.replace(self.marked, self.mark))
+
+    def number(self) -> Column:
+        """The token as it was written, if this is a number."""
+        is_number = self.marked.startswith(self.mark) & ~self.marked.startswith(F.repeat(self.mark, 2))
+        return F.when(is_number, F.replace(self.marked, self.mark))
+
+    def text(self) -> Column:
+        """The content of a string, and the JSON text of anything else."""
+        quote = F.lit('"')
+        nested = F.replace(self.marked, F.repeat(self.mark, 2))
+        nested = F.replace(F.replace(nested, F.concat(quote, self.mark)), F.concat(self.mark, quote))
+        return F.coalesce(self.string(), self.number(), nested)
+
+    def member(self, name: str) -> Value:
+        """A member, if this is an object."""
+        is_object = self.marked.startswith("{")
+        return Value(F.from_json(F.when(is_object, self.marked), f"`{name}` string")[name], self.mark)
+
 
 class Member(NamedTuple):
     """How to read one member, both ways giving the same value.
@@ -33,41 +72,32 @@ class Member(NamedTuple):
     Attributes:
         pattern: how the value is usually written, with one capturing group.
         from_text: the value from that group, which is empty if the member is missing.
-        json_type: ``string`` or ``variant``; ``from_json`` accepts any value for these.
-        from_json: the value from what ``from_json`` gives.
+        from_json: the value from what the full parser found.
     """
 
     pattern: str
     from_text: Callable[[Column], Column]
-    json_type: str
-    from_json: Callable[[Column], Column]
+    from_json: Callable[[Value], Column]
 
 
 def _unquoted(text: Column) -> Column:
     return F.when(text != "", F.substr(text, F.lit(2)))
 
 
-def _variant_as(sql_type: str, variant_types: str) -> Callable[[Column], Column]:
-    return lambda value: F.when(
-        F.schema_of_variant(value).rlike(f"^(?:{variant_types})"), value.try_cast(sql_type)
-    )
-
-
-def _numeric(pattern: str, sql_type: str, variant_types: str) -> Member:
+def _numeric(pattern: str, sql_type: str) -> Member:
     return Member(
         f"(?:null|({pattern}))",
         lambda text: F.when(text != "", text.try_cast(sql_type)),
-        "variant",
-        _variant_as(sql_type, variant_types),
+        lambda value: value.number().try_cast(sql_type),
     )
 
 
 # A value of another type reads as null, except for ANY_AS_TEXT, which gives its JSON text.
-ANY_AS_TEXT = Member(_PLAIN_STRING, _unquoted, "string", lambda value: value)
-STRING = Member(_PLAIN_STRING, _unquoted, "variant", _variant_as("string", "STRING"))
-INT = _numeric(_INTEGER, "int", "BIGINT")
-BIGINT = _numeric(_INTEGER, "bigint", "BIGINT")
-NUMBER = _numeric(rf"{_INTEGER}\.\d{{1,20}}(?:E-?\d{{1,2}})?", "double", "BIGINT|DECIMAL|DOUBLE")
+ANY_AS_TEXT = Member(_PLAIN_STRING, _unquoted, Value.text)
+STRING = Member(_PLAIN_STRING, _unquoted, Value.string)
+INT = _numeric(_INTEGER, "int")
+BIGINT = _numeric(_INTEGER, "bigint")
+NUMBER = _numeric(rf"{_INTEGER}\.\d{{1,20}}(?:E-?\d{{1,2}})?", "double")
 
 
 def _usual_parts(payload: Column, members: Mapping[str, Member]) -> Column:
@@ -84,19 +114,19 @@ def _parse_in_full(payload: Column, members: Mapping[str, Member]) -> Column:
 
     ``from_json`` stops after the first value and so accepts ``{} junk``. The payload is therefore
     parsed inside an envelope that ends in the payload's hash, which the parser only reaches if the
-    payload ends where its value does.
+    payload ends where its value does. The hash is also the mark of a ``Value``, since no payload holds its own.
     """
     seal = F.xxhash64(payload)
-    envelope = F.concat(
-        F.lit('{"items":['), utf8_text(payload), F.lit('],"seal":'), seal.cast("string"), F.lit("}")
-    )
-    fields = ", ".join(f"`{name}` {member.json_type}" for name, member in members.items())
-    schema = f"items array<struct<{fields}>>, seal bigint, damaged string"
+    mark = F.format_string("<%d>", seal)
+    marked = F.regexp_replace(utf8_text(payload), _NEXT_SCALAR, F.format_string('$1"%s$3%s$2"', mark, mark))
+    envelope = F.concat(F.lit('{"items":['), marked, F.format_string('],"mark":"%s","seal":%d}', mark, seal))
+    fields = ", ".join(f"`{name}` string" for name in members)
+    schema = f"items array<struct<{fields}>>, mark string, seal bigint, damaged string"
 
     def unwrap(parsed: Column) -> Column:
         item = F.get(parsed["items"], 0)
         is_sealed = parsed["damaged"].isNull() & (parsed["seal"] == seal)
-        values = [member.from_json(item[name]).alias(name) for name, member in members.items()]
+        values = [member.from_json(Value(item[name], parsed["mark"])).alias(name) for name, member in members.items()]
         return F.when(is_sealed & (F.size(parsed["items"]) == 1) & item.isNotNull(), F.struct(*values))
 
     return F.get(F.transform(F.array(F.from_json(envelope, schema, _STANDARD_JSON_ONLY)), unwrap), 0)

@@ -16,7 +16,7 @@ from hitmill.functions.text import media_type, or_not_defined
 from hitmill.model import DAY, HALF_HOUR, HOUR, MINUTE, SECOND, STANDARD_METRICS
 from hitmill.operators.groups import leaders_with_totals
 from hitmill.operators.metrics import slice_totals
-from hitmill.operators.records import with_address, with_family
+from hitmill.operators.records import with_address, with_family, with_looked_up_family
 from hitmill.session import materialize
 
 
@@ -75,7 +75,7 @@ def trailing_counts(requests: DataFrame, classify: Classifier, span: int = DAY,
     enters, leaves = shift("slot", step), shift("slot", step + span)
     address_enters = F.greatest(enters, "previous_leaves")
     changes = (
-        with_family(requests, classify)
+        with_looked_up_family(requests, classify)
         .groupBy("browser_family", "source_ip", window_start("record_time", step).alias("slot"))
         .agg(request_count(), total_length())
         .withColumn("previous_leaves", F.lag(leaves).over(visits))
@@ -169,7 +169,7 @@ def cube(requests: DataFrame, classify: Classifier) -> DataFrame:
     }
     in_subset = {name: F.when(F.bit_get("subset", F.lit(at)) == 1, F.col(name)) for at, name in enumerate(attributes)}
     return (
-        with_family(requests, classify)
+        with_looked_up_family(requests, classify)
         .withColumns(attributes)
         .groupBy(*attributes, "source_ip")
         .agg(request_count(), total_length())

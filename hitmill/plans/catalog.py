@@ -16,6 +16,7 @@ from hitmill.plans import (
     ingest,
     metrics,
     models,
+    partitions,
     quality,
     streams,
     traffic,
@@ -23,7 +24,20 @@ from hitmill.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (ingest, metrics, streams, changelog, dashboards, browsers, traffic, addresses, quality, estimates, models)
+MODULES = (
+    ingest,
+    metrics,
+    streams,
+    partitions,
+    changelog,
+    dashboards,
+    browsers,
+    traffic,
+    addresses,
+    quality,
+    estimates,
+    models,
+)
 
 QUERIES: dict[str, Query] = {
     name: member

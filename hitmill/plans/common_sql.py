@@ -118,18 +118,10 @@ def _bound(name: str) -> str:
     return f"if(horizon = 'running', NULL, try_strptime({text}, '%Y-%m-%dT%H:%M:%S.%gZ'))"
 
 
-LOG = in_utc("request_log")
-ADDRESSED_LOG = f"(FROM {LOG} WHERE source_ip IS NOT NULL)"
-CLASSIFIED_LOG = classified(LOG)
-MESSAGES = in_utc("ingress_messages")
-REQUESTS = decoded("ingress_messages")
-RAW = f"(SELECT DISTINCT * FROM {in_utc('raw_requests', 'received_at')})"
-
-MEDIA_TYPE = f"""coalesce(nullif(
-    {ascii_lower(trim_blanks("split_part(nullif(content_type, 'Not Defined'), ';', 1)"))}, ''), 'Not Defined')"""
-
-VALID_METRICS = f"""(
-    SELECT msg_offset, record_time, j ->> '$.data_type' AS data_type,
+def valid_metrics(table: str, place: str = "msg_offset") -> str:
+    """The valid messages of a changelog, decoded, with the columns that say where each one is."""
+    return f"""(
+    SELECT {place}, record_time, j ->> '$.data_type' AS data_type,
            split_part(data_type, '-', 1) AS field_name, split_part(data_type, '-', 2) AS measure,
            split_part(data_type, '-', 4) AS horizon,
            if(measure = 'count' AND json_type(j, '/' || field_name) = 'VARCHAR',
@@ -139,8 +131,21 @@ VALID_METRICS = f"""(
            if(measure = 'average' AND json_type(j, '$.average') IN ('BIGINT', 'UBIGINT', 'DOUBLE'),
               TRY_CAST(j ->> '$.average' AS DOUBLE), NULL) AS average,
            coalesce(request_count::DOUBLE, average) AS metric_value
-    FROM {parsed("metric_messages")}
+    FROM {parsed(table)}
     WHERE regexp_full_match(data_type,
             '((userAgent|httpVersion|sourceIp|contentType)-count|contentLength-average)-window-(running|30m|8h|24h)')
       AND (average IS NOT NULL OR metric_key IS NOT NULL AND request_count IS NOT NULL)
       AND (horizon = 'running' OR window_start IS NOT NULL AND window_end IS NOT NULL))"""
+
+
+LOG = in_utc("request_log")
+ADDRESSED_LOG = f"(FROM {LOG} WHERE source_ip IS NOT NULL)"
+CLASSIFIED_LOG = classified(LOG)
+MESSAGES = in_utc("ingress_messages")
+REQUESTS = decoded("ingress_messages")
+RAW = f"(SELECT DISTINCT * FROM {in_utc('raw_requests', 'received_at')})"
+
+MEDIA_TYPE = f"""coalesce(nullif(
+    {ascii_lower(trim_blanks("split_part(nullif(content_type, 'Not Defined'), ';', 1)"))}, ''), 'Not Defined')"""
+
+VALID_METRICS = valid_metrics("metric_messages")

@@ -9,6 +9,7 @@ from hitmill.functions.headers import first_header, leading_integer
 from hitmill.jobs.archive import archive_table, compact_archive, replay_archive
 from hitmill.jobs.capture import RequestLog
 from hitmill.jobs.quarantine import Screening
+from hitmill.jobs.retention import RetainedArchive
 from hitmill.operators import records
 from hitmill.plans.workspace import Workspace
 from hitmill.streaming.landing import CLEAN_REQUEST_SCHEMA, land_clean_requests, read_landed
@@ -82,14 +83,14 @@ def clean_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
         return land_clean_requests(records.decode_requests(messages), work.rules(), table, settings)
 
     work.play("ingress_messages", start, 1, 1)
-    return read_landed(spark, table, CLEAN_REQUEST_SCHEMA)
+    return read_landed(spark, table, CLEAN_REQUEST_SCHEMA).drop("partition_id")
 
 
 def archive_replay_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive as request messages again, and read them back."""
     work = Workspace(spark, data_dir)
     topic = work.topic("requests")
-    replay_archive(work.read("request_log"), topic)
+    replay_archive(work.read("request_log"), topic, "archive")
     messages = records.describe_payloads(topic.read())
     return messages.select(F.col("msg_offset").alias("log_seq"), "record_time", "payload_text")
 
@@ -98,3 +99,11 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the archive by day without rows stored twice, and report each day's rows."""
     work = Workspace(spark, data_dir)
     return compact_archive(work.read("request_log"), archive_table(spark, work.output("archive")))
+
+
+def archive_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep 14 days of the archive and only totals of the days before; the metrics that both give together."""
+    work = Workspace(spark, data_dir)
+    archive = RetainedArchive(spark, work.output("retained"), work.rules())
+    archive.retain(work.read("request_log"), days=14)
+    return archive.metrics()

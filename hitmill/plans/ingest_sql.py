@@ -70,3 +70,16 @@ SELECT record_time::DATE AS request_day, sum(copies)::BIGINT AS rows_read, count
 FROM (SELECT log_seq, record_time, content_length, count(*) AS copies FROM {sql.LOG} GROUP BY ALL)
 GROUP BY 1
 """
+
+_RETAINED = f"""(
+    SELECT * REPLACE (if(expired, NULL, source_ip) AS source_ip)
+    FROM (SELECT DISTINCT *, record_time::DATE <= max(record_time::DATE) OVER () - 14 AS expired FROM {sql.LOG}))"""
+
+ARCHIVE_RETENTION = f"""
+SELECT a.data_type, a.metric_key, a.window_start, a.request_count, coalesce(e.request_count, 0) AS expired_count,
+       a.average
+FROM ({sql.metrics(sql.cleaned(_RETAINED), average_count="count(*)")}) a
+LEFT JOIN ({sql.metrics(sql.cleaned(_RETAINED), where="expired", average_count="count(*)")}) e
+  ON a.data_type = e.data_type AND a.metric_key IS NOT DISTINCT FROM e.metric_key
+ AND a.window_start IS NOT DISTINCT FROM e.window_start
+"""

@@ -62,29 +62,28 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_defaults(decode_requests(Workspace(spark, data_dir).read("ingress_messages")))
 
 
-def _classified_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = Workspace(spark, data_dir)
-    return work.clean_messages(work.read("ingress_messages"))
+def _family_counts(spark: SparkSession, data_dir: str, horizon: str) -> DataFrame:
+    return metrics.count_by_family(_requests(spark, data_dir), Workspace(spark, data_dir).rules(), horizon)
 
 
 def user_agent_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request messages per browser family over all time."""
-    return metrics.count_by(_classified_requests(spark, data_dir), "browser_family", RUNNING)
+    return _family_counts(spark, data_dir, RUNNING)
 
 
 def user_agent_count_30m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request messages per browser family in each half hour."""
-    return metrics.count_by(_classified_requests(spark, data_dir), "browser_family", "30m")
+    return _family_counts(spark, data_dir, "30m")
 
 
 def user_agent_count_8h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request messages per browser family in each 8-hour window."""
-    return metrics.count_by(_classified_requests(spark, data_dir), "browser_family", "8h")
+    return _family_counts(spark, data_dir, "8h")
 
 
 def user_agent_count_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request messages per browser family on each UTC day."""
-    return metrics.count_by(_classified_requests(spark, data_dir), "browser_family", "24h")
+    return _family_counts(spark, data_dir, "24h")
 
 
 def http_version_count_running(spark: SparkSession, data_dir: str) -> DataFrame:

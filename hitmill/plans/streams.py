@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from hitmill.jobs.changelog import repair_windows
 from hitmill.model import RUNNING, SERIES_COLUMNS, STANDARD_METRICS, MetricSpec
-from hitmill.operators.changelog import current_metrics, decode_metrics
+from hitmill.operators.changelog import current_metrics, decode_metrics, last_messages, restored_totals
 from hitmill.operators.delivery import window_losses
+from hitmill.operators.metrics import empty_averages, tag_totals
 from hitmill.operators.records import decode_requests
 from hitmill.plans.workspace import Workspace
 from hitmill.sources.dataset import StoredTopic
@@ -22,6 +23,8 @@ from hitmill.streaming.metrics import open_windows, publish_metrics, start_metri
 from hitmill.streaming.runtime import StreamJob, StreamSettings
 
 _REQUESTS = "ingress_messages"
+_RUNNING_METRICS = STANDARD_METRICS.only(horizons=[RUNNING])
+_RUNNING_COLUMNS = ("data_type", "metric_key", "request_count", "average")
 
 
 def publish_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +50,41 @@ def publish_metrics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_metrics(_publish_in_two_runs(Workspace(spark, data_dir)).read())
 
 
+def publish_metrics_empty_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running metrics in three stages: before any request, after all of them, and after a restart."""
+    work = Workspace(spark, data_dir)
+    changelog, replay = work.topic("changelog"), work.replay(_REQUESTS, 1)
+    settings, stage_ends = work.settings(_REQUESTS, follow=True), []
+
+    def finish_stage(job: StreamJob) -> None:
+        job.catch_up()
+        stage_ends.append(F.lit(changelog.next_offset()).cast("bigint"))
+
+    for _ in range(2):
+        with start_metrics_job(replay.topic, changelog, settings, work.rules(), opening=empty_averages(spark)) as job:
+            finish_stage(job)
+            for _ in replay:
+                finish_stage(job)
+    stages = F.posexplode(F.array(*stage_ends)).alias("stage", "end")
+    published = decode_metrics(changelog.read(), _RUNNING_METRICS).select("*", stages)
+    by_then = published.where(F.col("msg_offset") < F.col("end"))
+    return last_messages(by_then, ["stage", "data_type", "metric_key"]).select("stage", *_RUNNING_COLUMNS)
+
+
+def checkpoint_loss_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the running totals from the published changelog, and count the request stream on top of them."""
+    work = Workspace(spark, data_dir)
+    changelog, restored = work.topic("changelog"), restored_totals(work.read("metric_messages"))
+
+    def start(messages: DataFrame, settings: StreamSettings) -> StreamJob:
+        return publish_metrics(work.clean_messages(messages), changelog, settings, _RUNNING_METRICS, opening=restored)
+
+    work.play(_REQUESTS, start, 2, 1)
+    key = F.struct("data_type", "metric_key").alias("key")
+    offsets = tag_totals(restored).select(key, "restored_offset")
+    return current_metrics(changelog.read()).select(key, *_RUNNING_COLUMNS).join(offsets, "key", "left").drop("key")
+
+
 def late_request_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recount the windows that lost late requests in the stream, publish corrections, and list them."""
     work = Workspace(spark, data_dir)
@@ -141,7 +179,7 @@ def stream_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     buckets = rate_limit.bucket_table(spark, work.output("buckets"))
     work.play(_REQUESTS, lambda messages, settings: rate_limit.apply_rate_limit(messages, buckets, settings), 3)
-    return buckets.read().drop("clock", "credit")
+    return buckets.read().drop("clock", "credit", "first_rejected_partition")
 
 
 def stream_new_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +191,7 @@ def stream_new_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         return addresses.announce_new_sources(decode_requests(messages), archive, work.rules(), table, settings)
 
     work.play(_REQUESTS, start, 3)
-    return table.read()
+    return table.read().drop("first_partition")
 
 
 def source_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,30 @@ PUBLISH_METRICS_STREAM = sql.metrics(_CLEAN)
 
 PUBLISH_METRICS_RESTART = sql.metrics(_delivered(_CLEAN, 2), where=_IS_COUNTED)
 
+_RUNNING = {"running": None}
+
+PUBLISH_METRICS_EMPTY_START = f"""
+SELECT stage::INTEGER AS stage, data_type, metric_key, request_count, average
+FROM ({sql.metrics(_CLEAN, horizons=_RUNNING)}), range(1, 3) s(stage)
+UNION ALL SELECT 0, 'contentLength-average-window-running', NULL, NULL, 0
+"""
+
+CHECKPOINT_LOSS_RECOVERY = f"""
+WITH restored AS (
+    FROM {sql.VALID_METRICS} WHERE horizon = 'running'
+    QUALIFY msg_offset = max(msg_offset) OVER (PARTITION BY data_type, metric_key)
+), parts AS (
+    SELECT data_type, metric_key, average, msg_offset, coalesce(
+        request_count, (SELECT sum(request_count) FROM restored WHERE field_name = 'httpVersion'), 0) AS weight
+    FROM restored
+    UNION ALL SELECT data_type, metric_key, average, NULL, request_count
+    FROM ({sql.metrics(_CLEAN, horizons=_RUNNING, average_count="count(*)")}))
+SELECT data_type, metric_key, if(metric_key IS NULL, NULL, sum(weight))::BIGINT AS request_count,
+       if(metric_key IS NULL, coalesce(sum(average * weight) / nullif(sum(weight), 0), 0), NULL) AS average,
+       max(msg_offset) AS restored_offset
+FROM parts GROUP BY 1, 2
+"""
+
 LATE_REQUEST_REPAIR = f"""
 SELECT t.data_type, t.metric_key, t.window_start, coalesce(p.request_count::DOUBLE, p.average) AS published_value,
        coalesce(t.request_count::DOUBLE, t.average) AS true_value

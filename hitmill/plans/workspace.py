@@ -27,8 +27,8 @@ class Workspace(Dataset):
         """A path for something that this run stores."""
         return f"{self._work_folder}/{name}"
 
-    def topic(self, name: str) -> FolderTopic:
-        return FolderTopic(self.spark, self.output(name))
+    def topic(self, name: str, partitions: int | None = None) -> FolderTopic:
+        return FolderTopic(self.spark, self.output(name), partitions=partitions)
 
     def settings(self, table: str, follow: bool = False) -> StreamSettings:
         """Settings for this run's streaming job, with its state sized for the table that feeds it."""

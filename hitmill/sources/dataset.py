@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitmill.functions.agents import AgentRules
-from hitmill.model import MESSAGE_SCHEMA
+from hitmill.functions.agents import AGENT_RULE_SCHEMA, AgentRules
+from hitmill.model import MESSAGE_SCHEMA, PARTITIONED_MESSAGE_SCHEMA
 from hitmill.sources.folders import Folder
 
 REQUEST_LOG_SCHEMA = (
@@ -18,7 +18,6 @@ RAW_REQUEST_SCHEMA = (
     "request_id string, received_at timestamp, http_version string, remote_addr string, "
     "headers array<struct<header_name string, header_value string>>"
 )
-AGENT_RULE_SCHEMA = "rule_rank bigint, agent_regex string, browser_family string"
 
 TABLE_SCHEMAS = {
     "raw_requests": RAW_REQUEST_SCHEMA,
@@ -26,6 +25,8 @@ TABLE_SCHEMAS = {
     "ingress_messages": MESSAGE_SCHEMA,
     "request_log": REQUEST_LOG_SCHEMA,
     "metric_messages": MESSAGE_SCHEMA,
+    "ingress_partitions": PARTITIONED_MESSAGE_SCHEMA,
+    "metric_partitions": PARTITIONED_MESSAGE_SCHEMA,
     "agent_rules": AGENT_RULE_SCHEMA,
     "trial_agent_rules": AGENT_RULE_SCHEMA,
     "source_labels": "source_ip string, is_automated boolean, held_out boolean",

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-import os
 import re
 import threading
 import uuid
+import zlib
 from collections.abc import Callable, Iterator
+from fnmatch import fnmatchcase
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+COMMITS_PER_SEGMENT = 1000
+
 
 class Folder:
     """A path, handled through the session's Hadoop file system and credentials."""
@@ -46,16 +49,9 @@ class Folder:
         """The greatest name that matches a glob pattern, if any does."""
         return next(self.names(pattern), None)
 
-    def empty_files(self) -> dict[str, int]:
-        """The files of zero bytes, with their modification times in milliseconds."""
-        scheme, local_path = self.qualified_path().split(":", 1)
-        if scheme == "file":
-            # Asking the JVM about each entry takes far longer than asking the operating system.
-            with os.scandir(local_path) as entries:
-                found = {entry.name: entry.stat() for entry in entries if entry.is_file() and not entry.stat().st_size}
-            return {name: status.st_mtime_ns // 1_000_000 for name, status in found.items()}
-        empty = (entry for entry in self._files.listStatus(self._at()) if not entry.getLen() and entry.isFile())
-        return {entry.getPath().getName(): entry.getModificationTime() for entry in empty}
+    def resolved_path(self) -> str:
+        """The qualified path behind any links and mount tables."""
+        return self._files.resolvePath(self._at()).toString()
 
     def make(self, name: str = "") -> None:
         """Create the folder, or an empty folder in it."""
@@ -63,22 +59,24 @@ class Folder:
 
 
 class Commit(NamedTuple):
-    """One finished addition to a ``CommitFolder``."""
+    """One finished addition to a ``CommitFolder``. ``mark`` is a number that its writer left with it."""
 
     number: int
     name: str
+    mark: int = 0
+
+    @property
+    def segment(self) -> str:
+        return f"segment={self.number // COMMITS_PER_SEGMENT:016d}"
 
     @property
     def folder_name(self) -> str:
-        return f"commit={self.number:010d}-{self.name}"
+        return f"{self.segment}/commit={self.number:019d}-{self.mark}-{self.name}"
 
     @classmethod
     def parse(cls, folder_name: str) -> Commit:
-        number, name = folder_name.removeprefix("commit=").split("-", 1)
-        return cls(int(number), name)
-
-
-_ANY_COMMIT = "commit=" + "[0-9]" * 10 + "-"
+        number, mark, name = folder_name.removeprefix("commit=").split("-", 2)
+        return cls(int(number), name, int(mark))
 
 
 class CommitFolder(Folder):
@@ -88,17 +86,30 @@ class CommitFolder(Folder):
     crashed job never shows half a write. Adding a name a second time does nothing, which is what
     makes retried batches harmless. One process writes to a folder at a time; its threads may share
     this object.
+
+    Adding costs the same however many commits there are. They are grouped into segments, which can be
+    expired whole; an empty marker says that a name is taken, and another says what the last commit was.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._numbering = threading.Lock()
-        self._next_number = 0
+        self._adding = threading.RLock()
+        self._last: Commit | None = None
         self._made_here: set[Commit] = set()
 
     def commits(self, pattern: str = "*") -> Iterator[Commit]:
-        """The commits whose name matches a glob pattern, the newest first."""
-        return map(Commit.parse, self.names(_ANY_COMMIT + pattern))
+        """The commits whose name matches a glob pattern, the newest first. Segments are listed as they are reached."""
+        for segment in self.names("segment=*"):
+            for commit in map(Commit.parse, self.names(f"{segment}/commit=*")):
+                if fnmatchcase(commit.name, pattern):
+                    yield commit
+
+    def last(self) -> Commit | None:
+        """The newest commit. It is looked for only at first, and if another writer has been here since."""
+        with self._adding:
+            if not (self._last and self._files.exists(self._at(_head_marker(self._last)))):
+                self._last = next(self.commits(), None)
+            return self._last
 
     def path_of(self, commit: Commit) -> str:
         return f"{self.path}/{commit.folder_name}"
@@ -107,22 +118,36 @@ class CommitFolder(Folder):
         """Whether a commit of this name was made."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", name):
             raise ValueError(f"a commit name consists of letters, digits and _.-, unlike {name!r}")
-        return any(self.commits(name))
-
-    def add(self, name: str, write: Callable[[str, int], None], least_number: int = 0) -> bool:
-        """Commit what ``write(path, commit_number)`` stores. False if ``name`` was there already."""
-        if self.has(name):
-            return False
-        commit = Commit(self._reserve_number(least_number), name)
-        pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
-        write(pending, commit.number)
-        self._finish(pending, commit)
-        self._made_here.add(commit)
-        return True
-
-    def add_written(self, name: str, path: str) -> None:
+        last = self.last()
+        return bool(last and last.name == name) or self._files.exists(self._at(_name_marker(name)))
+
+    def add(self, name: str, write: Callable[[str], int | None]) -> bool:
+        """Commit what ``write(path)`` stores, with the mark that it returns. False if ``name`` was there already."""
+        with self._adding:
+            if self.has(name):
+                return False
+            pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
+            mark = write(pending)
+            self._made_here.add(self.add_written(name, pending, mark or 0))
+            return True
+
+    def add_written(self, name: str, path: str, mark: int = 0) -> Commit:
         """Commit a finished folder of the same file system, by renaming it."""
-        self._finish(path, Commit(self._reserve_number(), name))
+        with self._adding:
+            last = self.last()
+            commit = Commit(last.number + 1 if last else 0, name, mark)
+            # The markers come first: a crash may leave them ahead of the commits, but never behind.
+            if last:
+                self.make(_name_marker(last.name))
+            if last and self._files.exists(self._at(_head_marker(last))):
+                self._files.rename(self._at(_head_marker(last)), self._at(_head_marker(commit)))
+            else:
+                self.make(_head_marker(commit))
+            self.make(commit.segment)
+            if not self._files.rename(self._hadoop_path(path), self._at(commit.folder_name)):
+                raise OSError(f"could not rename {path} to {self.path_of(commit)}")
+            self._last = commit
+            return commit
 
     def drop_own_before(self, number: int) -> None:
         """Empty the commits below ``number`` that this very object added. Their names stay taken."""
@@ -131,13 +156,10 @@ class CommitFolder(Folder):
             self.make(commit.folder_name)
             self._made_here.remove(commit)
 
-    def _finish(self, path: str, commit: Commit) -> None:
-        if not self._files.rename(self._hadoop_path(path), self._at(commit.folder_name)):
-            raise OSError(f"could not rename {path} to {self.path_of(commit)}")
 
-    def _reserve_number(self, least: int = 0) -> int:
-        with self._numbering:
-            last = next(self.commits(), None)
-            number = max(least, self._next_number, last.number + 1 if last else 0)
-            self._next_number = number + 1
-            return number
+def _head_marker(commit: Commit) -> str:
+    return f"_head-{commit.number}"
+
+
+def _name_marker(name: str) -> str:
+    return f"_names/{zlib.crc32(name.encode()) % 4096:03x}/name-{name}"

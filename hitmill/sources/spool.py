@@ -7,10 +7,15 @@ so a writer can finish a file under such a name and then rename it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from urllib.parse import quote
+
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitmill.session import listing_settings
 from hitmill.sources.folders import Folder
 
 SPOOL_SCHEMA = "file_name string, record_time timestamp, payload binary"
@@ -38,25 +43,40 @@ class Spool:
 
     def small_file_settings(self) -> dict[str, object]:
         """Session settings under which tiny files are listed and read thousands to a task."""
-        return {
-            "spark.sql.files.openCostInBytes": "32k",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": self.spark.sparkContext.defaultParallelism,
-        }
+        return {"spark.sql.files.openCostInBytes": "32k", **listing_settings(self.spark)}
+
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The files that are there now, except empty ones. They are opened only if ``payload`` is used.
 
-    def read(self) -> DataFrame:
-        """The files that are there now, except empty ones."""
-        return self._records(self.spark.read.load(self.path, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS))
+        ``wanted`` narrows them to some ``file_name``s; files older than its least ``record_time`` stay unopened.
+        """
+        files = self.spark.read.load(self.path, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS)
+        if wanted is None:
+            return self._records(files)
+        oldest = F.timestamp_micros(F.lit(wanted.agg(F.min(F.unix_micros("record_time"))).first()[0]).cast("bigint"))
+        return self._records(files.where(F.col("modificationTime") >= oldest)).join(wanted, "file_name", "left_semi")
 
     def read_stream(self) -> DataFrame:
         """Files as they appear. One that is empty at that moment is passed over for good."""
         return self._records(self.spark.readStream.load(self.path, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS))
 
     def read_empty(self) -> DataFrame:
-        """The files of zero bytes, which Spark's file sources do not list."""
-        empty = Folder(self.spark, self.path).empty_files()
-        names, times = pa.array(empty.keys(), pa.string()), pa.array(empty.values(), pa.int64())
+        """The files of zero bytes. Spark's file sources pass over them, so a task lists them through PyArrow."""
+        scheme, location = Folder(self.spark, self.path).resolved_path().split(":", 1)
+        address = location if scheme == "file" else f"{scheme.replace('s3a', 's3')}:{quote(location, safe='/:@')}"
+
+        def list_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _ in batches:
+                file_system, folder = fs.FileSystem.from_uri(address)
+                entries = file_system.get_file_info(fs.FileSelector(folder))
+                empty = [entry for entry in entries if entry.is_file and not entry.size]
+                names = pa.array([entry.base_name for entry in empty], pa.string())
+                times = pa.array([entry.mtime_ns // 1_000_000 for entry in empty], pa.int64())
+                yield pa.record_batch({"file_name": names, "millis": times})
+
         return (
-            self.spark.createDataFrame(pa.table({"file_name": names, "millis": times}))
+            self.spark.range(1, numPartitions=1)
+            .mapInArrow(list_empty, "file_name string, millis bigint")
             .where(~F.col("file_name").rlike(_HIDDEN))
             .select("file_name", F.timestamp_millis("millis").alias("record_time"), F.lit(b"").alias("payload"))
         )

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hitmill.sources.folders import Commit, CommitFolder, Folder
+from hitmill.sources.folders import Commit, CommitFolder
+
+COMPACT_AFTER = 16
 
 _WHOLE = "whole-"
 _PART = "part-"
@@ -73,12 +75,18 @@ class Table:
 
     def consume(self, checkpoint: str, handle: Callable[[DataFrame, str], None]) -> None:
         """Hand the rows and name of each write to ``handle``, in order, resuming at ``checkpoint``."""
-        receipts = Folder(self.spark, checkpoint)
-        last_handled = receipts.last_name("commit=*") or ""
-        for commit in sorted(takewhile(lambda new: new.folder_name > last_handled, self.folder.commits())):
+        receipts = CommitFolder(self.spark, checkpoint)
+        handled = receipts.last()
+        for commit in sorted(takewhile(lambda new: not handled or new > handled, self.folder.commits())):
             handle(self.read_commits([commit]), commit.name)
             receipts.make(commit.folder_name)
 
+    def compact(self, after: int = COMPACT_AFTER) -> None:
+        """Rewrite the table as one commit if reading it takes more than ``after``."""
+        if len(self.current_commits()) > after:
+            self.replace(self.read().hint("rebalance"))
+            self.drop_outdated()
+
     def drop_outdated(self) -> None:
         """Free the space of content that this object wrote and that has been replaced twice since.
 
@@ -88,7 +96,7 @@ class Table:
             self.folder.drop_own_before(previous.number)
 
     def _write(self, rows: DataFrame, kind: str, name: str | None) -> bool:
-        def write(path: str, _number: int) -> None:
+        def write(path: str) -> None:
             writer = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema)).write
             writer.save(path, self._format, partitionBy=self.partition_by, **self._options)
 
@@ -136,7 +144,7 @@ class UpsertTable(Table):
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
-        compact_after: int = 16,
+        compact_after: int = COMPACT_AFTER,
     ):
         super().__init__(spark, path, schema)
         self._merge = merge
@@ -146,9 +154,7 @@ class UpsertTable(Table):
         """Merge rows into the table, once per ``name``."""
         if not self.append(self._merge(rows), name):
             return False
-        if len(self.current_commits()) > self._compact_after:
-            self.replace(self.read())
-            self.drop_outdated()
+        self.compact(self._compact_after)
         return True
 
     def read(self) -> DataFrame:

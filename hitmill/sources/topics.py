@@ -1,28 +1,30 @@
 """Message topics, on Kafka or in a folder.
 
-Either kind is read as ``(msg_offset, record_time, payload)``, in batch or as a stream. Messages to
-publish need a ``payload``; ``record_time`` defaults to now, and Kafka also takes a ``message_key``.
+Either kind is read as ``(msg_offset, record_time, payload)``, in batch or as a stream. A topic of
+several partitions adds ``partition_id``, and its offsets count only within a partition. Messages to
+publish need a ``payload``; ``record_time`` defaults to now. Messages with one ``message_key`` go to one
+partition, and those of one task keep their order.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from itertools import takewhile
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hitmill.model import MESSAGE_SCHEMA
+from hitmill.model import MESSAGE_SCHEMA, PARTITIONED_MESSAGE_SCHEMA
+from hitmill.operators.ordered import row_in_task
+from hitmill.operators.partitions import with_partition
+from hitmill.session import listing_settings, scoped_settings, shuffle_partitions
 from hitmill.sources.folders import CommitFolder, Folder
 from hitmill.sources.tables import no_rows
 
-# An offset in a folder topic is the commit number, the writing task and the row within that task.
-_TASK_BITS = 16
-_ROW_BITS = 25
-
 # Spark cannot set the timestamp of a Kafka record, so the record time travels in this header.
 _TIME_HEADER = "record_time_micros"
 
@@ -48,49 +50,79 @@ def _record_time(messages: DataFrame) -> Column:
     return F.col("record_time") if "record_time" in messages.columns else F.current_timestamp()
 
 
-def _new_offset(commit_number: int) -> Column:
-    task = F.spark_partition_id().cast("bigint")
-    row = F.monotonically_increasing_id() % 2**33
-    fits = (task < 2**_TASK_BITS) & (row < 2**_ROW_BITS)
-    offset = (task + commit_number * 2**_TASK_BITS) * 2**_ROW_BITS + row
-    return F.when(fits, offset).otherwise(F.raise_error("too many messages for one publish"))
+def _with_new_offsets(messages: DataFrame, first: int) -> DataFrame:
+    """Tasks take offsets in turn, as cards are dealt, so none has to know how many rows another has."""
+    spark = messages.sparkSession
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return messages.coalesce(tasks).withColumn("msg_offset", first + row_in_task() * tasks + F.spark_partition_id())
 
 
 class FolderTopic:
-    """A topic kept as Parquet files. A named batch is stored exactly once."""
+    """A topic kept as Parquet files. A named batch is stored exactly once.
+
+    With a number of ``partitions``, messages are spread by key. ``carried`` declares further columns
+    that are stored with each message, and ``options`` go to Spark's file stream.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        options: Mapping[str, str] | None = None,
+        partitions: int | None = None,
+        carried: str = "",
+    ):
+        if partitions is not None and partitions < 1:
+            raise ValueError("a topic needs at least one partition")
         self.spark = spark
         self.folder = CommitFolder(spark, path)
+        self.partitions = partitions
+        columns = PARTITIONED_MESSAGE_SCHEMA if partitions else MESSAGE_SCHEMA
+        self._schema = StructType.fromDDL(f"{columns}, {carried}" if carried else columns)
         self._stream_options = dict(options or {})
 
-    def read(self) -> DataFrame:
-        if not self.folder.exists():
-            return no_rows(self.spark, StructType.fromDDL(MESSAGE_SCHEMA))
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.folder.path).drop("commit")
+    def read(self, since: int | None = None) -> DataFrame:
+        """All messages, or those from an offset on; older commits are then not even listed."""
+        if since is None:
+            paths = [f"{self.folder.path}/{segment}" for segment in self.folder.names("segment=*")]
+        else:
+            paths = list(map(self.folder.path_of, takewhile(lambda commit: commit.mark > since, self.folder.commits())))
+        if not paths:
+            return no_rows(self.spark, self._schema)
+        with scoped_settings(self.spark, listing_settings(self.spark)):
+            messages = self.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+        return messages if since is None else messages.where(F.col("msg_offset") >= since)
 
     def next_offset(self) -> int:
         """An offset above all that the topic has given out, and not above any that it will."""
-        last = next(self.folder.commits(), None)
-        return (last.number + 1 if last else 0) * 2 ** (_TASK_BITS + _ROW_BITS)
+        last = self.folder.last()
+        return last.mark if last else 0
 
     def read_stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(**self._stream_options)
-        return reader.parquet(f"{self.folder.path}/commit=*")
+        reader = self.spark.readStream.schema(self._schema).options(recursiveFileLookup=True, **self._stream_options)
+        return reader.parquet(f"{self.folder.path}/segment=*")
 
     def publish(self, messages: DataFrame, name: str | None = None) -> bool:
-        """Store messages under offsets above all before, unless they bring a ``msg_offset`` along."""
-        has_offsets = "msg_offset" in messages.columns
-        greatest = messages.agg(F.zeroifnull(F.max("msg_offset"))).first()[0] if has_offsets else 0
+        """Store messages under offsets above all before, unless they bring ``msg_offset`` and partition along."""
+
+        def write(path: str) -> int:
+            first, written = self.next_offset(), Observation()
+            placed = self._placed(messages, first).withColumn("record_time", _record_time(messages))
+            stored = placed.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
+            stored.observe(written, F.max("msg_offset").alias("greatest")).write.parquet(path)
+            greatest = written.get["greatest"]
+            return first if greatest is None else max(first, greatest + 1)
 
-        def write(path: str, number: int) -> None:
-            messages.select(
-                (F.col("msg_offset") if has_offsets else _new_offset(number)).alias("msg_offset"),
-                _record_time(messages).alias("record_time"),
-                F.col("payload").cast("binary"),
-            ).write.parquet(path)
+        return self.folder.add(name or uuid.uuid4().hex, write)
 
-        return self.folder.add(name or uuid.uuid4().hex, write, least_number=greatest >> (_TASK_BITS + _ROW_BITS))
+    def _placed(self, messages: DataFrame, first: int) -> DataFrame:
+        if "msg_offset" in messages.columns:
+            if "partition_id" in messages.columns and "partition_id" not in self._schema.names:
+                raise ValueError("offsets of several partitions would clash in a topic that has only one")
+            return with_partition(messages)
+        numbered = _with_new_offsets(messages, first)
+        key = "message_key" if "message_key" in messages.columns else "msg_offset"
+        return numbered.withColumn("partition_id", F.pmod(F.xxhash64(key), F.lit(self.partitions or 1)))
 
 
 class KafkaTopic:
@@ -128,6 +160,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     header = F.get(F.filter("headers", lambda entry: entry["key"] == _TIME_HEADER), 0)
     stated_time = F.timestamp_micros(header["value"].cast("string").try_cast("bigint"))
     return records.select(
+        F.col("partition").cast("bigint").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
         F.coalesce(stated_time, "timestamp").alias("record_time"),
         F.col("value").alias("payload"),
@@ -146,13 +179,14 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 
 def open_topic(spark: SparkSession, address: str, must_exist: bool = False) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name[?option=value]``, or else in a folder.
+    """The topic at ``kafka://host:port[,host:port]/name[?option=value]``, or else in ``folder[?partitions=n]``.
 
     A folder that is not there yet is an empty topic, unless it ``must_exist``.
     """
     if not address.startswith("kafka://"):
-        if must_exist and not Folder(spark, address).exists():
-            raise FileNotFoundError(f"no topic at {address!r}")
-        return FolderTopic(spark, address)
+        path, _, partitions = address.partition("?partitions=")
+        if must_exist and not Folder(spark, path).exists():
+            raise FileNotFoundError(f"no topic at {path!r}")
+        return FolderTopic(spark, path, partitions=int(partitions) if partitions else None)
     parts = urlsplit(address)
     return KafkaTopic(spark, parts.netloc, parts.path.lstrip("/"), dict(parse_qsl(parts.query)))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hitmill.functions.agents import Classifier
 from hitmill.functions.measures import sums
-from hitmill.operators.records import with_address, with_family
+from hitmill.operators.partitions import with_arrival
+from hitmill.operators.records import with_address, with_family, with_looked_up_family
 from hitmill.session import cached
 from hitmill.sources.tables import Table, UpsertTable
 from hitmill.streaming.runtime import StreamJob, StreamSettings
@@ -16,11 +17,13 @@ _REGISTRY_SCHEMA = (
     "source_ip string, first_seen timestamp, last_seen timestamp, request_count bigint, "
     "total_length bigint, last_browser_family string"
 )
-_ANNOUNCEMENT_SCHEMA = "source_ip string, first_offset bigint, record_time timestamp, browser_family string"
+_ANNOUNCEMENT_SCHEMA = (
+    "source_ip string, first_partition bigint, first_offset bigint, record_time timestamp, browser_family string"
+)
 
 
-def _registry_entries(requests: DataFrame, classify: Classifier) -> DataFrame:
-    return with_family(with_address(requests), classify).select(
+def _registry_entries(classified: DataFrame) -> DataFrame:
+    return with_address(classified).select(
         "source_ip",
         F.col("record_time").alias("first_seen"),
         F.col("record_time").alias("last_seen"),
@@ -49,8 +52,10 @@ def follow_registry(
     requests: DataFrame, archive: DataFrame, classify: Classifier, registry: UpsertTable, settings: StreamSettings
 ) -> StreamJob:
     """Fill a ``registry_table`` from the archive, once, and then upsert a request stream into it."""
-    registry.upsert(_registry_entries(archive, classify), "archive")
-    return StreamJob(settings).start("registry", _registry_entries(requests, classify), "append", registry.upsert)
+    if not registry.current_commits():
+        registry.upsert(_registry_entries(with_looked_up_family(archive, classify)), "archive")
+    entries = _registry_entries(with_family(requests, classify))
+    return StreamJob(settings).start("registry", entries, "append", registry.upsert)
 
 
 def announcement_table(spark: SparkSession, path: str) -> Table:
@@ -61,18 +66,24 @@ def announcement_table(spark: SparkSession, path: str) -> Table:
 def announce_new_sources(
     requests: DataFrame, archive: DataFrame, classify: Classifier, announced: Table, settings: StreamSettings
 ) -> StreamJob:
-    """Append each address that the archive lacks to ``announced``, in the batch that first holds it."""
+    """Append each address that the archive lacks to ``announced``, in the batch that first holds it.
+
+    Its first message is that batch's first in arrival order. The table is compacted as it grows.
+    """
     archived = Table(archive.sparkSession, f"{settings.checkpoint}/archived", "source_ip string")
     archived.append(with_address(archive).select("source_ip").distinct(), "archive")
 
     def announce(batch: DataFrame, name: str) -> bool:
-        first = F.struct(F.col("msg_offset").alias("first_offset"), "record_time", "user_agent")
-        with cached(batch.groupBy("source_ip").agg(F.min(first).alias("first"))) as firsts:
+        place = F.col("partition_id").alias("first_partition"), F.col("msg_offset").alias("first_offset")
+        first = F.struct("arrival", *place, "record_time", "user_agent")
+        senders = with_address(with_arrival(batch))
+        with cached(senders.groupBy("source_ip").agg(F.min(first).alias("first"))) as firsts:
             # Narrowed down to the batch's addresses first, the many known ones need no shuffle.
             known = archived.read().union(announced.read().select("source_ip")).join(firsts, "source_ip", "left_semi")
             newcomers = firsts.join(known, "source_ip", "left_anti").select("source_ip", "first.*")
             announced.append(with_family(newcomers, classify), name)
+        announced.compact()
         return True
 
-    senders = with_address(requests).select("source_ip", "msg_offset", "record_time", "user_agent")
-    return StreamJob(settings).start("announce", senders, "append", announce)
+    needed = requests.drop("http_version", "content_type", "content_length")
+    return StreamJob(settings).start("announce", needed, "append", announce)

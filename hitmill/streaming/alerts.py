@@ -14,6 +14,7 @@ from hitmill.model import HALF_HOUR
 from hitmill.operators.records import with_address, with_family
 from hitmill.sources.tables import Table, UpsertTable
 from hitmill.streaming.runtime import StreamJob, StreamSettings
+from hitmill.streaming.watermarks import window_totals
 
 _BURST_SCHEMA = (
     "source_ip string, window_start timestamp, window_end timestamp, request_count bigint, total_length bigint"
@@ -44,15 +45,9 @@ def alert_on_bursts(
     step: str = "1 minute",
 ) -> StreamJob:
     """Alert on every sliding window in which one address sends at least ``least_requests``."""
-    bursts = (
-        with_address(requests)
-        .withWatermark("record_time", settings.lateness)
-        .groupBy("source_ip", F.window("record_time", span, step))
-        .agg(request_count(), total_length())
-        .where(F.col("request_count") >= least_requests)
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .drop("window")
-    )
+    window, measures = F.window("record_time", span, step), (request_count(), total_length())
+    totals = window_totals(with_address(requests), settings.lateness, "source_ip", window, *measures)
+    bursts = totals.where(F.col("request_count") >= least_requests)
     return StreamJob(settings).start("bursts", bursts, "update", alerts.upsert)
 
 
@@ -87,20 +82,13 @@ def alert_on_surges(
     baseline = Table(archive.sparkSession, f"{settings.checkpoint}/baseline", _BASELINE_SCHEMA)
     baseline.replace(_baseline(archive, classify), "archive")
     count, archived, days = F.col("request_count"), F.col("archived_count"), F.col("archived_days")
+    half_hour = F.window("record_time", "30 minutes")
     surges = (
-        with_family(requests, classify)
-        .withWatermark("record_time", settings.lateness)
-        .groupBy("browser_family", F.window("record_time", "30 minutes"))
-        .agg(request_count())
+        window_totals(with_family(requests, classify), settings.lateness, "browser_family", half_hour, request_count())
         .where(count >= least_requests)
-        .withColumn("time_of_day", part_of_day("window.start", HALF_HOUR))
+        .withColumn("time_of_day", part_of_day("window_start", HALF_HOUR))
         .join(baseline.read(), ["browser_family", "time_of_day"], "left")
         .where(archived.isNull() | (count * days > factor * archived))
-        .select(
-            "browser_family",
-            F.col("window.start").alias("window_start"),
-            count,
-            F.zeroifnull(archived / days).alias("usual_count"),
-        )
+        .select("browser_family", "window_start", count, F.zeroifnull(archived / days).alias("usual_count"))
     )
     return StreamJob(settings).start("surges", surges, "update", alerts.upsert)

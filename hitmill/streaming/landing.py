@@ -9,11 +9,13 @@ from pyspark.sql.types import StructType
 from hitmill.functions.agents import Classifier
 from hitmill.functions.clock import utc_day
 from hitmill.functions.measures import request_count, total_length
+from hitmill.operators.partitions import with_partition
 from hitmill.operators.records import clean_requests, fill_defaults, with_address
 from hitmill.streaming.runtime import StreamJob, StreamSettings
+from hitmill.streaming.watermarks import window_totals, with_watermark
 
 CLEAN_REQUEST_SCHEMA = (
-    "msg_offset bigint, record_time timestamp, request_day date, http_version string, "
+    "partition_id bigint, msg_offset bigint, record_time timestamp, request_day date, http_version string, "
     "browser_family string, source_ip string, content_type string, content_length int"
 )
 CLOSED_WINDOW_SCHEMA = "source_ip string, window_start timestamp, window_end timestamp, request_count bigint"
@@ -30,7 +32,7 @@ def read_landed(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def land_clean_requests(requests: DataFrame, classify: Classifier, path: str, settings: StreamSettings) -> StreamJob:
     """Append every decoded request, cleaned, to a table laid out by day. None is too late."""
-    clean = clean_requests(requests, classify).withColumn("request_day", utc_day("record_time"))
+    clean = clean_requests(with_partition(requests), classify).withColumn("request_day", utc_day("record_time"))
     return StreamJob(settings).start_appending("requests", clean.drop("user_agent"), path, "request_day")
 
 
@@ -38,23 +40,16 @@ def land_closed_windows(
     requests: DataFrame, path: str, settings: StreamSettings, width: str = "30 minutes"
 ) -> StreamJob:
     """Append each address's count per window once the window has closed, for readers without updates."""
-    counts = (
-        fill_defaults(requests)
-        .withWatermark("record_time", settings.lateness)
-        .groupBy("source_ip", F.window("record_time", width))
-        .agg(request_count())
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .drop("window")
-    )
+    window = F.window("record_time", width)
+    counts = window_totals(fill_defaults(requests), settings.lateness, "source_ip", window, request_count())
     return StreamJob(settings).start_appending("windows", counts, path)
 
 
 def land_sessions(requests: DataFrame, path: str, settings: StreamSettings, idle: str = "30 minutes") -> StreamJob:
     """Append each address's visit once it has been idle for that long, and forget it."""
     visits = (
-        with_address(requests)
-        .withWatermark("record_time", settings.lateness)
-        .groupBy("source_ip", F.session_window("record_time", idle))
+        with_watermark(with_address(requests), settings.lateness)
+        .groupBy("source_ip", F.session_window("event_time", idle))
         .agg(
             F.min("record_time").alias("session_start"),
             F.max("record_time").alias("session_end"),

@@ -7,38 +7,71 @@ from pyspark.sql import functions as F
 
 from hitmill.functions.agents import COMMON_RULES, Classifier
 from hitmill.functions.clock import horizon_windows
+from hitmill.functions.measures import sums, values_at_max
 from hitmill.model import RUNNING, STANDARD_METRICS, MetricSpec
-from hitmill.operators.changelog import encode_metrics
-from hitmill.operators.metrics import field_values, total_measures, totals_to_metrics
+from hitmill.operators.changelog import encode_metrics, in_key_order
+from hitmill.operators.metrics import TOTAL_KEYS, field_values, total_measures, totals_to_metrics
 from hitmill.operators.records import clean_requests, decode_requests
+from hitmill.session import counted
+from hitmill.sources.folders import Folder
+from hitmill.sources.tables import Table, UpsertTable
 from hitmill.sources.topics import MessageSource, Topic
 from hitmill.streaming.runtime import StreamJob, StreamSettings
+from hitmill.streaming.watermarks import with_closing_time, with_watermark
 
-_CHANGED = "changed"
-_COMPLETE = "complete"
-
-# The end of the year 9999: running totals are windows that no watermark reaches.
-_NEVER_SECONDS = 253_402_300_799
+_QUERY = "totals"
+_KEY_SCHEMA = "field_name string, metric_key string, horizon string, window_start timestamp, window_end timestamp"
+_MEASURES = ("request_count", "value_sum")
 
 
 def _open_totals(requests: DataFrame, spec: MetricSpec, lateness: str) -> DataFrame:
     """Totals of every field and horizon in one stateful aggregate, so the input is read once."""
-    values = field_values(requests.withWatermark("record_time", lateness), spec)
-    # As ``window()`` does for its one width, the closing time takes over the role of event time:
-    # a group refuses rows, and leaves the state, once the watermark reaches it.
-    closes_at = F.coalesce("window_end", F.timestamp_seconds(F.lit(_NEVER_SECONDS)))
-    closes_at = closes_at.alias("closes_at", metadata=values.schema["record_time"].metadata)
-    keys = ["field_name", "metric_key", "horizon", "window_start"]
-    return _with_window_end(
-        values.select("*", horizon_windows("record_time", spec.horizons))
-        .select(*keys, closes_at, "value")
-        .groupBy(*keys, "closes_at")
-        .agg(*total_measures())
-    )
-
-
-def _with_window_end(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("window_end", F.when(F.col("horizon") != RUNNING, F.col("closes_at")))
+    values = field_values(with_watermark(requests, lateness), spec, "event_time")
+    windows = with_closing_time(values.select("*", horizon_windows("record_time", spec.horizons)))
+    return windows.groupBy(*TOTAL_KEYS, "closes_at").agg(*total_measures()).drop("closes_at")
+
+
+def _latest_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*TOTAL_KEYS).agg(*values_at_max("request_count", *_MEASURES))
+
+
+class _Publisher:
+    """Turns the totals that a batch changed into messages."""
+
+    def __init__(self, spark: SparkSession, changelog: Topic, checkpoint: str, spec: MetricSpec):
+        self._changelog, self._spec = changelog, spec
+        self._batches = Folder(spark, f"{checkpoint}/{_QUERY}/offsets")
+        schema = f"{_KEY_SCHEMA}, value_sum double, request_count"
+        self._running = UpsertTable(spark, f"{checkpoint}/running", f"{schema} bigint", _latest_totals)
+        # Restored counts may each use all 64 bits, so they are added up as decimals.
+        self._opening = Table(spark, f"{checkpoint}/opening", f"{schema} decimal(28, 0)")
+
+    def open_with(self, totals: DataFrame, name: str) -> None:
+        """Store and publish the totals to start from, unless the job has begun to count."""
+        if self._batches.last_name("[0-9]*") is None:
+            self._opening.replace(totals, "opening")
+            self._publish(self._opening.read(), name)
+
+    def send_changes(self, changed: DataFrame, name: str) -> bool:
+        if not self._opening.current_commits():
+            return self._publish(changed, name)
+        both = changed.withColumn("changed", F.lit(True)).unionByName(self._opening.read(), allowMissingColumns=True)
+        totals = both.groupBy(*TOTAL_KEYS).agg(*sums(*_MEASURES), F.bool_or("changed").alias("changed"))
+        return self._publish(totals.where("changed"), name)
+
+    def send_changes_and_running(self, changed: DataFrame, name: str) -> bool:
+        with counted(changed) as changes:
+            if changes:
+                earlier = self._running.read_commits(self._running.current_commits())
+                totals = _latest_totals(changed.unionByName(earlier))
+                if self._opening.current_commits():
+                    totals = totals.unionByName(self._opening.read()).groupBy(*TOTAL_KEYS).agg(*sums(*_MEASURES))
+                self._publish(totals, name)
+                self._running.upsert(changed.where(F.col("horizon") == RUNNING), name)
+        return True
+
+    def _publish(self, totals: DataFrame, name: str) -> bool:
+        return self._changelog.publish(encode_metrics(in_key_order(totals_to_metrics(totals)), self._spec), name)
 
 
 def publish_metrics(
@@ -47,28 +80,26 @@ def publish_metrics(
     settings: StreamSettings,
     spec: MetricSpec = STANDARD_METRICS,
     resend_running: bool = True,
+    opening: DataFrame | None = None,
 ) -> StreamJob:
     """Keep the metrics of a stream of cleaned requests and publish their totals.
 
-    After each batch, windowed metrics send the totals that changed. A window stops counting, and is
-    forgotten, once record times are ``settings.lateness`` past its end. Running metrics count every
-    request and send all their keys each time, so that a reader can join at any point.
+    After each batch, windowed metrics send the totals that changed, a key's older windows first. A window
+    stops counting, and is forgotten, once record times are ``settings.lateness`` past its end. Running
+    metrics count every request and send all their keys each time, from a table in the checkpoint, so that
+    a reader can join at any point. With very many keys, pass ``resend_running=False``: they then send
+    only what changed. The changelog folds to the same values.
 
-    With very many keys, pass ``resend_running=False``: running metrics then send only what changed,
-    and the job reads its input once instead of twice. The changelog folds to the same values.
+    ``opening`` are running totals to start from, such as ``empty_averages`` or ``restored_totals``. A new
+    job publishes them before any request and adds them to all that it counts; a resumed one keeps its own.
     """
-
-    def publish(totals: DataFrame, name: str) -> bool:
-        return changelog.publish(encode_metrics(totals_to_metrics(totals), spec), name)
-
-    resent = [RUNNING] if resend_running and RUNNING in spec.horizons else []
-    changed = [horizon for horizon in spec.horizons if horizon not in resent]
-    job = StreamJob(settings)
-    for name, mode, horizons in ((_CHANGED, "update", changed), (_COMPLETE, "complete", resent)):
-        if horizons:
-            totals = _open_totals(requests, spec.only(horizons=horizons), settings.lateness)
-            job.start(name, totals, mode, publish)
-    return job
+    spark, job = requests.sparkSession, StreamJob(settings)
+    publisher = _Publisher(spark, changelog, settings.checkpoint, spec)
+    if opening is not None:
+        publisher.open_with(opening, f"opening-{job.identity(spark)}")
+    resend = resend_running and RUNNING in spec.horizons
+    send = publisher.send_changes_and_running if resend else publisher.send_changes
+    return job.start(_QUERY, _open_totals(requests, spec, settings.lateness), "update", send)
 
 
 def start_metrics_job(
@@ -78,16 +109,17 @@ def start_metrics_job(
     classify: Classifier = COMMON_RULES,
     spec: MetricSpec = STANDARD_METRICS,
     resend_running: bool = True,
+    opening: DataFrame | None = None,
 ) -> StreamJob:
     """Decode and clean the request messages of ``source``, and ``publish_metrics`` of them."""
     requests = clean_requests(decode_requests(source.read_stream()), classify)
-    return publish_metrics(requests, changelog, settings, spec, resend_running)
+    return publish_metrics(requests, changelog, settings, spec, resend_running, opening)
 
 
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The windowed metrics that a job still holds in its checkpoint, and could still change."""
-    state = spark.read.format("statestore").load(f"{checkpoint}/{_CHANGED}")
+    state = spark.read.format("statestore").load(f"{checkpoint}/{_QUERY}")
     totals = state.select(
         "key.*", F.col("value.count").alias("request_count"), F.col("value.sum").alias("value_sum")
     )
-    return totals_to_metrics(_with_window_end(totals).where(F.col("horizon") != RUNNING))
+    return totals_to_metrics(totals.where(F.col("horizon") != RUNNING))

@@ -4,12 +4,14 @@ A bucket must see its messages in order, yet a flooding address must not end up
 hold because a flood carries little information: within the time that refills one token, all that
 matters is the first ``burst + 1`` messages, how many follow, and when the last one came. Floods are
 cut down to that in parallel, so the ordered pass grows with a batch's duration, not its traffic:
-under the default limit, an hour of any flood comes to about 22,000 runs.
+under the default limit, an hour of any flood comes to about 22,000 runs. A long backlog is then taken
+in slices of a fixed number of runs, with the bucket carried from each to the next.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,62 +19,78 @@ from pyspark.sql import functions as F
 from hitmill.functions.clock import elapsed, window_start
 from hitmill.functions.measures import values_at_max
 from hitmill.model import SECOND
-from hitmill.operators.ordered import with_block
+from hitmill.operators.ordered import with_block, with_sum_before
+from hitmill.operators.partitions import with_arrival
 from hitmill.operators.records import decode_requests, with_address
-from hitmill.session import cached
+from hitmill.session import cached, materialize_as_table
 from hitmill.sources.tables import UpsertTable
 from hitmill.streaming.runtime import StreamJob, StreamSettings
 
 # ``credit`` holds the tokens as the microseconds that refill them, which keeps fractions exact.
 _BUCKET_SCHEMA = (
     "source_ip string, clock timestamp, credit bigint, allowed_count bigint, rejected_count bigint, "
-    "first_rejected_offset bigint"
+    "first_rejected_offset bigint, first_rejected_partition bigint"
 )
 
 
 @dataclass(frozen=True)
 class RateLimit:
-    """A bucket of at most ``burst`` tokens that gains one every ``refill`` microseconds."""
+    """A bucket of at most ``burst`` tokens that gains one every ``refill`` microseconds.
+
+    ``slice_runs`` bounds what one row holds of one address, and changes no result.
+    """
 
     burst: int = 10
     refill: int = 2 * SECOND
+    slice_runs: int = 200_000
 
     def __post_init__(self) -> None:
-        if self.burst < 2 or self.refill < 1:
-            raise ValueError("a rate limit needs a burst of at least 2 and a positive refill time")
+        if self.burst < 2 or self.refill < 1 or self.slice_runs < 1:
+            raise ValueError("a rate limit needs a burst of at least 2 and a positive refill time and slice")
 
 
 def message_runs(messages: DataFrame, limit: RateLimit) -> DataFrame:
-    """Per address, its messages in order as runs that can each be decided in one step."""
-    in_block = Window.partitionBy("source_ip", "block").orderBy("msg_offset")
-    in_period = Window.partitionBy("source_ip", "block", "period").orderBy("msg_offset")
-    return (
-        with_address(decode_requests(with_block(messages, "msg_offset")))
+    """Per address and ``slice``, its messages in order as runs that can each be decided in one step."""
+    in_block = Window.partitionBy("source_ip", "block").orderBy("arrival")
+    in_period = Window.partitionBy("source_ip", "block", "period").orderBy("arrival")
+    place = ("partition_id", "msg_offset")
+    runs = (
+        with_address(decode_requests(with_block(with_arrival(messages), "arrival")))
         .withColumn("clock", F.max("record_time").over(in_block))
         .withColumn("period", window_start("clock", limit.refill))
         .withColumn("run", F.least(F.row_number().over(in_period), F.lit(limit.burst + 2)))
         .groupBy("source_ip", "block", "period", "run")
-        .agg(F.min("msg_offset").alias("first_offset"), F.max("clock").alias("clock"), F.count("*").alias("size"))
-        .groupBy("source_ip")
-        .agg(F.sort_array(F.collect_list(F.struct("first_offset", "clock", "size"))).alias("runs"))
+        .agg(
+            F.min("arrival").alias("arrival"),
+            *(F.min_by(column, "arrival").alias(column) for column in place),
+            F.max("clock").alias("clock"),
+            F.count("*").alias("size"),
+            F.lit(1).alias("one"),
+        )
+    )
+    return (
+        with_sum_before(materialize_as_table(runs), ["source_ip"], "arrival", "one", "runs_before")
+        .groupBy("source_ip", F.floor(F.col("runs_before") / limit.slice_runs).alias("slice"))
+        .agg(F.sort_array(F.collect_list(F.struct("arrival", *place, "clock", "size"))).alias("runs"))
     )
 
 
 def advance_buckets(buckets: DataFrame, runs: DataFrame, limit: RateLimit) -> DataFrame:
-    """The new buckets of the addresses that have ``message_runs``. A late message refills nothing."""
+    """The new buckets of the addresses in one slice of ``message_runs``. A late message refills nothing."""
     full = F.lit(limit.burst * limit.refill).cast("bigint")
 
     def decide(bucket: Column, run: Column) -> Column:
         clock = F.greatest(bucket["clock"], run["clock"])
         credit = F.least(bucket["credit"] + elapsed(bucket["clock"], clock), full)
         allowed = F.least(run["size"], F.floor(credit / limit.refill))
-        rejected_at = F.when(allowed < run["size"], run["first_offset"])
+        rejected = F.when(allowed < run["size"], run)
         return F.struct(
             clock.alias("clock"),
             (credit - allowed * limit.refill).alias("credit"),
             (bucket["allowed_count"] + allowed).alias("allowed_count"),
             (bucket["rejected_count"] + run["size"] - allowed).alias("rejected_count"),
-            F.coalesce(bucket["first_rejected_offset"], rejected_at).alias("first_rejected_offset"),
+            F.coalesce(bucket["first_rejected_offset"], rejected["msg_offset"]).alias("first_rejected_offset"),
+            F.coalesce(bucket["first_rejected_partition"], rejected["partition_id"]).alias("first_rejected_partition"),
         )
 
     # A new address has no clock and no credit yet, which ``least`` above turns into a full bucket.
@@ -84,6 +102,15 @@ def advance_buckets(buckets: DataFrame, runs: DataFrame, limit: RateLimit) -> Da
     )
 
 
+def advance_by_slices(buckets: DataFrame, runs: DataFrame, limit: RateLimit) -> DataFrame:
+    """The buckets after each slice of ``message_runs``. Few addresses have more than one."""
+    stages = [advance_buckets(buckets, runs.where(F.col("slice") == 0), limit)]
+    for number in range(runs.agg(F.zeroifnull(F.max("slice"))).first()[0]):
+        stages[-1] = materialize_as_table(stages[-1])
+        stages.append(advance_buckets(stages[-1], runs.where(F.col("slice") == number + 1), limit))
+    return reduce(DataFrame.unionByName, stages)
+
+
 def _latest_buckets(buckets: DataFrame) -> DataFrame:
     decided = F.col("allowed_count") + F.col("rejected_count")
     return buckets.groupBy("source_ip").agg(*values_at_max(decided, *buckets.drop("source_ip").columns))
@@ -97,11 +124,11 @@ def bucket_table(spark: SparkSession, path: str) -> UpsertTable:
 def apply_rate_limit(
     messages: DataFrame, buckets: UpsertTable, settings: StreamSettings, limit: RateLimit = RateLimit()
 ) -> StreamJob:
-    """Run a stream of request messages past the limit, carrying ``buckets`` from batch to batch."""
+    """Run a stream of request messages past the limit in arrival order, carrying ``buckets`` from batch to batch."""
 
     def advance(batch: DataFrame, name: str) -> bool:
         with cached(message_runs(batch, limit)) as runs:
-            buckets.upsert(advance_buckets(buckets.look_up(runs.select("source_ip")), runs, limit), name)
+            buckets.upsert(advance_by_slices(buckets.look_up(runs.select("source_ip")), runs, limit), name)
         return True
 
     return StreamJob(settings).start("buckets", messages, "append", advance)

@@ -8,21 +8,21 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hitmill.session import scoped_settings
+from hitmill.session import counted, materialize_as_table, scoped_settings
 from hitmill.sources.spool import SPOOL_SCHEMA, Spool
-from hitmill.sources.tables import Table
+from hitmill.sources.tables import COMPACT_AFTER, Table
 from hitmill.sources.topics import Topic
 from hitmill.streaming.runtime import StreamJob, StreamSettings
 
-_SWEEP = "sweep"
-
 
 class SpoolRelay:
     """Publishes the bytes of each spool file, unchanged and without a key, once.
 
     Files are first copied to an outbox in the checkpoint and published from there, so a relay that
-    stops at any point neither loses nor repeats one. The outbox is also the record of what was sent.
+    stops at any point neither loses nor repeats one. Of what was sent only the names are kept, and
+    those only for as long as their files are in the spool.
 
     The spool belongs to the web server, and the relay deletes nothing in it. Once messages are
     stored, it calls ``on_stored`` with a DataFrame of their ``file_name``; from then on, and not
@@ -41,18 +41,22 @@ class SpoolRelay:
         self._settings = settings
         self._on_stored = on_stored
         self._outbox = Table(spool.spark, f"{settings.checkpoint}/outbox", SPOOL_SCHEMA)
+        self._sent = Table(spool.spark, f"{settings.checkpoint}/names", "file_name string")
         self._sending = threading.Lock()
 
     def send_backlog(self, include_empty: bool = True) -> None:
-        """Send every file that is there now and was not sent before."""
+        """Send every file that is there now and was not sent before. If there is none, no file is opened."""
         with self._sending, scoped_settings(self._spool.spark, self._spool.small_file_settings()):
-            # Listed second, a file that is filled meanwhile is missed for now rather than sent twice.
-            files = self._spool.read()
+            self._send_outbox()
+            listed = self._spool.read().withColumn("payload", F.lit(None).cast("binary"))
             if include_empty:
-                files = files.unionByName(self._spool.read_empty())
-            unsent = files.join(self._outbox.read(), "file_name", "left_anti")
-            if not unsent.isEmpty():
-                self._outbox.append(unsent, f"{_SWEEP}-{uuid.uuid4().hex}")
+                # Listed second, a file that is filled meanwhile is missed for now rather than sent twice.
+                listed = listed.unionByName(self._spool.read_empty())
+            unsent = listed.join(self._sent.read(), "file_name", "left_anti")
+            with counted(unsent) as files:
+                if files:
+                    filled = self._spool.read(unsent.where(F.isnull("payload")))
+                    self._outbox.append(filled.unionByName(unsent.dropna()), f"sweep-{uuid.uuid4().hex}")
             self._send_outbox()
 
     def watch(self) -> StreamJob:
@@ -63,9 +67,9 @@ class SpoolRelay:
 
         def send(files: DataFrame, name: str) -> bool:
             with self._sending:
+                self._send_outbox()
                 # The stream knows which files it has seen itself, but not those of the sweeps.
-                swept = self._outbox.read_commits(self._outbox.folder.commits(f"*-{_SWEEP}-*"))
-                self._outbox.append(files.join(swept, "file_name", "left_anti"), name)
+                self._outbox.append(files.join(self._sent.read(), "file_name", "left_anti"), name)
                 self._send_outbox()
             return True
 
@@ -89,8 +93,16 @@ class SpoolRelay:
 
     def _send_outbox(self) -> None:
         self._outbox.consume(f"{self._settings.checkpoint}/sent", self._publish)
+        if last := self._outbox.folder.last():
+            self._outbox.folder.drop_own_before(last.number + 1)
+        if len(self._sent.current_commits()) > COMPACT_AFTER:
+            # Empty files are listed first here, so that one that is filled meanwhile is not forgotten.
+            present = materialize_as_table(self._spool.read_empty()).unionByName(self._spool.read())
+            self._sent.replace(self._sent.read().join(present, "file_name", "left_semi"))
+            self._sent.drop_outdated()
 
     def _publish(self, records: DataFrame, name: str) -> None:
         self._destination.publish(records.drop("file_name"), name)
+        self._sent.append(records, name)
         if self._on_stored:
             self._on_stored(records.select("file_name"))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hitmill.session import scoped_settings, shuffle_partitions
+from hitmill.session import listing_settings, scoped_settings, shuffle_partitions
 from hitmill.sources.folders import Folder
 
 # Stores a micro-batch under a name that is the same when the batch is retried. It returns False if
@@ -74,7 +74,7 @@ class StreamJob:
 
     def start(self, name: str, stream: DataFrame, output_mode: str, write: BatchWriter) -> StreamJob:
         """Start one more query, which hands each micro-batch of ``stream`` to ``write``."""
-        identity = self._identity(stream.sparkSession)
+        identity = self.identity(stream.sparkSession)
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             if not write(batch, f"{name}-{identity}-{batch_id}"):
@@ -122,14 +122,14 @@ class StreamJob:
         checkpoint = f"{self.settings.checkpoint}/{name}"
         try:
             # A query copies the session's settings when it starts.
-            with _STARTING, scoped_settings(spark, self._session_settings(output_mode)):
+            with _STARTING, scoped_settings(spark, listing_settings(spark) | self._session_settings(output_mode)):
                 self.queries.append(writer.start(outputMode=output_mode, checkpointLocation=checkpoint))
         except BaseException:
             self.stop()
             raise
         return self
 
-    def _identity(self, spark: SparkSession) -> str:
+    def identity(self, spark: SparkSession) -> str:
         """A name that lasts as long as the checkpoint, so that a new job's batches are new too."""
         folder = Folder(spark, self.settings.checkpoint)
         name = folder.last_name("job_*")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.functions.measures import values_at_max
 from hitmill.operators.changelog import decode_metrics
-from hitmill.operators.dashboard import DASHBOARD_SCHEMA, DEFAULT_VIEW, bars, fold_by_arrival, for_views
-from hitmill.session import cached
+from hitmill.operators.dashboard import DASHBOARD_SCHEMA, DEFAULT_VIEW, as_snapshot, bars, for_views, merge_snapshots
+from hitmill.session import counted
 from hitmill.sources.tables import Table, UpsertTable
 from hitmill.streaming.runtime import StreamJob, StreamSettings
 
@@ -24,18 +26,28 @@ def dashboard_table(spark: SparkSession, path: str) -> Table:
 
 
 def follow_dashboard(
-    messages: DataFrame, table: Table, settings: StreamSettings, horizon: str = DEFAULT_VIEW
+    messages: DataFrame, table: Table, settings: StreamSettings, horizon: str = DEFAULT_VIEW, per_window: bool = False
 ) -> StreamJob:
-    """Fold a changelog stream into a snapshot, and store its bars anew after every batch."""
-
-    def refresh(snapshot: DataFrame, name: str) -> bool:
-        with cached(snapshot):
-            table.replace(bars(snapshot), name)
-        table.drop_outdated()
+    """Fold a changelog stream into a snapshot, and store its bars anew after each batch that concerns them.
+
+    The snapshot is a table in the checkpoint, to which a batch adds only its own keys. A batch without
+    a message of these horizons writes nothing. ``per_window`` is as for ``dashboard``.
+    """
+    merge = partial(merge_snapshots, per_window=per_window)
+    schema = f"{_SNAPSHOT_SCHEMA}, greatest_offset bigint, greatest_start timestamp, greatest_end timestamp"
+    snapshot = UpsertTable(messages.sparkSession, f"{settings.checkpoint}/snapshot", schema, merge)
+
+    def refresh(batch: DataFrame, name: str) -> bool:
+        changed = merge(batch)
+        with counted(changed) as changes:
+            if changes:
+                snapshot.upsert(changed, name)
+                table.replace(bars(snapshot.read(), stale_averages=not per_window), name)
+                table.drop_outdated()
         return True
 
-    snapshots = fold_by_arrival(for_views(decode_metrics(messages), [horizon]))
-    return StreamJob(settings).start("dashboard", snapshots, "complete", refresh)
+    relevant = as_snapshot(for_views(decode_metrics(messages), [horizon]))
+    return StreamJob(settings).start("dashboard", relevant, "append", refresh)
 
 
 def _newest_values(rows: DataFrame) -> DataFrame:

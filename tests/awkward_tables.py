@@ -109,6 +109,17 @@ def _metric_payload(rng: random.Random, time: datetime) -> bytes | None:
     return payload(**members, data_type=data_type)
 
 
+def _partitioned(rng: random.Random, messages: list[tuple]) -> list[tuple]:
+    """The messages in uneven partitions that share offsets, some of them twice."""
+    offsets = {0: 0, 3: 0, 4: 2**40, -1: -50}
+    spread = [(900, 7, *messages[0][1:])]
+    for _, time, content in messages:
+        partition = rng.choice([0, 0, 0, 3, 3, 4, -1])
+        offsets[partition] += rng.choice([1, 1, 1, 2, 9])
+        spread.append((partition, offsets[partition], time, content))
+    return rng.sample(spread, len(spread)) + rng.sample(spread, 60)
+
+
 def make(seed: int) -> dict[str, list[tuple]]:
     """Rows for every input table."""
     rng = random.Random(seed)
@@ -139,6 +150,8 @@ def make(seed: int) -> dict[str, list[tuple]]:
         "agent_rules": _RULES,
         "trial_agent_rules": _TRIAL_RULES,
         "network_blocks": [(100 - at, cidr, None if at == 3 else f"net {at}") for at, cidr in enumerate(_BLOCKS)],
+        "ingress_partitions": _partitioned(rng, requests),
+        "metric_partitions": _partitioned(rng, metrics),
     }
 
 

@@ -8,9 +8,11 @@ import pytest
 
 from hitmill.cli import main
 from hitmill.jobs.metric_store import metric_table
+from hitmill.jobs.retention import RetainedArchive
 from hitmill.operators.metrics import metric_suite
 from hitmill.plans.catalog import QUERIES
 from hitmill.sources.dataset import Dataset
+from hitmill.sources.topics import open_topic
 from hitmill.streaming.serving import dashboard_table
 from tests.support import at, messages, payload, rows
 
@@ -21,7 +23,9 @@ def test_relay_metrics_and_dashboards(spark, tmp_path, capsys):
     for name in "ab":
         (tmp_path / "spool" / name).write_bytes(payload(userAgent="curl/8", contentLength=5))
 
-    main(["relay", spool, requests, "--checkpoint", str(tmp_path / "relay")])
+    main(["relay", spool, requests, "--checkpoint", str(tmp_path / "relay"), "--released", str(tmp_path / "done")])
+    released = "".join(file.read_text() for file in (tmp_path / "done").rglob("*.txt"))
+    assert sorted(released.split()) == ["a", "b"]
     main(["metrics", requests, changelog, "--checkpoint", str(tmp_path / "metrics"), "--state-partitions", "1"])
     main(["dashboard", changelog, "--horizon", "8h"])
     printed = capsys.readouterr().out
@@ -57,6 +61,18 @@ def test_repairing_and_compacting_a_changelog(spark, topic, changelog, tmp_path,
     assert capsys.readouterr().out.splitlines() == ["corrected 15 totals", "corrected 12 totals", "kept 15 messages"]
 
 
+def test_merging_rekeying_and_retaining(spark, awkward_dir, tmp_path, capsys):
+    data, spread, merged = Dataset(spark, awkward_dir), f"{tmp_path}/spread?partitions=2", f"{tmp_path}/merged"
+    open_topic(spark, spread).publish(data.read("metric_partitions"))
+    main(["merge-topic", spread, merged, "all"])
+    assert open_topic(spark, merged).read().count() == data.read("metric_partitions").distinct().count()
+    main(["rekey-changelog", spread, f"{tmp_path}/keyed?partitions=2", "all"])
+    assert re.search(r"\d+ of [\d,]+ series depend", capsys.readouterr().out)
+    main(["retain", data.path("request_log"), f"{tmp_path}/retained", "--days", "1"])
+    kept = RetainedArchive(spark, f"{tmp_path}/retained", data.rules()).requests.read()
+    assert kept.select("request_day").distinct().count() == 1
+
+
 def test_queries_are_listed_and_written(spark, awkward_dir, tmp_path, capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

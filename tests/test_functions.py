@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
-import pytest
-from pyspark.sql import functions as F
-
 from hitmill.functions import addresses, clock, text
 from hitmill.functions.agent_parsers import parser_classifier, product_parser
-from hitmill.functions.agents import COMMON_RULES, MAX_RULES, AgentRules
+from hitmill.functions.agents import COMMON_RULES, AgentRules
 from hitmill.functions.headers import first_header, leading_integer
 from hitmill.model import DAY, HALF_HOUR
 from tests.support import at, values_of
@@ -131,12 +128,12 @@ def test_without_rules_every_agent_is_other(spark):
     check(spark, rules.matching_ranks, {"a": []})
 
 
-def test_a_rule_table_too_large_for_a_plan_is_refused(spark):
-    table = spark.range(MAX_RULES + 1).select(
-        F.col("id").alias("rule_rank"), F.lit("a").alias("agent_regex"), F.lit("A").alias("browser_family")
-    )
-    with pytest.raises(ValueError, match="agent rules"):
-        AgentRules.from_table(table)
+def test_ten_thousand_rules(spark):
+    columns = "id AS rule_rank", "concat('v', id, ';') AS agent_regex", "concat('F', id) AS browser_family"
+    rules = AgentRules.from_table(spark.range(10_000).selectExpr(*columns))
+    check(spark, rules, {"v9999;v7;": "F7", "v9999;v5000;": "F5000", "v;": "Other", None: "Not Defined"})
+    check(spark, rules.winning_rank, {"v9999;": 9999, "v;": None})
+    check(spark, rules.matching_ranks, {"v9999;v7;v200;v199;": [7, 199, 200, 9999]})
 
 
 def test_a_failing_parser_gives_not_defined(spark):

@@ -5,18 +5,23 @@ from __future__ import annotations
 import json
 from datetime import date
 
+import pytest
+
 from hitmill.jobs.archive import archive_table, compact_archive, replay_archive
 from hitmill.jobs.capture import RequestLog
 from hitmill.jobs.chain import Chain
 from hitmill.jobs.changelog import compact_changelog, publish_backfill, repair_windows
 from hitmill.jobs.metric_store import MetricStore, backfill, metric_table
 from hitmill.jobs.quarantine import Screening
+from hitmill.jobs.retention import RetainedArchive
 from hitmill.model import STANDARD_METRICS
-from hitmill.operators.changelog import current_metrics
+from hitmill.operators.changelog import current_metrics, decode_metrics
+from hitmill.operators.dashboard import dashboard, dashboards
 from hitmill.operators.metrics import metric_suite
 from hitmill.operators.records import clean_requests, decode_requests
 from hitmill.sources.dataset import RAW_REQUEST_SCHEMA, Dataset
 from hitmill.streaming.metrics import publish_metrics
+from hitmill.streaming.serving import dashboard_table, follow_dashboard
 from tests.support import assert_rows, at, frame, messages, payload, request_log, rows
 
 DAILY_AVERAGE = STANDARD_METRICS.only(["contentLength"], ["running", "24h"])
@@ -34,7 +39,7 @@ def lengths_by_day(spark, *requests: tuple[int, int]):
 def test_the_request_log_holds_one_json_record_per_id(spark, tmp_path):
     RequestLog(spark, str(tmp_path)).record(raw_requests(spark, "a", "a"))
     RequestLog(spark, str(tmp_path)).record(raw_requests(spark, "a", "b"))
-    files = tmp_path.glob("*/request_day=2024-01-01/*.json")
+    files = tmp_path.rglob("request_day=2024-01-01/*.json")
     lines = sorted(line for file in files for line in file.read_text().splitlines())
     record = {"received_at": "2024-01-01T00:00:00.000007Z", "httpVersion": "1.1"}
     record |= {"userAgent": "curl/8", "contentLength": 16}
@@ -57,8 +62,8 @@ def test_each_message_is_either_accepted_or_quarantined_untouched(spark, tmp_pat
     screening = Screening(spark, str(tmp_path))
     for _ in range(2):
         screening.screen(messages(spark, [(at(), sound), (at(days=1), b"\xff"), (at(), None)]), "monday")
-    assert rows(screening.accepted()) == [(0, at(), sound, "ok")]
-    assert rows(screening.quarantined()) == [(1, at(days=1), b"\xff", "malformed"), (2, at(), None, "empty")]
+    assert rows(screening.accepted()) == [(0, 0, at(), sound, "ok")]
+    assert rows(screening.quarantined()) == [(0, 1, at(days=1), b"\xff", "malformed"), (0, 2, at(), None, "empty")]
 
 
 def test_compaction_replaces_only_its_days_and_is_idempotent(spark, tmp_path):
@@ -74,7 +79,7 @@ def test_compaction_replaces_only_its_days_and_is_idempotent(spark, tmp_path):
 
 def test_a_replayed_archive_gives_the_archives_metrics(spark, awkward_dir, topic, changelog, rules, settings):
     log = Dataset(spark, awkward_dir).read("request_log")
-    assert replay_archive(log, topic) and not replay_archive(log, topic)
+    assert replay_archive(log, topic, "all") and not replay_archive(log, topic, "all")
     publish_metrics(clean_requests(decode_requests(topic.read_stream()), rules), changelog, settings).wait()
     assert_rows(rows(current_metrics(changelog.read())), rows(metric_suite(clean_requests(log.distinct(), rules))))
 
@@ -102,7 +107,7 @@ def test_merging_weighs_averages_and_happens_once(spark, tmp_path, rules):
             (None, 6, 3.0, "updated"),
         ],
     )
-    rewritten = {path.name for path in tmp_path.glob("*late/period=*")}
+    rewritten = {path.name for path in tmp_path.rglob("*late/period=*")}
     assert rewritten == {"period=2024-01-02", "period=2024-01-03", "period=running"}
 
 
@@ -130,3 +135,55 @@ def test_a_compacted_changelog_holds_original_messages_and_stays(spark, awkward_
     kept = rows(topic.read())
     assert len(kept) == series.count() and set(kept) < set(rows(original))
     assert rows(changelog.read()) == kept
+
+
+def test_two_different_replays_both_arrive(spark, topic):
+    log = lengths_by_day(spark, (0, 1), (1, 2))
+    assert all(replay_archive(log.where(f"log_seq = {day}"), topic, f"day-{day}") for day in range(2))
+    assert rows(decode_requests(topic.read()), "content_length") == [(1,), (2,)]
+
+
+def test_a_repair_over_a_partly_expired_topic_lowers_no_total(spark, rules, changelog):
+    spec = STANDARD_METRICS.only(["httpVersion", "contentLength"], ["24h"])
+    publish_backfill(lengths_by_day(spark, (0, 1), (0, 3), (1, 1), (2, 1), (3, 1)), rules, changelog, spec)
+    remaining = lengths_by_day(spark, (0, 3), *[(1, 1), (2, 1), (3, 1)] * 2)
+    within = repair_windows(remaining, rules, changelog, spec, since=at(days=1, hours=1), until=at(days=3, hours=1))
+    assert rows(within, "window_start", "published_value", "true_value") == [(at(days=2), 1.0, 2.0)]
+    assert rows(repair_windows(remaining, rules, changelog, spec), "window_start") == [(at(days=1),), (at(days=3),)]
+    assert {(at(), 2, None), (at(), None, 2.0)} < set(
+        rows(current_metrics(changelog.read()), "window_start", "request_count", "average")
+    )
+
+
+@pytest.mark.parametrize("job", ["stream", "backfill", "repair"])
+def test_the_default_dashboards_show_the_true_latest_window(spark, sample_dir, rules, changelog, settings, job):
+    data = Dataset(spark, sample_dir)
+    requests = decode_requests(data.read("ingress_messages"))
+    if job == "stream":
+        stream = clean_requests(decode_requests(data.read_stream("ingress_messages")), rules)
+        publish_metrics(stream, changelog, settings).wait()
+    else:
+        publish_backfill(requests.where("msg_offset % 50 > 0"), rules, changelog)
+    if job == "repair":
+        repair_windows(requests, rules, changelog)
+    decoded, followed = decode_metrics(changelog.read()), dashboard_table(spark, f"{settings.checkpoint}-bars")
+    follow_dashboard(changelog.read_stream(), followed, settings).wait()
+    assert rows(dashboards(decoded)) == rows(dashboards(decoded, per_window=True))
+    assert rows(followed.read()) == rows(dashboard(decoded, per_window=True))
+
+
+def test_retention_keeps_only_totals_of_old_days_and_counts_no_day_twice(spark, tmp_path, rules):
+    secret = {"source_ip": "192.0.2.7", "user_agent": "curl/8.1", "content_length": 4}
+    log = request_log(spark, [{"record_time": at(days=day), **secret} for day in (0, 1, 2, 3)])
+    archive = RetainedArchive(spark, str(tmp_path), rules)
+
+    def after(requests) -> list[tuple]:
+        archive.retain(requests, days=2)
+        running = archive.metrics().where("data_type = 'sourceIp-count-window-running'")
+        return rows(running, "metric_key", "request_count", "expired_count")
+
+    assert after(log.union(log).where("log_seq < 3")) == [("192.0.2.7", 2, 0), ("Not Defined", 1, 1)]
+    later = archive.requests.read().drop("request_day").union(log.where("log_seq = 3"))
+    assert after(later) == after(log) == [("192.0.2.7", 2, 0), ("Not Defined", 2, 2)]
+    assert rows(archive.requests.read(), *log.columns) == rows(log.where("log_seq >= 2"))
+    assert set(rows(archive.expired.read(), "metric_key")) == {("curl",), ("Not Defined",), (None,)}

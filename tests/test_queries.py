@@ -23,6 +23,7 @@ _ROWS_WITHOUT_INPUT = {
     "metric_suite_backfill": [_NO_AVERAGE],
     "custom_metric_suite": [("agentLength-average-window-running", *_NO_AVERAGE[1:]), _NO_AVERAGE],
     "metric_encode": [(_NO_AVERAGE[0], None, None, 0.0, f'{{"average":0.0,"data_type":"{_NO_AVERAGE[0]}"}}')],
+    "publish_metrics_empty_start": [(stage, _NO_AVERAGE[0], None, None, 0.0) for stage in range(3)],
     "content_length_avg_running": [(0.0,)],
     "content_length_averages": [("running", None, 0, 0.0, 0, None)],
     "ingress_lateness_profile": [

@@ -9,6 +9,7 @@ import pytest
 
 from hitmill.model import LENGTH_FIELD, REQUEST_COLUMNS, TEXT_FIELDS
 from hitmill.operators import records
+from hitmill.operators.changelog import decode_metrics
 from tests.support import assert_rows, at, messages, payload, request_log, rows
 
 # All damaged payloads below are made up for the test.
@@ -20,6 +21,8 @@ ODD_PAYLOADS = [
     *(b'{"sourceIp":"a","sourceIp":null}', b'{"contentLength":5,"contentLength":"x"}', b'{"SOURCEIP":"a"}'),
     *(b'{"\\u0073ourceIp":"\\ud83d\\ude00\\/"}', b'{"sourceIp":"\xff\xc3x\xed\xa0\x80"}', b'{"sourceIp":"$1"}\n'),
     b'{"httpVersion":1.1,"userAgent":true,"sourceIp":{"a": [1, null]},"contentType":""}',
+    *(b'{1:2}', b'{"sourceIp":1.}', b'{"sourceIp":-}', b'{"sourceIp":+1}', b'{"sourceIp":1e}', b'{"sourceIp":"a":1}'),
+    *(b'{"sourceIp":["",{"":"1","-":-2},"\\"3"]}', b'{"sourceIp":"true","userAgent":"7","contentType":"{}"}'),
     b'{"via":{"sourceIp":"a","contentLength":9},"httpVersion":"2.0"}',
     *(
         b'{"httpVersion":"1.1","sourceIp":"a","contentLength":%s}' % length
@@ -66,6 +69,29 @@ def test_decoding_agrees_with_python(spark, payloads):
     assert_rows(found, [(message, *decode(message)) for message in payloads])
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["12345678.5", "1e2", "1.10", "1e400", "-0", '[1.50,{"a":2E+1}]', "9" * 1100]
+    sent = messages(spark, [(at(), b'{"httpVersion": %s}' % number.encode()) for number in numbers])
+    assert rows(records.decode_requests(sent), "msg_offset", "http_version") == list(enumerate(numbers))
+
+
+@pytest.mark.parametrize("length", [b'{"x":1,"x":2}', b"9" * 1100], ids=["repeated name", "long number"])
+def test_a_length_that_no_parser_accepts_spoils_only_itself(spark, length):
+    sent = messages(spark, [(at(), b'{"httpVersion":"1.1","sourceIp":"a","contentLength":%s}' % length)])
+    assert rows(records.decode_requests(sent), *REQUEST_COLUMNS) == [("1.1", None, "a", None, None)]
+    assert rows(records.with_verdict(sent), "verdict") == [("bad_length",)]
+
+
+def test_members_outside_a_metrics_shape_are_ignored_whatever_they_hold(spark):
+    window = b'{"x":1,"x":2,"start":"2024-01-01T00:00:00.000Z","end":"2024-01-01T08:00:00.000Z"}'
+    sent = [
+        b'{"average":1.5,"count":{"a":1,"a":2},"data_type":"contentLength-average-window-running"}',
+        b'{"window":%s,"average":2e1,"data_type":"contentLength-average-window-8h"}' % window,
+    ]
+    decoded = decode_metrics(messages(spark, [(at(), message) for message in sent]))
+    assert_rows(rows(decoded, "window_end", "average"), [(None, 1.5), (at(hours=8), 20.0)])
+
+
 def test_verdicts_agree_with_python(spark, payloads):
     def verdict(message: bytes | None) -> str:
         if not (message or b"").strip(b" \t\n\r"):

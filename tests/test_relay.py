@@ -9,6 +9,7 @@ import pytest
 
 from hitmill.jobs.chain import Chain
 from hitmill.sources.spool import Spool
+from hitmill.sources.tables import COMPACT_AFTER, Table
 from hitmill.streaming.relay import SpoolRelay
 from tests.support import assert_rows, at, payload, rows
 
@@ -124,6 +125,35 @@ def test_a_running_relay_comes_back_to_a_file_that_was_empty(spool, put, topic,
     assert sent[-1] == 2 and rows(topic.read(), "payload") == [(b"quick",), (b"slow",)]
 
 
+def test_a_sweep_opens_no_file_that_was_sent_before(spool, put, directory, topic, settings):
+    relay = SpoolRelay(spool, topic, settings)
+    put("sent", b"1")
+    relay.send_backlog()
+    # Spark refuses to read a file this large, so any attempt fails the sweep. It takes up no space.
+    os.truncate(directory / "sent", 2**31)
+    os.utime(directory / "sent", (0, at().timestamp()))
+    relay.send_backlog()
+    put("new", b"2", at(seconds=1))
+    relay.send_backlog()
+    assert rows(topic.read(), "payload") == [(b"1",), (b"2",)]
+
+
+def test_the_relay_keeps_no_payload_and_forgets_names_that_left_the_spool(
+    spark, spool, put, directory, topic, settings, tmp_path
+):
+    relay = SpoolRelay(spool, topic, settings)
+    put("stays", b"stays")
+    for number in range(COMPACT_AFTER + 1):
+        put(f"r{number}", b"goes")
+        relay.send_backlog(include_empty=False)
+        (directory / f"r{number}").unlink()
+    relay.send_backlog()
+    assert topic.read().count() == COMPACT_AFTER + 2
+    assert not any((tmp_path / "checkpoint" / "outbox").rglob("*.parquet"))
+    names = Table(spark, f"{settings.checkpoint}/names", "file_name string")
+    assert rows(names.read()) == [(f"r{COMPACT_AFTER}",), ("stays",)]
+
+
 def test_spool_to_metrics_counts_each_file_once_over_reruns(spool, put, topic, changelog, rules, settings):
     def running_total() -> list[tuple]:
         metrics = Chain(topic, changelog, rules, settings).spool_to_metrics(spool)

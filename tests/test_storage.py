@@ -13,6 +13,7 @@ from hitmill.functions.measures import sums
 from hitmill.model import MESSAGE_SCHEMA
 from hitmill.session import scoped_settings, shared_folder
 from hitmill.sources.dataset import Dataset
+from hitmill.sources.folders import Commit, Folder
 from hitmill.sources.replay import Replay
 from hitmill.sources.tables import PartitionedTable, Table, UpsertTable
 from hitmill.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
@@ -68,7 +69,7 @@ def test_upserts_compact_and_remove_only_what_the_same_run_wrote(spark, tmp_path
     one = frame(spark, [("a", 1), (None, 2)], SCHEMA)
     UpsertTable(spark, str(tmp_path), SCHEMA, add_up).upsert(one, "earlier-run")
     (tmp_path / "notes.txt").write_text("not the table's")
-    found = set(tmp_path.iterdir())
+    found = set(tmp_path.rglob("*.*"))
 
     table = UpsertTable(spark, str(tmp_path), SCHEMA, add_up, compact_after=2)
     for batch in range(7):
@@ -76,8 +77,8 @@ def test_upserts_compact_and_remove_only_what_the_same_run_wrote(spark, tmp_path
         assert not table.upsert(one, f"batch-{batch}")
     assert_rows(rows(table.read()), [("a", 8), (None, 16)])
     assert len(table.current_commits()) <= 2
-    assert found < set(tmp_path.iterdir()) and any(tmp_path.glob("*earlier-run/*.parquet"))
-    assert not any(tmp_path.glob("*batch-0/*.parquet"))
+    assert found < set(tmp_path.rglob("*.*")) and any(tmp_path.rglob("*earlier-run/*.parquet"))
+    assert not any(tmp_path.rglob("*batch-0/*.parquet"))
     assert not table.upsert(one, "batch-0")
 
 
@@ -99,6 +100,37 @@ def test_new_messages_come_after_those_that_brought_their_offsets(spark, topic):
     assert [payload for *_, payload in sorted(rows(topic.read()))] == [b"copied", b"new"]
 
 
+def test_a_topic_has_no_limit_on_commits_or_tasks(spark, topic):
+    topic.folder.make(Commit(2**22, "long-ago", mark=2**45).folder_name)
+    topic.publish(spark.range(70_000, numPartitions=70_000).select(F.col("id").cast("string").alias("payload")))
+    summary = topic.read().agg(F.count_distinct("msg_offset"), F.min("msg_offset"))
+    assert rows(summary) == [(70_000, 2**45)] and topic.folder.last().number == 2**22 + 1
+    assert topic.next_offset() < 2**45 + 2 * 70_000
+
+
+def test_publishing_lists_no_commits_and_a_reader_can_start_at_one(spark, topic, monkeypatch):
+    for number in range(2500):
+        Path(topic.folder.path_of(Commit(number, f"old-{number}", mark=number))).mkdir(parents=True)
+    batch, listed, names = messages(spark, [(at(), b"new")]).drop("msg_offset"), [], Folder.names
+    topic.publish(batch, "first")
+    since = topic.next_offset()
+    monkeypatch.setattr(Folder, "names", lambda folder, pattern: listed.append(pattern) or names(folder, pattern))
+    assert [topic.publish(batch, name) for name in "abab"] == [True, True, False, False]
+    assert listed == []
+    assert rows(topic.read(since), "payload") == [(b"new",)] * 2
+    assert len(listed) == 2
+
+
+def test_a_crash_between_marker_and_commit_loses_no_name(spark, tmp_path):
+    table, one = Table(spark, str(tmp_path), SCHEMA), frame(spark, [("a", 1)], SCHEMA)
+    table.append(one, "first")
+    with pytest.raises(Exception, match="nowhere"):
+        table.folder.add_written("part-second", str(tmp_path / "nowhere"))
+    resumed = Table(spark, str(tmp_path), SCHEMA)
+    assert [resumed.append(one, name) for name in ("first", "second", "second")] == [False, True, False]
+    assert not table.append(one, "second") and table.read().count() == 2
+
+
 def test_replay_cuts_any_range_of_offsets_evenly(spark, tmp_path):
     offsets = [-(2**63), -(2**62) - 1, -(2**62), 2**62, 2**63 - 1]
     replay = Replay(frame(spark, [(offset, at(), None) for offset in offsets], MESSAGE_SCHEMA), str(tmp_path), 4)
@@ -118,6 +150,7 @@ def test_topic_addresses(spark, tmp_path):
     assert (kafka.topic, kafka.options["kafka.bootstrap.servers"]) == ("requests", "one:9092,two:9092")
     assert kafka.options["maxOffsetsPerTrigger"] == "5"
     assert isinstance(open_topic(spark, str(tmp_path)), FolderTopic)
+    assert open_topic(spark, f"{tmp_path}?partitions=4").partitions == 4
     with pytest.raises(ValueError):
         open_topic(spark, "kafka://one:9092")
 
@@ -134,11 +167,11 @@ def test_kafka_is_replayed_from_the_start_and_streamed_from_where_asked(spark):
 
 def test_kafka_records_keep_payload_and_time_and_have_no_key(spark):
     sent = to_kafka_records(messages(spark, [(at(microseconds=1), b"\xff")]))
-    stored = sent.withColumns({"offset": F.lit(7), "timestamp": F.lit(at(days=9))})
+    stored = sent.withColumns({"partition": F.lit(3), "offset": F.lit(7), "timestamp": F.lit(at(days=9))})
     assert rows(sent, "key") == [(None,)]
-    assert rows(from_kafka_records(stored)) == [(7, at(microseconds=1), b"\xff")]
+    assert rows(from_kafka_records(stored)) == [(3, 7, at(microseconds=1), b"\xff")]
     foreign = stored.withColumn("headers", F.when(F.lit(False), F.col("headers")))
-    assert rows(from_kafka_records(foreign)) == [(7, at(days=9), b"\xff")]
+    assert rows(from_kafka_records(foreign)) == [(3, 7, at(days=9), b"\xff")]
 
 
 def test_scoped_settings_are_put_back(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 from fractions import Fraction
 
 import pytest
@@ -13,15 +13,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hitmill.model import STANDARD_METRICS, TEXT_FIELDS
-from hitmill.operators.changelog import current_metrics, decode_metrics
+from hitmill.operators.changelog import current_metrics, decode_metrics, restored_totals
+from hitmill.operators.metrics import empty_averages
 from hitmill.operators.records import decode_requests
 from hitmill.plans import common_sql, streams
+from hitmill.sources.tables import COMPACT_AFTER
 from hitmill.sources.topics import FolderTopic
 from hitmill.streaming import addresses, alerts, heavy_keys, landing, rate_limit, serving
 from hitmill.streaming.metrics import open_windows, publish_metrics
 from tests.support import assert_rows, at, messages, payload, request_log, rows, sql_rows
 
+NO_TIMESTAMP = datetime.fromtimestamp(-0.001, timezone.utc)
 ADDRESS_COUNTS = STANDARD_METRICS.only(["sourceIp"], ["running", "30m"])
+DECISIONS = ("source_ip", "allowed_count", "rejected_count", "first_rejected_offset")
 
 
 @pytest.fixture
@@ -101,10 +105,58 @@ def test_a_new_checkpoint_publishes_anew(send, requests, changelog, settings):
     assert changelog.read().count() == 4
 
 
+def test_the_main_job_reads_each_message_once_and_counts_one_without_a_timestamp(send, requests, changelog, settings):
+    send((at(), "a"), (NO_TIMESTAMP, "a"))
+    job = publish_metrics(requests, changelog, settings, ADDRESS_COUNTS)
+    job.wait()
+    assert sum(progress.numInputRows for query in job.queries for progress in query.recentProgress) == 2
+    expected = [(None, 2), (at(minutes=30), 1), (NO_TIMESTAMP + timedelta(milliseconds=1), 1)]
+    assert_rows(rows(current_metrics(changelog.read()), "window_end", "request_count"), expected)
+
+
+def test_no_stream_loses_times_before_1970(spark, send, requests, rules, tmp_path, settings):
+    send((NO_TIMESTAMP - timedelta(days=1), "a"), (at(), "b"))
+    windows, sessions = str(tmp_path / "windows"), str(tmp_path / "sessions")
+    bursts, surges = alerts.burst_table(spark, f"{tmp_path}/bursts"), alerts.surge_table(spark, f"{tmp_path}/surges")
+    landing.land_closed_windows(requests, windows, settings).wait()
+    landing.land_sessions(requests, sessions, settings).wait()
+    alerts.alert_on_bursts(requests, bursts, settings, least_requests=1).wait()
+    alerts.alert_on_surges(requests, request_log(spark, []), rules, surges, settings, least_requests=1).wait()
+    assert rows(landing.read_landed(spark, windows, landing.CLOSED_WINDOW_SCHEMA), "source_ip") == [("a",)]
+    assert rows(landing.read_landed(spark, sessions, landing.SESSION_SCHEMA), "source_ip") == [("a",)]
+    assert (bursts.read().count(), surges.read().count()) == (10, 2)
+
+
+def test_the_empty_average_is_published_first_and_never_again(spark, topic, requests, changelog, settings):
+    spec = STANDARD_METRICS.only(["contentLength"], ["running"])
+
+    def averages_after_a_run() -> list[float]:
+        publish_metrics(requests, changelog, settings, spec, opening=empty_averages(spark, spec)).wait()
+        return [average for _, average in sorted(rows(decode_metrics(changelog.read()), "msg_offset", "average"))]
+
+    assert averages_after_a_run() == averages_after_a_run() == [0.0]
+    topic.publish(messages(spark, [(at(), payload(contentLength=8))]))
+    assert averages_after_a_run() == averages_after_a_run() == [0.0, 8.0]
+
+
+@pytest.mark.parametrize("resend_running", [True, False])
+def test_restored_totals_are_added_once_over_restarts(spark, topic, requests, changelog, settings, resend_running):
+    spec = STANDARD_METRICS.only(["httpVersion", "contentLength"], ["running"])
+    counts = [{"httpVersion": key, "count": count} for key, count in [("1.1", 9), ("1.1", 2), ("1.0", 1)]]
+    lost = [payload(**count, data_type=spec.data_types[0]) for count in counts]
+    lost.append(payload(average=10, data_type=spec.data_types[1]))
+    changelog.publish(messages(spark, [(at(), message) for message in lost]))
+    for count, average in [(3, 8.0), (4, 6.8)]:
+        topic.publish(messages(spark, [(at(), payload(httpVersion="1.1", contentLength=2))]))
+        publish_metrics(requests, changelog, settings, spec, resend_running, restored_totals(changelog.read())).wait()
+        found = rows(current_metrics(changelog.read()), "metric_key", "request_count", "average")
+        assert_rows(found, [("1.0", 1, None), ("1.1", count, None), (None, None, average)])
+
+
 def test_one_failing_metric_ends_the_whole_job(spark, send, requests, tmp_path, settings):
     class NoRunningTotals(FolderTopic):
         def publish(self, batch, name=None):
-            assert not name.startswith("complete"), "the topic is down"
+            assert batch.where("window_start IS NULL").isEmpty(), "the topic is down"
             return super().publish(batch, name)
 
     send((at(), "a"))
@@ -112,7 +164,7 @@ def test_one_failing_metric_ends_the_whole_job(spark, send, requests, tmp_path,
     job = publish_metrics(requests, changelog, replace(settings, follow=True), ADDRESS_COUNTS)
     with pytest.raises(StreamingQueryException, match="the topic is down"):
         job.wait()
-    assert len(job.queries) == 2 and not any(query.isActive for query in job.queries)
+    assert len(job.queries) == 1 and not any(query.isActive for query in job.queries)
 
 
 def test_closed_windows_are_written_once(spark, send, requests, tmp_path, settings):
@@ -142,6 +194,13 @@ def test_a_session_grows_over_batches_until_it_is_idle(spark, send, requests, tm
     assert landed((at(hours=1, minutes=1), "a")) == finished
 
 
+def test_a_session_finished_by_under_a_millisecond_waits_a_batch(spark, send, requests, tmp_path, settings):
+    for clock, expected in [(500, []), (1000, [("a",)])]:
+        send(*[(at(microseconds=500), "a")] * (not expected), (at(minutes=30, seconds=5, microseconds=clock), "b"))
+        landing.land_sessions(requests, str(tmp_path / "out"), settings).wait()
+        assert rows(landing.read_landed(spark, str(tmp_path / "out"), landing.SESSION_SCHEMA), "source_ip") == expected
+
+
 def test_an_alert_is_updated_while_it_lasts(spark, send, requests, tmp_path, settings):
     table = alerts.burst_table(spark, str(tmp_path / "out"))
     for expected in ([], [(2,)] * 5, [(3,)] * 5):
@@ -184,6 +243,25 @@ def test_an_address_is_announced_by_the_batch_that_first_holds_it(
     assert rows(table.read(), "source_ip", "record_time") == [("", at()), ("a", at(hours=2))]
 
 
+def test_announcements_are_compacted(spark, send, requests, rules, tmp_path, settings):
+    table = addresses.announcement_table(spark, str(tmp_path / "out"))
+    nothing = table.read()
+    for _ in range(COMPACT_AFTER):
+        table.append(nothing)
+    send((at(), "a"))
+    addresses.announce_new_sources(requests, request_log(spark, []), rules, table, settings).wait()
+    assert len(table.current_commits()) == 1 and rows(table.read(), "source_ip") == [("a",)]
+
+
+def test_a_batch_that_does_not_concern_the_dashboard_writes_nothing(spark, topic, tmp_path, settings):
+    table = serving.dashboard_table(spark, str(tmp_path / "out"))
+    window = {"start": "2024-01-01T00:00:00.000Z", "end": "2024-01-01T08:00:00.000Z"}
+    other_horizon = payload(window=window, average=1.5, data_type="contentLength-average-window-8h")
+    topic.publish(messages(spark, [(at(), other_horizon), (at(), None)]))
+    serving.follow_dashboard(topic.read_stream(), table, settings).wait()
+    assert not table.folder.exists() and not any((tmp_path / "checkpoint").rglob("*.parquet"))
+
+
 def test_the_dashboard_is_refreshed_after_each_batch(spark, topic, tmp_path, settings):
     table = serving.dashboard_table(spark, str(tmp_path / "out"))
     for key, expected in [("a", [("a",)]), ("b", [("a",), ("b",)])]:
@@ -226,7 +304,19 @@ def test_rate_limit_is_exact_for_floods(spark, topic, tmp_path, settings, burst)
         topic.publish(messages(spark, batch, start).repartition(3))
         buckets = rate_limit.bucket_table(spark, str(tmp_path / "out"))
         rate_limit.apply_rate_limit(topic.read_stream(), buckets, settings, rate_limit.RateLimit(burst)).wait()
-    assert_rows(rows(buckets.read().drop("clock", "credit")), limit_one_by_one(requests, burst))
+    assert_rows(rows(buckets.read(), *DECISIONS), limit_one_by_one(requests, burst))
+
+
+def test_a_long_backlog_of_one_address_is_taken_in_bounded_slices(spark, topic, tmp_path, settings):
+    limit = rate_limit.RateLimit(slice_runs=1000)
+    requests = [(offset, at(seconds=offset / 5), "a") for offset in range(4500)]
+    backlog = messages(spark, [(time, payload(sourceIp="a")) for _, time, _ in requests])
+    for batch in (backlog.where("msg_offset < 1500"), backlog):
+        assert rows(rate_limit.message_runs(batch, limit).agg(F.max(F.size("runs")))) == [(1000,)]
+    topic.publish(backlog)
+    buckets = rate_limit.bucket_table(spark, str(tmp_path / "out"))
+    rate_limit.apply_rate_limit(topic.read_stream(), buckets, settings, limit).wait()
+    assert_rows(rows(buckets.read(), *DECISIONS), limit_one_by_one(requests))
 
 
 def assert_heavy(found: list[tuple], truth: Counter, error: float) -> None:
