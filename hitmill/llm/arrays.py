@@ -54,6 +54,14 @@ def true_spans(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct values as they first appear: each element's number, and for each number an element."""
+    distinct = pa.array(values).dictionary_encode()
+    number, example = distinct.indices.to_numpy().astype(np.int64), np.empty(len(distinct.dictionary), np.int64)
+    example[number] = np.arange(len(number))
+    return number, example
+
+
 def look_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray, default: float) -> np.ndarray:
     """The value that goes with each key among the ``known`` ones, else the default."""
     places = pc.index_in(pa.array(keys), value_set=pa.array(known)).fill_null(len(known))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitmill.llm.arrays import chunks, joined_characters, map_characters, mix, owners, window_hashes
+from hitmill.llm.arrays import chunks, joined_characters, map_characters, mix, number_distinct, owners, window_hashes
 from hitmill.llm.corpus import BROADCAST_BYTES, documents, map_chunks, plain_text, stored
 
 UNDETERMINED = "und"
@@ -58,10 +58,7 @@ class Encoder:
         margin = self.gram - 1
         letters = np.insert(map_characters(characters, _letter, np.uint32), np.repeat(bounds, margin), _GAP)
         profile = profile_of_text[owners(bounds + margin * np.arange(len(bounds)))]
-        distinct = pa.array(window_hashes(letters, self.gram)).dictionary_encode()
-        gram = distinct.indices.to_numpy().astype(np.int64)
-        example = np.empty(len(distinct.dictionary), np.int64)
-        example[gram] = np.arange(len(gram))
+        gram, example = number_distinct(window_hashes(letters, self.gram))
         grams = letters[example[:, None] + np.arange(self.gram)]
 
         count = profile_of_text.max() + 1

@@ -19,6 +19,7 @@ from hitmill.llm.arrays import (
     joined_bytes,
     look_up,
     mix,
+    number_distinct,
     offsets,
     owners,
     pack,
@@ -73,7 +74,7 @@ def _saturated(counts: np.ndarray) -> np.ndarray:
 def _answer(tallies: pa.Table) -> pa.Table:
     """The tallies of one bucket with the corpus's counts, and without the tokens that only one text has."""
     tokens, bounds = unpack(tallies["tokens"], np.uint32)
-    number = pa.array(tokens).dictionary_encode().indices.to_numpy()
+    number, _ = number_distinct(tokens)
     totals = _saturated(np.bincount(number, unpack(tallies["counts"], _COUNT_TYPE)[0]))[number]
     shared = np.flatnonzero(totals > 1)
     bounds = np.searchsorted(shared, bounds)

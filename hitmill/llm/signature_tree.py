@@ -12,9 +12,8 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
-import pyarrow as pa
 
-from hitmill.llm.arrays import owners
+from hitmill.llm.arrays import number_distinct, owners
 
 FANOUT = 4
 _PAIRS_AT_ONCE = 512
@@ -57,7 +56,7 @@ class SignatureTree:
 
     def __init__(self, tokens: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, threshold: Fraction):
         self._sets, self._sizes, self._threshold = np.split(tokens, bounds[1:-1]), sizes, threshold
-        number = pa.array(tokens).dictionary_encode().indices.to_numpy()
+        number, _ = number_distinct(tokens)
         twice = np.bincount(number) > 1
         owner, token = owners(bounds)[twice[number]], (np.cumsum(twice) - 1)[number[twice[number]]]
         width = 64 * (min(twice.sum(), 8 * len(token) // len(sizes)) // 64 + 1)

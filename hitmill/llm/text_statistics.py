@@ -10,7 +10,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitmill.llm.arrays import hash_spans, joined_bytes, mix, run_bounds, true_spans, window_hashes, word_spans
+from hitmill.llm.arrays import (
+    hash_spans,
+    joined_bytes,
+    mix,
+    number_distinct,
+    run_bounds,
+    true_spans,
+    window_hashes,
+    word_spans,
+)
 from hitmill.llm.corpus import map_chunks
 
 REPEAT_WINDOW = 5
@@ -44,11 +53,8 @@ _IS_LETTER = np.array([byte >= 0x80 or chr(byte).isalpha() for byte in range(256
 
 def _tally(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Number the distinct hashes of each text: each element's number, and each number's text and count."""
-    number = pa.array(hashes ^ mix(text.astype(np.uint64))).dictionary_encode().indices.to_numpy()
-    counts = np.bincount(number)
-    text_of_number = np.empty(len(counts), np.int64)
-    text_of_number[number] = text
-    return number, text_of_number, counts
+    number, example = number_distinct(hashes ^ mix(text.astype(np.uint64)))
+    return number, text[example], np.bincount(number)
 
 
 def _in_repeated_window(words: np.ndarray, text: np.ndarray) -> np.ndarray:

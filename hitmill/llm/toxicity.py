@@ -19,6 +19,7 @@ from hitmill.llm.arrays import (
     joined_characters,
     look_up,
     map_characters,
+    number_distinct,
     owners,
     pack,
     ranges,
@@ -84,10 +85,7 @@ class _Words:
 
     def terms(self) -> tuple[np.ndarray, np.ndarray]:
         """Each word's number among the distinct words, and for each of those the hashes of itself and its stems."""
-        distinct = pa.array(self.hashes).dictionary_encode()
-        number = distinct.indices.to_numpy()
-        example = np.empty(len(distinct.dictionary), np.int64)
-        example[number] = np.arange(len(number))
+        number, example = number_distinct(self.hashes)
         whole, starts, ends = self.hashes[example], self._starts[example], self._ends[example]
         terms = [whole]
         for length in STEM_LENGTHS:
