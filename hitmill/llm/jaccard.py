@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.llm.arrays import unpack
-from hitmill.llm.corpus import digest, documents, plain_text, stored
+from hitmill.llm.corpus import digest, documents, never_broadcast, plain_text, stored
 from hitmill.llm.shingles import distinct_texts, prefixed_sets
 from hitmill.llm.signature_tree import SignatureTree
 from hitmill.operators.graph import connected_components
@@ -148,7 +148,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("root", F.coalesce("root", "node"))
     )
     firsts = nodes.groupBy("root").agg(F.min("itself").alias("first"), F.count("*").alias("texts"))
-    classes = nodes.join(stored(firsts.where(F.col("texts") > 1)), "root", "left")
+    classes = nodes.join(never_broadcast(stored(firsts.where(F.col("texts") > 1))), "root", "left")
     return classes.select("digest", "size", F.coalesce("first", "itself").alias("first"))
 
 
@@ -158,7 +158,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     A null text or one without words is alone. Repeated rows are copies and get the same result. Null ids
     are passed over in naming a component, and other columns are ignored. Shingles are compared by 64-bit hash.
     """
-    rows = documents(docs).select("doc_id", digest("text").alias("digest")).join(_classes(docs, similarity), "digest")
+    rows = documents(docs).select("doc_id", digest("text").alias("digest"))
+    rows = rows.join(never_broadcast(_classes(docs, similarity)), "digest")
     component = F.when(F.col("size") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
     return rows.select("doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"))
 
@@ -169,7 +170,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), digest(plain_text()).alias("digest"))
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     staying = firsts.select(F.struct("first.doc_id", "digest").alias("key"))
-    worded = rows.dropDuplicates(["key"]).join(staying, "key", "left_semi").select("row.*")
+    worded = rows.dropDuplicates(["key"]).join(never_broadcast(staying), "key", "left_semi").select("row.*")
     return worded.union(docs.where(~plain_text().rlike(r"\S")))
 
 
