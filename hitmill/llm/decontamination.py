@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from hitmill.llm.corpus import boxed, broadcast_if_small, keyed, never_broadcast, plain_text, stored
 
+SIEVE_WORDS = 1 << 20
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -77,18 +79,29 @@ def _verified(agreement: Column, needed: Column, seeds: SpacedSeeds) -> Column:
     return verified
 
 
+def _sieved(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``seed`` may be a wanted one, by a Bloom filter with three bits in one word per seed.
+
+    Its size is fixed, so it can be broadcast whatever the benchmark; a huge one only lets more through.
+    """
+    word = F.pmod(F.shiftright("seed", 18), F.lit(SIEVE_WORDS)).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (0, 6, 12)))
+    sieve = wanted.groupBy(word).agg(F.bit_or(bits).alias("set_bits"))
+    passed = seeds.withColumn("word", word).join(F.broadcast(sieve), "word")
+    return passed.where(bits.bitwiseAND(F.col("set_bits")) == bits).select(*seeds.columns)
+
+
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     width = seeds.reach + seeds.window
     # An item that is too short for an overlap must be there whole.
     needed = F.least("words", F.lit(seeds.window - seeds.substitutions))
     # The two sides are padded differently, so that padding never equals padding.
     items = _seeds(benchmark, "item_id", seeds, padding=0).where(F.col("words") >= seeds.window - seeds.reach)
-    items = stored(items.select("item_id", "seed", F.col("context").alias("wanted"), needed.alias("needed")).distinct())
-    passage = F.xxhash64("wanted", "needed").alias("passage")
+    items = stored(items.select("item_id", "seed", F.col("context").alias("wanted"), needed.alias("needed")))
     # A passage that many items share, such as a prompt, is compared once.
-    passages = stored(items.drop("item_id").distinct())
+    passage, passages = F.xxhash64("wanted", "needed").alias("passage"), stored(items.drop("item_id").distinct())
 
-    hits = _seeds(keyed(docs), "key", seeds, padding=1).join(broadcast_if_small(passages, 64 + 8 * width), "seed")
+    hits = _sieved(_seeds(keyed(docs), "key", seeds, padding=1), passages).join(passages, "seed")
     agreement = sum((F.col("context")[at] == F.col("wanted")[at]).cast("bigint") * (1 << at) for at in range(width))
     compared = stored(hits.select("key", "position", "needed", passage, agreement.alias("agreement")))
     equal = F.filter(F.sequence(F.lit(0), F.lit(width - 1)), lambda at: F.bit_get("verified", at) == 1)
@@ -107,7 +120,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, case ignored,
     counted from 0. An item with fewer words than an overlap needs is found only whole, and one shorter
     than every mask, null or empty, is never found. Repeated rows on either side count once.
-    The benchmark's seeds are broadcast if their count allows it; documents are then not shuffled.
+    Only the seeds that pass a Bloom filter of the benchmark's are shuffled.
     """
     return (
         _overlaps(docs, benchmark, seeds)

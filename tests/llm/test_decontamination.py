@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from hitmill.llm import corpus as corpus_helpers
+from hitmill.llm import decontamination
 from hitmill.llm.decontamination import SpacedSeeds, drop_contaminated, find_overlaps, flag_contaminated
 from hitmill.llm.queries import benchmark_contamination
 from tests.llm.corpora import ODD_ROWS, corpus, edited, numbered, prose, query_table
@@ -38,9 +38,9 @@ def substituted(text: str, places: tuple[int, ...]) -> str:
     return " ".join("other" if at in places else word for at, word in enumerate(text.split()))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [1 << 25, 0])
-def test_overlaps_match_brute_force_with_and_without_a_broadcast(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(corpus_helpers, "BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("sieve_words", [decontamination.SIEVE_WORDS, 1])
+def test_overlaps_match_brute_force_also_if_the_sieve_is_full(spark, monkeypatch, sieve_words):
+    monkeypatch.setattr(decontamination, "SIEVE_WORDS", sieve_words)
     two_changes = [substituted(ITEMS[0][1], places) for places in combinations(range(13), 2)]
     others = [
         *(f"{prose(at, at)} {edited(ITEMS[1][1], at, at)} {prose(5, -at)}" for at in range(20)),
