@@ -1,8 +1,8 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
 Copies are folded into one text. Texts that share a prefix token meet in a *block*, named after the
-first text with that token, so near copies meet in a few blocks and not once per token. Blocks are cut
-into *tiles* of bounded size, and each tile, or pair of tiles, is joined by a signature tree.
+most typical text with that token, so near copies meet in a few blocks and not once per token. Blocks
+are cut into *tiles* of bounded size, and each tile, or pair of tiles, is joined by a signature tree.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.llm.arrays import unpack
@@ -49,14 +49,19 @@ class Similarity:
 def _members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``node``s of each ``block``. Of two linked sets the smaller is ``tight``: it has little of its own."""
     ratio = similarity.ratio
-    tight = F.col("shared") * (ratio.denominator + ratio.numerator) >= F.col("size") * 2 * ratio.numerator
-    weight = F.col("shared") + _SET_WEIGHT
-    tokens = sets.select("node", weight.alias("weight"), tight.alias("tight"), F.explode("prefix").alias("token"))
+
+    def shares_enough(other_size: Column) -> Column:
+        return F.col("shared") * (ratio.denominator + ratio.numerator) >= (F.col("size") + other_size) * ratio.numerator
+
+    tight = shares_enough(F.col("size")).alias("tight")
+    tokens = sets.select("node", "size", "shared", "rarity", tight, F.explode("prefix").alias("token"))
     blocks = tokens.groupBy("token").agg(
-        F.min("node").alias("block"), ((F.count("*") > 1) & F.bool_or("tight")).alias("hopeful")
+        F.min(F.struct("rarity", "node"))["node"].alias("block"),
+        F.min(F.when(F.col("tight"), F.col("size"))).alias("smallest"),
+        F.count("*").alias("texts"),
     )
-    members = tokens.join(stored(blocks.where("hopeful")), "token")
-    return stored(members.select("block", "node", "weight", "tight").distinct())
+    members = tokens.join(stored(blocks.where(F.col("texts") > 1)), "token").where(shares_enough(F.col("smallest")))
+    return stored(members.select("block", "node", (F.col("shared") + _SET_WEIGHT).alias("weight"), "tight").distinct())
 
 
 def _tile_counts(members: DataFrame, similarity: Similarity, *by: str) -> DataFrame:
@@ -114,9 +119,9 @@ def _rerooted(rows: DataFrame, edges: DataFrame) -> DataFrame:
 def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """A ``root`` for each ``node`` that could have a link; linked nodes have the same.
 
-    First each tile is joined by itself, together with its block's first text. That unites most of a
-    huge group of near copies at linear cost. Then only the texts outside a block's largest component
-    are compared with its other tiles.
+    First each tile is joined by itself, together with its block's typical text. That unites most of
+    a huge group of near copies at linear cost. Then only the texts outside a block's largest component
+    are compared with its other tiles; only that step can cost the square of their number.
     """
     members = _members(sets, similarity)
     tiles = _tile_counts(members, similarity, "block")

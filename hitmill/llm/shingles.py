@@ -83,7 +83,7 @@ def _answer(tallies: pa.Table) -> pa.Table:
 
 
 def prefixed_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Per ``node``: the ``size`` of its set, and what a similar set could share with it.
+    """Per ``node``: the ``size`` of its set, its shingles' mean ``rarity``, and what a similar set could share with it.
 
     Two similar sets have a token in common among their rarest few. Those, less the ones that no other
     text has, are the ``prefix``; for most texts it is empty. Otherwise ``shingles`` holds the ``shared``
@@ -125,13 +125,19 @@ def prefixed_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFram
         shingles, bounds = shingles[needed], offsets(np.where(lengths > 0, shared, 0))
         rarest_first = np.lexsort((counts[needed], owner[needed]))
         tokens = (shingles[rarest_first[ranges(bounds[:-1], lengths)]] >> unused_bits).view(np.int64)
-        prefix = pa.ListArray.from_arrays(offsets(lengths).astype(np.int32), tokens)
         return pa.table(
-            {"node": lot["node"], "size": sizes, "shared": shared, "prefix": prefix, "shingles": pack(shingles, bounds)}
+            {
+                "node": lot["node"],
+                "size": sizes,
+                "shared": shared,
+                "rarity": np.bincount(owner, 1 / counts, len(lot)) / np.maximum(sizes, 1),
+                "prefix": pa.ListArray.from_arrays(offsets(lengths).astype(np.int32), tokens),
+                "shingles": pack(shingles, bounds),
+            }
         )
 
     tallies = map_chunks(texts.select("lot", "text"), tally, _TALLY, 1 << _LOT_BITS)
     answers = stored(tallies.groupBy("bucket").applyInArrow(_answer, _TALLY))
     lots = texts.select("lot", "node", "text").groupBy("lot").cogroup(answers.groupBy("lot"))
-    schema = "node bigint, size bigint, shared bigint, prefix array<bigint>, shingles binary"
+    schema = "node bigint, size bigint, shared bigint, rarity double, prefix array<bigint>, shingles binary"
     return stored(lots.applyInArrow(prefixes, schema))

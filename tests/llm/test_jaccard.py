@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from hitmill.llm import jaccard
 from hitmill.llm.arrays import offsets
 from hitmill.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_classes, similar_pairs
 from hitmill.llm.queries import near_duplicates
@@ -84,6 +85,21 @@ def test_blocks_cut_into_many_tiles_lose_no_link(spark):
     assert rows(near_duplicate_classes(corpus(spark, documents), similarity)) == classes_plainly(documents, similarity)
 
 
+def test_a_huge_group_around_one_original_costs_a_few_rows_a_text_in_small_cells(spark, monkeypatch):
+    original, cell_sizes, join_cells = prose(150, "original"), [], jaccard._join_cells
+
+    def measured(cells, *arguments, **options):
+        cell_sizes.extend(size for (size,) in rows(cells.groupBy("cell").count(), "count"))
+        return join_cells(cells, *arguments, **options)
+
+    monkeypatch.setattr(jaccard, "_join_cells", measured)
+    # Each copy is near the original, but hardly any is near another copy.
+    texts = [*(edited(original, 2, at) for at in range(3000)), *[original] * 3000]
+    classes = near_duplicate_classes(corpus(spark, numbered(texts)), Similarity(4, 0.85, tile_shingles=20_000))
+    assert rows(classes, "component_id") == [(0,)] * 6000
+    assert max(cell_sizes) < 150 and sum(cell_sizes) < 3 * 3000
+
+
 def test_every_link_between_different_texts(spark):
     first_ids = {text: doc_id for doc_id, text in reversed(families())}
     ids = list(first_ids.values())
