@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import batched, chain, pairwise
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -11,50 +10,85 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Tokenizer
 
-from hitmill.llm.arrays import chunks, offsets, owners, pack, ranges, utf8
-from hitmill.llm.corpus import documents
+from hitmill.llm.arrays import (
+    hash_spans,
+    joined_bytes,
+    number_distinct,
+    offsets,
+    owners,
+    pack,
+    ranges,
+    utf8,
+    word_spans,
+)
+from hitmill.llm.corpus import documents, map_chunks
 
 TOKEN_TYPE = np.dtype("<u4")
-_REMEMBERED_WORDS = 650_000
+_CHUNK_BYTES = 1 << 21
 _WORDS_PER_CALL = 500
-_PROBE = " One  two,\tit's\n\n3 four. "
+_PROBE = b" One  two,\tit's\n\n3 four. "
 
 
-class _Encoder:
-    """Gives the ids that the tokenizer gives, as bytes.
+class TextEncoder:
+    """Gives the ids that a tokenizer gives.
 
-    A tokenizer that drops white space encodes a text word by word. Each distinct word is then
-    encoded once and remembered, which is several times faster.
+    A tokenizer that drops white space encodes a text word by word. Each distinct word is then encoded
+    once and remembered by its 64-bit hash, which is several times faster. Beyond ``memory`` words, all
+    are forgotten and learned anew.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: str, memory: int = 2_000_000):
+        self._tokenizer, self._memory = Tokenizer.from_str(definition), memory
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        whole, *words = self._ids([_PROBE.encode(), *_PROBE.encode().split()])
+        whole, *words = self._ids([_PROBE, *_PROBE.split()])
         self._by_word = np.array_equal(whole, np.concatenate(words))
         if self._by_word:
             # No word holds a line feed, so as a token of its own it marks where one word's ids end.
             self._tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and each text's bounds in them."""
+        if not self._by_word:
+            parts = self._ids(utf8(texts))
+            return np.concatenate(parts), offsets([len(part) for part in parts])
+        if len(self._hashes) > self._memory:
+            self._forget()
+        data, bounds = joined_bytes(texts)
+        starts, ends = word_spans(data)
+        hashes = hash_spans(data, starts, ends)
+        number, example = number_distinct(hashes)
+        # In order of their hashes, words are looked up in one sweep through the memory.
+        order = np.argsort(hashes[example])
+        example = example[order]
+        self._learn(hashes[example], data.tobytes(), starts[example], ends[example])
+        entry = np.empty_like(order)
+        entry[order] = np.searchsorted(self._hashes, hashes[example])
+        first, count = self._first[entry][number], self._count[entry][number]
+        return self._pool[ranges(first, count)], offsets(count)[np.searchsorted(starts, bounds)]
 
     def _ids(self, texts: list[bytes]) -> list[np.ndarray]:
         decoded = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         return [np.array(encoding.ids, TOKEN_TYPE) for encoding in encodings]
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if not self._by_word:
-            return [ids.tobytes() for ids in self._ids(texts)]
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        for words in batched(set(chain.from_iterable(split)).difference(self._known), _WORDS_PER_CALL):
-            (ids,) = self._ids([b"\n".join([b"", *words, b""])])
-            data, size = ids.tobytes(), TOKEN_TYPE.itemsize
-            marks = size * np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
-            self._known.update(zip(words, [data[a + size : b] for a, b in pairwise(marks.tolist())], strict=True))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+    def _forget(self) -> None:
+        """The memory is the sorted hashes of words, and for each of them a stretch of a pool of ids."""
+        self._hashes, self._pool = np.empty(0, np.uint64), np.empty(0, TOKEN_TYPE)
+        self._first = self._count = np.empty(0, np.int32)
+
+    def _learn(self, hashes: np.ndarray, data: bytes, starts: np.ndarray, ends: np.ndarray) -> None:
+        place = np.searchsorted(self._hashes, hashes)
+        new = place == np.searchsorted(self._hashes, hashes, side="right")
+        words = (data[start:end] for start, end in zip(starts[new].tolist(), ends[new].tolist()))
+        encoded = [self._ids([b"\n".join([*some, b""])])[0] for some in batched(words, _WORDS_PER_CALL)]
+        before, self._pool = len(self._pool), np.concatenate([self._pool, *encoded])
+        marks = np.flatnonzero(self._pool[before:] == self._tokenizer.token_to_id("\n"))
+        count = np.diff(marks, prepend=-1) - 1
+        self._hashes = np.insert(self._hashes, place[new], hashes[new])
+        self._first = np.insert(self._first, place[new], before + marks - count)
+        self._count = np.insert(self._count, place[new], count)
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -64,26 +98,24 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
     32-bit). A null or empty text is one piece of ``end_id`` alone. Repeated rows are cut each time,
     ids may be null, and other columns are ignored. Only the submitting process reads the tokenizer file.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    end = np.array(end_id, TOKEN_TYPE).tobytes()
-
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for chunk in chunks(batches):
-            encoder = encoder or _Encoder(definition.value)
-            encoded = encoder.encode(utf8(chunk["text"]))
-            tokens = np.array([len(ids) // TOKEN_TYPE.itemsize + 1 for ids in encoded])
-            counts = -(-tokens // capacity)
-            document, piece = owners(offsets(counts)), ranges(np.zeros_like(counts), counts)
-            length = np.minimum(capacity, tokens[document] - piece * capacity)
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"].take(document),
-                    "piece": piece.astype(np.int32),
-                    "start": piece * capacity,
-                    "length": length,
-                    "ids": pack(np.frombuffer(end.join([*encoded, b""]), TOKEN_TYPE), offsets(length)),
-                }
-            )
-
-    return documents(docs).mapInArrow(pieces, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    # A worker keeps its copy of a broadcast value, so the encoder that it puts there serves all its tasks.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
+
+    def pieces(chunk: pa.RecordBatch) -> dict:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(shared.value["definition"])
+        ids, bounds = shared.value["encoder"].encode(chunk["text"])
+        tokens = np.diff(bounds) + 1
+        counts = -(-tokens // capacity)
+        document, piece = owners(offsets(counts)), ranges(np.zeros_like(counts), counts)
+        length = np.minimum(capacity, tokens[document] - piece * capacity)
+        return {
+            "doc_id": chunk["doc_id"].take(document),
+            "piece": piece.astype(np.int32),
+            "start": piece * capacity,
+            "length": length,
+            "ids": pack(np.insert(ids, bounds[1:], end_id), offsets(length)),
+        }
+
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    return map_chunks(documents(docs), pieces, schema, _CHUNK_BYTES)

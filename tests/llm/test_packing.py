@@ -6,13 +6,14 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 from hitmill.llm.packing import assemble_sequences, best_fit, improve_by_swaps, pack_pieces
 from hitmill.llm.queries import TOKENIZER_FILE, packed_sequences
-from hitmill.llm.tokens import cut_into_pieces
+from hitmill.llm.tokens import TextEncoder, cut_into_pieces
 from tests.llm.corpora import ODD_ROWS, corpus, numbered, prose, query_table
 from tests.support import frame, in_order, rows
 
@@ -63,6 +64,13 @@ def test_pieces_of_odd_rows_hold_the_tokenizers_ids(spark, name):
     assert rows(cut_into_pieces(corpus(spark, ODD_ROWS), file)) == pieces_plainly(ODD_ROWS, file)
 
 
+def test_forgetting_words_changes_no_id():
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    encoder = TextEncoder(tokenizer.to_str(), memory=100)
+    for text in (prose(70, at) for at in range(8)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_many_groups_with_ties_and_repeated_rows(spark):
     lengths = [*random.Random(1).choices(range(1, 101), k=2000), *[25] * 1000]
     schema = "id int, length int, item string, row string"
