@@ -19,6 +19,7 @@ _LEAST_SPREAD = {
     "volume": 0.5,
     "burst": 0.5,
     "active_time": 0.35,
+    "agent_variety": 0.35,
     "upload_bytes": 2.0,
     "body_share": 0.2,
     "unknown_agent_share": 0.2,
@@ -32,6 +33,9 @@ _PRIOR_REQUESTS = 5
 def address_days(requests: DataFrame, classify: Classifier) -> DataFrame:
     """Per address and day, its ``request_count`` and the traits that describe the day."""
     count = F.col("request_count")
+    variety = requests.groupBy("source_ip", utc_day("record_time").alias("request_day")).agg(
+        F.log1p(F.count_distinct("user_agent")).alias("agent_variety")
+    )
     return (
         with_looked_up_family(with_address(requests), classify)
         .groupBy("source_ip", window_start("record_time", HALF_HOUR).alias("half_hour"))
@@ -51,6 +55,7 @@ def address_days(requests: DataFrame, classify: Classifier) -> DataFrame:
             (F.sum("bodies") / (F.sum(count) + _PRIOR_REQUESTS)).alias("body_share"),
             (F.sum("unknown") / (F.sum(count) + _PRIOR_REQUESTS)).alias("unknown_agent_share"),
         )
+        .join(variety, ["source_ip", "request_day"])
     )
 
 
@@ -107,3 +112,21 @@ def unusual_days(requests: DataFrame, classify: Classifier) -> DataFrame:
     ranks = with_sum_before(levels, [], score.desc(), "count", "higher")
     ranks = ranks.select(score, (F.col("higher") + 1).alias("unusual_rank"))
     return scored.join(ranks, "unusual_score").select("unusual_rank", *scored.columns)
+
+
+def drill_results(requests: DataFrame, drills: DataFrame, classify: Classifier, reviewed: float = 0.02) -> DataFrame:
+    """How ``unusual_days`` ranks each address-day that staged requests touch, once they are mixed into the real ones.
+
+    The ranking is not told which are staged. A drill is ``noticed`` if it ranks within the share of all
+    address-days that gets ``reviewed``.
+    """
+    drills = drills.distinct()
+    ranked = materialize(unusual_days(requests.unionByName(drills, allowMissingColumns=True), classify))
+    staged = drills.groupBy("source_ip", utc_day("record_time").alias("request_day"))
+    share = F.col("unusual_rank") / ranked.agg(F.count("*")).scalar()
+    return (
+        staged.agg(F.count("*").alias("drill_requests"))
+        .join(ranked, ["source_ip", "request_day"])
+        .select("source_ip", "request_day", "drill_requests", "request_count", "reason", "unusual_rank")
+        .withColumns({"rank_share": share, "noticed": share <= reviewed})
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hitmill.learning.automation import automation_scores
 from hitmill.learning.families import suggest_families
 from hitmill.learning.forecast import backtest_last_week
-from hitmill.learning.outliers import unusual_days
+from hitmill.learning.outliers import drill_results, unusual_days
 from hitmill.learning.rule_mining import propose_rules
 from hitmill.learning.segments import segment_addresses
 from hitmill.sources.dataset import Dataset
@@ -42,6 +42,12 @@ def unusual_source_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return unusual_days(data.read("request_log"), data.rules())
 
 
+def anomaly_drill_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the ranking of unusual days notices each staged drill, and for what reason."""
+    data = Dataset(spark, data_dir)
+    return drill_results(data.read("request_log"), data.read("drill_requests"), data.rules())
+
+
 def agent_rule_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agents that fall under ``Other``, grouped into templates, with proposed rules."""
     data = Dataset(spark, data_dir)

@@ -24,6 +24,7 @@ TABLE_SCHEMAS = {
     "spool_files": "file_name string, modified_at timestamp, payload binary",
     "ingress_messages": MESSAGE_SCHEMA,
     "request_log": REQUEST_LOG_SCHEMA,
+    "drill_requests": REQUEST_LOG_SCHEMA.replace("log_seq", "drill_seq"),
     "metric_messages": MESSAGE_SCHEMA,
     "ingress_partitions": PARTITIONED_MESSAGE_SCHEMA,
     "metric_partitions": PARTITIONED_MESSAGE_SCHEMA,

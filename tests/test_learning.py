@@ -154,6 +154,14 @@ def test_all_address_days_are_ranked_by_score(spark, folder):
     assert all(row[0] == 1 + (scores > row[-1]).sum() for row in found)
 
 
+def test_most_drills_rank_among_the_days_that_get_reviewed(spark, sample_dir):
+    found = rows(models.anomaly_drill_results(spark, sample_dir))
+    statement = f"""SELECT source_ip, record_time::DATE, count(DISTINCT drill_seq)
+                    FROM {sql.in_utc("drill_requests")} WHERE source_ip IS NOT NULL GROUP BY ALL"""
+    assert_rows([row[:3] for row in found], sql_rows(statement, sample_dir))
+    assert np.mean([row[-1] for row in found]) >= 0.85
+
+
 def test_agents_that_differ_in_numbers_and_ids_share_a_template_and_rule(spark, rules):
     agents = ["zub-sdk/1.2 (build 8)", "zub-sdk/10.0.1 (build 9)", "zub-sdk/1.2 (build 8)"]
     agents += ["poke 0a1b2c3d4e", "poke 1234567890", "Mozilla/5.0 (compatible; Zubbot/2.1)", "?!", "curl/8", None]
