@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hitmill.llm.arrays import joined_bytes, ranges, run_bounds, window_hashes, window_minima
 from hitmill.llm.burrows_wheeler import repeated_spans
-from hitmill.llm.corpus import KEY_TYPE, digest, keyed, map_chunks, stored
+from hitmill.llm.corpus import KEY_TYPE, broadcast_if_small, digest, keyed, map_chunks, never_broadcast, stored
 
 _WINDOWS_PER_PASSAGE = 1024
 _HASHED_AT_ONCE = 1 << 17
@@ -121,6 +121,7 @@ def _repeats(texts: DataFrame, min_length: int, anchor_bytes: int) -> DataFrame:
         if choices == 1 or (crowded := stored(sizes.where(F.col("size") > anchor_bytes))).isEmpty():
             settled.append(distinct)
             break
+        crowded = broadcast_if_small(crowded, 32)
         settled.append(stored(distinct.join(crowded, "anchor", "left_anti")))
         texts = stored(passages.join(crowded, "anchor").select("key", "start", "text"))
         choices = -(-choices // _FEWER_CHOICES)
@@ -164,7 +165,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, anchor_bytes: int = 1
         lambda start, end: F.substring("text", (start + 1).cast("int"), (end - start).cast("int")).cast("string"),
     )
     return (
-        texts.join(merged, "key", "left")
+        texts.join(never_broadcast(merged), "key", "left")
         .withColumns({bound: F.coalesce(bound, F.array()) for bound in ("start", "end")})
         .select(
             "key.doc_id",
