@@ -15,7 +15,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.llm.arrays import joined_bytes, ranges, run_bounds, window_hashes, window_minima
@@ -132,6 +132,16 @@ def _repeats(texts: DataFrame, min_length: int, anchor_bytes: int) -> DataFrame:
     return located.select("key", (start + F.col("begin")).alias("start"), (start + F.col("end")).alias("end"))
 
 
+def _between_spans(text: Column) -> Column:
+    """The bytes of a text outside the spans in the arrays ``start`` and ``end``."""
+    parts = F.zip_with(
+        F.array_prepend(F.col("end").cast("array<int>"), 0),
+        F.array_append(F.col("start").cast("array<int>"), F.length(text)),
+        lambda start, end: F.substring(text, start + 1, end - start).cast("string"),
+    )
+    return F.array_join(parts, "").cast("binary")
+
+
 def remove_repeats(docs: DataFrame, min_length: int = 400, anchor_bytes: int = 1 << 20) -> DataFrame:
     """Remove each UTF-8 byte that lies in ``min_length`` bytes which also start elsewhere in some document.
 
@@ -158,19 +168,14 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, anchor_bytes: int = 1
         )
     )
 
-    size = F.length("text").cast("bigint")
-    between = F.zip_with(
-        F.array_prepend("end", F.lit(0).cast("bigint")),
-        F.array_append("start", size),
-        lambda start, end: F.substring("text", (start + 1).cast("int"), (end - start).cast("int")).cast("string"),
-    )
     return (
         texts.join(never_broadcast(merged), "key", "left")
         .withColumns({bound: F.coalesce(bound, F.array()) for bound in ("start", "end")})
         .select(
             "key.doc_id",
-            size.alias("n_bytes"),
+            F.length("text").cast("bigint").alias("n_bytes"),
             F.arrays_zip("start", "end").alias("spans"),
-            F.array_join(between, "").cast("binary").alias("kept"),
+            # Each use of a binary column copies it. As the argument of a function it is copied once.
+            F.transform(F.array("text"), _between_spans)[0].alias("kept"),
         )
     )
