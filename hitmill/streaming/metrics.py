@@ -60,14 +60,13 @@ class _Publisher:
         return self._publish(totals.where("changed"), name)
 
     def send_changes_and_running(self, changed: DataFrame, name: str) -> bool:
+        is_running = F.col("horizon") == RUNNING
         with counted(changed) as changes:
             if changes:
-                earlier = self._running.read_commits(self._running.current_commits())
-                totals = _latest_totals(changed.unionByName(earlier))
-                if self._opening.current_commits():
-                    totals = totals.unionByName(self._opening.read()).groupBy(*TOTAL_KEYS).agg(*sums(*_MEASURES))
-                self._publish(totals, name)
-                self._running.upsert(changed.where(F.col("horizon") == RUNNING), name)
+                self._running.upsert(changed.where(is_running), name)
+                both = self._running.read().unionByName(self._opening.read())
+                running = both.groupBy(*TOTAL_KEYS).agg(*sums(*_MEASURES))
+                self._publish(changed.where(~is_running).unionByName(running), name)
         return True
 
     def _publish(self, totals: DataFrame, name: str) -> bool:
