@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hitmill.llm.arrays import CHUNK_BYTES, chunks
-from hitmill.session import materialize_as_table, scoped_settings
+from hitmill.session import scoped_settings, work_folder
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 BROADCAST_BYTES = 32 << 20
@@ -26,6 +28,7 @@ _STORED_STEP = {
     # Spark judges a table by its files, which can be a twentieth of its rows. Only counted rows are broadcast.
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
+_steps: ContextVar[list[str]] = ContextVar("steps")
 
 
 def plain_text() -> Column:
@@ -64,8 +67,26 @@ def stored(rows: DataFrame) -> DataFrame:
     Per-key totals are also stored before they are joined back to their rows. Spark splits a hot key
     of a join only if both sides come straight from a shuffle, which an aggregate does not.
     """
-    with scoped_settings(rows.sparkSession, _STORED_STEP):
-        return materialize_as_table(rows)
+    spark = rows.sparkSession
+    path = work_folder(spark, "corpus")
+    with scoped_settings(spark, _STORED_STEP):
+        rows.write.parquet(path)
+    _steps.get([]).append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def keeping_last_step(spark: SparkSession) -> Iterator[None]:
+    """When the block has ended, delete the tables that ``stored`` made in it, but for the last: its result."""
+    steps: list[str] = []
+    outer = _steps.set(steps)
+    try:
+        yield
+    finally:
+        _steps.reset(outer)
+    for path in map(spark._jvm.org.apache.hadoop.fs.Path, steps[:-1]):
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    _steps.get([]).extend(steps[-1:])
 
 
 def broadcast_if_small(rows: DataFrame, row_bytes: int) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.llm.arrays import unpack
-from hitmill.llm.corpus import digest, documents, never_broadcast, plain_text, stored
+from hitmill.llm.corpus import digest, documents, keeping_last_step, never_broadcast, plain_text, stored
 from hitmill.llm.shingles import distinct_texts, prefixed_sets
 from hitmill.llm.signature_tree import SignatureTree
 from hitmill.operators.graph import connected_components
@@ -143,15 +143,16 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per text ``digest``: its set's ``size``, and the ``first`` document of its component."""
-    texts = distinct_texts(docs)
-    sets = prefixed_sets(texts, similarity.words, similarity.ratio)
-    itself = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "digest")
-    nodes = stored(
-        texts.select("node", "digest", itself.alias("itself"))
-        .join(sets.select("node", "size"), "node")
-        .join(_components(sets, similarity), "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
-    )
+    with keeping_last_step(docs.sparkSession):
+        texts = distinct_texts(docs)
+        sets = prefixed_sets(texts, similarity.words, similarity.ratio)
+        itself = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "digest")
+        nodes = stored(
+            texts.select("node", "digest", itself.alias("itself"))
+            .join(sets.select("node", "size"), "node")
+            .join(_components(sets, similarity), "node", "left")
+            .withColumn("root", F.coalesce("root", "node"))
+        )
     firsts = nodes.groupBy("root").agg(F.min("itself").alias("first"), F.count("*").alias("texts"))
     classes = nodes.join(never_broadcast(stored(firsts.where(F.col("texts") > 1))), "root", "left")
     return classes.select("digest", "size", F.coalesce("first", "itself").alias("first"))

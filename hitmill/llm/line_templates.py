@@ -17,7 +17,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitmill.llm.corpus import boxed, digest, keyed, never_broadcast, stored
+from hitmill.llm.corpus import boxed, digest, keeping_last_step, keyed, never_broadcast, stored
 
 WILDCARD = "<*>"
 
@@ -115,11 +115,12 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
 
 def _rewritten(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
     """Each ``row`` with its remaining ``text`` and the numbers of its ``dropped`` lines."""
-    lines, _ = _parse(docs, tree)
-    going = lines.join(stored(_recurring(lines, "template_id", tree)), "template_id")
-    if keep_first:
-        going = going.where(~F.col("key.doc_id").eqNullSafe(F.col("first")))
-    going = stored(going.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("dropped")))
+    with keeping_last_step(docs.sparkSession):
+        lines, _ = _parse(docs, tree)
+        going = lines.join(stored(_recurring(lines, "template_id", tree)), "template_id")
+        if keep_first:
+            going = going.where(~F.col("key.doc_id").eqNullSafe(F.col("first")))
+        going = stored(going.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("dropped")))
 
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     remaining = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")

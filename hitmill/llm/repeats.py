@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 
 from hitmill.llm.arrays import joined_bytes, ranges, run_bounds, window_hashes, window_minima
 from hitmill.llm.burrows_wheeler import repeated_spans
-from hitmill.llm.corpus import KEY_TYPE, broadcast_if_small, digest, keyed, map_chunks, never_broadcast, stored
+from hitmill.llm.corpus import (
+    KEY_TYPE,
+    broadcast_if_small,
+    digest,
+    keeping_last_step,
+    keyed,
+    map_chunks,
+    never_broadcast,
+    stored,
+)
 
 _WINDOWS_PER_PASSAGE = 1024
 _HASHED_AT_ONCE = 1 << 17
@@ -156,17 +165,18 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, anchor_bytes: int = 1
     texts = keyed(docs).withColumn("text", F.col("text").cast("binary"))
     stretches = F.collect_set(F.struct("start", "end"))
     starts, ends = F.col("starts"), F.col("ends")
-    # With starts and ends sorted apart, a gap opens wherever a start lies beyond the end before it.
-    merged = stored(
-        _repeats(texts.withColumn("start", F.lit(0)), min_length, anchor_bytes)
-        .groupBy("key")
-        .agg(F.sort_array(stretches["start"]).alias("starts"), F.sort_array(stretches["end"]).alias("ends"))
-        .select(
-            "key",
-            F.filter(starts, lambda start, at: (at == 0) | (start > F.get(ends, at - 1))).alias("start"),
-            F.filter(ends, lambda end, at: (at == F.size(ends) - 1) | (end < F.get(starts, at + 1))).alias("end"),
+    with keeping_last_step(docs.sparkSession):
+        # With starts and ends sorted apart, a gap opens wherever a start lies beyond the end before it.
+        merged = stored(
+            _repeats(texts.withColumn("start", F.lit(0)), min_length, anchor_bytes)
+            .groupBy("key")
+            .agg(F.sort_array(stretches["start"]).alias("starts"), F.sort_array(stretches["end"]).alias("ends"))
+            .select(
+                "key",
+                F.filter(starts, lambda start, at: (at == 0) | (start > F.get(ends, at - 1))).alias("start"),
+                F.filter(ends, lambda end, at: (at == F.size(ends) - 1) | (end < F.get(starts, at + 1))).alias("end"),
+            )
         )
-    )
 
     return (
         texts.join(never_broadcast(merged), "key", "left")
