@@ -2,7 +2,7 @@
 
 A stage takes the session, the documents that the stage before kept, and the folder of the tables
 ``labels`` and ``benchmark``. All but the last return the columns they were given, extra ones included.
-Null and empty texts pass every filter but, if it scores them high, the first; they pack as one end token.
+A null or empty text is scored by the first stage, passes the other filters, and packs as one end token.
 Ids may be null, repeated rows are copies, and no documents give no sequences.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitmill.llm.corpus import stored
+from hitmill.llm.corpus import keeping_last_step, stored
 from hitmill.llm.decontamination import drop_contaminated
 from hitmill.llm.jaccard import Similarity, drop_near_duplicates
 from hitmill.llm.line_templates import drop_boilerplate
@@ -63,5 +63,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        with keeping_last_step(spark):
+            docs = stored(stage(spark, docs, sf_dir))
     return docs
