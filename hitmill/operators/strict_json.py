@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -132,20 +133,25 @@ def _parse_in_full(payload: Column, members: Mapping[str, Member]) -> Column:
     return F.get(F.transform(F.array(F.from_json(envelope, schema, _STANDARD_JSON_ONLY)), unwrap), 0)
 
 
+@lru_cache(maxsize=16)
+def _steps(member_items: tuple[tuple[str, Member], ...]) -> tuple[Column, Column, Column]:
+    """The expressions of ``with_object``. They take many calls to the JVM to build, so they are kept."""
+    members, payload, parts = dict(member_items), F.col("payload"), F.col("_parts")
+    is_usual = F.get(parts, len(members)) == "}"
+    values = [member.from_text(F.get(parts, at)).alias(key) for at, (key, member) in enumerate(member_items)]
+    either = F.when(is_usual, F.struct(*values)).otherwise(F.col("_unusual"))
+    return _usual_parts(payload, members), F.when(~is_usual, _parse_in_full(payload, members)), either
+
+
 def with_object(messages: DataFrame, name: str, members: Mapping[str, Member]) -> DataFrame:
     """Add the struct column ``name``: the ``members`` of ``payload``, listed in their usual order.
 
     It is null unless the payload is one whole JSON object. Of a repeated member the last counts.
     """
-    payload, parts = F.col("payload"), F.col("_parts")
-    is_usual = F.get(parts, len(members)) == "}"
-    values = [
-        member.from_text(F.get(parts, at)).alias(key) for at, (key, member) in enumerate(members.items())
-    ]
-    either = F.when(is_usual, F.struct(*values)).otherwise(F.col("_unusual"))
+    parts, unusual, either = _steps(tuple(members.items()))
     return (
-        messages.withColumn("_parts", _usual_parts(payload, members))
-        .withColumn("_unusual", F.when(~is_usual, _parse_in_full(payload, members)))
+        messages.withColumn("_parts", parts)
+        .withColumn("_unusual", unusual)
         # Behind a generator, the work is not copied into each filter that looks at a member.
         .withColumn(name, F.explode(F.array(either)))
         .drop("_parts", "_unusual")

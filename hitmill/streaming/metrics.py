@@ -9,7 +9,7 @@ from hitmill.functions.agents import COMMON_RULES, Classifier
 from hitmill.functions.clock import horizon_windows
 from hitmill.functions.measures import sums, values_at_max
 from hitmill.model import RUNNING, STANDARD_METRICS, MetricSpec
-from hitmill.operators.changelog import encode_metrics, in_key_order
+from hitmill.operators.changelog import encode_metrics
 from hitmill.operators.metrics import TOTAL_KEYS, field_values, total_measures, totals_to_metrics
 from hitmill.operators.records import clean_requests, decode_requests
 from hitmill.session import counted
@@ -50,27 +50,31 @@ class _Publisher:
         """Store and publish the totals to start from, unless the job has begun to count."""
         if self._batches.last_name("[0-9]*") is None:
             self._opening.replace(totals, "opening")
-            self._publish(self._opening.read(), name)
+            self._publish(self._running.read(), name, all_opening=True)
 
     def send_changes(self, changed: DataFrame, name: str) -> bool:
-        if not self._opening.current_commits():
-            return self._publish(changed, name)
-        both = changed.withColumn("changed", F.lit(True)).unionByName(self._opening.read(), allowMissingColumns=True)
-        totals = both.groupBy(*TOTAL_KEYS).agg(*sums(*_MEASURES), F.bool_or("changed").alias("changed"))
-        return self._publish(totals.where("changed"), name)
+        return self._publish(changed, name, all_opening=False)
 
     def send_changes_and_running(self, changed: DataFrame, name: str) -> bool:
-        is_running = F.col("horizon") == RUNNING
         with counted(changed) as changes:
             if changes:
-                self._running.upsert(changed.where(is_running), name)
-                both = self._running.read().unionByName(self._opening.read())
-                running = both.groupBy(*TOTAL_KEYS).agg(*sums(*_MEASURES))
-                self._publish(changed.where(~is_running).unionByName(running), name)
+                earlier = self._running.read_commits(self._running.current_commits())
+                self._publish(changed.unionByName(earlier), name, all_opening=True)
+                self._running.append(changed.where(F.col("horizon") == RUNNING), name)
+                self._running.compact()
         return True
 
-    def _publish(self, totals: DataFrame, name: str) -> bool:
-        return self._changelog.publish(encode_metrics(in_key_order(totals_to_metrics(totals)), self._spec), name)
+    def _publish(self, counted_totals: DataFrame, name: str, all_opening: bool) -> bool:
+        """Send each series' latest total plus its opening one. One shuffle serves that and a key's window order."""
+        totals = _latest_totals(counted_totals.repartition("field_name", "metric_key"))
+        if self._opening.current_commits():
+            both = totals.withColumn("due", F.lit(True)).unionByName(
+                self._opening.read().withColumn("due", F.lit(all_opening))
+            )
+            series = both.repartition("field_name", "metric_key").groupBy(*TOTAL_KEYS)
+            totals = series.agg(*sums(*_MEASURES), F.bool_or("due").alias("due")).where("due")
+        in_order = totals_to_metrics(totals).sortWithinPartitions("window_start")
+        return self._changelog.publish(encode_metrics(in_order, self._spec), name)
 
 
 def publish_metrics(
