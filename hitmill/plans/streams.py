@@ -96,7 +96,8 @@ def stream_watermark_state(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     settings = work.settings(_REQUESTS)
     windowed = STANDARD_METRICS.only(horizons=STANDARD_METRICS.windowed_horizons)
-    start_metrics_job(StoredTopic(work, _REQUESTS), work.topic("changelog"), settings, work.rules(), windowed).wait()
+    source, changelog = StoredTopic(work, _REQUESTS), work.topic("changelog")
+    start_metrics_job(source, changelog, settings, work.rules(), windowed, evict_on_stop=True).wait()
     return open_windows(spark, settings.checkpoint)
 
 

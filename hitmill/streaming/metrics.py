@@ -16,7 +16,7 @@ from hitmill.session import counted
 from hitmill.sources.folders import Folder
 from hitmill.sources.tables import Table, UpsertTable
 from hitmill.sources.topics import MessageSource, Topic
-from hitmill.streaming.runtime import StreamJob, StreamSettings
+from hitmill.streaming.runtime import BATCHES_WITHOUT_INPUT, StreamJob, StreamSettings
 from hitmill.streaming.watermarks import with_closing_time, with_watermark
 
 _QUERY = "totals"
@@ -84,6 +84,7 @@ def publish_metrics(
     spec: MetricSpec = STANDARD_METRICS,
     resend_running: bool = True,
     opening: DataFrame | None = None,
+    evict_on_stop: bool = False,
 ) -> StreamJob:
     """Keep the metrics of a stream of cleaned requests and publish their totals.
 
@@ -95,8 +96,12 @@ def publish_metrics(
 
     ``opening`` are running totals to start from, such as ``empty_averages`` or ``restored_totals``. A new
     job publishes them before any request and adds them to all that it counts; a resumed one keeps its own.
+
+    Windows that the last batch closed leave the state with the next run's first batch. With ``evict_on_stop``,
+    a job that does not follow its input removes them before it ends, at the cost of one more pass over all state.
     """
-    spark, job = requests.sparkSession, StreamJob(settings)
+    spark = requests.sparkSession
+    job = StreamJob(settings, {BATCHES_WITHOUT_INPUT: evict_on_stop and not settings.follow})
     publisher = _Publisher(spark, changelog, settings.checkpoint, spec)
     if opening is not None:
         publisher.open_with(opening, f"opening-{job.identity(spark)}")
@@ -113,10 +118,11 @@ def start_metrics_job(
     spec: MetricSpec = STANDARD_METRICS,
     resend_running: bool = True,
     opening: DataFrame | None = None,
+    evict_on_stop: bool = False,
 ) -> StreamJob:
     """Decode and clean the request messages of ``source``, and ``publish_metrics`` of them."""
     requests = clean_requests(decode_requests(source.read_stream()), classify)
-    return publish_metrics(requests, changelog, settings, spec, resend_running, opening)
+    return publish_metrics(requests, changelog, settings, spec, resend_running, opening, evict_on_stop)
 
 
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:

@@ -19,6 +19,8 @@ from hitmill.sources.folders import Folder
 # it found that name stored and therefore did not compute the batch.
 BatchWriter = Callable[[DataFrame, str], bool]
 
+BATCHES_WITHOUT_INPUT = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 _STARTING = threading.Lock()
 _POLL_SECONDS = 1
 _BYTES_PER_STATE_PARTITION = 512 * 1024
@@ -145,7 +147,7 @@ class StreamJob:
             "spark.sql.streaming.statefulOperator.allowMultiple": "false",
             # Closed windows leave the state with the next batch. An extra batch without input is only
             # needed if closing is what publishes them, or if the job is about to stop.
-            "spark.sql.streaming.noDataMicroBatches.enabled": output_mode == "append" or not self.settings.follow,
+            BATCHES_WITHOUT_INPUT: output_mode == "append" or not self.settings.follow,
             **self._own_session_settings,
         }
         if self.settings.state_partitions:

@@ -74,6 +74,23 @@ def test_a_window_counts_until_five_seconds_past_its_end(spark, send, requests,
     assert rows(open_windows(spark, settings.checkpoint), "metric_key", "window_start") == [("b", second)]
 
 
+@pytest.mark.parametrize(("evict_on_stop", "batches", "held"), [(False, 1, ["a", "b"]), (True, 2, ["b"])])
+def test_a_window_stays_closed_whether_or_not_its_run_evicted_it(
+    spark, send, requests, changelog, settings, evict_on_stop, batches, held
+):
+    send((at(), "a"), (at(days=1), "b"))
+    job = publish_metrics(requests, changelog, settings, ADDRESS_COUNTS, evict_on_stop=evict_on_stop)
+    job.wait()
+    assert job.queries[0].lastProgress.batchId + 1 == batches
+    assert [key for (key,) in rows(open_windows(spark, settings.checkpoint), "metric_key")] == held
+
+    send((at(), "a"))
+    publish_metrics(requests, changelog, settings, ADDRESS_COUNTS).wait()
+    assert rows(open_windows(spark, settings.checkpoint), "metric_key") == [("b",)]
+    of_late_address = current_metrics(changelog.read()).where(F.col("metric_key") == "a")
+    assert_rows(rows(of_late_address, "window_start", "request_count"), [(at(), 1), (None, 2)])
+
+
 def test_running_totals_can_be_sent_only_when_changed(send, requests, changelog, settings):
     for request in [(at(days=9), "a"), (at(), "b"), (at(days=-9), "a")]:
         send(request)
