@@ -41,7 +41,8 @@ def follow_dashboard(
         changed = merge(batch)
         with counted(changed) as changes:
             if changes:
-                snapshot.upsert(changed, name)
+                snapshot.append(changed, name)
+                snapshot.compact()
                 table.replace(bars(snapshot.read(), stale_averages=not per_window), name)
                 table.drop_outdated()
         return True
