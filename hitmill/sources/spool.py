@@ -45,12 +45,16 @@ class Spool:
         """Session settings under which tiny files are listed and read thousands to a task."""
         return {"spark.sql.files.openCostInBytes": "32k", **listing_settings(self.spark)}
 
-    def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The files that are there now, except empty ones. They are opened only if ``payload`` is used.
+    def listing(self) -> DataFrame:
+        """List the folder once, for several calls of ``read`` to share."""
+        return self.spark.read.load(self.path, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS)
+
+    def read(self, wanted: DataFrame | None = None, listing: DataFrame | None = None) -> DataFrame:
+        """The files that are there now, or in ``listing``, except empty ones. Only a use of ``payload`` opens them.
 
         ``wanted`` narrows them to some ``file_name``s; files older than its least ``record_time`` stay unopened.
         """
-        files = self.spark.read.load(self.path, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS)
+        files = self.listing() if listing is None else listing
         if wanted is None:
             return self._records(files)
         oldest = F.timestamp_micros(F.lit(wanted.agg(F.min(F.unix_micros("record_time"))).first()[0]).cast("bigint"))

@@ -48,14 +48,15 @@ class SpoolRelay:
         """Send every file that is there now and was not sent before. If there is none, no file is opened."""
         with self._sending, scoped_settings(self._spool.spark, self._spool.small_file_settings()):
             self._send_outbox()
-            listed = self._spool.read().withColumn("payload", F.lit(None).cast("binary"))
+            listing = self._spool.listing()
+            listed = self._spool.read(listing=listing).withColumn("payload", F.lit(None).cast("binary"))
             if include_empty:
                 # Listed second, a file that is filled meanwhile is missed for now rather than sent twice.
                 listed = listed.unionByName(self._spool.read_empty())
             unsent = listed.join(self._sent.read(), "file_name", "left_anti")
             with counted(unsent) as files:
                 if files:
-                    filled = self._spool.read(unsent.where(F.isnull("payload")))
+                    filled = self._spool.read(unsent.where(F.isnull("payload")), listing)
                     self._outbox.append(filled.unionByName(unsent.dropna()), f"sweep-{uuid.uuid4().hex}")
             self._send_outbox()
 

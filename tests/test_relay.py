@@ -138,6 +138,17 @@ def test_a_sweep_opens_no_file_that_was_sent_before(spool, put, directory, topic
     assert rows(topic.read(), "payload") == [(b"1",), (b"2",)]
 
 
+def test_a_sweep_lists_once_and_passes_over_a_file_that_went_meanwhile(
+    spool, put, directory, topic, settings, monkeypatch
+):
+    put("stays", b"1")
+    put("goes", b"2")
+    monkeypatch.setattr(spool, "listing", [spool.listing()].pop)
+    (directory / "goes").unlink()
+    SpoolRelay(spool, topic, settings).send_backlog()
+    assert rows(topic.read(), "payload") == [(b"1",)]
+
+
 def test_the_relay_keeps_no_payload_and_forgets_names_that_left_the_spool(
     spark, spool, put, directory, topic, settings, tmp_path
 ):
