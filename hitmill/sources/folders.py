@@ -13,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 COMMITS_PER_SEGMENT = 1000
+# A commit's rename says that it is whole. A success marker would only be one more file for every reader to list.
+COMMIT_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class Folder:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hitmill.sources.folders import Commit, CommitFolder
+from hitmill.sources.folders import COMMIT_OPTIONS, Commit, CommitFolder
 
 COMPACT_AFTER = 16
 
@@ -98,7 +98,7 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, name: str | None) -> bool:
         def write(path: str) -> None:
             writer = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema)).write
-            writer.save(path, self._format, partitionBy=self.partition_by, **self._options)
+            writer.options(**COMMIT_OPTIONS).save(path, self._format, partitionBy=self.partition_by, **self._options)
 
         return self.folder.add(kind + (name or uuid.uuid4().hex), write)
 

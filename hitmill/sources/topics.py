@@ -22,7 +22,7 @@ from hitmill.model import MESSAGE_SCHEMA, PARTITIONED_MESSAGE_SCHEMA
 from hitmill.operators.ordered import row_in_task
 from hitmill.operators.partitions import with_partition
 from hitmill.session import listing_settings, scoped_settings, shuffle_partitions
-from hitmill.sources.folders import CommitFolder, Folder
+from hitmill.sources.folders import COMMIT_OPTIONS, CommitFolder, Folder
 from hitmill.sources.tables import no_rows
 
 # Spark cannot set the timestamp of a Kafka record, so the record time travels in this header.
@@ -109,7 +109,7 @@ class FolderTopic:
             first, written = self.next_offset(), Observation()
             placed = self._placed(messages, first).withColumn("record_time", _record_time(messages))
             stored = placed.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-            stored.observe(written, F.max("msg_offset").alias("greatest")).write.parquet(path)
+            stored.observe(written, F.max("msg_offset").alias("greatest")).write.options(**COMMIT_OPTIONS).parquet(path)
             greatest = written.get["greatest"]
             return first if greatest is None else max(first, greatest + 1)
 

@@ -39,6 +39,15 @@ def test_append_replace_and_named_writes(spark, tmp_path):
     assert rows(before) == [("a", 1), ("b", 2)]
 
 
+def test_commits_need_no_success_marker_even_without_rows(spark, topic, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), "payload binary, id bigint", partition_by="id")
+    for count in (0, 2):
+        batch = spark.range(count).withColumn("payload", F.lit(b"{}"))
+        assert table.append(batch) and topic.publish(batch)
+        assert table.read().count() == topic.read().count() == count
+    assert not any(tmp_path.rglob("_SUCCESS"))
+
+
 def test_a_failed_write_leaves_the_table_and_can_be_repeated(spark, tmp_path):
     table = Table(spark, str(tmp_path), SCHEMA)
     table.replace(frame(spark, [("a", 1)], SCHEMA))
