@@ -33,6 +33,7 @@ from hitmill.llm.corpus import documents, labelled_sample, map_chunks, plain_tex
 
 FOLDS = 5
 STEM_LENGTHS = (4, 6)
+COUNTED_USES = 2
 # A lexicon density is measured for the terms of at least each of these weights.
 WEIGHT_LEVELS = (3, 4.5, 7, 12, 25, 50, 100)
 NEAR_WORDS = 5
@@ -171,8 +172,10 @@ def _with_family(chunk: pa.RecordBatch) -> dict:
 
 
 def _term_counts(chunk: pa.RecordBatch) -> dict:
-    """For each term, the texts that use it, in hundredths: the clean ones of each fold, then the toxic ones.
+    """For each term, its uses in hundredths: those in the clean texts of each fold, then those in the toxic ones.
 
+    A term that a text comes back to is less likely there by chance, which matters when examples are few.
+    Only ``COUNTED_USES`` of a text count, so that one repetitive text cannot make a term strong.
     A long text holds many words by chance, so a text counts in full only if one word in a hundred is the term.
     """
     words, texts = _Words(chunk["text"]), len(chunk)
@@ -182,7 +185,8 @@ def _term_counts(chunk: pa.RecordBatch) -> dict:
     uses = np.sort((term[number] * texts + words.text[:, None])[is_own[number]])
     runs = run_bounds(uses)
     term, text = np.divmod(uses[runs[:-1]], texts)
-    hundredths = np.minimum(100, 100 * 100 * np.diff(runs) // np.diff(words.bounds)[text])
+    each_use = np.minimum(100, 100 * 100 * np.diff(runs) // np.diff(words.bounds)[text])
+    hundredths = each_use * np.minimum(np.diff(runs), COUNTED_USES)
     cell = chunk["label"].to_numpy() * FOLDS + chunk["fold"].to_numpy()
     counts = np.zeros((len(_CLEAN + _TOXIC), len(distinct)), np.int32)
     np.add.at(counts.reshape(-1), cell[text] * len(distinct) + term, hundredths.astype(np.int32))
@@ -190,7 +194,7 @@ def _term_counts(chunk: pa.RecordBatch) -> dict:
 
 
 def _weight(toxic: Column, clean: Column, toxic_share: float) -> Column:
-    """The log-likelihood ratio that a term goes with toxic texts; 0 unless most of its texts are toxic."""
+    """The log-likelihood ratio that a term goes with toxic texts; 0 unless most of its uses are in them."""
     precision = (toxic + 0.01 * toxic_share) / (toxic + clean + 0.01)
     ratio = toxic * F.log(precision / toxic_share) + clean * F.log((1 - precision) / (1 - toxic_share))
     return F.when((precision > (1 + toxic_share) / 2) & (ratio >= WEIGHT_LEVELS[0]), ratio).otherwise(0.0)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from hitmill.llm.queries import toxicity_scores
-from hitmill.llm.toxicity import drop_toxic, learn_toxicity, score_toxicity
+from hitmill.llm.toxicity import _term_counts, drop_toxic, learn_toxicity, score_toxicity
 from tests.llm.corpora import ODD_ROWS, corpus, numbered, prose, query_table
 from tests.support import frame, in_order, rows
 
@@ -37,6 +37,12 @@ def test_a_word_that_is_aimed_at_nobody_is_told_apart(model):
     assert model.probabilities(texts).max() < 0.3
 
 
+@pytest.mark.parametrize(("uses", "hundredths"), [(1, 100), (2, 200), (5000, 200)])
+def test_a_second_use_in_a_text_is_evidence_but_a_flood_is_no_more(uses, hundredths):
+    counts = _term_counts(pa.record_batch({"text": ["zub " * uses], "label": [1], "fold": [0]}))
+    assert counts["toxic_0"].tolist() == [hundredths]
+
+
 def test_odd_rows_are_scored_and_stay(spark, model):
     docs = corpus(spark, [(None, remark("you snarbit", 1)), *ODD_ROWS])
     scores = rows(score_toxicity(docs, model))
