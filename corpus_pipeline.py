@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitmill.llm.corpus import keeping_last_step, stored
+from hitmill.llm.corpus import keeping_last_step, keyed, stored
 from hitmill.llm.decontamination import drop_contaminated
 from hitmill.llm.jaccard import Similarity, drop_near_duplicates
 from hitmill.llm.line_templates import drop_boilerplate
@@ -28,8 +28,11 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Drop the lines of recurring templates, and documents that lose all their words; ``n_chars`` follows.
 
     A template stays in its first document, or a much-copied text would vanish from the corpus altogether.
+    Near copies are told while they are whole, and one that loses a line goes: its rest would pass the next stage.
     """
-    cleaned = drop_boilerplate(docs, keep_first=True)
+    with keeping_last_step(spark):
+        originals = stored(keyed(remove_near_duplicates(spark, docs.select("doc_id", "text"), sf_dir)).select("key"))
+    cleaned = drop_boilerplate(docs, keep_first=True, originals=originals)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -1,32 +1,46 @@
 """Line deduplication with a fixed-depth template tree, as used for parsing logs (He et al., 2017).
 
-A line descends by its number of tokens, then by its leading tokens, to a *leaf*. There its variable
-fields are generalised to ``<*>``, which gives its template. Lines whose template recurs in several
-documents are boilerplate and go.
+A line descends by its number of tokens, then by its leading tokens, to a *leaf*. There it is *alike*
+every line that has enough of its words in the same places, and the places where they differ are the
+variable fields, ``<*>``, of its template. Lines whose template recurs in several documents go.
 
 A log parser generalises a leaf line by line, so its result depends on their order and a leaf must
-fit one process. Here a leaf is generalised by counting: a line keeps those tokens that most lines of
-its leaf have in the same place. Counts add up across tasks, so a leaf may be of any size.
+fit one process. Here a leaf is dealt into tiles of whole documents. A line that its own tile does not
+prove to be boilerplate visits all tiles, so the same lines go as if every pair had been compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitmill.llm.corpus import boxed, digest, keeping_last_step, keyed, never_broadcast, stored
+from hitmill.llm.corpus import KEY_TYPE, boxed, keeping_last_step, keyed, never_broadcast, stored
 
 WILDCARD = "<*>"
+TILE_LINES = 256
+
+_CELLS_AT_ONCE = 1 << 22
+_TILE = ("leaf", "width", "tile")
+_LINE = ("leaf", "width", "tiles", "key", "shape", "numbers")
+_COMPARED = (
+    f"leaf bigint, width int, tiles bigint, key {KEY_TYPE}, shape string, numbers array<int>, "
+    "needed bigint, n_documents bigint, first bigint, variable array<bigint>"
+)
 
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """A token with a digit is always variable. Of the other tokens, a template keeps the share
-    ``similarity``, at least ``min_fixed``, and always those among the ``leading_tokens``.
-    It recurs if ``min_documents`` documents have it.
+    """A token with a digit is always variable; the others are words. Two lines of a leaf are alike if each
+    has the share ``similarity`` of its words, and at least ``min_fixed`` or all, where the other has them.
+    A line recurs if ``min_documents`` documents have one alike.
     """
 
     leading_tokens: int = 2
@@ -38,89 +52,167 @@ class TemplateTree:
         if not (0 <= self.leading_tokens <= self.min_fixed and 0 < self.similarity <= 1 and self.min_documents >= 2):
             raise ValueError("needs leading_tokens <= min_fixed, a similarity in (0, 1] and min_documents >= 2")
 
+    def equal_words_needed(self, words: np.ndarray) -> np.ndarray:
+        share = Fraction(self.similarity).limit_denominator(10**9)
+        return np.maximum(-(-words * share.numerator // share.denominator), np.minimum(words, self.min_fixed))
+
+    def documents_needed(self, words: np.ndarray) -> np.ndarray:
+        return np.full_like(words, self.min_documents)
+
 
 def _lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line's ``shape``, which is its tokens with numbers generalised, and its ``leaf``; null if it is blank."""
+    """Each line's ``shape``, which is its tokens with numbers generalised, ``width`` and ``leaf``, unless it is blank."""
     line, shape = F.col("line"), F.col("shape")
     # Most lines have single spaces and no digit, and one quick search spares them both rewrites.
     spaced = F.regexp_replace(F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*+", WILDCARD), r"\s+", " ")
     plain = ~line.rlike(r"[0-9\t-\r]") & ~line.contains("  ")
-    tokens = F.octet_length(shape) - F.octet_length(F.replace(shape, F.lit(" "))) + 1
+    leaf = F.xxhash64("width", F.substring_index(shape, " ", tree.leading_tokens))
     return (
         keyed(docs)
         .select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .where(line.rlike(r"\S"))
         .select("key", "number", F.trim(F.when(plain, line).otherwise(spaced)).alias("shape"))
-        .withColumn("leaf", F.when(shape != "", F.xxhash64(tokens, F.substring_index(shape, " ", tree.leading_tokens))))
+        .withColumn("width", F.octet_length(shape) - F.octet_length(F.replace(shape, F.lit(" "))) + 1)
+        .withColumn("leaf", leaf)
     )
 
 
-def _recurring(lines: DataFrame, by: str, tree: TemplateTree) -> DataFrame:
-    """The values of a column that enough documents have, each with its ``n_documents`` and ``first`` document."""
-    return (
-        lines.select(by, "key")
-        .distinct()
-        .groupBy(by)
-        .agg(F.count("*").alias("n_documents"), F.min("key.doc_id").alias("first"))
-        .where(F.col("n_documents") >= tree.min_documents)
-    )
+def _changes(*columns: pa.Array) -> np.ndarray:
+    """For each row, whether it is the first or differs from the one before."""
+    values = np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
+    return np.append(True, (values[:, 1:] != values[:, :-1]).any(axis=0))
 
 
-def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each ``shape_id``. Of equally common tokens, the earlier is kept."""
-    tokens = shapes.select("leaf", "shape_id", F.posexplode(F.split("shape", " ")).alias("place", "token"))
-    tokens = tokens.select("shape_id", "place", "token", F.xxhash64("leaf", "place", "token").alias("field"))
-    # Fields that one line alone has are the great majority, and need no row.
-    support = stored(tokens.groupBy("field").agg(F.count("*").alias("support")).where(F.col("support") > 1))
-    common = (
-        tokens.where(F.col("token") != WILDCARD)
-        .join(support, "field")
-        .groupBy("shape_id")
-        .agg(F.sort_array(F.collect_list(F.struct(-F.col("support"), "place")))["place"].alias("common"))
-    )
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same sorted rows, in batches that end where a tile does."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if last := np.flatnonzero(_changes(*batch.select(_TILE).columns))[-1]:
+            yield pa.concat_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.concat_batches(held)
 
-    share = Fraction(str(tree.similarity))
-    places = F.array_compact(F.transform("tokens", lambda token, place: F.when(token != WILDCARD, place)))
-    fixed = F.greatest(F.lit(tree.min_fixed), F.ceil(F.size("ranked") * float(share.numerator) / share.denominator))
-    kept = F.slice("ranked", 1, fixed.cast("int"))
-    variable = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), kept)
-    fields = F.concat(
-        F.transform(kept, lambda place: F.struct(place.alias("place"), F.col("tokens")[place].alias("token"))),
-        F.transform(variable, lambda place: F.struct(place.alias("place"), F.lit(WILDCARD).alias("token"))),
-    )
-    return (
-        shapes.join(common, "shape_id", "left")
-        .withColumn("tokens", F.split("shape", " "))
-        .withColumn("ranked", F.array_union(F.coalesce("common", F.array()), places))
-        .select("shape_id", F.array_join(F.sort_array(fields)["token"], " ").alias("template"))
+
+def _compare_tiles(lines: pa.RecordBatch, tree: TemplateTree, with_fields: bool) -> pa.RecordBatch:
+    split = pc.split_pattern(lines["shape"].cast(pa.large_binary()), " ")
+    bounds, tokens = split.offsets.to_numpy(), split.values.dictionary_encode()
+    codes = tokens.indices.to_numpy()
+    is_word = codes != pc.index(tokens.dictionary, WILDCARD.encode()).as_py()
+    # A number gets another code on the asking side, so that it equals nothing.
+    asked_codes, words = np.where(is_word, codes, -1), np.add.reduceat(is_word, bounds[:-1], dtype=np.int64)
+    enough, doc_ids = tree.equal_words_needed(words), lines["key"].field("doc_id")
+    asks, answers = (lines[role].to_numpy(zero_copy_only=False) for role in ("asks", "answers"))
+    new_tile = _changes(*lines.select(_TILE).columns)
+    new_document = new_tile | _changes(doc_ids.is_null(), doc_ids.fill_null(0), lines["key"].field("text_hash"))
+
+    n_documents, first = np.zeros((2, len(lines)), np.int64)
+    variable = [()] * len(lines)
+    for start, end in pairwise([*np.flatnonzero(new_tile).tolist(), len(lines)]):
+        if not (count := np.count_nonzero(answers[start:end])):
+            continue
+        cells, others = slice(bounds[start], bounds[end]), slice(start, start + count)
+        asked, given = asked_codes[cells].reshape(end - start, 1, -1), codes[cells].reshape(end - start, -1)[:count]
+        asking, step = asks[start:end].nonzero()[0], max(1, _CELLS_AT_ONCE // given.size)
+        for at in range(0, len(asking), step):
+            equal, rows = asked[asking[at : at + step]] == given, start + asking[at : at + step]
+            alike = equal.sum(axis=2) >= np.maximum(enough[rows, None], enough[others])
+            n_documents[rows] = np.logical_or.reduceat(alike, new_document[others].nonzero()[0], axis=1).sum(axis=1)
+            first[rows] = start + alike.argmax(axis=1)
+            if with_fields:
+                for row, differs in zip(rows, (alike[:, :, None] & ~equal).any(axis=1)):
+                    variable[row] = np.flatnonzero(differs).tolist()
+
+    found = {
+        "needed": tree.documents_needed(words),
+        "n_documents": n_documents,
+        "first": doc_ids.take(pa.array(first, mask=n_documents == 0)),
+        "variable": pa.array(variable, pa.list_(pa.int64())),
+    }
+    may_recur = n_documents >= np.where(lines["tiles"].to_numpy() > 1, 1, found["needed"])
+    return pa.record_batch({name: lines[name] for name in _LINE} | found).filter(may_recur)
+
+
+def _compared(tiled: DataFrame, tree: TemplateTree, with_fields: bool) -> DataFrame:
+    """Compare each line that ``asks`` with each of its tile that ``answers``. A tile lies in one partition.
+
+    Those that may recur get the ``n_documents`` that have a line alike, the ``first`` of them, the number
+    that is ``needed``, and, ``with_fields``, the ``variable`` places.
+    """
+    order = (F.desc("answers"), F.asc_nulls_last("key.doc_id"), "key.text_hash")
+    return tiled.sortWithinPartitions(*_TILE, *order).mapInArrow(
+        lambda batches: (_compare_tiles(lines, tree, with_fields) for lines in _whole_tiles(batches)), _COMPARED
     )
 
 
-def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
-    """The lines that could recur, each with its ``template_id``, and the templates."""
-    lines = stored(_lines(docs, tree))
-    # A template cannot recur unless its leaf does, which spares most prose the counting of its tokens.
-    busy = stored(_recurring(lines.dropna(subset="leaf"), "leaf", tree).select("leaf"))
-    lines = stored(lines.join(busy, "leaf").withColumn("shape_id", digest("shape")))
-    templates = _generalise(stored(lines.select("leaf", "shape_id", "shape").distinct()), tree)
-    templates = stored(templates.withColumn("template_id", digest("template")))
-    return stored(lines.join(templates, "shape_id").select("key", "number", "template_id")), templates
+def _dealt(lines: DataFrame, tiles: Column | str) -> DataFrame:
+    """A document's lines of a leaf go to one ``tile``, so that counts of documents add up across tiles."""
+    return lines.withColumns({"tile": F.pmod(F.xxhash64("key"), tiles), "asks": F.lit(True), "answers": F.lit(True)})
+
+
+def _folded(tiled: DataFrame) -> DataFrame:
+    """One row for the lines of a document that have the same shape, with their ``numbers``."""
+    return tiled.groupBy(*tiled.drop("number").columns).agg(F.collect_set("number").alias("numbers"))
+
+
+def _boilerplate(docs: DataFrame, tree: TemplateTree, keep_first: bool, with_fields: bool = False) -> DataFrame:
+    """The lines that go, as ``key``, ``shape``, ``numbers`` and ``variable``."""
+    goes = F.col("n_documents") >= F.col("needed")
+    if keep_first:
+        goes &= ~F.col("key.doc_id").eqNullSafe(F.col("first"))
+    result = ("key", "shape", "numbers", "variable")
+    tiles, document = F.ceil(F.count("*") / TILE_LINES), F.xxhash64("key")
+
+    # A template cannot recur unless its leaf does, which spares most prose any comparison.
+    lines = _lines(docs, tree)
+    leaves = lines.groupBy("leaf").agg(tiles.alias("tiles"), (F.min(document) < F.max(document)).alias("shared"))
+    lines = _dealt(stored(lines.join(stored(leaves.where("shared").drop("shared")), "leaf")), "tiles")
+    at_home = stored(_compared(_folded(lines.repartition(*_TILE)), tree, with_fields))
+    going, unsure = at_home.where(goes).select(*result), at_home.where(~goes & (F.col("tiles") > 1)).select(*_LINE)
+    if unsure.isEmpty():
+        return going
+
+    open_leaves = stored(unsure.groupBy("leaf").agg(tiles.alias("fewer")))
+    if keep_first:
+        # Every tile of a large group has a first line. They settle most of that among themselves.
+        gathered = _dealt(unsure.join(open_leaves, "leaf"), "fewer").repartition(*_TILE)
+        gathered = stored(_compared(gathered, tree, with_fields))
+        going, unsure = going.union(gathered.where(goes).select(*result)), gathered.where(~goes).select(*_LINE)
+
+    hosts = _folded(lines.join(open_leaves, "leaf", "left_semi")).withColumn("asks", F.lit(False))
+    guests = unsure.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    guests = guests.withColumns({"asks": F.lit(True), "answers": F.lit(False)})
+    visits = _compared(hosts.unionByName(guests).repartition(*_TILE), tree, with_fields)
+    totals = visits.groupBy("key", "shape", "numbers", "needed").agg(
+        F.sum("n_documents").alias("n_documents"),
+        F.min("first").alias("first"),
+        F.flatten(F.collect_set("variable")).alias("variable"),
+    )
+    return going.union(stored(totals.where(goes).select(*result)))
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """The boilerplate of a corpus: each recurring ``template`` with its ``n_documents``."""
-    lines, templates = _parse(docs, tree)
-    worded = never_broadcast(templates.select("template_id", "template").distinct())
-    return _recurring(lines, "template_id", tree).join(worded, "template_id").select("template", "n_documents")
+    """The boilerplate of a corpus: each ``template`` of a recurring line, and the ``n_documents`` with such a line.
+
+    A template has the words that the line shares with all the alike lines that it was compared with.
+    """
+    fields = F.transform(
+        F.split("shape", " "),
+        lambda token, place: F.when(F.array_contains("variable", place), WILDCARD).otherwise(token),
+    )
+    return (
+        _boilerplate(docs, tree, keep_first=False, with_fields=True)
+        .groupBy(F.array_join(fields, " ").alias("template"))
+        .agg(F.count_distinct("key").alias("n_documents"))
+    )
 
 
 def _rewritten(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
-    """Each ``row`` with its remaining ``text`` and the numbers of its ``dropped`` lines."""
+    """Each ``key`` and ``row`` with its remaining ``text`` and the numbers of its ``dropped`` lines."""
     with keeping_last_step(docs.sparkSession):
-        lines, _ = _parse(docs, tree)
-        going = lines.join(stored(_recurring(lines, "template_id", tree)), "template_id")
-        if keep_first:
-            going = going.where(~F.col("key.doc_id").eqNullSafe(F.col("first")))
-        going = stored(going.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("dropped")))
+        dropped = F.sort_array(F.flatten(F.collect_list("numbers")))
+        going = stored(_boilerplate(docs, tree, keep_first).groupBy("key").agg(dropped.alias("dropped")))
 
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     remaining = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
@@ -129,6 +221,7 @@ def _rewritten(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFra
         .join(never_broadcast(going), "key", "left")
         .withColumn("lines", F.when(F.col("dropped").isNotNull(), F.split("row.text", "\n")))
         .select(
+            "key",
             "row",
             F.when(F.col("dropped").isNotNull(), remaining).otherwise(F.col("row.text")).alias("text"),
             F.coalesce("dropped", F.array()).alias("dropped"),
@@ -140,7 +233,7 @@ def deduplicate_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep
     """Per row ``doc_id``, the ``text`` without lines of recurring templates, and their numbers, ``dropped_lines``.
 
     Lines end at line feeds and count from 0; tokens lie between ASCII white space. Blank lines stay,
-    and a null text stays null. With ``keep_first``, a template stays in its document of least id.
+    and a null text stays null. With ``keep_first``, a line stays unless a document of lesser id has one alike.
     Rows equal in id and text are one document and get one result. Ids may be null, and other columns
     are ignored. Every join on a key that can be hot is one that Spark can split.
     """
@@ -148,7 +241,17 @@ def deduplicate_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep
     return rewritten.select("row.doc_id", "text", F.col("dropped").alias("dropped_lines"))
 
 
-def drop_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False) -> DataFrame:
-    """The rows, with all their columns, as ``deduplicate_lines`` leaves them. A row that loses its last word goes."""
-    rewritten = _rewritten(docs, tree, keep_first).where((F.size("dropped") == 0) | F.col("text").rlike(r"\S"))
+def drop_boilerplate(
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False, originals: DataFrame | None = None
+) -> DataFrame:
+    """The rows, with all their columns, as ``deduplicate_lines`` leaves them. A row that loses its last word goes.
+
+    ``originals`` has the ``key`` of each document that copies no other. If it is given, a copy that loses
+    a line goes whole, since what is left of it could no longer be told to be a copy.
+    """
+    whole = F.size("dropped") == 0
+    rewritten = _rewritten(docs, tree, keep_first).where(whole | F.col("text").rlike(r"\S"))
+    if originals is not None:
+        marked = originals.select("key", F.lit(True).alias("original")).distinct()
+        rewritten = rewritten.join(never_broadcast(marked), "key", "left").where(whole | F.col("original"))
     return rewritten.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

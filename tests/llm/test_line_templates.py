@@ -1,37 +1,47 @@
 from __future__ import annotations
 
+import random
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 
+import pytest
+
+from hitmill.llm import line_templates
 from hitmill.llm.line_templates import deduplicate_lines, drop_boilerplate, recurring_templates
 from hitmill.llm.queries import boilerplate_removal
-from tests.llm.corpora import ODD_ROWS, corpus, numbered, prose, query_table
+from hitmill.session import scoped_settings
+from tests.llm.corpora import ODD_ROWS, corpus, edited, numbered, prose, query_table
 from tests.support import in_order, rows
 
 NAMES = "Ann Bob Cy Dee Eve Flo Gus".split()
 
 
-def deduplicate_plainly(documents: list[tuple]) -> list[tuple]:
+def deduplicate_plainly(documents: list[tuple], keep_first: bool = False) -> list[tuple]:
     def shape(line: str) -> tuple:
         return tuple(b"<*>" if re.search(rb"\d", token) else token for token in line.encode().split())
 
-    def fields(tokens: tuple) -> list[tuple]:
-        return [(len(tokens), tokens[:2], place, token) for place, token in enumerate(tokens) if token != b"<*>"]
+    def words(tokens: tuple) -> int:
+        return len(tokens) - tokens.count(b"<*>")
+
+    def alike(one: tuple, other: tuple) -> bool:
+        equal, most = sum(a == b != b"<*>" for a, b in zip(one, other)), max(words(one), words(other))
+        return 5 * equal >= 3 * most and equal >= min(5, most)
 
-    shapes = {shape(line) for _, text in documents for line in (text or "").split("\n")}
-    support = Counter(field for tokens in shapes for field in fields(tokens))
-    templates, holders = {}, defaultdict(set)
-    for tokens in shapes:
-        ranked = sorted(fields(tokens), key=lambda field: -support[field])
-        templates[tokens] = len(tokens), frozenset(field[2:] for field in ranked[: max(5, -(-3 * len(ranked) // 5))])
+    leaves = defaultdict(lambda: defaultdict(set))
     for document in documents:
         for tokens in filter(None, map(shape, (document[1] or "").split("\n"))):
-            holders[templates[tokens]].add(document)
+            leaves[len(tokens), tokens[:2]][tokens].add(document)
+
+    def goes(doc_id: int | None, tokens: tuple) -> bool:
+        leaf = leaves[len(tokens), tokens[:2]]
+        holders = {document for other in leaf if alike(tokens, other) for document in leaf[other]}
+        first = min((holder for holder, _ in holders if holder is not None), default=None)
+        return len(holders) >= 5 and not (keep_first and doc_id == first)
 
     results = []
     for doc_id, text in documents:
         lines = (text or "").split("\n")
-        dropped = [number for number, line in enumerate(lines) if len(holders[templates[shape(line)]]) >= 5]
+        dropped = [number for number, line in enumerate(lines) if goes(doc_id, shape(line))]
         remaining = "\n".join(line for number, line in enumerate(lines) if number not in dropped)
         results.append((doc_id, None if text is None else remaining, dropped))
     return in_order(results)
@@ -57,7 +67,7 @@ def test_variable_fields_are_generalised(spark):
     assert rows(recurring_templates(corpus(spark, pages()))) == [
         ("Accept all cookies", 7),
         ("Page <*> of <*>", 7),
-        ("Posted by <*> in the section <*> at <*> reply to <*> <*>", 7),
+        ("Posted by <*> in the section <*> at <*> reply to <*> below", 7),
     ]
 
 
@@ -78,6 +88,23 @@ def test_the_first_document_can_keep_its_lines_and_emptied_ones_go(spark):
     assert set(rows(kept, "key", "row")) == {("key", "row")}
 
 
+@pytest.mark.parametrize("changes", [1, 9])
+def test_a_thousand_near_copies_of_a_line_leave_one(spark, changes):
+    docs = corpus(spark, numbered(f"Once more {edited(prose(47, 'copied'), changes, at)}" for at in range(1000)))
+    assert rows(drop_boilerplate(docs, keep_first=True), "doc_id") == [(0,)]
+
+
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_a_leaf_of_many_tiles_and_batches_matches_brute_force(spark, monkeypatch, keep_first):
+    monkeypatch.setattr(line_templates, "TILE_LINES", 8)
+    luck = random.Random(0)
+    lines = [" ".join(["So", "it", *luck.choices("abcdefg1", k=luck.choice((2, 3, 6, 11)))]) for _ in range(600)]
+    documents = [(at // 2 if at % 9 else None, "\n".join(luck.choices(lines, k=3))) for at in range(200)]
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
+        result = rows(deduplicate_lines(corpus(spark, documents), keep_first=keep_first))
+    assert result == deduplicate_plainly(documents, keep_first)
+
+
 def test_no_documents(spark):
     assert rows(deduplicate_lines(corpus(spark, []))) == []
 

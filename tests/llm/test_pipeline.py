@@ -48,6 +48,15 @@ def test_each_stage_takes_out_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert rows(pieces.where("piece = 0"), "doc_id") == rows(docs, "doc_id")
 
 
+def test_a_thousand_near_copies_leave_one_document_and_no_fragments(spark):
+    # The made-up edits also hit leading words and line feeds, which moves a line to another leaf.
+    text = "\n".join(prose(50, f"line {at}") for at in range(6))
+    docs = corpus(spark, [(0, text), *((at, edited(text, 2, at)) for at in range(1, 1000))])
+    for stage in (corpus_pipeline.remove_boilerplate, corpus_pipeline.remove_near_duplicates):
+        docs = stored(stage(spark, docs, ""))
+    assert rows(docs, "doc_id", "text") == [(0, text)]
+
+
 @pytest.mark.parametrize("docs", [[], [(None, None)]])
 def test_the_pipeline_runs_on_next_to_nothing(spark, tmp_path, docs):
     packed = corpus_pipeline.run(spark, write_tables(spark, str(tmp_path), docs, [], []))
