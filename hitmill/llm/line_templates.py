@@ -39,14 +39,16 @@ _COMPARED = (
 @dataclass(frozen=True)
 class TemplateTree:
     """A token with a digit is always variable; the others are words. Two lines of a leaf are alike if each
-    has the share ``similarity`` of its words, and at least ``min_fixed`` or all, where the other has them.
-    A line recurs if ``min_documents`` documents have one alike.
+    has the share ``similarity`` of its words, and at least ``min_fixed`` or all but one, where the other has them.
+    A line recurs if ``min_documents`` documents have one alike. Lines of ``long_words`` words or more are
+    hardly alike by chance, and recur from two documents on.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.6
     min_fixed: int = 5
     min_documents: int = 5
+    long_words: int = 10
 
     def __post_init__(self) -> None:
         if not (0 <= self.leading_tokens <= self.min_fixed and 0 < self.similarity <= 1 and self.min_documents >= 2):
@@ -54,10 +56,10 @@ class TemplateTree:
 
     def equal_words_needed(self, words: np.ndarray) -> np.ndarray:
         share = Fraction(self.similarity).limit_denominator(10**9)
-        return np.maximum(-(-words * share.numerator // share.denominator), np.minimum(words, self.min_fixed))
+        return np.maximum(-(-words * share.numerator // share.denominator), np.minimum(words - 1, self.min_fixed))
 
     def documents_needed(self, words: np.ndarray) -> np.ndarray:
-        return np.full_like(words, self.min_documents)
+        return np.where(words >= self.long_words, 2, self.min_documents)
 
 
 def _lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:

@@ -67,7 +67,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def boilerplate_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines whose template five or more documents have."""
+    """Each document without the lines whose template five documents have, or two if it has ten words or more."""
     cleaned = deduplicate_lines(read_table(spark, folder, "documents"))
     return cleaned.withColumn("n_dropped_lines", F.size("dropped_lines").cast("bigint"))
 

@@ -25,7 +25,7 @@ def deduplicate_plainly(documents: list[tuple], keep_first: bool = False) -> lis
 
     def alike(one: tuple, other: tuple) -> bool:
         equal, most = sum(a == b != b"<*>" for a, b in zip(one, other)), max(words(one), words(other))
-        return 5 * equal >= 3 * most and equal >= min(5, most)
+        return 5 * equal >= 3 * most and equal >= min(5, most - 1)
 
     leaves = defaultdict(lambda: defaultdict(set))
     for document in documents:
@@ -36,7 +36,7 @@ def deduplicate_plainly(documents: list[tuple], keep_first: bool = False) -> lis
         leaf = leaves[len(tokens), tokens[:2]]
         holders = {document for other in leaf if alike(tokens, other) for document in leaf[other]}
         first = min((holder for holder, _ in holders if holder is not None), default=None)
-        return len(holders) >= 5 and not (keep_first and doc_id == first)
+        return len(holders) >= (2 if words(tokens) >= 10 else 5) and not (keep_first and doc_id == first)
 
     results = []
     for doc_id, text in documents:
@@ -105,6 +105,16 @@ def test_a_leaf_of_many_tiles_and_batches_matches_brute_force(spark, monkeypatch
     assert result == deduplicate_plainly(documents, keep_first)
 
 
+def test_a_long_line_recurs_from_two_documents_on(spark):
+    documents = numbered(f"{prose(30, at)}\n{prose(10, 'long')}\n{prose(9, 'short')}" for at in range(2))
+    assert rows(deduplicate_lines(corpus(spark, documents)), "doc_id", "dropped_lines") == [(0, [1]), (1, [1])]
+
+
+def test_a_short_line_has_a_field_after_its_leading_tokens(spark):
+    documents = numbered(f"Posted by {name}\nThanks {name}\nIt is {name} or {name}" for name in NAMES)
+    assert rows(recurring_templates(corpus(spark, documents))) == [("Posted by <*>", 7)]
+
+
 def test_no_documents(spark):
     assert rows(deduplicate_lines(corpus(spark, []))) == []
 

@@ -17,6 +17,8 @@ def documents() -> list[tuple]:
     """Every fourth text has a made-up insult. Then come copies, a leak, and a page of boilerplate alone."""
     texts = [f"{prose(40, at)} {'snarbit' * (at % 4 == 0)}\nPage {at} of 200" for at in range(200)]
     planted = [ORIGINAL, edited(ORIGINAL, 2, 0), ORIGINAL, f"{prose(40, 'leak')} {edited(LEAK, 2, 0)}", "Page 7 of 9"]
+    # Wrapped anew, these copies share no line with the original or with each other.
+    planted += [ORIGINAL.replace(" ", "\n", 1), edited(ORIGINAL, 2, 0).replace(" ", "\n", 2)]
     return [*enumerate(texts + planted), *((at, prose(60, "much copied")) for at in range(300, 308)), *ODD_ROWS]
 
 
@@ -37,8 +39,8 @@ def test_each_stage_takes_out_what_it_is_for_and_nothing_else(spark, tmp_path):
         gone[name], docs = {doc_id for (doc_id,) in rows(docs.select("doc_id").exceptAll(kept.select("doc_id")))}, kept
     assert gone == {
         "toxicity": set(range(200)) - CLEAN,
-        "line_dedup": {204, *range(301, 308)},
-        "near_duplicates": {201, 202, 9009},
+        "line_dedup": {201, 202, 204, *range(301, 308)},
+        "near_duplicates": {205, 206, 9009},
         "decontamination": {203},
     }
     without_footers = {(at, f"{prose(40, at)} ", len(prose(40, at)) + 1) for at in CLEAN - {1}}
