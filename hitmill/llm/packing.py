@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import combinations, islice
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from hitmill.llm.arrays import offsets, owners
 from hitmill.llm.corpus import never_broadcast, stored
 
-_PARTNERS_TRIED = 8
 _GROUPS_PER_DECK = 64
 
 
@@ -49,39 +48,48 @@ class _SwapSearch:
         self.bins, self.lengths, self.capacity = bins, lengths, capacity
         self.fill = [sum(lengths[item] for item in items) for items in bins]
         self.bundles: list[dict[int, tuple[int, ...]]] = [{} for _ in bins]
-        # For each total length, the underfull bins that could give that much, and with which items.
-        self.offers: list[dict[int, tuple[int, ...]]] = [{} for _ in range(capacity + 1)]
+        # For each total length, the underfull bins that could give that much, and with which items. They are
+        # grouped by their fill and the number of those items, which is all that makes a partner eligible.
+        self.offers: list[dict[tuple[int, int], dict[int, tuple[int, ...]]]] = [{} for _ in range(capacity + 1)]
         for number in range(len(bins)):
-            self._update_offers(number)
+            self._make_offers(number)
 
-    def _update_offers(self, number: int) -> None:
-        for size in self.bundles[number]:
-            del self.offers[size][number]
+    def _withdraw_offers(self, number: int) -> None:
+        for size, bundle in self.bundles[number].items():
+            offers, kind = self.offers[size], (self.fill[number], len(bundle))
+            del offers[kind][number]
+            if not offers[kind]:
+                del offers[kind]
+
+    def _make_offers(self, number: int) -> None:
         items = self.bins[number] if self.fill[number] < self.capacity else []
         # Items of equal length are interchangeable, so the first and last of each length suffice.
         some = {item for order in (items, items[::-1]) for item in {self.lengths[i]: i for i in order}.values()}
         self.bundles[number] = {self.lengths[a] + self.lengths[b]: (a, b) for a, b in combinations(sorted(some), 2)}
         self.bundles[number] |= {self.lengths[item]: (item,) for item in items}
         for size, bundle in self.bundles[number].items():
-            self.offers[size][number] = bundle
+            self.offers[size].setdefault((self.fill[number], len(bundle)), {})[number] = bundle
 
     def _exchanges(self, taker: int) -> Iterator[tuple[int, int, tuple[int, ...], tuple[int, ...]]]:
         """Exchanges that improve the packing by filling this bin further, the greatest gain first."""
         fill, own = self.fill[taker], [(0, ()), *self.bundles[taker].items()]
         for gain in range(self.capacity - fill, 0, -1):
             for size, given in own:
-                for giver, taken in islice(self.offers[size + gain].items(), _PARTNERS_TRIED):
-                    if giver != taker and self.fill[giver] < fill + gain and len(given) + len(taken) <= 3:
-                        yield gain, giver, given, taken
+                for (their_fill, n_taken), givers in self.offers[size + gain].items():
+                    if their_fill < fill + gain and len(given) + n_taken <= 3:
+                        for giver, taken in givers.items():
+                            if giver != taker:
+                                yield gain, giver, given, taken
 
     def _improve(self, taker: int) -> bool:
         exchange = next(self._exchanges(taker), None) if self.fill[taker] else None
         if exchange:
             gain, giver, given, taken = exchange
             for number, change, leaving, coming in ((taker, gain, given, taken), (giver, -gain, taken, given)):
+                self._withdraw_offers(number)
                 self.bins[number] = [item for item in self.bins[number] if item not in leaving] + list(coming)
                 self.fill[number] += change
-                self._update_offers(number)
+                self._make_offers(number)
         return bool(exchange)
 
     def run(self) -> list[list[int]]:

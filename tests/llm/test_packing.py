@@ -48,6 +48,13 @@ def test_swaps_empty_a_bin_that_best_fit_needs():
     assert [sum(lengths[item] for item in items) for items in improve_by_swaps(start, lengths, 10)] == [10, 10]
 
 
+def test_an_eligible_partner_is_found_behind_many_that_are_not():
+    lengths = [6, 12] * 8 + [6] * 10
+    start = [[at, at + 1] for at in range(0, 16, 2)] + [[at] for at in range(16, 26)]
+    end = improve_by_swaps(start, lengths, 20)
+    assert sorted(sum(lengths[item] for item in items) for items in end) == [6] + [18] * 11
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_swaps_keep_every_item_and_raise_the_squared_fill(seed):
     lengths = random.Random(seed).choices(range(1 + 2 * seed, 60), k=300)
