@@ -7,6 +7,7 @@ Everything here is a Spark expression.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -50,15 +51,20 @@ class SpacedSeeds:
         return self.window - min(map(len, self.masks))
 
 
-def _seeds(texts: DataFrame, owner: str, seeds: SpacedSeeds, padding: int) -> DataFrame:
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(plain_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def _seeds(texts: DataFrame, owner: str, seeds: SpacedSeeds, masks: Sequence[str], padding: int) -> DataFrame:
     """A row per word and mask: the hash of the picked words, and the ``context`` of word hashes around them."""
-    words = F.regexp_extract_all(F.lower(plain_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     before, after = (F.array_repeat(F.lit(padding).cast("bigint"), count) for count in (seeds.reach, seeds.window))
-    padded = F.concat(before, F.transform(words, lambda word: F.xxhash64(word)), after)
+    padded = F.concat(before, F.transform(_words(), lambda word: F.xxhash64(word)), after)
     hashes, position = F.col("hashes"), F.col("position")
     picked = [
-        F.xxhash64(F.lit(number), *(hashes[position + seeds.reach + at] for at, bit in enumerate(mask) if bit == "1"))
-        for number, mask in enumerate(seeds.masks)
+        F.xxhash64(
+            F.lit(int(mask, 2)), *(hashes[position + seeds.reach + at] for at, bit in enumerate(mask) if bit == "1")
+        )
+        for mask in masks
     ]
     return (
         texts.select(owner, padded.alias("hashes"))
@@ -95,13 +101,21 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
     width = seeds.reach + seeds.window
     # An item that is too short for an overlap must be there whole.
     needed = F.least("words", F.lit(seeds.window - seeds.substitutions))
+    # If it is also shorter than every mask, its seed is the hash of all its words.
+    short = F.col("words") < seeds.window - seeds.reach
+    lengths = benchmark.select(F.size(_words()).alias("words")).distinct().where(short).collect()
+    solid = sorted("1" * length for (length,) in lengths if length)
     # The two sides are padded differently, so that padding never equals padding.
-    items = _seeds(benchmark, "item_id", seeds, padding=0).where(F.col("words") >= seeds.window - seeds.reach)
+    items = _seeds(benchmark, "item_id", seeds, seeds.masks, padding=0).where(~short)
+    for mask in solid:
+        whole = (F.col("words") == len(mask)) & (F.col("position") == 0)
+        items = items.union(_seeds(benchmark, "item_id", seeds, [mask], padding=0).where(whole))
     items = stored(items.select("item_id", "seed", F.col("context").alias("wanted"), needed.alias("needed")))
     # A passage that many items share, such as a prompt, is compared once.
     passage, passages = F.xxhash64("wanted", "needed").alias("passage"), stored(items.drop("item_id").distinct())
 
-    hits = _sieved(_seeds(keyed(docs), "key", seeds, padding=1), passages).join(passages, "seed")
+    offered = _seeds(keyed(docs), "key", seeds, [*seeds.masks, *solid], padding=1)
+    hits = _sieved(offered, passages).join(passages, "seed")
     agreement = sum((F.col("context")[at] == F.col("wanted")[at]).cast("bigint") * (1 << at) for at in range(width))
     compared = stored(hits.select("key", "position", "needed", passage, agreement.alias("agreement")))
     equal = F.filter(F.sequence(F.lit(0), F.lit(width - 1)), lambda at: F.bit_get("verified", at) == 1)
@@ -118,8 +132,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     """Per document and overlapping item: ``doc_id``, ``item_id``, ``first_word``, ``last_word``, ``n_equal_words``.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, case ignored,
-    counted from 0. An item with fewer words than an overlap needs is found only whole, and one shorter
-    than every mask, null or empty, is never found. Repeated rows on either side count once.
+    counted from 0. An item with fewer words than an overlap needs is found only whole, however short
+    it is, and one without words is never found. Repeated rows on either side count once.
     Only the seeds that pass a Bloom filter of the benchmark's are shuffled.
     """
     return (

@@ -28,7 +28,7 @@ def overlaps_plainly(documents: list[tuple], items: list[tuple]) -> list[tuple]:
                 same = [at for at, word in enumerate(wanted, shift) if at >= 0 and words[at : at + 1] == [word]]
                 for start in same:
                     inside = [at for at in same if start <= at < start + 13]
-                    equal.update(inside if len(inside) >= max(7, min(11, len(wanted))) else [])
+                    equal.update(inside if len(inside) >= min(11, len(wanted)) else [])
             if equal:
                 found.append((doc_id, item_id, min(equal), max(equal), len(equal)))
     return in_order(found)
@@ -56,6 +56,14 @@ def test_overlaps_match_brute_force_also_if_the_sieve_is_full(spark, monkeypatch
     assert set(range(len(two_changes))) <= {doc_id for doc_id, *_ in found}
 
 
+def test_items_shorter_than_the_masks_are_found_whole(spark):
+    items = [(length, " ".join(f"q{length}w{at}" for at in range(length))) for length in range(1, 7)]
+    quoting = [(length, f"{prose(length - 1, length)} {text}") for length, text in items]
+    others = [(10 + length, substituted(text, (length - 1,))) for length, text in items]
+    found = rows(find_overlaps(corpus(spark, quoting + others), benchmark(spark, items)))
+    assert found == [(length, length, length - 1, 2 * length - 2, length) for length, _ in items]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask finds"):
         SpacedSeeds(masks=("111111",))
