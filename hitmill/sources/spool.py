@@ -7,7 +7,9 @@ so a writer can finish a file under such a name and then rename it.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,6 +23,7 @@ from hitmill.sources.folders import Folder
 SPOOL_SCHEMA = "file_name string, record_time timestamp, payload binary"
 
 _HIDDEN = "^[._]"
+_NAMES_PER_BATCH = 10_000
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_OPTIONS = {
     # Otherwise a subfolder named like a table partition would hide all the files beside it.
@@ -64,15 +67,29 @@ class Spool:
         """Files as they appear. One that is empty at that moment is passed over for good."""
         return self._records(self.spark.readStream.load(self.path, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS))
 
-    def read_empty(self) -> DataFrame:
-        """The files of zero bytes. Spark's file sources pass over them, so a task lists them through PyArrow."""
+    def read_empty(self, listing: DataFrame | None = None) -> DataFrame:
+        """The files of zero bytes, which Spark's file sources pass over.
+
+        One task streams the folder's names. Only those that ``listing`` lacks are looked up, across partitions.
+        """
         scheme, location = Folder(self.spark, self.path).resolved_path().split(":", 1)
         address = location if scheme == "file" else f"{scheme.replace('s3a', 's3')}:{quote(location, safe='/:@')}"
 
-        def list_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def list_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _ in batches:
-                file_system, folder = fs.FileSystem.from_uri(address)
-                entries = file_system.get_file_info(fs.FileSelector(folder))
+                if scheme == "file":
+                    names = (entry.name.decode(errors="replace") for entry in os.scandir(location.encode()))
+                else:
+                    # PyArrow lists a remote folder only as a whole.
+                    file_system, folder = fs.FileSystem.from_uri(address)
+                    names = (entry.base_name for entry in file_system.get_file_info(fs.FileSelector(folder)))
+                for some in batched(names, _NAMES_PER_BATCH):
+                    yield pa.record_batch({"file_name": pa.array(some, pa.string())})
+
+        def keep_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, folder = fs.FileSystem.from_uri(address)
+            for batch in batches:
+                entries = file_system.get_file_info([f"{folder}/{name}" for name in batch["file_name"].to_pylist()])
                 empty = [entry for entry in entries if entry.is_file and not entry.size]
                 names = pa.array([entry.base_name for entry in empty], pa.string())
                 times = pa.array([entry.mtime_ns // 1_000_000 for entry in empty], pa.int64())
@@ -80,8 +97,11 @@ class Spool:
 
         return (
             self.spark.range(1, numPartitions=1)
-            .mapInArrow(list_empty, "file_name string, millis bigint")
+            .mapInArrow(list_names, "file_name string")
             .where(~F.col("file_name").rlike(_HIDDEN))
+            .join(self.read(listing=listing).select("file_name"), "file_name", "left_anti")
+            .repartition(self.spark.sparkContext.defaultParallelism, "file_name")
+            .mapInArrow(keep_empty, "file_name string, millis bigint")
             .select("file_name", F.timestamp_millis("millis").alias("record_time"), F.lit(b"").alias("payload"))
         )
 

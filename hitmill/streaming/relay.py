@@ -52,7 +52,7 @@ class SpoolRelay:
             listed = self._spool.read(listing=listing).withColumn("payload", F.lit(None).cast("binary"))
             if include_empty:
                 # Listed second, a file that is filled meanwhile is missed for now rather than sent twice.
-                listed = listed.unionByName(self._spool.read_empty())
+                listed = listed.unionByName(self._spool.read_empty(listing))
             unsent = listed.join(self._sent.read(), "file_name", "left_anti")
             with counted(unsent) as files:
                 if files:

@@ -6,6 +6,7 @@ import os
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from hitmill.jobs.chain import Chain
 from hitmill.sources.spool import Spool
@@ -42,6 +43,16 @@ def test_there_must_be_a_spool_folder(spark, tmp_path, path):
         Spool(spark, path and str(tmp_path / path))
 
 
+def test_empty_files_are_looked_up_by_several_tasks(spool, put):
+    empty = [f"empty {number:02d}" for number in range(40)]
+    for name in [*empty, ".hidden", "_hidden", "folder/nested"]:
+        put(name, b"")
+    put("filled", b"filled")
+    found = rows(spool.read_empty().withColumn("task", F.spark_partition_id()), "file_name", "task")
+    assert [name for name, _ in found] == empty
+    assert len({task for _, task in found}) >= min(2, spool.spark.sparkContext.defaultParallelism)
+
+
 def test_backlog_is_sent_unchanged_and_only_once(spool, put, directory, topic, settings):
     # The damaged records are made up for the test.
     contents = [b"{}", b"{}", b'{\r\n "a": 1\n}\n', b'{"a":"\xff', b""]
