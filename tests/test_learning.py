@@ -8,10 +8,11 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from hitmill.functions.agent_parsers import product_parser
-from hitmill.functions.agents import AgentRules
+from hitmill.functions.agents import COMMON_RULES, AgentRules
 from hitmill.learning.automation import automation_scores
 from hitmill.learning.families import suggest_families
 from hitmill.learning.forecast import backtest_last_week
@@ -54,6 +55,26 @@ def test_automation_scores_without_both_verdicts(spark, rules, verdicts):
     assert scores[0] == scores[1] and 0 < scores[0][0] < 1
 
 
+@pytest.fixture
+def observed_log(spark):
+    """Requests of a program and a person, in a session that has observed a query as publishing does."""
+    requests = [{"source_ip": "a", "user_agent": "curl/8"}, {"source_ip": "b", "user_agent": "Firefox/9"}]
+    log = request_log(spark, requests)
+    log.observe(Observation(), F.count("*")).collect()
+    return log
+
+
+def test_automation_scores_after_a_query_was_observed(spark, observed_log):
+    labels = frame(spark, [("a", True, False), ("b", False, False)], TABLE_SCHEMAS["source_labels"])
+    scores = dict(rows(automation_scores(observed_log, labels, COMMON_RULES), "source_ip", "automation_score"))
+    assert scores["a"] > 0.5 > scores["b"]
+
+
+def test_two_families_are_told_apart_after_a_query_was_observed(observed_log):
+    suggested = suggest_families(observed_log, COMMON_RULES, test_period=0)
+    assert rows(suggested, "user_agent", "suggested_family") == [("Firefox/9", "Firefox"), ("curl/8", "curl")]
+
+
 def test_clusters_are_tight_and_settled(spark, folder):
     found = rows(models.source_clusters(spark, folder))
     statement = f"""SELECT source_ip, count(*), count(DISTINCT user_agent), count(DISTINCT {sql.bucket(1800)}),
