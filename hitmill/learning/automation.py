@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hitmill.functions.agents import AgentRules
 from hitmill.functions.clock import elapsed, window_start
 from hitmill.functions.measures import request_count, sums
+from hitmill.learning.regression import fit_without_summary
 from hitmill.model import DAY, HALF_HOUR, NOT_DEFINED, OTHER, SECOND
 from hitmill.operators.records import with_address, with_looked_up_family
 from hitmill.session import materialize
@@ -80,7 +81,7 @@ def automation_scores(requests: DataFrame, labels: DataFrame, rules: AgentRules)
     training = addresses.where(F.col("label").isNotNull())
     known, automated = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < automated < known:
-        model = LogisticRegression(regParam=0.02, maxIter=25, tol=1e-4).fit(training)
+        model = fit_without_summary(LogisticRegression(regParam=0.02, maxIter=25, tol=1e-4), training)
         addresses, score = model.transform(addresses), vector_to_array(F.col("probability"))[1]
     else:
         score = F.lit((automated + 1) / (known + 2))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hitmill.functions.agents import AgentRules, is_stated
 from hitmill.functions.clock import elapsed
+from hitmill.learning.regression import fit_without_summary
 from hitmill.model import DAY, OTHER
 from hitmill.session import materialize
 
@@ -55,7 +56,8 @@ def suggest_families(requests: DataFrame, rules: AgentRules, test_period: int =
         learner = LogisticRegression(
             family="multinomial", weightCol="weight", regParam=1e-3, standardization=False, maxIter=25, tol=1e-3
         )
-        agents = learner.fit(materialize(hashing.transform(examples))).transform(hashing.transform(agents))
+        model = fit_without_summary(learner, materialize(hashing.transform(examples)))
+        agents = model.transform(hashing.transform(agents))
         family = F.get(F.lit(families), F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array(F.col("probability")))
     else:

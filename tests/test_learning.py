@@ -23,7 +23,7 @@ from hitmill.operators.browsers import family_moves
 from hitmill.plans import browsers, models
 from hitmill.plans import common_sql as sql
 from hitmill.sources.dataset import TABLE_SCHEMAS, Dataset
-from tests.support import assert_rows, at, frame, request_log, rows, sql_rows
+from tests.support import assert_rows, at, frame, messages, request_log, rows, sql_rows
 
 
 def test_every_address_gets_an_automation_score(spark, folder):
@@ -70,6 +70,14 @@ def test_automation_scores_after_a_query_was_observed(spark, observed_log):
     assert scores["a"] > 0.5 > scores["b"]
 
 
+def test_automation_scores_after_publishing_to_a_topic(spark, topic):
+    topic.publish(messages(spark, [(at(), b"{}")]))
+    log = request_log(spark, [{"source_ip": "a", "user_agent": "curl/8"}, {"source_ip": "b"}])
+    labels = frame(spark, [("a", True, False), ("b", False, False)], TABLE_SCHEMAS["source_labels"])
+    scores = dict(rows(automation_scores(log, labels, COMMON_RULES), "source_ip", "automation_score"))
+    assert scores["a"] > 0.5 > scores["b"]
+
+
 def test_two_families_are_told_apart_after_a_query_was_observed(observed_log):
     suggested = suggest_families(observed_log, COMMON_RULES, test_period=0)
     assert rows(suggested, "user_agent", "suggested_family") == [("Firefox/9", "Firefox"), ("curl/8", "curl")]
