@@ -17,7 +17,7 @@ from hitmill.model import DAY, HALF_HOUR, HOUR, MINUTE, SECOND, STANDARD_METRICS
 from hitmill.operators.groups import leaders_with_totals
 from hitmill.operators.metrics import slice_totals
 from hitmill.operators.records import with_address, with_family, with_looked_up_family
-from hitmill.session import materialize
+from hitmill.session import materialize, tasks_for
 
 
 def _half_hour() -> Column:
@@ -159,7 +159,8 @@ def cube(requests: DataFrame, classify: Classifier) -> DataFrame:
     All 16 subsets of the four attributes are there; null stands for all values of an attribute.
 
     ``DataFrame.cube`` would shuffle every address once per subset. Here an address's finest cells
-    are brought together first, so that it is counted into the coarser ones without a shuffle.
+    are brought together first, so that it is counted into the coarser ones without a shuffle. That
+    multiplies the cells which a task holds, so the number of those tasks follows the number of requests.
     """
     attributes = {
         "request_day": utc_day("record_time"),
@@ -168,13 +169,16 @@ def cube(requests: DataFrame, classify: Classifier) -> DataFrame:
         "media_type": media_type(F.col("content_type")),
     }
     in_subset = {name: F.when(F.bit_get("subset", F.lit(at)) == 1, F.col(name)) for at, name in enumerate(attributes)}
-    return (
+    cells = (
         with_looked_up_family(requests, classify)
         .withColumns(attributes)
         .groupBy(*attributes, "source_ip")
         .agg(request_count(), total_length())
-        .repartition("source_ip")
-        .withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(attributes) - 1))))
+    )
+    tasks, cores = tasks_for(requests), requests.sparkSession.sparkContext.defaultParallelism
+    by_address = cells.repartition(tasks, "source_ip") if tasks > cores else cells.repartition("source_ip")
+    return (
+        by_address.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(attributes) - 1))))
         .withColumns(in_subset)
         .groupBy(*attributes, "source_ip")
         .agg(*sums("request_count", "total_length"))

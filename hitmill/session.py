@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import uuid
@@ -11,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ROWS_PER_TASK = 250_000
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -56,6 +58,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Tasks for a step that holds its share of ``rows`` in memory: one per ``ROWS_PER_TASK``, at least one per core.
+
+    The rows are counted. Spark itself goes by compressed bytes, and so gives a task millions of requests.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def listing_settings(spark: SparkSession) -> dict[str, object]:
     """Session settings under which many small folders are listed by a task per core, not a task each."""
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}

@@ -159,3 +159,17 @@ def test_sharding_hubs_changes_no_score(spark, awkward_dir):
 def test_rows_materialized_by_a_key_are_not_shuffled_again(spark):
     stored = materialize_by(spark.range(100).selectExpr("id % 7 AS key"), 3, "key")
     assert "Exchange" not in plan_text(stored.groupBy("key").count())
+
+
+@pytest.fixture
+def task_rows(monkeypatch) -> int:
+    """A task's share of rows, made so small that ``archive`` counts as a large one."""
+    monkeypatch.setattr("hitmill.session.ROWS_PER_TASK", 4_000)
+    return 4_000
+
+
+def test_the_cube_counts_addresses_in_more_tasks_as_requests_grow(spark, task_rows):
+    result = traffic.cube(archive(spark), COMMON_RULES)
+    totals = [row[4] for row in rows(result) if row[:4] == (None,) * 4]
+    assert totals == [ROWS]
+    assert max(map(len, shuffle_sizes(result._jdf.queryExecution().executedPlan()))) >= ROWS / task_rows
