@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from hitmill.functions.clock import utc_day
 from hitmill.functions.measures import total_length
 from hitmill.operators.records import encode_requests
+from hitmill.session import tasks_for
 from hitmill.sources.dataset import REQUEST_LOG_SCHEMA
 from hitmill.sources.tables import PartitionedTable
 from hitmill.sources.topics import Topic
 
 
-def _without_copies(request_log: DataFrame) -> DataFrame:
+def without_copies(request_log: DataFrame) -> DataFrame:
+    """Each request once, in tasks that each hold a stretch of time with a bounded number of requests.
+
+    Copies are rare, so looking for them before the shuffle would hold a whole input split and save nothing.
+    """
+    stretches = request_log.repartitionByRange(tasks_for(request_log), "record_time", "log_seq")
     # Rows with the same log_seq are equal throughout, so whole rows can be compared by hashing.
-    return request_log.distinct()
+    return stretches.distinct()
 
 
 def archive_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -30,7 +36,7 @@ def compact_archive(request_log: DataFrame, archive: PartitionedTable) -> DataFr
     """
     dated = request_log.withColumn("request_day", utc_day("record_time"))
     # Rebalancing gives few files per day, and splits a day that holds much of the traffic.
-    archive.replace_partitions(_without_copies(dated).hint("rebalance", "request_day"))
+    archive.replace_partitions(without_copies(dated).hint("rebalance", "request_day"))
     kept = archive.read().groupBy("request_day").agg(
         F.count("*").alias("rows_kept"),
         F.min("log_seq").alias("first_seq"),
@@ -45,5 +51,5 @@ def replay_archive(request_log: DataFrame, topic: Topic, name: str) -> bool:
 
     ``name`` stands for these very rows: replaying under a name that the topic has gives False and sends nothing.
     """
-    requests = _without_copies(request_log).withColumnRenamed("log_seq", "msg_offset")
+    requests = without_copies(request_log).withColumnRenamed("log_seq", "msg_offset")
     return topic.publish(encode_requests(requests), name)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmill.functions.agents import COMMON_RULES
+from hitmill.jobs.archive import replay_archive
 from hitmill.operators import changelog_history, delivery, graph, metrics, ordered, records, sketches, traffic, visitors
 from hitmill.plans import addresses_sql
 from hitmill.plans.catalog import QUERIES
@@ -173,3 +174,14 @@ def test_the_cube_counts_addresses_in_more_tasks_as_requests_grow(spark, task_ro
     totals = [row[4] for row in rows(result) if row[:4] == (None,) * 4]
     assert totals == [ROWS]
     assert max(map(len, shuffle_sizes(result._jdf.queryExecution().executedPlan()))) >= ROWS / task_rows
+
+
+def rows_per_file(stored: DataFrame) -> list[int]:
+    return [count for (count,) in rows(stored.groupBy(F.input_file_name()).count(), "count")]
+
+
+def test_a_replay_bounds_its_tasks_even_if_all_requests_came_at_once(spark, topic, task_rows):
+    flood = archive(spark).withColumn("record_time", F.timestamp_seconds(F.lit(1_700_000_000)))
+    replay_archive(flood.union(flood), topic, "flood")
+    sizes = rows_per_file(topic.read())
+    assert sum(sizes) == ROWS and max(sizes) < 2 * task_rows
