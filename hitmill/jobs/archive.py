@@ -35,8 +35,7 @@ def compact_archive(request_log: DataFrame, archive: PartitionedTable) -> DataFr
     The other days of ``archive`` stay as they are, so pass whole days.
     """
     dated = request_log.withColumn("request_day", utc_day("record_time"))
-    # Rebalancing gives few files per day, and splits a day that holds much of the traffic.
-    archive.replace_partitions(without_copies(dated).hint("rebalance", "request_day"))
+    archive.replace_partitions(without_copies(dated))
     kept = archive.read().groupBy("request_day").agg(
         F.count("*").alias("rows_kept"),
         F.min("log_seq").alias("first_seq"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmill.functions.agents import COMMON_RULES
-from hitmill.jobs.archive import replay_archive
+from hitmill.jobs.archive import archive_table, compact_archive, replay_archive
 from hitmill.operators import changelog_history, delivery, graph, metrics, ordered, records, sketches, traffic, visitors
 from hitmill.plans import addresses_sql
 from hitmill.plans.catalog import QUERIES
@@ -185,3 +185,11 @@ def test_a_replay_bounds_its_tasks_even_if_all_requests_came_at_once(spark, topi
     replay_archive(flood.union(flood), topic, "flood")
     sizes = rows_per_file(topic.read())
     assert sum(sizes) == ROWS and max(sizes) < 2 * task_rows
+
+
+def test_compaction_bounds_its_tasks_and_keeps_days_together(spark, tmp_path, task_rows):
+    table = archive_table(spark, str(tmp_path / "archive"))
+    compact_archive(archive(spark).union(archive(spark).where("log_seq % 10 = 0")), table)
+    sizes = rows_per_file(table.read())
+    assert sum(sizes) == ROWS and max(sizes) < 2 * task_rows
+    assert len(sizes) < 1.5 * max(ROWS / task_rows, spark.sparkContext.defaultParallelism)
