@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hitmill.functions.agents import Classifier
 from hitmill.functions.clock import horizon_windows, utc_day
 from hitmill.functions.measures import sums
-from hitmill.jobs.archive import archive_table
+from hitmill.jobs.archive import archive_table, without_copies
 from hitmill.model import HALF_HOUR, SERIES_COLUMNS, STANDARD_METRICS
 from hitmill.operators.metrics import TOTAL_KEYS, slice_totals, tag_totals
 from hitmill.sources.tables import Table
@@ -39,12 +39,12 @@ class RetainedArchive:
             raise ValueError("the retention period must be at least a day")
         dated = request_log.withColumn("request_day", utc_day("record_time"))
         is_kept = F.col("request_day") > F.date_sub(dated.agg(F.max("request_day")).scalar(), days)
-        requests = self._of_open_days(dated).distinct()
-        anonymous = requests.where(~is_kept).withColumn("source_ip", F.lit(None).cast("string"))
+        requests = self._of_open_days(dated)
+        anonymous = without_copies(requests.where(~is_kept)).withColumn("source_ip", F.lit(None).cast("string"))
         totals = self._slices(anonymous).withColumn("request_day", utc_day("slice_start"))
         # Totals go first. Until the requests follow, readers pass over those of the days just closed.
         self.expired.append(totals.hint("rebalance", "request_day"))
-        self.requests.replace(requests.where(is_kept).hint("rebalance", "request_day"))
+        self.requests.replace(without_copies(requests.where(is_kept)))
 
     def metrics(self) -> DataFrame:
         """All 20 metrics, each with the requests behind it and the ``expired_count`` among them."""

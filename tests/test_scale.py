@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hitmill.functions.agents import COMMON_RULES
 from hitmill.jobs.archive import archive_table, compact_archive, replay_archive
+from hitmill.jobs.retention import RetainedArchive
 from hitmill.operators import changelog_history, delivery, graph, metrics, ordered, records, sketches, traffic, visitors
 from hitmill.plans import addresses_sql
 from hitmill.plans.catalog import QUERIES
@@ -193,3 +194,11 @@ def test_compaction_bounds_its_tasks_and_keeps_days_together(spark, tmp_path, ta
     sizes = rows_per_file(table.read())
     assert sum(sizes) == ROWS and max(sizes) < 2 * task_rows
     assert len(sizes) < 1.5 * max(ROWS / task_rows, spark.sparkContext.defaultParallelism)
+
+
+def test_retention_bounds_its_tasks_and_counts_each_request_once(spark, tmp_path, task_rows):
+    retained = RetainedArchive(spark, str(tmp_path / "retained"), COMMON_RULES)
+    retained.retain(archive(spark).union(archive(spark).where("log_seq % 10 = 0")), days=2)
+    sizes = rows_per_file(retained.requests.read())
+    expired = retained.expired.read().where("field_name = 'sourceIp'").agg(F.sum("request_count")).first()[0]
+    assert sum(sizes) + expired == ROWS and max(sizes) < 2 * task_rows
