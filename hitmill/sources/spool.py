@@ -1,114 +1,154 @@
 """The spool: a flat folder into which the web server writes one file per request.
 
 Files are read whole and unparsed, as ``(file_name, record_time, payload)``. The record time is the
-file's modification time in whole milliseconds. Names that start with ``.`` or ``_`` are passed over,
-so a writer can finish a file under such a name and then rename it.
+file's modification time in whole milliseconds. Names that start with ``.`` or ``_``, or end with
+``._COPYING_``, are passed over, so a writer can finish a file under such a name and then rename it.
+
+Spark's file sources keep the status of every file on the driver, which here would be one per request.
+So the names are rows of a DataFrame, and the executors look the files up and read them.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
+import sys
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from hitmill.session import listing_settings
 from hitmill.sources.folders import Folder
 
+# Executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SPOOL_SCHEMA = "file_name string, record_time timestamp, payload binary"
+NAME_SCHEMA = "file_name string"
 
-_HIDDEN = "^[._]"
 _NAMES_PER_BATCH = 10_000
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_OPTIONS = {
-    # Otherwise a subfolder named like a table partition would hide all the files beside it.
-    "recursiveFileLookup": "true",
-    # The spool's owner may clear relayed files away at any time.
-    "ignoreMissingFiles": "true",
-    # A stream would by default pass over files that are a week older than the newest.
-    "maxFileAge": "36500d",
-}
+_BYTES_PER_BATCH = 8 << 20
+_FILE_COLUMNS = pa.schema({"file_name": pa.string(), "millis": pa.int64(), "payload": pa.binary()})
 
 
 class Spool:
     """Reads a spool folder. It never changes or removes a file there."""
 
     def __init__(self, spark: SparkSession, path: str):
-        if not path or not Folder(spark, path).exists():
+        if not path or not (folder := Folder(spark, path)).exists():
             raise FileNotFoundError(f"no spool folder at {path!r}")
         self.spark = spark
-        self.path = Folder(spark, path).qualified_path()
-
-    def small_file_settings(self) -> dict[str, object]:
-        """Session settings under which tiny files are listed and read thousands to a task."""
-        return {"spark.sql.files.openCostInBytes": "32k", **listing_settings(self.spark)}
+        self.path = folder.qualified_path()
+        scheme, location = folder.resolved_path().split(":", 1)
+        self._address = location if scheme == "file" else f"{scheme.replace('s3a', 's3')}:{quote(location, safe='/:@')}"
 
     def listing(self) -> DataFrame:
-        """List the folder once, for several calls of ``read`` to share."""
-        return self.spark.read.load(self.path, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS)
-
-    def read(self, wanted: DataFrame | None = None, listing: DataFrame | None = None) -> DataFrame:
-        """The files that are there now, or in ``listing``, except empty ones. Only a use of ``payload`` opens them.
+        """The ``file_name`` of each entry of the folder. One task streams the names, and looks none of them up."""
+        address = self._address
+        return self.spark.range(1, numPartitions=1).mapInArrow(
+            lambda batches: (names for _ in batches for names in _name_batches(address)), NAME_SCHEMA
+        )
 
-        ``wanted`` narrows them to some ``file_name``s; files older than its least ``record_time`` stay unopened.
-        """
-        files = self.listing() if listing is None else listing
-        if wanted is None:
-            return self._records(files)
-        oldest = F.timestamp_micros(F.lit(wanted.agg(F.min(F.unix_micros("record_time"))).first()[0]).cast("bigint"))
-        return self._records(files.where(F.col("modificationTime") >= oldest)).join(wanted, "file_name", "left_semi")
+    def listing_stream(self) -> DataFrame:
+        """A stream with the whole ``listing`` as a batch, whenever a name has come or gone."""
+        self.spark.dataSource.register(_ListingSource)
+        return self.spark.readStream.load(format=_ListingSource.name(), address=self._address)
 
-    def read_stream(self) -> DataFrame:
-        """Files as they appear. One that is empty at that moment is passed over for good."""
-        return self._records(self.spark.readStream.load(self.path, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS))
+    def read(self, listing: DataFrame | None = None, include_empty: bool = False) -> DataFrame:
+        """The files that are there now, or only those of them that ``listing`` names."""
+        return self._fetch(listing, filled=True, empty=include_empty)
 
     def read_empty(self, listing: DataFrame | None = None) -> DataFrame:
-        """The files of zero bytes, which Spark's file sources pass over.
-
-        One task streams the folder's names. Only those that ``listing`` lacks are looked up, across partitions.
-        """
-        scheme, location = Folder(self.spark, self.path).resolved_path().split(":", 1)
-        address = location if scheme == "file" else f"{scheme.replace('s3a', 's3')}:{quote(location, safe='/:@')}"
-
-        def list_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _ in batches:
-                if scheme == "file":
-                    names = (entry.name.decode(errors="replace") for entry in os.scandir(location.encode()))
-                else:
-                    # PyArrow lists a remote folder only as a whole.
-                    file_system, folder = fs.FileSystem.from_uri(address)
-                    names = (entry.base_name for entry in file_system.get_file_info(fs.FileSelector(folder)))
-                for some in batched(names, _NAMES_PER_BATCH):
-                    yield pa.record_batch({"file_name": pa.array(some, pa.string())})
-
-        def keep_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """As ``read``, but only the files of zero bytes. None is opened."""
+        return self._fetch(listing, filled=False, empty=True)
+
+    def _fetch(self, listing: DataFrame | None, filled: bool, empty: bool) -> DataFrame:
+        address = self._address
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             file_system, folder = fs.FileSystem.from_uri(address)
             for batch in batches:
                 entries = file_system.get_file_info([f"{folder}/{name}" for name in batch["file_name"].to_pylist()])
-                empty = [entry for entry in entries if entry.is_file and not entry.size]
-                names = pa.array([entry.base_name for entry in empty], pa.string())
-                times = pa.array([entry.mtime_ns // 1_000_000 for entry in empty], pa.int64())
-                yield pa.record_batch({"file_name": names, "millis": times})
+                wanted = [entry for entry in entries if entry.is_file and (filled if entry.size else empty)]
+                yield from _file_batches(file_system, wanted)
 
         return (
-            self.spark.range(1, numPartitions=1)
-            .mapInArrow(list_names, "file_name string")
-            .where(~F.col("file_name").rlike(_HIDDEN))
-            .join(self.read(listing=listing).select("file_name"), "file_name", "left_anti")
+            (self.listing() if listing is None else listing)
             .repartition(self.spark.sparkContext.defaultParallelism, "file_name")
-            .mapInArrow(keep_empty, "file_name string, millis bigint")
-            .select("file_name", F.timestamp_millis("millis").alias("record_time"), F.lit(b"").alias("payload"))
+            .mapInArrow(fetch, "file_name string, millis bigint, payload binary")
+            .select("file_name", F.timestamp_millis("millis").alias("record_time"), "payload")
         )
 
-    def _records(self, files: DataFrame) -> DataFrame:
-        name = F.substring_index("path", "/", -1)
-        return files.where(F.col("path") == F.concat(F.lit(f"{self.path}/"), name)).select(
-            name.alias("file_name"),
-            F.col("modificationTime").alias("record_time"),
-            F.col("content").alias("payload"),
-        )
+
+class _ListingSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "hitmill_spool_listing"
+
+    def schema(self) -> str:
+        return NAME_SCHEMA
+
+    def streamReader(self, schema: object) -> DataSourceStreamReader:
+        return _ListingReader(self.options["address"])
+
+
+class _ListingReader(DataSourceStreamReader):
+    """The offset is a checksum of the folder's names, which takes the same room however many there are."""
+
+    def __init__(self, address: str):
+        self._address = address
+
+    def initialOffset(self) -> dict:
+        return {"names": hex(0)}
+
+    def latestOffset(self) -> dict:
+        digests = (hashlib.blake2b(name.encode(), digest_size=16).digest() for name in _names(self._address))
+        return {"names": hex(sum(map(int.from_bytes, digests)))}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(0)]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        return _name_batches(self._address)
+
+
+def _names(address: str) -> Iterator[str]:
+    file_system, folder = fs.FileSystem.from_uri(address)
+    if isinstance(file_system, fs.LocalFileSystem):
+        names = (entry.name.decode(errors="replace") for entry in os.scandir(folder.encode()))
+    else:
+        # PyArrow lists a remote folder only as a whole.
+        names = (entry.base_name for entry in file_system.get_file_info(fs.FileSelector(folder)))
+    return (name for name in names if not name.startswith((".", "_")) and not name.endswith("._COPYING_"))
+
+
+def _name_batches(address: str) -> Iterator[pa.RecordBatch]:
+    for names in batched(_names(address), _NAMES_PER_BATCH):
+        yield pa.record_batch({"file_name": pa.array(names, pa.string())})
+
+
+def _file_batches(file_system: fs.FileSystem, entries: list[fs.FileInfo]) -> Iterator[pa.RecordBatch]:
+    files, size = [], 0
+    for entry in entries:
+        # The spool's owner may clear relayed files away at any time.
+        with suppress(FileNotFoundError):
+            payload = _content(file_system, entry.path) if entry.size else b""
+            files.append({"file_name": entry.base_name, "millis": entry.mtime_ns // 1_000_000, "payload": payload})
+            size += len(payload)
+        if size >= _BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(files, _FILE_COLUMNS)
+            files, size = [], 0
+    if files:
+        yield pa.RecordBatch.from_pylist(files, _FILE_COLUMNS)
+
+
+def _content(file_system: fs.FileSystem, path: str) -> bytes:
+    with file_system.open_input_file(path) as file:
+        return file.read()

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import threading
 import time
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hitmill.session import counted, materialize_as_table, scoped_settings
-from hitmill.sources.spool import SPOOL_SCHEMA, Spool
+from hitmill.session import counted
+from hitmill.sources.spool import NAME_SCHEMA, SPOOL_SCHEMA, Spool
 from hitmill.sources.tables import COMPACT_AFTER, Table
 from hitmill.sources.topics import Topic
 from hitmill.streaming.runtime import StreamJob, StreamSettings
@@ -41,42 +39,25 @@ class SpoolRelay:
         self._settings = settings
         self._on_stored = on_stored
         self._outbox = Table(spool.spark, f"{settings.checkpoint}/outbox", SPOOL_SCHEMA)
-        self._sent = Table(spool.spark, f"{settings.checkpoint}/names", "file_name string")
+        self._sent = Table(spool.spark, f"{settings.checkpoint}/names", NAME_SCHEMA)
         self._sending = threading.Lock()
 
     def send_backlog(self, include_empty: bool = True) -> None:
         """Send every file that is there now and was not sent before. If there is none, no file is opened."""
-        with self._sending, scoped_settings(self._spool.spark, self._spool.small_file_settings()):
-            self._send_outbox()
-            listing = self._spool.listing()
-            listed = self._spool.read(listing=listing).withColumn("payload", F.lit(None).cast("binary"))
-            if include_empty:
-                # Listed second, a file that is filled meanwhile is missed for now rather than sent twice.
-                listed = listed.unionByName(self._spool.read_empty(listing))
-            unsent = listed.join(self._sent.read(), "file_name", "left_anti")
-            with counted(unsent) as files:
-                if files:
-                    filled = self._spool.read(unsent.where(F.isnull("payload")), listing)
-                    self._outbox.append(filled.unionByName(unsent.dropna()), f"sweep-{uuid.uuid4().hex}")
-            self._send_outbox()
+        self._send_new(self._spool.listing(), include_empty)
 
     def watch(self) -> StreamJob:
         """Send files as they appear, starting with those that came while the relay was stopped.
 
-        An empty file counts as not yet written, and the stream does not come back to it; ``run`` does.
+        An empty file counts as not yet written. The stream comes back to it only when another file
+        comes or goes; ``run`` does so in any case.
         """
 
-        def send(files: DataFrame, name: str) -> bool:
-            with self._sending:
-                self._send_outbox()
-                # The stream knows which files it has seen itself, but not those of the sweeps.
-                self._outbox.append(files.join(self._sent.read(), "file_name", "left_anti"), name)
-                self._send_outbox()
+        def send(listing: DataFrame, _name: str) -> bool:
+            self._send_new(listing, include_empty=False)
             return True
 
-        new_files = self._spool.read_stream()
-        job = StreamJob(self._settings).hold_settings(self._spool.spark, self._spool.small_file_settings())
-        return job.start("watch", new_files, "append", send)
+        return StreamJob(self._settings).start("listings", self._spool.listing_stream(), "append", send)
 
     def run(self, keep_going: Callable[[], bool] = lambda: True, sweep_seconds: float = 60) -> None:
         """Watch until the job ends, sweeping now and then, and last, for files that were filled late."""
@@ -92,13 +73,23 @@ class SpoolRelay:
         self.watch().wait(sweep_if_due)
         self.send_backlog(include_empty=False)
 
+    def _send_new(self, listing: DataFrame, include_empty: bool) -> None:
+        with self._sending:
+            self._send_outbox()
+            # There is a name per request, so they are never broadcast.
+            unsent = listing.join(self._sent.read().hint("merge"), "file_name", "left_anti")
+            files = self._spool.read(unsent, include_empty)
+            with counted(files) as found:
+                if found:
+                    self._outbox.append(files)
+            self._send_outbox()
+
     def _send_outbox(self) -> None:
         self._outbox.consume(f"{self._settings.checkpoint}/sent", self._publish)
         if last := self._outbox.folder.last():
             self._outbox.folder.drop_own_before(last.number + 1)
         if len(self._sent.current_commits()) > COMPACT_AFTER:
-            # Empty files are listed first here, so that one that is filled meanwhile is not forgotten.
-            present = materialize_as_table(self._spool.read_empty()).unionByName(self._spool.read())
+            present = self._spool.listing().hint("merge")
             self._sent.replace(self._sent.read().join(present, "file_name", "left_semi"))
             self._sent.drop_outdated()
 

@@ -6,7 +6,6 @@ import math
 import threading
 import uuid
 from collections.abc import Callable, Mapping
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,12 +66,6 @@ class StreamJob:
         self.settings = settings
         self.queries: list[StreamingQuery] = []
         self._own_session_settings = dict(session_settings or {})
-        self._until_stopped = ExitStack()
-
-    def hold_settings(self, spark: SparkSession, settings: Mapping[str, object]) -> StreamJob:
-        """Keep session settings until the job stops. File sources look theirs up for every batch."""
-        self._until_stopped.enter_context(scoped_settings(spark, settings))
-        return self
 
     def start(self, name: str, stream: DataFrame, output_mode: str, write: BatchWriter) -> StreamJob:
         """Start one more query, which hands each micro-batch of ``stream`` to ``write``."""
@@ -108,7 +101,6 @@ class StreamJob:
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
-        self._until_stopped.close()
 
     def __enter__(self) -> StreamJob:
         return self

@@ -12,7 +12,7 @@ from hitmill.jobs.chain import Chain
 from hitmill.sources.spool import Spool
 from hitmill.sources.tables import COMPACT_AFTER, Table
 from hitmill.streaming.relay import SpoolRelay
-from tests.support import assert_rows, at, payload, rows
+from tests.support import assert_rows, at, frame, payload, rows
 
 
 @pytest.fixture
@@ -186,3 +186,39 @@ def test_spool_to_metrics_counts_each_file_once_over_reruns(spool, put, topic, c
     assert running_total() == running_total() == [("curl", 1)]
     put("b", payload(userAgent="curl/8"))
     assert running_total() == [("curl", 2)]
+
+
+def test_only_named_files_that_are_still_there_are_read_whatever_their_names(spark, spool, put):
+    names = ["a.gz", "b*[1]{2}", "c%20d", "é:#?"]
+    for name in [*names, "unwanted"]:
+        put(name, name.encode())
+    listing = frame(spark, [(name,) for name in [*names, "gone"]], "file_name string")
+    assert_rows(rows(spool.read(listing)), [(name, at(), name.encode()) for name in names])
+
+
+def results_by_stage(spark) -> dict[int, int]:
+    """The bytes that each recent stage sent to the driver, beyond 20 kB a task for its metrics."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(200)
+    recent = map(stages.apply, range(stages.size()))
+    return {stage.stageId(): max(0, stage.resultSize() - 20_000 * stage.numTasks()) for stage in recent}
+
+
+def bytes_sent_to_driver(spark, job) -> int:
+    last = max(results_by_stage(spark), default=-1)
+    job()
+    return sum(size for stage, size in results_by_stage(spark).items() if stage > last)
+
+
+@pytest.fixture
+def many_files(put) -> int:
+    for number in range(3_000):
+        put(f"{number:0100d}", payload(userAgent="curl/8"))
+    return 3_000
+
+
+def test_relaying_sends_nothing_per_file_to_the_driver(spark, spool, many_files, topic, settings):
+    assert bytes_sent_to_driver(spark, SpoolRelay(spool, topic, settings).run) < 20 * many_files
+    assert topic.read().count() == many_files
