@@ -222,3 +222,13 @@ def many_files(put) -> int:
 def test_relaying_sends_nothing_per_file_to_the_driver(spark, spool, many_files, topic, settings):
     assert bytes_sent_to_driver(spark, SpoolRelay(spool, topic, settings).run) < 20 * many_files
     assert topic.read().count() == many_files
+
+
+def test_spool_to_metrics_sends_nothing_per_file_to_the_driver(
+    spark, spool, many_files, topic, changelog, rules, settings
+):
+    def count_requests() -> None:
+        metrics = Chain(topic, changelog, rules, settings).spool_to_metrics(spool)
+        assert rows(metrics.where("data_type = 'userAgent-count-window-running'"), "request_count") == [(many_files,)]
+
+    assert bytes_sent_to_driver(spark, count_requests) < 20 * many_files
