@@ -101,13 +101,17 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in 400 bytes that occur twice, and a checksum of the rest."""
-    return remove_repeats(read_table(spark, folder, "documents"), min_length=400).select(
+    """How much of each document lies in 400 bytes that occur twice, and a checksum of the rest.
+
+    ``shares_passage`` says whether another document has over 50 consecutive words of it, also in fewer bytes.
+    """
+    return remove_repeats(read_table(spark, folder, "documents"), min_length=400, passage_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "shares_passage",
     )
 
 

@@ -30,6 +30,7 @@ from hitmill.llm.corpus import (
     never_broadcast,
     stored,
 )
+from hitmill.llm.shared_passages import keys_sharing_passages
 
 _WINDOWS_PER_PASSAGE = 1024
 _HASHED_AT_ONCE = 1 << 17
@@ -151,7 +152,9 @@ def _between_spans(text: Column) -> Column:
     return F.array_join(parts, "").cast("binary")
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400, anchor_bytes: int = 1 << 20) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 400, anchor_bytes: int = 1 << 20, passage_words: int | None = None
+) -> DataFrame:
     """Remove each UTF-8 byte that lies in ``min_length`` bytes which also start elsewhere in some document.
 
     Returns per row ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (``start`` from 0, ``end``
@@ -159,8 +162,11 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, anchor_bytes: int = 1
     ones and those of one document too, and a match never crosses documents. A null text is empty.
     Repeated rows are copies of each other, ids may be null, and other columns are ignored.
     ``anchor_bytes`` bounds what one index holds of one anchor; the result does not depend on it.
+
+    A passage of many short words can stay below ``min_length``. With ``passage_words``, a last column,
+    ``shares_passage``, says whether so many consecutive words are in another document too. It removes nothing.
     """
-    if min_length < 1:
+    if min_length < 1 or (passage_words is not None and passage_words < 1):
         raise ValueError("the minimum length must be positive")
     texts = keyed(docs).withColumn("text", F.col("text").cast("binary"))
     stretches = F.collect_set(F.struct("start", "end"))
@@ -178,6 +184,12 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, anchor_bytes: int = 1
             )
         )
 
+    reported = []
+    if passage_words:
+        sharing = keys_sharing_passages(texts, passage_words).withColumn("shares", F.lit(True))
+        texts = texts.join(never_broadcast(sharing), "key", "left")
+        reported.append(F.col("shares").isNotNull().alias("shares_passage"))
+
     return (
         texts.join(never_broadcast(merged), "key", "left")
         .withColumns({bound: F.coalesce(bound, F.array()) for bound in ("start", "end")})
@@ -187,5 +199,6 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, anchor_bytes: int = 1
             F.arrays_zip("start", "end").alias("spans"),
             # Each use of a binary column copies it. As the argument of a function it is copied once.
             F.transform(F.array("text"), _between_spans)[0].alias("kept"),
+            *reported,
         )
     )

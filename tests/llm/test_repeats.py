@@ -30,6 +30,13 @@ def remove_plainly(documents: list[tuple], length: int) -> list[tuple]:
     return in_order(results)
 
 
+def sharing_plainly(documents: list[tuple], count: int) -> list[bool]:
+    split = [(text or "").encode().split() for _, text in documents]
+    windows = [{b" ".join(words[at : at + count]) for at in range(len(words) - count + 1)} for words in split]
+    holders = Counter(window for own in windows for window in own)
+    return [any(holders[window] > 1 for window in own) for own in windows]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_interval_expansion_gives_the_common_prefixes_up_to_the_limit(seed):
     luck = random.Random(seed)
@@ -83,8 +90,35 @@ def test_no_documents(spark):
 
 def test_query_matches_brute_force(spark):
     folder = data_dir("sf0.001")
+    documents = query_table("SELECT doc_id, text FROM documents", folder)
+    sharing = {doc_id: shares for (doc_id, _), shares in zip(documents, sharing_plainly(documents, 51))}
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in remove_plainly(query_table("SELECT doc_id, text FROM documents", folder), 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), sharing[doc_id])
+        for doc_id, size, spans, kept in remove_plainly(documents, 400)
     ]
     assert rows(repeated_passages(spark, folder)) == in_order(expected)
+
+
+def test_query_reports_shared_passages_of_over_50_words_that_are_too_short_to_remove(spark, tmp_path):
+    over, exactly, own = prose(51, "over"), prose(50, "exactly"), prose(51, "own")
+    texts = [f"A {over} B", f"C {over} D", f"E {exactly} F", f"G {exactly} H", f"{own} I {own}", prose(300, "alone")]
+    corpus(spark, numbered(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    result = rows(repeated_passages(spark, str(tmp_path)), "doc_id", "n_removed", "shares_passage")
+    assert result == [(doc_id, 0, doc_id < 2) for doc_id in range(len(texts))]
+
+
+def test_shared_passages_of_odd_rows_match_brute_force_and_change_no_removal(spark):
+    words = prose(60, "spaced").split()
+    texts = [" ".join(words), "\t\n".join(words[9:]), " ".join(words[:30]), " ".join(words[30:])]
+    texts += [edited(prose(150, "base"), 5, seed) for seed in range(40)]
+    documents = numbered(texts) + ODD_ROWS
+    result = remove_repeats(corpus(spark, documents).coalesce(1).sortWithinPartitions("doc_id"), passage_words=51)
+    sharing = zip(documents, sharing_plainly(documents, 51))
+    expected = [(doc_id, len((text or "").encode()), shares) for (doc_id, text), shares in sharing]
+    assert rows(result, "doc_id", "n_bytes", "shares_passage") == in_order(expected)
+    assert rows(result.drop("shares_passage")) == remove_plainly(documents, 400)
+
+
+def test_documents_without_words_share_no_passage(spark):
+    result = remove_repeats(corpus(spark, numbered([None, "", " ", " "])), passage_words=1)
+    assert rows(result, "shares_passage") == [(False,)] * 4
