archive_retention: find the period and its sizes in one pass

Symptom: A retention run scanned the request log ten times, reading 38,293,764 rows for a log of 3,632,400.
Evidence: The subquery for the last day ran in each of four actions, two more scans only counted rows to size tasks, and the filter on a derived day could skip no row group.
Fix: Count the log per day once, take the period's start and both task counts from that, and split on a constant record_time that reaches the scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 614 -> 536 s, shuffle 2.42 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 1.77 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2330 -> 2291 s, shuffle 13.95 -> 13.94 GB, spill 1.25 -> 1.25 GB, read 21.66 -> 10.74 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 571 -> 601 s, shuffle 2.45 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 1.75 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -14,12 +14,13 @@ from hitmill.sources.tables import PartitionedTable
 from hitmill.sources.topics import Topic
 
 
-def without_copies(request_log: DataFrame) -> DataFrame:
+def without_copies(request_log: DataFrame, row_count: int | None = None) -> DataFrame:
     """Each request once, in tasks that each hold a stretch of time with a bounded number of requests.
 
     Copies are rare, so looking for them before the shuffle would hold a whole input split and save nothing.
+    A caller that knows the log's ``row_count``, copies included, saves the pass that counts it.
     """
-    stretches = request_log.repartitionByRange(tasks_for(request_log), "record_time", "log_seq")
+    stretches = request_log.repartitionByRange(tasks_for(request_log, row_count), "record_time", "log_seq")
     # Rows with the same log_seq are equal throughout, so whole rows can be compared by hashing.
     return stretches.distinct()
 

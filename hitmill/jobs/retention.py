@@ -9,7 +9,7 @@ from hitmill.functions.agents import Classifier
 from hitmill.functions.clock import horizon_windows, utc_day
 from hitmill.functions.measures import sums
 from hitmill.jobs.archive import archive_table, without_copies
-from hitmill.model import HALF_HOUR, SERIES_COLUMNS, STANDARD_METRICS
+from hitmill.model import DAY, HALF_HOUR, SERIES_COLUMNS, STANDARD_METRICS
 from hitmill.operators.metrics import TOTAL_KEYS, slice_totals, tag_totals
 from hitmill.sources.tables import Table
 
@@ -20,6 +20,12 @@ _TOTALS_SCHEMA = (
 )
 
 
+def _rows_per_day(rows: DataFrame) -> dict[int, int]:
+    """The number of rows of each ``request_day``, which is given as days since the epoch."""
+    counts = rows.groupBy(F.unix_date("request_day")).count().collect()
+    return {day: count for day, count in counts if day is not None}
+
+
 class RetainedArchive:
     """``requests`` of the recent days, and ``expired``: half-hourly totals of the days before."""
 
@@ -38,19 +44,28 @@ class RetainedArchive:
         if days < 1:
             raise ValueError("the retention period must be at least a day")
         dated = request_log.withColumn("request_day", utc_day("record_time"))
-        is_kept = F.col("request_day") > F.date_sub(dated.agg(F.max("request_day")).scalar(), days)
-        requests = self._of_open_days(dated)
-        anonymous = without_copies(requests.where(~is_kept)).withColumn("source_ip", F.lit(None).cast("string"))
+        day_rows, closed = _rows_per_day(dated), self._closed_days()
+        last_day = max(day_rows, default=0)
+        first_kept = min((day for day in day_rows if day > last_day - days), default=0)
+        open_days = day_rows.keys() - closed
+        expired_rows = sum(day_rows[day] for day in open_days if day < first_kept)
+        kept_rows = sum(day_rows[day] for day in open_days if day >= first_kept)
+
+        # A constant bound on the stored column lets a source skip what lies on the other side of it.
+        is_kept = F.col("record_time") >= F.timestamp_micros(F.lit(first_kept * DAY))
+        requests = self._of_open_days(dated, closed)
+        expiring = without_copies(requests.where(~is_kept), expired_rows)
+        anonymous = expiring.withColumn("source_ip", F.lit(None).cast("string"))
         totals = self._slices(anonymous).withColumn("request_day", utc_day("slice_start"))
         # Totals go first. Until the requests follow, readers pass over those of the days just closed.
         self.expired.append(totals.hint("rebalance", "request_day"))
-        self.requests.replace(without_copies(requests.where(is_kept)))
+        self.requests.replace(without_copies(requests.where(is_kept), kept_rows))
 
     def metrics(self) -> DataFrame:
         """All 20 metrics, each with the requests behind it and the ``expired_count`` among them."""
         expired = self.expired.read().withColumn("expired_count", F.col("request_count"))
         totals = (
-            self._slices(self._of_open_days(self.requests.read()))
+            self._slices(self._of_open_days(self.requests.read(), self._closed_days()))
             .withColumn("expired_count", F.lit(0))
             .unionByName(expired.drop("request_day"))
             .select("*", horizon_windows("slice_start", STANDARD_METRICS.horizons))
@@ -59,9 +74,12 @@ class RetainedArchive:
         )
         return tag_totals(totals).select(*SERIES_COLUMNS, "request_count", "expired_count", "average")
 
-    def _of_open_days(self, requests: DataFrame) -> DataFrame:
-        closed = self.expired.read().agg(F.collect_set("request_day")).scalar()
-        return requests.where(~F.array_contains(closed, F.col("request_day")))
+    def _closed_days(self) -> set[int]:
+        return set(_rows_per_day(self.expired.read()))
+
+    def _of_open_days(self, requests: DataFrame, closed: set[int]) -> DataFrame:
+        day = F.unix_date("request_day")
+        return requests.where(day.isNotNull() & ~day.isin(closed))
 
     def _slices(self, requests: DataFrame) -> DataFrame:
         partial = slice_totals(requests, STANDARD_METRICS, HALF_HOUR, self._classify)

@@ -58,12 +58,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_for(rows: DataFrame) -> int:
+def tasks_for(rows: DataFrame, row_count: int | None = None) -> int:
     """Tasks for a step that holds its share of ``rows`` in memory: one per ``ROWS_PER_TASK``, at least one per core.
 
-    The rows are counted. Spark itself goes by compressed bytes, and so gives a task millions of requests.
+    The rows are counted, unless ``row_count`` gives their number. Spark itself goes by compressed bytes,
+    and so gives a task millions of requests.
     """
-    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK))
+    if row_count is None:
+        row_count = rows.count()
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_TASK))
 
 
 def listing_settings(spark: SparkSession) -> dict[str, object]:

@@ -187,3 +187,21 @@ def test_retention_keeps_only_totals_of_old_days_and_counts_no_day_twice(spark,
     assert after(later) == after(log) == [("192.0.2.7", 2, 0), ("Not Defined", 2, 2)]
     assert rows(archive.requests.read(), *log.columns) == rows(log.where("log_seq >= 2"))
     assert set(rows(archive.expired.read(), "metric_key")) == {("curl",), ("Not Defined",), (None,)}
+
+
+@pytest.mark.parametrize(("days", "kept", "expired"), [(2, [2, 3, 3], 2), (10**9, [0, 1, 2, 3, 3], 0)])
+def test_retention_splits_odd_rows_at_midnight_and_leaves_out_those_without_a_time(
+    spark, tmp_path, rules, days, kept, expired
+):
+    times = [at(days=-30_000), at(days=1, microseconds=-1), at(days=1), at(days=2), None]
+    reused_seq = {"log_seq": 3, "record_time": at(days=2), "source_ip": ""}
+    log = request_log(spark, [*({"record_time": time} for time in times), reused_seq])
+    archive = RetainedArchive(spark, str(tmp_path), rules)
+
+    archive.retain(log.where("record_time IS NULL"), days)
+    assert rows(archive.metrics()) == []
+
+    archive.retain(log.union(log), days)
+    running = archive.metrics().where("data_type = 'sourceIp-count-window-running'")
+    assert rows(archive.requests.read(), "log_seq") == [(seq,) for seq in kept]
+    assert rows(running, "metric_key", "request_count", "expired_count") == [("", 1, 0), ("Not Defined", 4, expired)]

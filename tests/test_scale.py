@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -202,3 +203,31 @@ def test_retention_bounds_its_tasks_and_counts_each_request_once(spark, tmp_path
     sizes = rows_per_file(retained.requests.read())
     expired = retained.expired.read().where("field_name = 'sourceIp'").agg(F.sum("request_count")).first()[0]
     assert sum(sizes) + expired == ROWS and max(sizes) < 2 * task_rows
+
+
+def metered(table: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The table, and how many of its rows all passes over it have read so far."""
+    rows_read = table.sparkSession.sparkContext.accumulator(0)
+
+    def pass_on(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return table.mapInArrow(pass_on, table.schema), rows_read
+
+
+def test_retention_finds_its_period_and_sizes_in_one_pass(spark, tmp_path):
+    log, rows_read = metered(archive(spark))
+    RetainedArchive(spark, str(tmp_path), COMMON_RULES).retain(log, days=2)
+    # The other four sample and then shuffle the expired and the kept requests.
+    assert ROWS <= rows_read.value <= 5 * ROWS
+
+
+def test_retention_hands_the_start_of_its_period_to_the_scan(spark, sample_dir, tmp_path, monkeypatch):
+    retained, written = RetainedArchive(spark, str(tmp_path), COMMON_RULES), []
+    monkeypatch.setattr(retained.expired, "append", written.append)
+    monkeypatch.setattr(retained.requests, "replace", written.append)
+    retained.retain(Dataset(spark, sample_dir).read("request_log"))
+    expired, kept = map(plan_text, written)
+    assert "LessThan(record_time," in expired and "GreaterThanOrEqual(record_time," in kept
