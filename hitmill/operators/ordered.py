@@ -28,10 +28,14 @@ def with_block(rows: DataFrame, column: str) -> DataFrame:
 
     The cuts are quantiles, from one pass over that column, so gaps and bursts do not matter.
     """
+    most = _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    shares = F.expr(f"array({', '.join(f'{at} / {most}' for at in range(most))})")
+    summary = rows.agg(F.count("*"), F.percentile_approx(F.col(column).cast("double"), shares, 2 * most))
+    count, quantiles = summary.first()
     # More blocks than rows per block would only move the work to the step that sees all blocks.
-    blocks = min(_BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), math.isqrt(rows.count()) + 1)
-    quantiles = rows.approxQuantile(column, [at / blocks for at in range(blocks)], 0.5 / blocks)
-    splits = [-math.inf, *sorted(set(quantiles) or {0.0}), math.inf]
+    blocks = min(most, math.isqrt(count) + 1)
+    cuts = {quantiles[at * most // blocks] for at in range(blocks)} if quantiles else {0.0}
+    splits = [-math.inf, *sorted(cuts), math.inf]
     numbered = Bucketizer(splits=splits, inputCol=column, outputCol="block").transform(rows)
     return numbered.withColumn("block", F.col("block").cast("int"))
 

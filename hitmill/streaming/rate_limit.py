@@ -31,6 +31,8 @@ _BUCKET_SCHEMA = (
     "source_ip string, clock timestamp, credit bigint, allowed_count bigint, rejected_count bigint, "
     "first_rejected_offset bigint, first_rejected_partition bigint"
 )
+# Parquet is read thousands of rows at a time, so a stored row must stay small.
+_PIECE_MESSAGES = 64
 
 
 @dataclass(frozen=True)
@@ -53,25 +55,33 @@ def message_runs(messages: DataFrame, limit: RateLimit) -> DataFrame:
     """Per address and ``slice``, its messages in order as runs that can each be decided in one step."""
     in_block = Window.partitionBy("source_ip", "block").orderBy("arrival")
     in_period = Window.partitionBy("source_ip", "block", "period").orderBy("arrival")
-    place = ("partition_id", "msg_offset")
+    whole_period = in_period.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A period's first messages are a run each, and the next one stands for all the rest.
+    singles = limit.burst + 1
+    is_rest = F.col("position") > singles
     runs = (
         with_address(decode_requests(with_block(with_arrival(messages), "arrival")))
-        .withColumn("clock", F.max("record_time").over(in_block))
+        .withColumns({"clock": F.max("record_time").over(in_block), "number": F.row_number().over(in_block)})
         .withColumn("period", window_start("clock", limit.refill))
-        .withColumn("run", F.least(F.row_number().over(in_period), F.lit(limit.burst + 2)))
-        .groupBy("source_ip", "block", "period", "run")
-        .agg(
-            F.min("arrival").alias("arrival"),
-            *(F.min_by(column, "arrival").alias(column) for column in place),
-            F.max("clock").alias("clock"),
-            F.count("*").alias("size"),
-            F.lit(1).alias("one"),
+        .withColumn("position", F.row_number().over(in_period))
+        .withColumns(
+            {
+                "clock": F.when(is_rest, F.max("clock").over(whole_period)).otherwise(F.col("clock")),
+                "size": F.when(is_rest, F.count("*").over(whole_period) - singles).otherwise(1),
+            }
         )
+        .where(F.col("position") <= singles + 1)
+    )
+    # Numbering reads its rows twice, sorts them and joins them, so it gets consecutive runs as one piece.
+    pieces = runs.groupBy("source_ip", "block", F.ceil(F.col("number") / _PIECE_MESSAGES).alias("piece")).agg(
+        F.sort_array(F.collect_list(F.struct("arrival", "partition_id", "msg_offset", "clock", "size"))).alias("runs"),
+        F.count("*").alias("run_count"),
     )
     return (
-        with_sum_before(materialize_as_table(runs), ["source_ip"], "arrival", "one", "runs_before")
-        .groupBy("source_ip", F.floor(F.col("runs_before") / limit.slice_runs).alias("slice"))
-        .agg(F.sort_array(F.collect_list(F.struct("arrival", *place, "clock", "size"))).alias("runs"))
+        with_sum_before(materialize_as_table(pieces), ["source_ip"], "piece", "run_count", "runs_before")
+        .select("source_ip", "runs_before", F.posexplode("runs").alias("in_piece", "run"))
+        .groupBy("source_ip", F.floor((F.col("runs_before") + F.col("in_piece")) / limit.slice_runs).alias("slice"))
+        .agg(F.sort_array(F.collect_list("run")).alias("runs"))
     )
 
 

@@ -16,7 +16,7 @@ from hitmill.jobs.retention import RetainedArchive
 from hitmill.operators import changelog_history, delivery, graph, metrics, ordered, records, sketches, traffic, visitors
 from hitmill.plans import addresses_sql
 from hitmill.plans.catalog import QUERIES
-from hitmill.session import materialize_by, scoped_settings
+from hitmill.session import materialize_as_table, materialize_by, scoped_settings
 from hitmill.sources.dataset import Dataset
 from hitmill.streaming import rate_limit
 from tests.support import assert_matches_sql, plan_text, rows
@@ -231,3 +231,28 @@ def test_retention_hands_the_start_of_its_period_to_the_scan(spark, sample_dir,
     retained.retain(Dataset(spark, sample_dir).read("request_log"))
     expired, kept = map(plan_text, written)
     assert "LessThan(record_time," in expired and "GreaterThanOrEqual(record_time," in kept
+
+
+@pytest.mark.parametrize(("size", "blocks"), [(100, 11), (10_000, 32)])
+def test_blocks_are_even_and_cut_in_one_pass(spark, size, blocks):
+    table, rows_read = metered(spark.range(size).selectExpr("id * id AS place"))
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": 8}):
+        blocked = ordered.with_block(table, "place")
+    assert rows_read.value == size
+    sizes = [count for _, count in rows(blocked.groupBy("block").count())]
+    assert blocks <= len(sizes) <= blocks + 1 and max(sizes) <= 2 * size / blocks
+
+
+def test_the_rate_limit_reads_a_batch_twice_and_numbers_its_runs_in_bounded_pieces(spark, monkeypatch):
+    stored = []
+
+    def store(table: DataFrame) -> DataFrame:
+        stored.append(materialize_as_table(table))
+        return stored[-1]
+
+    monkeypatch.setattr(rate_limit, "materialize_as_table", store)
+    batch, rows_read = metered(topic_of(spark, "to_json(named_struct('sourceIp', string(id % 5)))"))
+    assert rows(rate_limit.message_runs(batch, rate_limit.RateLimit()).agg(F.sum(F.size("runs")))) == [(ROWS,)]
+    assert rows_read.value == 2 * ROWS
+    pieces, longest = stored[0].agg(F.count("*"), F.max(F.size("runs"))).first()
+    assert pieces < ROWS / 50 and longest <= 64

@@ -336,6 +336,18 @@ def test_a_long_backlog_of_one_address_is_taken_in_bounded_slices(spark, topic,
     assert_rows(rows(buckets.read(), *DECISIONS), limit_one_by_one(requests))
 
 
+def test_rate_limit_counts_repeated_offsets_and_passes_over_messages_without_a_sender(spark, topic, tmp_path, settings):
+    requests = [(offset, at(seconds=offset / 10), ("a", "a", "", None)[offset % 4]) for offset in range(400)]
+    sent = messages(spark, [(time, payload(sourceIp=address)) for _, time, address in requests])
+    # The cut-off payload is made up for the test.
+    odd = messages(spark, [(None, payload(sourceIp="timeless")), (at(), None), (at(), b'{"sourceIp":"a"')], 400)
+    buckets = rate_limit.bucket_table(spark, str(tmp_path / "out"))
+    for batch in (sent.limit(0), sent.union(sent).union(odd)):
+        topic.publish(batch)
+        rate_limit.apply_rate_limit(topic.read_stream(), buckets, settings, rate_limit.RateLimit(slice_runs=151)).wait()
+    assert_rows(rows(buckets.read(), *DECISIONS), [*limit_one_by_one(requests * 2), ("timeless", 1, 0, None)])
+
+
 def assert_heavy(found: list[tuple], truth: Counter, error: float) -> None:
     """Check one field's ``(key_rank, metric_key, count_estimate, message_count)`` rows."""
     ranks, keys, estimates, totals = zip(*sorted(found))
