stream_sliding_alerts: drop state upkeep that raises no alert

Symptom: Sliding alerts took 1,253 JVM CPU seconds per GB, about 60% of it in the stages that keep window state.
Evidence: 1,218,000 messages make 1,393,029 state updates; a last batch without input spent 9 of 49 CPU seconds evicting them, and RocksDB looked each key up once more only to count it.
Fix: Leave eviction to the next run's first batch unless evict_on_stop is set, and stop counting state rows, so numRowsTotal now reads 0 in this job's progress reports.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 720 -> 513 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2864 -> 2074 s, shuffle 2.95 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 648 -> 645 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 18 -> 27 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -13,7 +13,7 @@ from hitmill.functions.measures import request_count, total_length, values_at_ma
 from hitmill.model import HALF_HOUR
 from hitmill.operators.records import with_address, with_family
 from hitmill.sources.tables import Table, UpsertTable
-from hitmill.streaming.runtime import StreamJob, StreamSettings
+from hitmill.streaming.runtime import BATCHES_WITHOUT_INPUT, StreamJob, StreamSettings
 from hitmill.streaming.watermarks import window_totals
 
 _BURST_SCHEMA = (
@@ -22,6 +22,9 @@ _BURST_SCHEMA = (
 _SURGE_SCHEMA = "browser_family string, window_start timestamp, request_count bigint, usual_count double"
 _BASELINE_SCHEMA = "browser_family string, time_of_day int, archived_count bigint, archived_days bigint"
 
+# To count its keys for progress reports, RocksDB looks each one up again before it writes or removes it.
+_COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+
 
 def _alert_table(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> UpsertTable:
     def last_update(alerts: DataFrame) -> DataFrame:
@@ -43,12 +46,19 @@ def alert_on_bursts(
     least_requests: int = 30,
     span: str = "5 minutes",
     step: str = "1 minute",
+    evict_on_stop: bool = False,
 ) -> StreamJob:
-    """Alert on every sliding window in which one address sends at least ``least_requests``."""
+    """Alert on every sliding window in which one address sends at least ``least_requests``.
+
+    Overlapping windows can outnumber the requests, so their upkeep is kept short. Those that the last batch closed
+    leave the state with the next run's first batch, and progress reports give no ``numRowsTotal`` for state on disk.
+    With ``evict_on_stop``, a job that does not follow its input removes them before it ends, in one more batch.
+    """
     window, measures = F.window("record_time", span, step), (request_count(), total_length())
     totals = window_totals(with_address(requests), settings.lateness, "source_ip", window, *measures)
     bursts = totals.where(F.col("request_count") >= least_requests)
-    return StreamJob(settings).start("bursts", bursts, "update", alerts.upsert)
+    upkeep = {BATCHES_WITHOUT_INPUT: evict_on_stop and not settings.follow, _COUNT_STATE_ROWS: False}
+    return StreamJob(settings, upkeep).start("bursts", bursts, "update", alerts.upsert)
 
 
 def surge_table(spark: SparkSession, path: str) -> UpsertTable:

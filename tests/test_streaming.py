@@ -226,6 +226,34 @@ def test_an_alert_is_updated_while_it_lasts(spark, send, requests, tmp_path, set
         assert rows(table.read(), "request_count") == expected
 
 
+def test_alerts_spend_no_batch_on_eviction_and_no_lookup_on_counting_state(spark, send, requests, tmp_path, settings):
+    send((at(), "a"), (at(hours=1), "b"))
+    job = alerts.alert_on_bursts(requests, alerts.burst_table(spark, str(tmp_path / "out")), settings)
+    job.wait()
+    batches = job.queries[0].recentProgress
+    assert [batch.numInputRows for batch in batches] == [2]
+    assert [(state.numRowsUpdated, state.numRowsTotal) for state in batches[0].stateOperators] == [(10, 0)]
+
+
+def test_alerts_can_forget_closed_windows_before_they_stop(spark, send, requests, tmp_path, settings):
+    send((at(), "a"), (at(hours=1), "b"))
+    table = alerts.burst_table(spark, str(tmp_path / "out"))
+    alerts.alert_on_bursts(requests, table, settings, evict_on_stop=True).wait()
+    assert addresses_in_state(spark, f"{settings.checkpoint}/bursts") == [("b",)] * 5
+
+
+def test_resumed_alerts_count_repeats_in_open_windows_and_forget_closed_ones(spark, send, requests, tmp_path, settings):
+    table = alerts.burst_table(spark, str(tmp_path / "out"))
+    on_time = [(at(), "a"), (at(minutes=10, seconds=5), ""), (at(hours=1), None), (None, "timeless")]
+    late = [(at(), "a"), (at(minutes=6), "b"), (at(minutes=6), "b")]
+    for batch in ([], on_time, late):
+        send(*batch)
+        alerts.alert_on_bursts(requests, table, settings, least_requests=1).wait()
+    expected = [("a", at(minutes=end), 1) for end in range(1, 6)] + [("", at(minutes=end), 1) for end in range(11, 16)]
+    assert_rows(rows(table.read(), "source_ip", "window_end", "request_count"), [*expected, ("b", at(minutes=11), 2)])
+    assert addresses_in_state(spark, f"{settings.checkpoint}/bursts") == [("",)] * 5 + [("b",)]
+
+
 def test_the_registry_takes_the_archive_and_each_batch_once(
     spark, send, requests, rules, tmp_path, settings, monkeypatch
 ):
